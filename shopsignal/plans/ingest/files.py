@@ -1,0 +1,105 @@
+"""Loading deliveries of raw lines into typed tables, with the malformed lines set aside.
+
+Tables are partitioned by `event_date` and, within it, by delivery. Late lines reach back into
+days that earlier deliveries filled, so loading a delivery replaces only its own partitions:
+a rerun adds no second copy and disturbs nothing else.
+"""
+
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopsignal.functions.lines import (
+    malformed,
+    parse_access_lines,
+    parse_behavior_lines,
+    well_formed,
+)
+from shopsignal.functions.times import EVENT_TIME, utc_date
+from shopsignal.sources import files
+from shopsignal.sources.feeds import ACCESS_LINES, BEHAVIOR_LINES, Feed
+from shopsignal.sources.tables import read_table, replace_partitions
+from shopsignal.workspace import new_folder
+
+EVENT_DATE = "event_date"
+DELIVERY = "delivery"
+
+BEHAVIOR_TABLE_SCHEMA = (
+    "seq bigint, user_id bigint, item_id bigint, category_id int, behavior string, "
+    "ts timestamp, event_date date"
+)
+REQUEST_TABLE_SCHEMA = (
+    "seq bigint, ip string, user_id string, ts timestamp, method string, url string, "
+    "event_date date"
+)
+QUARANTINE_SCHEMA = "feed string, seq bigint, line string, reason string"
+
+
+def delivery_name(spark: SparkSession, source: str) -> str:
+    """A name that is the same for every load of the same path."""
+    path = files.qualified(spark, source)
+    return f"{path.rsplit('/', 1)[-1]}-{hashlib.sha256(path.encode()).hexdigest()[:10]}"
+
+
+def with_timestamp_and_date(events: DataFrame) -> DataFrame:
+    """Replace the epoch second by the stored tables' `ts` and `event_date`."""
+    stamps = {"ts": F.timestamp_seconds(EVENT_TIME), EVENT_DATE: utc_date(EVENT_TIME)}
+    return events.withColumns(stamps).drop(EVENT_TIME)
+
+
+def load_behavior_file(
+    spark: SparkSession, source: str, table: str, quarantine: str, *, strict: bool = False
+) -> None:
+    """Load a behavior file into a typed table. If `strict`, a malformed line stops the load."""
+    parsed = parse_behavior_lines(BEHAVIOR_LINES.read(spark, source))
+    _store_events(parsed, source, table, strict)
+    _set_aside(parsed, BEHAVIOR_LINES, source, quarantine)
+
+
+def load_access_log(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    quarantine: str,
+    *,
+    zone: str = "UTC",
+    strict: bool = False,
+) -> None:
+    """Load a web log written in `zone` into a typed table. If `strict`, a bad line stops it."""
+    parsed = parse_access_lines(ACCESS_LINES.read(spark, source), zone)
+    _store_events(parsed, source, table, strict)
+    _set_aside(parsed, ACCESS_LINES, source, quarantine)
+
+
+def ingest_behavior_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed table that loading the raw behavior file gives."""
+    folder = new_folder(spark, "behavior")
+    load_behavior_file(spark, BEHAVIOR_LINES.path(data_dir), f"{folder}/events", f"{folder}/bad")
+    return read_table(spark, f"{folder}/events", BEHAVIOR_TABLE_SCHEMA)
+
+
+def ingest_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed request table that loading the raw web log gives."""
+    folder = new_folder(spark, "requests")
+    load_access_log(spark, ACCESS_LINES.path(data_dir), f"{folder}/requests", f"{folder}/bad")
+    return read_table(spark, f"{folder}/requests", REQUEST_TABLE_SCHEMA)
+
+
+def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of both raw feeds that cannot be typed, unchanged and with the reason."""
+    quarantine = new_folder(spark, "quarantine")
+    for feed, parse in ((BEHAVIOR_LINES, parse_behavior_lines), (ACCESS_LINES, parse_access_lines)):
+        _set_aside(parse(feed.load(spark, data_dir)), feed, feed.path(data_dir), quarantine)
+    return read_table(spark, quarantine, QUARANTINE_SCHEMA)
+
+
+def _store_events(parsed: DataFrame, source: str, table: str, strict: bool) -> None:
+    events = with_timestamp_and_date(well_formed(parsed, strict))
+    delivered = events.withColumn(DELIVERY, F.lit(delivery_name(parsed.sparkSession, source)))
+    replace_partitions(delivered, table, EVENT_DATE, DELIVERY)
+
+
+def _set_aside(parsed: DataFrame, feed: Feed, source: str, quarantine: str) -> None:
+    origin = {"feed": F.lit(feed.name), DELIVERY: F.lit(delivery_name(parsed.sparkSession, source))}
+    replace_partitions(malformed(parsed, "seq").withColumns(origin), quarantine, *origin)

@@ -1,0 +1,114 @@
+"""Keyed state for patterns: hold events until the watermark allows a rule to decide them.
+
+Calling Python once per key would cost far more than the matching itself, so timelines are hashed
+into a fixed number of lanes. A lane is one group of `applyInPandasWithState`: its state is the
+events it still needs, and its event-time timeout is the next moment at which one of them falls
+due or can be forgotten. A lane with nothing left has no state.
+"""
+
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+from shopsignal.streaming import rules
+from shopsignal.streaming.rules import Decision, Held, Rule
+
+PENDING = "_pending"
+WATERMARK = "watermark"
+
+# The distance between two timelines on a lane's axis, beyond any event time plus a time bound.
+TIMELINE_SPACING = 1 << 36
+
+# Send these two modules along with the tasks, so that executors need not install the package.
+cloudpickle.register_pickle_by_value(rules)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@dataclass(frozen=True)
+class Lane:
+    """The state function of a pattern.
+
+    `timeline` names the columns that tell timelines apart, of which `keys` appear in results.
+    With `heartbeat`, each advance of the watermark also gives a row that holds nothing else.
+    """
+
+    rule: Rule
+    keys: Sequence[str]
+    timeline: Sequence[str]
+    time: str
+    seq: str
+    fields: Sequence[str]
+    flags: Sequence[str]
+    heartbeat: bool = False
+
+    def update(
+        self, _lane: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        """Take in a micro-batch, give out what is decided and keep the rest."""
+        watermark = state.getCurrentWatermarkMs() // 1000
+        columns = [*self.timeline, *self.fields, *self.flags, PENDING]
+        frames = [frame[columns] for frame in arrivals if len(frame)]
+        if state.exists:
+            frames.append(_from_bytes(state.get[0]))
+        rows = pd.concat(frames, ignore_index=True)
+
+        if rows[self.time].min() < watermark:
+            held = self._in_order(rows, watermark)
+            decision = self.rule.decide(held)
+            yield self._results(held, decision)
+            rows = held.rows.assign(**{PENDING: held.pending & ~decision.settled})
+            rows = rows[rows[PENDING] | (rows[self.time] + self.rule.memory > watermark)]
+        if self.heartbeat:
+            yield pd.DataFrame([dict.fromkeys(self.result_columns()) | {WATERMARK: watermark}])
+
+        if rows.empty:
+            state.remove()
+        else:
+            state.update((_to_bytes(rows),))
+            # A timeout fires once the watermark is strictly past it.
+            state.setTimeoutTimestamp(self._next_change(rows, watermark) * 1000 - 1)
+
+    def result_columns(self) -> list[str]:
+        """The flat columns of a result; a stage's fields are prefixed with its name."""
+        staged = [f"{stage}_{name}" for stage in self.rule.stages for name in self.fields]
+        filled = [f"_has_{stage}" for stage in self.rule.stages]
+        return [*self.keys, *staged, *filled, *self.rule.counts, WATERMARK]
+
+    def _in_order(self, rows: pd.DataFrame, watermark: int) -> Held:
+        number = rows.groupby(list(self.timeline), sort=False).ngroup().to_numpy()
+        axis = number * TIMELINE_SPACING + rows[self.time].to_numpy()
+        order = np.lexsort((rows[self.seq].to_numpy(), axis))
+        rows = rows.take(order)
+        return Held(
+            rows, rows[self.time].to_numpy(), axis[order], rows[PENDING].to_numpy(), watermark
+        )
+
+    def _results(self, held: Held, decision: Decision) -> pd.DataFrame:
+        leading = decision.stages[self.rule.stages[0]]
+        columns = {key: held.rows[key].array.take(leading) for key in self.keys}
+        for stage, numbers in decision.stages.items():
+            columns[f"_has_{stage}"] = numbers >= 0
+            for name in self.fields:
+                columns[f"{stage}_{name}"] = held.rows[name].array.take(numbers)
+        return pd.DataFrame(columns | decision.counts | {WATERMARK: held.watermark})
+
+    def _next_change(self, rows: pd.DataFrame, watermark: int) -> int:
+        if self.heartbeat:
+            return watermark + 1
+        time = rows[self.time].to_numpy()
+        moments = np.append(time[rows[PENDING]] + self.rule.wait, time + self.rule.memory)
+        return int(moments[moments > watermark].min())
+
+
+def _to_bytes(rows: pd.DataFrame) -> bytes:
+    return pa.ipc.serialize_pandas(rows, nthreads=1, preserve_index=False).to_pybytes()
+
+
+def _from_bytes(stored: bytes) -> pd.DataFrame:
+    return pa.ipc.deserialize_pandas(pa.py_buffer(stored), use_threads=False)

@@ -1,0 +1,170 @@
+"""What each streaming pattern decides about the events that a lane holds.
+
+A lane holds many timelines, sorted one after the other. `axis` places them all on one number
+line, each so far from the next that no time bound spans two, so a rule needs no loop over keys.
+All events before the `watermark` second have arrived. `pending` marks the events that may still
+give a result.
+"""
+
+from dataclasses import dataclass, field
+from typing import ClassVar, Protocol
+
+import numpy as np
+import pandas as pd
+
+
+@dataclass(frozen=True)
+class Held:
+    """A lane's events in timeline order."""
+
+    rows: pd.DataFrame
+    time: np.ndarray
+    axis: np.ndarray
+    pending: np.ndarray
+    watermark: int
+
+    def due(self, wait: int) -> np.ndarray:
+        """Marks the pending events whose first `wait` seconds the watermark has passed."""
+        return self.pending & (self.time + wait <= self.watermark)
+
+    def meets(self, stage: str) -> np.ndarray:
+        """Marks the events that meet a stage's condition."""
+        return self.rows[flag_column(stage)].to_numpy()
+
+
+@dataclass(frozen=True)
+class Decision:
+    """The events that are pending no longer, and the results as row numbers per stage.
+
+    A row number of -1 leaves a stage empty.
+    """
+
+    settled: np.ndarray
+    stages: dict[str, np.ndarray]
+    counts: dict[str, np.ndarray] = field(default_factory=dict)
+
+
+class Rule(Protocol):
+    """A pattern with the named `stages` and `counts` in its results.
+
+    It settles an event at most `wait` seconds after its time, and needs a settled event as
+    context until `memory` seconds after its time.
+    """
+
+    stages: tuple[str, ...]
+    counts: tuple[str, ...]
+    wait: int
+    memory: int
+
+    def decide(self, held: Held) -> Decision:
+        """Settle what the watermark allows."""
+
+
+def flag_column(stage: str) -> str:
+    """The column that says whether an event meets a stage's condition."""
+    return f"_meets_{stage}"
+
+
+class Consecutive:
+    """Adjacent events that meet the stages in order, in under `within` seconds.
+
+    With `per_second`, matches of a key that end in the same second fold into the first of them.
+    """
+
+    wait = 1
+
+    def __init__(self, stages: tuple[str, ...], within: int, per_second: bool) -> None:
+        self.stages, self.within, self.memory = stages, within, within
+        self.counts = ("size",) if per_second else ()
+
+    def decide(self, held: Held) -> Decision:
+        due, reach = held.due(self.wait), len(self.stages) - 1
+        starts = np.flatnonzero(due[reach:])
+        starts = starts[held.axis[starts + reach] - held.axis[starts] < self.within]
+        for step, stage in enumerate(self.stages):
+            starts = starts[held.meets(stage)[starts + step]]
+        counts = {}
+        if self.counts:
+            _, first, size = np.unique(held.axis[starts + reach], True, return_counts=True)
+            starts, counts = starts[first], {"size": size}
+        return Decision(due, {stage: starts + step for step, stage in enumerate(self.stages)}, counts)
+
+
+class Burst:
+    """Groups of at least `min_events` with the same anchor, as in `operators.bursts`."""
+
+    stages: ClassVar = ("first",)
+    counts: ClassVar = ("anchor_time", "size")
+
+    def __init__(self, gap: int, min_events: int) -> None:
+        self.gap, self.min_events = gap, min_events
+        self.wait, self.memory = gap + 1, 2 * gap + 1
+
+    def decide(self, held: Held) -> Decision:
+        due = held.due(self.wait)
+        anchors = np.searchsorted(held.axis, held.axis - self.gap)
+        anchor, first, size = np.unique(anchors, return_index=True, return_counts=True)
+        burst = due[anchor] & (size >= self.min_events)
+        counts = {"anchor_time": held.time[anchor[burst]], "size": size[burst]}
+        return Decision(due, {"first": first[burst]}, counts)
+
+
+class Deadline:
+    """Each opening event with the first closing event in under `within` seconds, or without."""
+
+    stages: ClassVar = ("opening", "closing")
+    counts: ClassVar = ()
+    memory = 1
+
+    def __init__(self, within: int) -> None:
+        self.wait = within
+
+    def decide(self, held: Held) -> Decision:
+        rows = np.arange(len(held.time))
+        closings = np.flatnonzero(held.meets("closing") & (held.time < held.watermark))
+        closing = np.append(closings, -1)[np.searchsorted(closings, rows, side="right")]
+        closing[held.axis[closing] - held.axis >= self.wait] = -1
+        settled = held.due(self.wait) | (held.pending & (closing >= 0))
+        return Decision(settled, {"opening": rows[settled], "closing": closing[settled]})
+
+
+class Aftermath:
+    """Each effect with the latest cause from under `within` seconds before it to its own second."""
+
+    stages: ClassVar = ("cause", "effect")
+    counts: ClassVar = ()
+    wait = 1
+
+    def __init__(self, within: int) -> None:
+        self.memory = within
+
+    def decide(self, held: Held) -> Decision:
+        due = held.due(self.wait)
+        effect, causes = np.flatnonzero(due), np.flatnonzero(held.meets("cause"))
+        latest = np.searchsorted(held.axis[causes], held.axis[effect], side="right")
+        cause = np.append(-1, causes)[latest]
+        recent = (cause >= 0) & (held.axis[effect] - held.axis[cause] < self.memory)
+        return Decision(due, {"cause": cause[recent], "effect": effect[recent]})
+
+
+class Cooldown:
+    """Each event that starts a quiet period, with the summed `weight` of the period's events."""
+
+    stages: ClassVar = ("first",)
+    counts: ClassVar = ("size",)
+    memory = 0
+
+    def __init__(self, period: int, weight: str) -> None:
+        self.wait, self.weight = period, weight
+
+    def decide(self, held: Held) -> Decision:
+        after_period = np.searchsorted(held.axis, held.axis + self.wait)
+        starts, row = [], 0
+        while row < len(after_period):
+            starts.append(row)
+            row = after_period[row]
+        first = np.array(starts)
+        size = np.add.reduceat(held.rows[self.weight].to_numpy(dtype="int64"), first)
+        over = held.due(self.wait)[first]
+        settled = np.repeat(over, after_period[first] - first)
+        return Decision(settled, {"first": first[over]}, {"size": size[over]})
