@@ -1,9 +1,11 @@
 """The definitions that all item rankings share."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.times import EVENT_TIME, HOUR, MINUTE
+from shopsignal.functions.times import EVENT_TIME, HOUR, MINUTE, midnight
 from shopsignal.functions.windows import SlidingWindow
 from shopsignal.operators.ranking import sliding_top_n
 from shopsignal.operators.timeline import filled
@@ -14,6 +16,9 @@ VIEW, CART, FAVORITE, BUY = "pv", "cart", "fav", "buy"
 ITEM_WINDOW = SlidingWindow(size=HOUR, slide=5 * MINUTE)
 TOP_ITEMS = 3
 
+# Models learn from the events before this second and are judged on those from it on.
+LEARNING_CUTOFF = midnight(date(2025, 2, 28))
+
 ITEM_RANKING_SCHEMA = "window_end timestamp, rank int, item_id bigint, cnt bigint"
 
 
