@@ -8,6 +8,7 @@ keep the well-formed lines only.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsignal.functions.fences import filter_in_place, with_columns_once
 from shopsignal.functions.times import DAY, EVENT_TIME, HOUR, LAST_EVENT_TIME, MINUTE
 
 LINE = "line"
@@ -33,9 +34,8 @@ def parse_behavior_lines(lines: DataFrame) -> DataFrame:
 
     Fields are neither unquoted nor trimmed, and further fields are ignored.
     """
-    typed = _with_fields(
-        lines,
-        F.split(LINE, ",", 6),
+    typed = with_columns_once(
+        lines.withColumn(_FIELDS, F.split(LINE, ",", 6)),
         user_id=_integer(_field(0), "bigint"),
         item_id=_integer(_field(1), "bigint"),
         category_id=_integer(_field(2), "int"),
@@ -55,9 +55,8 @@ def parse_access_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
 
     The time is read as a wall-clock time in `zone`; the offset token is not trusted.
     """
-    typed = _with_fields(
-        lines,
-        F.split(LINE, " ", 8),
+    typed = with_columns_once(
+        lines.withColumn(_FIELDS, F.split(LINE, " ", 8)),
         ip=_field(0),
         user_id=_field(1),
         event_time=_log_time(_field(3), zone),
@@ -72,11 +71,10 @@ def parse_access_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
 def well_formed(parsed: DataFrame, strict: bool = False) -> DataFrame:
     """The typed rows of parsed lines. Malformed lines are skipped, or fail a `strict` job."""
     accepted = F.isnull(REASON)
-    if strict:
-        error = F.raise_error(F.format_string("malformed line (%s): %s", REASON, LINE))
-        parsed = _with_settled(parsed, _accepted=F.when(accepted, True).otherwise(error))
-        accepted = F.col("_accepted")
-    return parsed.where(accepted).drop(LINE, REASON, "_accepted")
+    if not strict:
+        return parsed.where(accepted).drop(LINE, REASON)
+    error = F.raise_error(F.format_string("malformed line (%s): %s", REASON, LINE))
+    return filter_in_place(parsed, F.when(accepted, True).otherwise(error)).drop(LINE, REASON)
 
 
 def malformed(parsed: DataFrame, *origin: str) -> DataFrame:
@@ -94,20 +92,6 @@ def access_events(lines: DataFrame, zone: str = "UTC", strict: bool = False) ->
     return well_formed(parse_access_lines(lines, zone), strict)
 
 
-def _with_fields(lines: DataFrame, fields: Column, **columns: Column) -> DataFrame:
-    return _with_settled(lines.withColumn(_FIELDS, fields), **columns)
-
-
-def _with_settled(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are evaluated once per row.
-
-    Catalyst copies a plain column's expression into every filter that uses it, which would
-    split and match each line many times. It does not look through a one-row generator.
-    """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
-
-
 def _field(index: int) -> Column:
     return F.get(_FIELDS, index)
 

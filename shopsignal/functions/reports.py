@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopsignal.functions.times import wall_clock
+from shopsignal.functions.times import local_time, time_text
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ def rank_line(rank: Column, key: Column, count: Column, labels: ReportLabels) ->
 
 def report_text(window_end: Column, rank_lines: Column, zone: str = "UTC") -> Column:
     """A whole report: the window's end in `zone` and its entries, between two rules."""
-    time = wall_clock(F.unix_seconds(window_end), zone).cast("string")
+    time = time_text(local_time(F.unix_seconds(window_end), zone))
     return F.format_string(
         f"{RULE}\n{TIME_LABEL}: %s.0\n%s{RULE}\n\n", time, F.array_join(rank_lines, "")
     )

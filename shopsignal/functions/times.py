@@ -54,10 +54,14 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(as_column(time) / DAY).cast("int"))
 
 
-def wall_clock(time: Column | str, zone: str = "UTC") -> Column:
-    """What a clock in `zone` shows at an epoch second, as a timestamp without time zone."""
-    utc = F.timestamp_add("SECOND", time, F.lit("1970-01-01").cast("timestamp_ntz"))
-    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+def local_time(time: Column | str, zone: str) -> Column:
+    """An epoch second moved by the offset that `zone` had then, so that it reads as local time."""
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(time), zone))
+
+
+def time_text(time: Column | str) -> Column:
+    """An epoch second as `yyyy-MM-dd HH:mm:ss`."""
+    return F.timestamp_add("SECOND", time, F.lit("1970-01-01").cast("timestamp_ntz")).cast("string")
 
 
 def shifted(timestamp: Column | str, seconds: Column | int) -> Column:

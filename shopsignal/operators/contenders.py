@@ -59,7 +59,7 @@ class Contest:
         )
 
     def contenders(self, scores: DataFrame, floors: DataFrame) -> DataFrame:
-        """The keys, each with a core block, that may reach the floor in a window of that core."""
+        """The keys, each with a core block, that may reach that core's floor. Rows may repeat."""
         bars = (
             self._spread(floors, 1, 1)
             .groupBy(*self.groups, BLOCK)
@@ -68,7 +68,7 @@ class Contest:
         strong = scores.join(bars, [*self.groups, BLOCK], "left").where(
             F.col(_SCORE) * BLOCKS_PER_WINDOW >= F.zeroifnull(FLOOR)
         )
-        return self._spread(strong.select(*self.groups, BLOCK, self.key), 1, 1).distinct()
+        return self._spread(strong.select(*self.groups, BLOCK, self.key), 1, 1)
 
     def events_of(self, events: DataFrame, contenders: DataFrame, lookback: int = 0) -> DataFrame:
         """The events of contenders in their windows and `lookback` seconds before those."""

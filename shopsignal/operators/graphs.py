@@ -6,12 +6,14 @@ gathered in one place, and lineage is cut in the cluster's shared folder as the
 
 import math
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.workspace import materialized
+from shopsignal.workspace import broadcast_within, materialized, measured
 
-SOURCE, TARGET, NODE = "source", "target", "node"
+SOURCE, TARGET, NODE, HOPS = "source", "target", "node", "hops"
+
+STEPS_PER_CHECKPOINT = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -56,24 +58,69 @@ def _relinked(
 ) -> tuple[DataFrame, bool]:
     links = rows.select(source, target, moved).toDF(SOURCE, TARGET, "moved")
     distinct = links.groupBy(SOURCE, TARGET).agg(F.max("moved").alias("moved"))
-    stored, measured = _measured(distinct, moved=F.count_if("moved"))
-    return stored.drop("moved"), measured["moved"] > 0
+    stored, step = measured(distinct, moved=F.count_if("moved"))
+    return stored.drop("moved"), step["moved"] > 0
 
 
 def hop_counts(edges: DataFrame, start: object) -> DataFrame:
-    """Every `node` that directed edges lead to from `start`, with its least `hops` from there."""
-    edges = materialized(edges.select(F.col(SOURCE).alias(NODE), TARGET))
-    origin = F.lit(start).cast(edges.schema[NODE].dataType)
-    reached = edges.sparkSession.range(1).select(origin.alias(NODE), F.lit(0).alias("hops"))
-    hops = 0
+    """Every `node` that directed edges lead to from `start`, with its least `hops` from there.
+
+    A node with a single way in is exactly one hop further than its predecessor. Such corridors are
+    first collapsed by pointer doubling, so that the search needs an iteration per junction on a
+    path rather than per hop.
+    """
+    edges = edges.where((F.col(TARGET) != start) & (F.col(SOURCE) != F.col(TARGET)))
+    edges = materialized(edges.select(SOURCE, TARGET, F.lit(1).alias(HOPS)))
+    corridors = _collapsed_corridors(edges)
+    into_junctions = edges.join(corridors, TARGET, "left_anti")
+    shortcuts = materialized(
+        _extended(into_junctions, corridors).groupBy(SOURCE, TARGET).agg(F.min(HOPS).alias(HOPS))
+    )
+
+    origin = F.lit(start).cast(edges.schema[SOURCE].dataType).alias(NODE)
+    reached = frontier = edges.sparkSession.range(1).select(origin, F.lit(0).alias(HOPS))
     while True:
-        frontier = reached.where(F.col("hops") == hops)
-        hops += 1
-        ahead = edges.join(frontier, NODE, "left_semi").select(TARGET, F.lit(hops))
-        nearest = reached.union(ahead).groupBy(NODE).agg(F.min("hops").alias("hops"))
-        reached, measured = _measured(nearest, furthest=F.max("hops"))
-        if measured["furthest"] < hops:
-            return reached
+        known = reached.select(NODE, HOPS, F.col(HOPS).alias("known"))
+        nearest = (
+            known.unionByName(_one_edge_on(frontier, shortcuts), allowMissingColumns=True)
+            .groupBy(NODE)
+            .agg(F.min(HOPS).alias(HOPS), (~F.min(HOPS).eqNullSafe(F.min("known"))).alias("nearer"))
+        )
+        reached, found = measured(nearest, nearer=F.count_if("nearer"))
+        if not found["nearer"]:
+            return reached.select(NODE, HOPS).union(_one_edge_on(reached, corridors))
+        frontier = broadcast_within(reached.where("nearer"), found["bytes"])
+
+
+def _collapsed_corridors(edges: DataFrame) -> DataFrame:
+    """For each node with a single way in, an edge from the nearest junction before it.
+
+    Nodes on a closed loop of corridor never find one; they cannot be reached either.
+    """
+    single = edges.groupBy(TARGET).agg(F.min(SOURCE).alias(SOURCE), F.max(SOURCE).alias("other"))
+    single = single.where(F.col(SOURCE) == F.col("other"))
+    corridors, found = measured(single.select(SOURCE, TARGET, F.lit(1).alias(HOPS)), n=F.count("*"))
+    for _ in range(found["n"].bit_length()):
+        corridors, step = measured(_extended(corridors, corridors), grown=F.count_if("extended"))
+        if not step["grown"]:
+            break
+    return corridors
+
+
+def _extended(edges: DataFrame, corridors: DataFrame) -> DataFrame:
+    """Edges that start in a corridor, made to start where that corridor does."""
+    entrances = corridors.select(TARGET, SOURCE, HOPS).toDF(SOURCE, "entrance", "walked")
+    return edges.join(entrances, SOURCE, "left").select(
+        F.coalesce("entrance", SOURCE).alias(SOURCE),
+        TARGET,
+        (F.col(HOPS) + F.zeroifnull("walked")).alias(HOPS),
+        F.isnotnull("entrance").alias("extended"),
+    )
+
+
+def _one_edge_on(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    joined = edges.join(nodes.select(NODE, HOPS).toDF(SOURCE, "so_far"), SOURCE)
+    return joined.select(F.col(TARGET).alias(NODE), (F.col("so_far") + F.col(HOPS)).alias(HOPS))
 
 
 def page_rank(
@@ -82,44 +129,61 @@ def page_rank(
     """Every `node` with its weighted PageRank `score`; the scores sum to 1.
 
     A walker follows an edge with probability `damping` and otherwise, or at a dead end, jumps
-    to any node. Iterates until the scores move by less than `tolerance` in total.
+    to any node. Iterates until a step moves the scores by less than `tolerance` in total.
     """
-    edges = materialized(edges.select(SOURCE, TARGET, weight))
-    outgoing = edges.select(SOURCE, weight).union(edges.select(TARGET, F.lit(0)))
-    nodes, measured = _measured(
-        outgoing.groupBy(F.col(SOURCE).alias(NODE)).agg(F.sum(weight).alias("outgoing")),
-        size=F.count("*"),
-        linked=F.avg((F.col("outgoing") > 0).cast("int")),
-    )
-    size = max(measured["size"], 1)
-    scores = nodes.withColumn("score", F.lit(1 / size))
-    for _ in range(math.ceil(math.log(tolerance / 2, damping))):
-        jump = (1 - damping * (measured["linked"] or 0)) / size
-        passed = edges.join(scores.withColumnRenamed(NODE, SOURCE), SOURCE).select(
-            F.col(TARGET).alias(NODE),
-            (F.col("score") * F.col(weight) / F.col("outgoing")).alias("inflow"),
-        )
-        stepped = (
-            scores.unionByName(passed, allowMissingColumns=True)
-            .groupBy(NODE)
-            .agg(
-                F.max("outgoing").alias("outgoing"),
-                F.max("score").alias("before"),
-                (jump + damping * F.zeroifnull(F.sum("inflow"))).alias("score"),
+    nodes, links, graph = _numbered(materialized(edges.select(SOURCE, TARGET, weight)), weight)
+    scores = nodes.select("id", "linked", F.lit(1.0).alias("score"))
+    total, linked = graph["size"], graph["linked"]
+    if not total:
+        return nodes.select(NODE, F.lit(0.0).alias("score"))
+
+    score = F.col("score")
+    for _ in range(math.ceil(math.log(tolerance / 2, damping) / STEPS_PER_CHECKPOINT)):
+        # The jumping mass is measured at each checkpoint and held for the steps in between.
+        jump = (total - damping * linked) / graph["size"]
+        walked = scores
+        for _ in range(STEPS_PER_CHECKPOINT):
+            sent = broadcast_within(walked.select(F.col("id").alias(SOURCE), score), graph["bytes"])
+            walked = (
+                links.join(sent, SOURCE)
+                .groupBy(F.col(TARGET).alias("id"))
+                .agg(
+                    (jump + damping * F.sum(score * F.col("share"))).alias("score"),
+                    F.max(F.when(F.isnotnull("linked"), score)).alias("before"),
+                    F.max("linked").alias("linked"),
+                )
             )
+        scores, step = measured(
+            walked,
+            total=F.sum(score),
+            linked=F.sum(F.when(F.col("linked"), score)),
+            change=F.sum(F.abs(score - F.col("before"))),
         )
-        scores, measured = _measured(
-            stepped,
-            linked=F.sum(F.when(F.col("outgoing") > 0, F.col("score"))),
-            change=F.sum(F.abs(F.col("score") - F.col("before"))),
-        )
-        if (measured["change"] or 0) < tolerance:
+        total, linked = step["total"], step["linked"]
+        if step["change"] < tolerance * total:
             break
-    return scores.select(NODE, "score")
+    return nodes.join(scores, "id").select(NODE, (score / total).alias("score"))
+
 
+def _numbered(edges: DataFrame, weight: str) -> tuple[DataFrame, DataFrame, dict]:
+    """The nodes with integer ids, and the edges between ids with their `share` of the source.
 
-def _measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Materialize rows, taking aggregates of them on the way."""
-    observation = Observation()
-    aggregates = [measure.alias(name) for name, measure in measures.items()]
-    return materialized(rows.observe(observation, *aggregates)), observation.get
+    Every node also links to itself with no share, which keeps it in each step's result and tells
+    whether it is `linked` to anything.
+    """
+    outgoing = edges.select(SOURCE, weight).union(edges.select(TARGET, F.lit(0)))
+    named = outgoing.groupBy(F.col(SOURCE).alias(NODE)).agg(F.sum(weight).alias("outgoing"))
+    nodes, graph = measured(
+        named.withColumns({"id": F.monotonically_increasing_id(), "linked": F.col("outgoing") > 0}),
+        size=F.count("*"),
+        linked=F.count_if("linked"),
+    )
+    sources = broadcast_within(nodes.select(NODE, "id", "outgoing"), graph["bytes"])
+    links = (
+        edges.join(sources.toDF(SOURCE, "from_id", "outgoing"), SOURCE)
+        .join(sources.drop("outgoing").toDF(TARGET, "to_id"), TARGET)
+        .select("from_id", "to_id", F.col(weight) / F.col("outgoing"), F.lit(None))
+        .union(nodes.select("id", "id", F.lit(0.0), "linked"))
+        .toDF(SOURCE, TARGET, "share", "linked")
+    )
+    return nodes, materialized(links.hint("rebalance", TARGET)), graph

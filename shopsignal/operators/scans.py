@@ -61,7 +61,7 @@ class OrderedScan:
         return replace(scan, cuts=cuts)
 
     def previous(self, rows: DataFrame, value: Column, names: Sequence[str]) -> DataFrame:
-        """Add `value` of the key's previous row as `names[0]`, of the one before as `names[1]`..."""
+        """Add `value` of the key's previous rows under the given names, the nearest first."""
         rows = self._with_piece(rows.withColumn(_VALUE, value))
         if self.busy_hashes:
             rows = self._handing_on(rows, self._last_rows(rows, len(names)))

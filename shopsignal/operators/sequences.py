@@ -30,10 +30,9 @@ def consecutive(
 
     scan = OrderedScan.fit(events, timeline)
     rows = scan.previous(events, candidate, [f"_{name}" for name in reversed(earlier)])
-    matches = rows.withColumn(f"_{last}", candidate).select(
-        *timeline.keys,
-        *[F.when(F.col(f"_{name}.{name}"), F.col(f"_{name}._event")).alias(name) for name in stages],
-    )
+    events_met = [F.when(F.col(f"_{name}.{name}"), F.col(f"_{name}._event")) for name in stages]
+    matches = rows.withColumn(f"_{last}", candidate).select(*timeline.keys, *events_met)
+    matches = matches.toDF(*timeline.keys, *stages)
     span = F.col(last)[timeline.time] - F.col(earlier[0])[timeline.time]
     return matches.where(filled(*stages) & (span < within))
 
@@ -43,8 +42,8 @@ def steps(events: DataFrame, timeline: Timeline, column: str, within: int) -> Da
 
     Returns the keys, the values before and after as `source` and `target`, and the `seconds`.
     """
-    any_event = F.lit(True)
-    pairs = consecutive(events, timeline, {"earlier": any_event, "later": any_event}, within)
+    any_two = {"earlier": F.lit(True), "later": F.lit(True)}
+    pairs = consecutive(events, timeline.carrying(column), any_two, within)
     earlier, later = F.col("earlier"), F.col("later")
     return pairs.where(earlier[column] != later[column]).select(
         *timeline.keys,

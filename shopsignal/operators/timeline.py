@@ -1,7 +1,7 @@
 """Whose events belong together, in which order, and how to cut them into slices of time."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
@@ -20,11 +20,19 @@ def filled(*columns: str) -> Column:
 
 @dataclass(frozen=True)
 class Timeline:
-    """The events of each key, ordered by `time` and then by the unique number `seq`."""
+    """The events of each key, ordered by `time` and then by the unique number `seq`.
+
+    `payload` names the further columns that a matched event keeps; by default it keeps all.
+    """
 
     keys: Sequence[str]
     time: str = EVENT_TIME
     seq: str = "seq"
+    payload: Sequence[str] | None = None
+
+    def carrying(self, *payload: str) -> "Timeline":
+        """The same timeline with a narrower payload, which makes shuffles and state smaller."""
+        return replace(self, payload=payload)
 
     def placed(self) -> Column:
         """True for rows that have a place on a timeline; operators skip the others."""
@@ -32,6 +40,8 @@ class Timeline:
 
     def fields(self, events: DataFrame) -> list[str]:
         """The columns that describe an event, as opposed to its key."""
+        if self.payload is not None:
+            return [self.seq, self.time, *self.payload]
         return [name for name in events.columns if name not in self.keys]
 
 

@@ -31,7 +31,7 @@ def forecast_views(
     before its own hour.
     """
     series = materialized(_with_estimates(_hourly_series(views, cutoff, items, hours), cutoff))
-    estimates = {name: F.col("estimates")[name] for name in series.schema["estimates"].dataType.names}
+    estimates = {name: F.col("estimates")[name] for name in series.select("estimates.*").columns}
     past = F.col("hour") < cutoff
     blend = fit_blend(series.where(past), estimates, "views", 1 / (F.col("usual") + 1))
     return series.where(~past).select(
@@ -50,10 +50,11 @@ def hot_item_view_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def _hourly_series(views: DataFrame, cutoff: int, items: int, hours: int) -> DataFrame:
     """A row for each of the hottest items and each hour, however many views there are."""
     time, end = F.col(EVENT_TIME), cutoff + hours * HOUR
+    first_seen = F.min(F.when(time >= cutoff - HISTORY, time))
     hottest = materialized(
         views.where(time < cutoff)
         .groupBy("item_id")
-        .agg(F.count("*").alias("views"), F.min(F.when(time >= cutoff - HISTORY, time)).alias("seen"))
+        .agg(F.count("*").alias("views"), first_seen.alias("seen"))
         .orderBy(F.desc("views"), "item_id")
         .limit(items)
     )
@@ -90,7 +91,7 @@ def _with_estimates(series: DataFrame, cutoff: int) -> DataFrame:
 
     def if_lifted(seen: Column, expected: Column) -> Column:
         lifted = seen > expected + LIFT_SIGNIFICANCE * F.sqrt(expected + 1)
-        return F.when(lifted, seen * (F.col("usual") + 1) / (expected + 1)).otherwise(F.col("usual"))
+        return F.when(lifted, scaled(seen, expected)).otherwise(F.col("usual"))
 
     last_hour = lately("views", 1), lately("usual", 1)
     closing_share = CLOSING_MINUTES * MINUTE / HOUR

@@ -24,5 +24,6 @@ def approx_heavy_items(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("day_views"),
         )
     )
-    items = days.select("event_date", F.inline("frequent").alias("item_id", "est_views"), "day_views")
+    estimates = F.inline("frequent").alias("item_id", "est_views")
+    items = days.select("event_date", estimates, "day_views")
     return items.where(F.col("est_views") >= F.col("day_views") * REPORTED_SHARE)

@@ -43,7 +43,8 @@ def trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.when(F.count("*") == windows_per_block, F.min("growth")).otherwise(0).alias(FLOOR))
     )
 
-    contenders = materialized(contest.contenders(contest.scores(views, F.count("*")), floors))
+    scores = contest.scores(views, F.count("*"))
+    contenders = materialized(contest.contenders(scores, floors).distinct())
     growth = _growth(contest.events_of(views, contenders, lookback=ITEM_WINDOW.size))
     fully_counted = growth.withColumn(BLOCK, contest.core(WINDOW_END)).join(
         broadcast_if_small(contenders), [BLOCK, "item_id"], "left_semi"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.times import DAY, EVENT_TIME, MINUTE, wall_clock
+from shopsignal.functions.times import DAY, EVENT_TIME, MINUTE, local_time, utc_date
 from shopsignal.functions.windows import WINDOW_END, SlidingWindow
 from shopsignal.operators.contenders import Contest
 from shopsignal.operators.ranking import sliding_top_n, top_n
@@ -21,7 +21,7 @@ RELOAD_WITHIN = 2
 
 def hot_items_per_local_day(spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE) -> DataFrame:
     """The ten most viewed items of each calendar day in the shop's zone, with their share."""
-    local_date = wall_clock(EVENT_TIME, zone).cast("date").alias("local_date")
+    local_date = utc_date(local_time(EVENT_TIME, zone)).alias("local_date")
     views = item_events(spark, data_dir, VIEW).select(local_date, "item_id")
     counts = views.groupBy("local_date", "item_id").agg(F.count("*").alias("cnt"))
     days = counts.groupBy("local_date").agg(F.sum("cnt").alias("day_views"))

@@ -47,6 +47,13 @@ FROM (
 )
 QUALIFY rank <= 10"""
 
+DAILY_ITEM_VIEWS = f"""
+SELECT *, (sum(views) OVER (PARTITION BY event_date))::BIGINT AS day_views
+FROM (
+  SELECT make_timestamp(event_time * 1000000)::DATE AS event_date, item_id, count(*) AS views
+  FROM ({VIEWS}) GROUP BY ALL
+)"""
+
 HOT_ITEMS_BY_VIEWERS = f"""
 SELECT window_end,
   row_number() OVER (PARTITION BY window_end ORDER BY viewers DESC, item_id)::INTEGER AS rank,

@@ -14,6 +14,8 @@ from shopsignal.sources.feeds import LOGIN_EVENTS
 
 BY_USER = Timeline(["user_id"])
 
+FAIL, SUCCESS = "fail", "success"
+
 BURST_GAP = 2
 BURST_MIN_FAILURES = 2
 PAIR_WITHIN = 2
@@ -21,12 +23,12 @@ PAIR_WITHIN = 2
 
 def failed() -> Column:
     """True for events whose type is exactly `fail`."""
-    return F.col("event_type") == "fail"
+    return F.col("event_type") == FAIL
 
 
 def succeeded() -> Column:
     """True for events whose type is exactly `success`."""
-    return F.col("event_type") == "success"
+    return F.col("event_type") == SUCCESS
 
 
 def has_address() -> Column:

@@ -39,7 +39,7 @@ def alert_stream(spark: SparkSession, source: str, run: StreamRun, max_disorder:
     alerts as `size`. Alerts leave the detector in time order, so none can be late here.
     """
     detector = run.stage("alerts")
-    logins = LOGIN_EVENTS.stream(spark, source, run.batch_limit).drop("ip")
+    logins = LOGIN_EVENTS.stream(spark, source, run.batch_limit)
     alerts = patterns.consecutive_per_second(
         detector.watermarked(logins, max_disorder),
         BY_USER,
@@ -102,8 +102,9 @@ def run_suspect_purchases(
 ) -> StreamingQuery:
     """Flag each purchase made soon after an alert on the buyer's account, with the latest alert.
 
-    Time follows the slower of the two feeds, so a purchase waits for alerts that may still come.
-    An alert is forgotten once no purchase can match it any more.
+    Time follows the slower of the two feeds, so a purchase waits for alerts that may still come;
+    after a restart it moves again once both feeds have delivered. An alert is forgotten once no
+    purchase can match it any more.
     """
     alerts = alert_stream(spark, logins, run, max_disorder)
     events = BEHAVIOR_EVENTS.stream(spark, behavior, run.batch_limit)
@@ -113,8 +114,9 @@ def run_suspect_purchases(
         alerts.select(*shared, F.lit(True).alias("is_alert")), allowMissingColumns=True
     )
     is_alert = F.col("is_alert")
-    matches = patterns.preceded_by(both, BY_USER, is_alert, ~is_alert, within, run.lane_count(spark))
-    flagged = matches.select(
+    flagged = patterns.preceded_by(
+        both, BY_USER.carrying("item_id"), is_alert, ~is_alert, within, run.lane_count(spark)
+    ).select(
         "effect.seq",
         "user_id",
         "effect.item_id",
@@ -126,7 +128,8 @@ def run_suspect_purchases(
 
 def login_alert_cooldown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notifications, at most one per user in 15 minutes, from streaming the login history."""
-    return replayed(spark, run_login_notifications, LOGIN_EVENTS.path(data_dir), NOTIFICATION_SCHEMA)
+    source = LOGIN_EVENTS.path(data_dir)
+    return replayed(spark, run_login_notifications, source, NOTIFICATION_SCHEMA)
 
 
 def top_alerted_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:

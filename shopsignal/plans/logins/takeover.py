@@ -72,7 +72,8 @@ def score_accounts(logins: DataFrame, verdicts: DataFrame) -> DataFrame:
     features = {}
     for name in signals.drop("user_id").columns:
         features |= {f"log_{name}": F.log1p(name), f"any_{name}": F.signum(name)}
-    model = fit_logistic(accounts.where(F.isnotnull("label") & ~held_out), features, "label", PENALTY)
+    examples = accounts.where(F.isnotnull("label") & ~held_out)
+    model = fit_logistic(examples, features, "label", PENALTY)
     return accounts.select(
         "user_id", "label", held_out.alias("held_out"), model.probability(features).alias("risk")
     )

@@ -8,7 +8,7 @@ from shopsignal.operators.sequences import followed_by
 from shopsignal.operators.timeline import Timeline
 from shopsignal.sources.feeds import ORDER_EVENTS
 
-BY_ORDER = Timeline(["order_id"])
+BY_ORDER = Timeline(["order_id"], payload=())
 
 # A payment exactly this long after the order was created is too late.
 PAYMENT_DEADLINE = 15 * MINUTE

@@ -52,7 +52,9 @@ def run_order_timeouts(
     return run.start(outcomes, split_by("outcome", {SUCCESS: sink, TIMEOUT: timeout_sink}))
 
 
-def run_order_status(spark: SparkSession, source: str, table: str, run: StreamRun) -> StreamingQuery:
+def run_order_status(
+    spark: SparkSession, source: str, table: str, run: StreamRun
+) -> StreamingQuery:
     """Keep a table with the current state of every order, however late its events come."""
     events = ORDER_EVENTS.stream(spark, source, run.batch_limit).where(BY_ORDER.placed())
     return run.start(events, lambda rows, batch: apply_to_status(rows, batch, table))

@@ -50,14 +50,14 @@ class OrderLedger:
 
     def settle(self, events: DataFrame, first: date, last: date) -> None:
         """Settle the dates from `first` to `last`, replacing what earlier runs wrote for them."""
-        own_days = events.where(F.col(EVENT_TIME).between(midnight(first), midnight(last) + DAY - 1))
+        own_days = F.col(EVENT_TIME).between(midnight(first), midnight(last) + DAY - 1)
         carried_in = (
             self.open_creates(events.sparkSession)
             .where(F.col("open_date") == first - ONE_DAY)
             .select("seq", "order_id", F.lit(CREATE).alias("event_type"), EVENT_TIME)
         )
         outcomes = (
-            order_outcomes(own_days.unionByName(carried_in), self.deadline)
+            order_outcomes(events.where(own_days).unionByName(carried_in), self.deadline)
             .withColumn("settle_time", settle_time(self.deadline))
             .withColumn("settle_date", utc_date("settle_time"))
             .drop("pay_seq", "delay_seconds")

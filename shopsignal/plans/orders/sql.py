@@ -72,6 +72,11 @@ FROM (SELECT *, (create_time // 60 + unnest(range(17))) * 60 AS instant FROM ({S
 WHERE instant >= create_time AND instant < settle_time
 GROUP BY instant"""
 
+DAILY_PAY_DELAYS = f"""
+SELECT make_timestamp(create_time * 1000000)::DATE AS create_date,
+  list(delay_seconds ORDER BY delay_seconds) AS delays
+FROM ({ORDER_OUTCOMES}) WHERE delay_seconds IS NOT NULL GROUP BY ALL"""
+
 OUTCOMES_IN_ARRIVAL_ORDER = f"""
 WITH placed AS (
   SELECT *, event_time < max(event_time) OVER (ORDER BY seq) AS late FROM ({ORDERS})

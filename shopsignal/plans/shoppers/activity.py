@@ -7,7 +7,7 @@ from shopsignal.operators.timeline import Timeline
 from shopsignal.plans.items.views import item_events
 
 BY_SHOPPER = Timeline(["user_id"])
-BY_SHOPPER_AND_ITEM = Timeline(["user_id", "item_id"])
+BY_SHOPPER_AND_ITEM = Timeline(["user_id", "item_id"], payload=())
 
 # A cart counts as bought if the purchase follows in less than this.
 CART_DEADLINE = HOUR

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions.sketches import audience_sketch
-from shopsignal.functions.times import DAY, EVENT_TIME, HOUR, floor_to, utc_date, wall_clock
+from shopsignal.functions.times import DAY, EVENT_TIME, HOUR, floor_to, time_text, utc_date
 from shopsignal.operators.timeline import filled
 from shopsignal.plans.items.views import BUY, VIEW, did
 from shopsignal.sources.feeds import BEHAVIOR_EVENTS
@@ -42,7 +42,7 @@ def shop_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.zeroifnull(F.sum("buys")).alias("buys"),
         F.count_if(known & (F.col("buys") > 0)).alias("buyers"),
     )
-    start, grain = wall_clock("start").cast("string"), F.col("grain")
+    start, grain = time_text("start"), F.col("grain")
     period = (
         F.when(grain == "hour", F.substring_index(start, ":", 1))
         .when(grain == "day", F.substring_index(start, " ", 1))

@@ -42,7 +42,7 @@ def bought_together_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     if candidates < needed:
         return spark.createDataFrame([], SETS_SCHEMA)
 
-    # FP-growth takes a share and rounds the count up; half a basket less keeps that exact.
+    # FP-growth takes the ceiling of a share of the baskets; half a basket less keeps it exact.
     miner = FPGrowth(minSupport=(needed - 0.5) / candidates, numPartitions=parallelism(spark))
     sets = miner.fit(baskets).freqItemsets.where(F.size("items") >= 2)
     return sets.select(

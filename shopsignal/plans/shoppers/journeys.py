@@ -26,7 +26,7 @@ def view_cart_buy_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     The latest view before the latest cart always leaves the most time, so it is the only start
     of the funnel that needs to be tried.
     """
-    events = shopper_events(spark, data_dir, VIEW, CART, BUY).drop("category_id")
+    events = shopper_events(spark, data_dir, VIEW, CART, BUY)
     time = F.col(EVENT_TIME)
     scan = OrderedScan.fit(events, BY_SHOPPER_AND_ITEM)
     viewed = scan.before(events, latest={"viewed": F.when(did(VIEW), time)})
@@ -50,7 +50,7 @@ def purchase_last_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The views are a running count read twice: at the purchase, and at the start of its period.
     """
-    events = shopper_events(spark, data_dir, VIEW, BUY).drop("category_id")
+    events = shopper_events(spark, data_dir, VIEW, BUY)
     time, seq = F.col(EVENT_TIME), F.col("seq")
     marked = events.withColumn("buy_seq", F.when(did(BUY), seq))
     period_starts = marked.where(did(BUY)).withColumns(
@@ -76,9 +76,8 @@ def purchase_last_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_viewed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each item, the three items that the most shoppers viewed directly after it."""
-    views = shopper_events(spark, data_dir, VIEW).select("seq", "user_id", "item_id", EVENT_TIME)
     successors = (
-        steps(views, BY_SHOPPER, "item_id", VISIT_PAUSE)
+        steps(shopper_events(spark, data_dir, VIEW), BY_SHOPPER, "item_id", VISIT_PAUSE)
         .groupBy(F.col("source").alias("item_id"), F.col("target").alias("next_item_id"))
         .agg(F.count_distinct("user_id").alias("users"))
     )

@@ -47,8 +47,9 @@ def recommend(views: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     candidates = interests.withColumn("place", places).join(
         broadcast_if_small(_shelves(items)), ["shelf", "place"]
     )
+    score = F.col("affinity") * F.col("viewers")
     scored = (
-        candidates.select("user_id", "item_id", (F.col("affinity") * F.col("viewers")).alias("score"))
+        candidates.select("user_id", "item_id", score.alias("score"))
         .unionByName(seen.select("user_id", "item_id"), allowMissingColumns=True)
         .groupBy("user_id", "item_id")
         .agg(F.max("score").alias("score"), F.bool_and(F.isnotnull("score")).alias("unseen"))
@@ -58,7 +59,8 @@ def recommend(views: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
 
 def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new items for each shopper, learned from the views before the cutoff."""
-    return recommend(shopper_events(spark, data_dir, VIEW).where(F.col(EVENT_TIME) < LEARNING_CUTOFF))
+    views = shopper_events(spark, data_dir, VIEW)
+    return recommend(views.where(F.col(EVENT_TIME) < LEARNING_CUTOFF))
 
 
 def _on_shelves(items: DataFrame) -> DataFrame:

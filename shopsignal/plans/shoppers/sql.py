@@ -1,5 +1,7 @@
 """The shopper queries as plain DuckDB SQL over the shop's tables."""
 
+from shopsignal.plans.sql import in_windows
+
 TIMED_EVENTS = "SELECT * FROM behavior_events WHERE event_time IS NOT NULL"
 SHOPPER_EVENTS = f"{TIMED_EVENTS} AND user_id IS NOT NULL AND item_id IS NOT NULL"
 
@@ -78,6 +80,19 @@ FROM (
 )
 GROUP BY ROLLUP (clock_day, clock_hour)"""
 
+SHOPPER_VIEWS = f"{TIMED_EVENTS} AND user_id IS NOT NULL AND behavior = 'pv'"
+
+WINDOW_VIEWERS = f"""
+SELECT window_end, count(*) AS views, count(DISTINCT user_id) AS viewers
+FROM ({in_windows(SHOPPER_VIEWS, 3600, 300)}) GROUP BY window_end"""
+
+CATEGORY_REACH = f"""
+SELECT category_id, DATE '1970-01-01' + (event_time // 86400 + days_later)::INTEGER AS event_date,
+  count(DISTINCT user_id) FILTER (WHERE days_later = 0) AS day_viewers,
+  count(DISTINCT user_id) AS week_viewers
+FROM (SELECT *, unnest(range(7)) AS days_later FROM ({SHOPPER_VIEWS}))
+WHERE category_id IS NOT NULL GROUP BY ALL HAVING day_viewers > 0"""
+
 FREQUENT_SETS = f"""
 WITH RECURSIVE contents AS MATERIALIZED (
   SELECT DISTINCT user_id, event_time // 86400 AS bought_on, item_id

@@ -29,7 +29,7 @@ PATH_TRAITS = ("bareness", "obscurity")
 
 
 def classify_clients(requests: DataFrame) -> DataFrame:
-    """Per `ip`: its `requests`, its `timing_score` and `path_score`, and whether it is `automated`."""
+    """Per `ip`: its `requests`, `timing_score` and `path_score`, and whether it is `automated`."""
     clients = materialized(_with_shrunken_traits(materialized(_client_traits(requests))))
     traits = TIMING_TRAITS + PATH_TRAITS
     norms = clients.agg(*[F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in traits])

@@ -50,6 +50,6 @@ def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's requests and its least number of moves from the front page; null if cut off."""
-    pages = page_requests(load_requests(spark, data_dir))
+    pages = materialized(page_requests(load_requests(spark, data_dir)))
     depths = hop_counts(navigation_graph(pages), FRONT_PAGE).toDF("page", "depth")
     return pages.groupBy("page").agg(F.count("*").alias("requests")).join(depths, "page", "left")

@@ -12,6 +12,12 @@ HOT_URL_REPORTS = reports(HOT_URLS, "url", "URL", "流量")
 URL_WINDOW_COUNTS = f"""
 SELECT window_end, url, count(*) AS cnt FROM ({in_windows(GET_REQUESTS, 60, 5)}) GROUP BY ALL"""
 
+HOURLY_URL_COUNTS = f"""
+SELECT window_end,
+  row_number() OVER (PARTITION BY window_end ORDER BY count(*) DESC, url)::INTEGER AS rank,
+  url, count(*) AS est_cnt, (sum(count(*)) OVER (PARTITION BY window_end))::BIGINT AS requests
+FROM ({in_windows(GET_REQUESTS, 3600, 3600)}) GROUP BY window_end, url"""
+
 WATERMARKED_GETS = f"""
 SELECT seq, url, event_time,
   max(event_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10

@@ -55,14 +55,14 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that the topic holds now."""
-        return _from_kafka(spark.read.format("kafka").options(**self.reader_options()).load())
+        return from_kafka(spark.read.format("kafka").options(**self.reader_options()).load())
 
     def stream(
         self, spark: SparkSession, batch_limit: int | None = None, latest: bool = False
     ) -> DataFrame:
         """The records as a stream of at most `batch_limit` records per micro-batch."""
         options = self.reader_options(latest, batch_limit)
-        return _from_kafka(spark.readStream.format("kafka").options(**options).load())
+        return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
 
 @dataclass(frozen=True)
@@ -126,7 +126,8 @@ def open_topic(
     return FolderTopic(location if location.endswith(".parquet") else f"{location}/{name}")
 
 
-def _from_kafka(records: DataFrame) -> DataFrame:
+def from_kafka(records: DataFrame) -> DataFrame:
+    """The Kafka connector's rows as topic records, with keys and values read as UTF-8."""
     return records.select(
         F.col("offset").alias("msg_offset"),
         F.col("partition").alias("msg_partition"),

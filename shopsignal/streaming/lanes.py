@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
 from shopsignal.streaming import rules
-from shopsignal.streaming.rules import Decision, Held, Rule
+from shopsignal.streaming.rules import Decision, Held, Rule, flag_column
 
 PENDING = "_pending"
 WATERMARK = "watermark"
@@ -30,6 +30,16 @@ cloudpickle.register_pickle_by_value(rules)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def field_column(stage: str, name: str) -> str:
+    """The result column with one field of a stage's event."""
+    return f"_{stage}_{name}"
+
+
+def filled_column(stage: str) -> str:
+    """The result column that says whether a stage has an event at all."""
+    return f"_has_{stage}"
+
+
 @dataclass(frozen=True)
 class Lane:
     """The state function of a pattern.
@@ -44,7 +54,6 @@ class Lane:
     time: str
     seq: str
     fields: Sequence[str]
-    flags: Sequence[str]
     heartbeat: bool = False
 
     def update(
@@ -52,8 +61,7 @@ class Lane:
     ) -> Iterator[pd.DataFrame]:
         """Take in a micro-batch, give out what is decided and keep the rest."""
         watermark = state.getCurrentWatermarkMs() // 1000
-        columns = [*self.timeline, *self.fields, *self.flags, PENDING]
-        frames = [frame[columns] for frame in arrivals if len(frame)]
+        frames = [frame[self.held_columns()] for frame in arrivals if len(frame)]
         if state.exists:
             frames.append(_from_bytes(state.get[0]))
         rows = pd.concat(frames, ignore_index=True)
@@ -74,10 +82,14 @@ class Lane:
             # A timeout fires once the watermark is strictly past it.
             state.setTimeoutTimestamp(self._next_change(rows, watermark) * 1000 - 1)
 
+    def held_columns(self) -> list[str]:
+        """The columns of an event in the lane's state."""
+        return [*self.timeline, *self.fields, *map(flag_column, self.rule.stages), PENDING]
+
     def result_columns(self) -> list[str]:
-        """The flat columns of a result; a stage's fields are prefixed with its name."""
-        staged = [f"{stage}_{name}" for stage in self.rule.stages for name in self.fields]
-        filled = [f"_has_{stage}" for stage in self.rule.stages]
+        """The flat columns of a result."""
+        staged = [field_column(stage, name) for stage in self.rule.stages for name in self.fields]
+        filled = [filled_column(stage) for stage in self.rule.stages]
         return [*self.keys, *staged, *filled, *self.rule.counts, WATERMARK]
 
     def _in_order(self, rows: pd.DataFrame, watermark: int) -> Held:
@@ -93,9 +105,9 @@ class Lane:
         leading = decision.stages[self.rule.stages[0]]
         columns = {key: held.rows[key].array.take(leading) for key in self.keys}
         for stage, numbers in decision.stages.items():
-            columns[f"_has_{stage}"] = numbers >= 0
+            columns[filled_column(stage)] = numbers >= 0
             for name in self.fields:
-                columns[f"{stage}_{name}"] = held.rows[name].array.take(numbers)
+                columns[field_column(stage, name)] = held.rows[name].array.take(numbers)
         return pd.DataFrame(columns | decision.counts | {WATERMARK: held.watermark})
 
     def _next_change(self, rows: pd.DataFrame, watermark: int) -> int:

@@ -1,8 +1,8 @@
 """Patterns of events on watermarked streams, with results shaped like those on tables.
 
 Each pattern looks only a bounded time back or ahead, so a key's timeline is cut into slices with
-margins, and every slice goes to a lane of its own. A key that never pauses is thus spread over
-all lanes. A result comes out as soon as the watermark makes it certain.
+margins, and every slice is hashed to a lane by itself. A key that never pauses is thus spread
+over all lanes. A result comes out as soon as the watermark makes it certain.
 """
 
 from collections.abc import Mapping
@@ -15,10 +15,13 @@ from pyspark.sql.types import BooleanType, IntegralType, LongType, StructField,
 from shopsignal.functions.times import HOUR, MINUTE
 from shopsignal.operators.timeline import SLICE, Slices, Timeline
 from shopsignal.streaming import rules
-from shopsignal.streaming.lanes import PENDING, WATERMARK, Lane
+from shopsignal.streaming.lanes import PENDING, WATERMARK, Lane, field_column, filled_column
 from shopsignal.streaming.runs import CLOCK
 
-SHORTEST_SLICE = MINUTE // 2
+# A slice is several times as long as its margins while that keeps it short, since margins are
+# copies. With a long reach it is as long as they are, up to a limit.
+SLICE_PER_MARGIN = 8
+SHORT_SLICE = 4 * MINUTE
 LONGEST_SLICE = 3 * HOUR
 
 _LANE = "_lane"
@@ -28,9 +31,7 @@ def consecutive(
     events: DataFrame, timeline: Timeline, stages: Mapping[str, Column], within: int, lanes: int
 ) -> DataFrame:
     """Adjacent events that meet the stages in order; see `operators.sequences.consecutive`."""
-    rule = rules.Consecutive(tuple(stages), within, per_second=False)
-    slices = _slices(before=within - 1)
-    return _match(events, timeline, rule, stages, rule.stages[-1], slices, lanes)
+    return _match(events, timeline, rules.Consecutive(tuple(stages), within), stages, lanes)
 
 
 def consecutive_per_second(
@@ -43,12 +44,11 @@ def consecutive_per_second(
     time moves on downstream while nothing matches.
     """
     rule = rules.Consecutive(tuple(stages), within, per_second=True)
-    last = rule.stages[-1]
-    slices = _slices(before=within - 1)
-    return _match(events, timeline, rule, stages, last, slices, lanes, heartbeat=True).select(
+    last = F.col(rule.deciding)
+    return _match(events, timeline.carrying(), rule, stages, lanes, heartbeat=True).select(
         *timeline.keys,
-        F.coalesce(F.col(last)[timeline.time], F.col(WATERMARK)).alias(timeline.time),
-        F.col(last)[timeline.seq].alias(timeline.seq),
+        F.coalesce(last[timeline.time], F.col(WATERMARK)).alias(timeline.time),
+        last[timeline.seq].alias(timeline.seq),
         "size",
     )
 
@@ -57,8 +57,7 @@ def bursts(
     events: DataFrame, timeline: Timeline, gap: int, min_events: int, lanes: int
 ) -> DataFrame:
     """One row per burst, once its gap has passed; see `operators.bursts`."""
-    rule, slices = rules.Burst(gap, min_events), _slices(before=gap, after=gap)
-    return _match(events, timeline, rule, {"first": F.lit(True)}, "first", slices, lanes)
+    return _match(events, timeline, rules.Burst(gap, min_events), {"first": F.lit(True)}, lanes)
 
 
 def followed_by(
@@ -69,8 +68,7 @@ def followed_by(
     A stream does not wait beyond the deadline, so `closing` is null unless `in_time`.
     """
     conditions = {"opening": opens, "closing": closes}
-    slices = _slices(after=within - 1)
-    matches = _match(events, timeline, rules.Deadline(within), conditions, "opening", slices, lanes)
+    matches = _match(events, timeline, rules.Deadline(within), conditions, lanes)
     return matches.withColumn("in_time", F.isnotnull("closing"))
 
 
@@ -82,9 +80,7 @@ def preceded_by(
     Returns the keys, the latest such `cause` and the `effect`.
     """
     conditions = {"cause": cause, "effect": effect}
-    slices = _slices(before=within - 1)
-    rule = rules.Aftermath(within)
-    return _match(events, timeline, rule, conditions, "effect", slices, lanes)
+    return _match(events, timeline, rules.Aftermath(within), conditions, lanes)
 
 
 def cooldowns(
@@ -96,16 +92,8 @@ def cooldowns(
     Each period depends on the one before, so a timeline cannot be sliced: reduce the events to
     one row per key and second first.
     """
-    if period < 1:
-        raise ValueError("a cooldown must last at least a second")
     rule = rules.Cooldown(period, weight)
-    return _match(events, timeline, rule, {"first": F.lit(True)}, "first", None, lanes)
-
-
-def _slices(before: int = 0, after: int = 0) -> Slices:
-    if min(before, after) < 0:
-        raise ValueError("a pattern's time bound must be positive")
-    return Slices(min(max(before + after + 1, SHORTEST_SLICE), LONGEST_SLICE), before, after)
+    return _match(events, timeline, rule, {"first": F.lit(True)}, lanes, sliced=False)
 
 
 def _match(
@@ -113,67 +101,79 @@ def _match(
     timeline: Timeline,
     rule: rules.Rule,
     conditions: Mapping[str, Column],
-    deciding: str,
-    slices: Slices | None,
     lanes: int,
+    sliced: bool = True,
     heartbeat: bool = False,
 ) -> DataFrame:
-    """Run a rule over lanes. An event that meets the `deciding` stage may give one result."""
+    """Run a rule over lanes: the keys, a struct per stage and the rule's counts."""
+    if min(rule.before, rule.after) < 0:
+        raise ValueError("a pattern's time bound must be positive")
     fields = [name for name in timeline.fields(events) if name != CLOCK]
-    flags = {
-        rules.flag_column(stage): F.coalesce(condition, F.lit(False))
-        for stage, condition in conditions.items()
-    }
-    rows = events.where(timeline.placed()).withColumns(flags)
-    pending, timeline_columns = F.col(rules.flag_column(deciding)), list(timeline.keys)
-    if slices:
-        rows = slices.assign(rows, timeline.time)
-        pending, timeline_columns = pending & slices.owns(timeline.time), [*timeline.keys, SLICE]
-
-    # Pandas turns integers with nulls among them into floats, which would round large ids.
-    as_text = {
-        name: F.col(name).cast("string")
-        for name in fields
-        if name not in (timeline.time, timeline.seq)
-        and isinstance(events.schema[name].dataType, IntegralType)
-    }
-    lane_number = F.pmod(F.xxhash64(*timeline_columns), F.lit(lanes))
-    rows = rows.withColumns({PENDING: pending, _LANE: lane_number, **as_text})
-
     lane = Lane(
-        rule,
-        list(timeline.keys),
-        timeline_columns,
-        timeline.time,
-        timeline.seq,
-        fields,
-        list(flags),
-        heartbeat,
+        rule=rule,
+        keys=list(timeline.keys),
+        timeline=[*timeline.keys, SLICE] if sliced else list(timeline.keys),
+        time=timeline.time,
+        seq=timeline.seq,
+        fields=fields,
+        heartbeat=heartbeat,
     )
-    flat = rows.groupBy(_LANE).applyInPandasWithState(
-        lane.update,
-        _flat_schema(lane, rows.schema),
-        "events binary",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+    rows = _lane_rows(events.where(timeline.placed()), lane, conditions)
+    flat = (
+        rows.withColumn(_LANE, F.pmod(F.xxhash64(*lane.timeline), F.lit(lanes)))
+        .groupBy(_LANE)
+        .applyInPandasWithState(
+            lane.update,
+            _flat_schema(lane, rows.schema),
+            "events binary",
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
     )
 
     def event_of(stage: str) -> Column:
         values = [
-            F.col(f"{stage}_{name}").cast(events.schema[name].dataType).alias(name)
+            F.col(field_column(stage, name)).cast(events.schema[name].dataType).alias(name)
             for name in fields
         ]
-        return F.when(F.col(f"_has_{stage}"), F.struct(*values)).alias(stage)
+        return F.when(F.col(filled_column(stage)), F.struct(*values)).alias(stage)
 
-    extra = [*rule.counts, *([WATERMARK] if heartbeat else [])]
+    extra = [*rule.counts, WATERMARK] if heartbeat else rule.counts
     return flat.select(*timeline.keys, *map(event_of, rule.stages), *extra)
 
 
-def _flat_schema(lane: Lane, sent: StructType) -> StructType:
-    types = {key: sent[key].dataType for key in lane.keys}
+def _lane_rows(events: DataFrame, lane: Lane, conditions: Mapping[str, Column]) -> DataFrame:
+    """The events as a lane holds them: flagged, and copied into the margins that need them."""
+    rule = lane.rule
+    rows = events.withColumns(
+        {
+            rules.flag_column(stage): F.coalesce(condition, F.lit(False))
+            for stage, condition in conditions.items()
+        }
+    )
+    pending = F.col(rules.flag_column(rule.deciding))
+    if SLICE in lane.timeline:
+        reach = rule.before + rule.after + 1
+        length = min(SLICE_PER_MARGIN * reach, max(reach, SHORT_SLICE), LONGEST_SLICE)
+        slices = Slices(length, rule.before, rule.after)
+        rows, pending = slices.assign(rows, lane.time), pending & slices.owns(lane.time)
+    if rule.context:
+        rows = rows.where(pending | F.col(rules.flag_column(rule.context)))
+
+    # Pandas turns integers with nulls among them into floats, which would corrupt large ids.
+    as_text = {
+        name: F.col(name).cast("string")
+        for name in set(lane.fields) - {lane.time, lane.seq}
+        if isinstance(events.schema[name].dataType, IntegralType)
+    }
+    return rows.withColumns({PENDING: pending, **as_text}).select(*lane.held_columns(), CLOCK)
+
+
+def _flat_schema(lane: Lane, held: StructType) -> StructType:
+    types = {key: held[key].dataType for key in lane.keys}
     for stage in lane.rule.stages:
-        types[f"_has_{stage}"] = BooleanType()
-        types |= {f"{stage}_{name}": sent[name].dataType for name in lane.fields}
+        types[filled_column(stage)] = BooleanType()
+        types |= {field_column(stage, name): held[name].dataType for name in lane.fields}
     return StructType(
         [StructField(name, types.get(name, LongType())) for name in lane.result_columns()]
     )

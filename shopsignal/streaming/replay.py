@@ -12,7 +12,7 @@ from shopsignal.streaming.runs import ANY_DISORDER, LANES_PER_TASK, StreamRun, U
 from shopsignal.workspace import new_folder
 
 # A replay may hold all of its input in state, so it gets a lane for this much stored input.
-INPUT_BYTES_PER_LANE = 2 * 1024 * 1024
+INPUT_BYTES_PER_LANE = 256 * 1024
 
 
 @dataclass(frozen=True)

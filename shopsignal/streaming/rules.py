@@ -7,12 +7,16 @@ give a result.
 """
 
 from dataclasses import dataclass, field
-from typing import ClassVar, Protocol
 
 import numpy as np
 import pandas as pd
 
 
+def flag_column(stage: str) -> str:
+    """The column that says whether an event meets a stage's condition."""
+    return f"_meets_{stage}"
+
+
 @dataclass(frozen=True)
 class Held:
     """A lane's events in timeline order."""
@@ -44,118 +48,118 @@ class Decision:
     counts: dict[str, np.ndarray] = field(default_factory=dict)
 
 
-class Rule(Protocol):
-    """A pattern with the named `stages` and `counts` in its results.
+class Rule:
+    """A pattern whose results have the named `stages` and integer `counts`.
 
-    It settles an event at most `wait` seconds after its time, and needs a settled event as
-    context until `memory` seconds after its time.
+    An event that meets the `deciding` stage may give one result. To decide it, the rule looks at
+    the events from `before` seconds before it to `after` seconds after it: all of them, or only
+    those that meet the `context` stage. Context is kept for `memory` seconds.
     """
 
-    stages: tuple[str, ...]
-    counts: tuple[str, ...]
-    wait: int
-    memory: int
+    stages: tuple[str, ...] = ("first",)
+    counts: tuple[str, ...] = ()
+    deciding = "first"
+    context: str | None = None
+    before = after = memory = 0
+
+    @property
+    def wait(self) -> int:
+        """How long after its time an event is decided at the latest."""
+        return self.after + 1
 
     def decide(self, held: Held) -> Decision:
         """Settle what the watermark allows."""
+        raise NotImplementedError
 
 
-def flag_column(stage: str) -> str:
-    """The column that says whether an event meets a stage's condition."""
-    return f"_meets_{stage}"
-
-
-class Consecutive:
+class Consecutive(Rule):
     """Adjacent events that meet the stages in order, in under `within` seconds.
 
     With `per_second`, matches of a key that end in the same second fold into the first of them.
     """
 
-    wait = 1
-
-    def __init__(self, stages: tuple[str, ...], within: int, per_second: bool) -> None:
-        self.stages, self.within, self.memory = stages, within, within
+    def __init__(self, stages: tuple[str, ...], within: int, per_second: bool = False) -> None:
+        self.stages, self.deciding = stages, stages[-1]
+        self.before, self.memory = within - 1, within
         self.counts = ("size",) if per_second else ()
 
     def decide(self, held: Held) -> Decision:
         due, reach = held.due(self.wait), len(self.stages) - 1
         starts = np.flatnonzero(due[reach:])
-        starts = starts[held.axis[starts + reach] - held.axis[starts] < self.within]
+        starts = starts[held.axis[starts + reach] - held.axis[starts] <= self.before]
         for step, stage in enumerate(self.stages):
             starts = starts[held.meets(stage)[starts + step]]
         counts = {}
         if self.counts:
-            _, first, size = np.unique(held.axis[starts + reach], True, return_counts=True)
+            seconds = held.axis[starts + reach]
+            _, first, size = np.unique(seconds, return_index=True, return_counts=True)
             starts, counts = starts[first], {"size": size}
-        return Decision(due, {stage: starts + step for step, stage in enumerate(self.stages)}, counts)
+        matches = {stage: starts + step for step, stage in enumerate(self.stages)}
+        return Decision(due, matches, counts)
 
 
-class Burst:
+class Burst(Rule):
     """Groups of at least `min_events` with the same anchor, as in `operators.bursts`."""
 
-    stages: ClassVar = ("first",)
-    counts: ClassVar = ("anchor_time", "size")
+    counts = ("anchor_time", "size")
 
     def __init__(self, gap: int, min_events: int) -> None:
-        self.gap, self.min_events = gap, min_events
-        self.wait, self.memory = gap + 1, 2 * gap + 1
+        self.before = self.after = gap
+        self.memory, self.min_events = 2 * gap + 1, min_events
 
     def decide(self, held: Held) -> Decision:
         due = held.due(self.wait)
-        anchors = np.searchsorted(held.axis, held.axis - self.gap)
+        anchors = np.searchsorted(held.axis, held.axis - self.before)
         anchor, first, size = np.unique(anchors, return_index=True, return_counts=True)
         burst = due[anchor] & (size >= self.min_events)
         counts = {"anchor_time": held.time[anchor[burst]], "size": size[burst]}
         return Decision(due, {"first": first[burst]}, counts)
 
 
-class Deadline:
+class Deadline(Rule):
     """Each opening event with the first closing event in under `within` seconds, or without."""
 
-    stages: ClassVar = ("opening", "closing")
-    counts: ClassVar = ()
+    stages = ("opening", "closing")
+    deciding, context = "opening", "closing"
     memory = 1
 
     def __init__(self, within: int) -> None:
-        self.wait = within
+        self.after = within - 1
 
     def decide(self, held: Held) -> Decision:
         rows = np.arange(len(held.time))
         closings = np.flatnonzero(held.meets("closing") & (held.time < held.watermark))
         closing = np.append(closings, -1)[np.searchsorted(closings, rows, side="right")]
-        closing[held.axis[closing] - held.axis >= self.wait] = -1
+        closing[held.axis[closing] - held.axis > self.after] = -1
         settled = held.due(self.wait) | (held.pending & (closing >= 0))
         return Decision(settled, {"opening": rows[settled], "closing": closing[settled]})
 
 
-class Aftermath:
+class Aftermath(Rule):
     """Each effect with the latest cause from under `within` seconds before it to its own second."""
 
-    stages: ClassVar = ("cause", "effect")
-    counts: ClassVar = ()
-    wait = 1
+    stages = ("cause", "effect")
+    deciding, context = "effect", "cause"
 
     def __init__(self, within: int) -> None:
-        self.memory = within
+        self.before, self.memory = within - 1, within
 
     def decide(self, held: Held) -> Decision:
         due = held.due(self.wait)
         effect, causes = np.flatnonzero(due), np.flatnonzero(held.meets("cause"))
         latest = np.searchsorted(held.axis[causes], held.axis[effect], side="right")
         cause = np.append(-1, causes)[latest]
-        recent = (cause >= 0) & (held.axis[effect] - held.axis[cause] < self.memory)
+        recent = (cause >= 0) & (held.axis[effect] - held.axis[cause] <= self.before)
         return Decision(due, {"cause": cause[recent], "effect": effect[recent]})
 
 
-class Cooldown:
+class Cooldown(Rule):
     """Each event that starts a quiet period, with the summed `weight` of the period's events."""
 
-    stages: ClassVar = ("first",)
-    counts: ClassVar = ("size",)
-    memory = 0
+    counts = ("size",)
 
     def __init__(self, period: int, weight: str) -> None:
-        self.wait, self.weight = period, weight
+        self.after, self.weight = period - 1, weight
 
     def decide(self, held: Held) -> Decision:
         after_period = np.searchsorted(held.axis, held.axis + self.wait)

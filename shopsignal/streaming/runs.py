@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shopsignal.functions.fences import filter_in_place
 from shopsignal.functions.times import EVENT_TIME, LAST_EVENT_TIME
 from shopsignal.session import SHUFFLE_PARTITIONS, default_settings, parallelism
 from shopsignal.sources import files
@@ -106,11 +107,9 @@ class StreamRun:
         # both the clock and the delay keeps such rows and leaves the watermark on whole seconds.
         clocked = timed.withColumn(CLOCK, F.timestamp_millis(F.col(EVENT_TIME) * 1000 + 1))
         clocked = clocked.withWatermark(CLOCK, f"{max_disorder * 1000 + 1} milliseconds")
-        # Catalyst moves filters below the watermark, where dropped rows would no longer advance
-        # time. It neither moves a nondeterministic filter nor lets a later one pass it.
-        wanted = F.col(EVENT_TIME) <= LAST_EVENT_TIME
-        never = F.spark_partition_id() < 0
-        return clocked.where((wanted if keep is None else wanted & keep) | never)
+        # Below the watermark, a filter would keep the rows it drops from advancing time.
+        real = F.col(EVENT_TIME) <= LAST_EVENT_TIME
+        return filter_in_place(clocked, real if keep is None else real & keep)
 
     def start(self, rows: DataFrame, sink: Sink, mode: str = "append") -> StreamingQuery:
         """Deliver a stream to a sink, and wait for it to finish unless it runs until stopped."""

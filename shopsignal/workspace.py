@@ -8,14 +8,18 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-FIELD_OVERHEAD_BYTES = 16
+
+# Session setting: the largest measured size of rows that are broadcast.
+MAX_BROADCAST_BYTES = "spark.shopsignal.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# What a field is taken to need in a hash table, apart from its text.
+FIELD_BYTES = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,13 +56,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Materialize and measure one side of a join; it is broadcast only if it fits.
+def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Materialize rows, taking the given aggregates and their size in `bytes` on the way."""
+    text = [name for name, data_type in rows.dtypes if data_type == "string"]
+    row_bytes = F.octet_length(F.concat_ws("", *text)) + FIELD_BYTES * len(rows.columns)
+    aggregates["bytes"] = F.coalesce(F.sum(row_bytes), F.lit(0))
+    observation = Observation()
+    observed = rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
+    return materialized(observed), observation.get
+
+
+def broadcast_within(rows: DataFrame, size: int) -> DataFrame:
+    """A join's side that takes at most `size` bytes, marked for broadcast only if that fits.
 
     A side that is too large comes back without the hint, and the join shuffles instead.
     """
-    text = F.concat_ws("", *[F.col(name).cast("string") for name in rows.columns])
-    row_bytes = F.octet_length(text) + FIELD_OVERHEAD_BYTES * len(rows.columns)
-    size = Observation()
-    rows = materialized(rows.observe(size, F.sum(row_bytes).alias("bytes")))
-    return F.broadcast(rows) if (size.get["bytes"] or 0) <= max_bytes else rows
+    limit = rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES))
+    return F.broadcast(rows) if size <= int(limit) else rows
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Materialize and measure a join's side of flat columns, and broadcast it only if it fits."""
+    rows, size = measured(rows)
+    return broadcast_within(rows, size["bytes"])

@@ -1,0 +1,120 @@
+"""The state function of streaming patterns, under every way of cutting a feed into batches."""
+
+import pandas as pd
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from shopsignal.streaming import rules
+from shopsignal.streaming.lanes import PENDING, Lane, field_column, filled_column
+from tests.support import brute_force
+
+# A feed is a list of (key, kind, time, batch); the position in the list is the seq.
+feeds = st.lists(
+    st.tuples(st.integers(0, 1), st.sampled_from("aab"), st.integers(0, 24), st.integers(0, 2)),
+    max_size=40,
+)
+bounds = st.integers(1, 6)
+examples = settings(max_examples=60, deadline=None, derandomize=True, database=None)
+
+
+class State:
+    """The part of Spark's `GroupState` that a lane uses."""
+
+    get = timeout = None
+    watermark_ms = 0
+
+    @property
+    def exists(self):
+        return self.get is not None
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark_ms
+
+    def update(self, value):
+        self.get = value
+
+    def remove(self):
+        self.get = None
+
+    def setTimeoutTimestamp(self, timeout):
+        assert timeout >= self.watermark_ms
+        self.timeout = timeout
+
+
+def events_of(feed):
+    return [(seq, key, kind, time) for seq, (key, kind, time, _) in enumerate(feed)]
+
+
+def results_of(rule, kinds, feed) -> list[dict]:
+    """Feed a lane in batches whose watermark is as far on as it can be without late events."""
+    lane = Lane(rule, ["key"], ["key"], "time", "seq", ["seq", "time", "weight"])
+    rows = pd.DataFrame(events_of(feed), columns=["seq", "key", "kind", "time"]).assign(weight=1)
+    for stage, kind in zip(rule.stages, kinds):
+        rows[rules.flag_column(stage)] = rows.kind.isin(list(kind))
+    rows[PENDING] = rows[rules.flag_column(rule.deciding)]
+    batch = pd.Series([time // 3 + delay for _, _, time, delay in feed], dtype=int)
+
+    state, results = State(), []
+    for number in range(12):
+        state.watermark_ms = 1000 * min(rows.time[batch > number], default=1000)
+        arrivals = rows[batch == number].iloc[::-1]
+        if len(arrivals) or (state.exists and state.timeout < state.watermark_ms):
+            for frame in lane.update((), [arrivals], state):
+                results += frame.to_dict("records")
+    assert not state.exists
+    return results
+
+
+def field_of(result, stage, name="seq"):
+    return result[field_column(stage, name)] if result[filled_column(stage)] else None
+
+
+@examples
+@given(feeds, bounds, st.sampled_from(["aa", "aab", "aba"]))
+def test_consecutive(feed, within, kinds):
+    rule = rules.Consecutive(tuple("xyz"[: len(kinds)]), within)
+    results = results_of(rule, kinds, feed)
+    found = [tuple(field_of(result, stage) for stage in rule.stages) for result in results]
+    assert sorted(found) == brute_force.consecutive(events_of(feed), kinds, within)
+
+
+@examples
+@given(feeds, bounds)
+def test_folding_by_second_loses_no_match(feed, within):
+    results = results_of(rules.Consecutive(("x", "y"), within, per_second=True), "aa", feed)
+    seconds = {(result["key"], field_of(result, "y", "time")) for result in results}
+    assert len(seconds) == len(results)
+    matches = brute_force.consecutive(events_of(feed), "aa", within)
+    assert sum(result["size"] for result in results) == len(matches)
+
+
+@examples
+@given(feeds, st.integers(0, 5), st.integers(1, 3))
+def test_burst(feed, gap, min_events):
+    results = results_of(rules.Burst(gap, min_events), ["ab"], feed)
+    found = [(field_of(row, "first"), row["anchor_time"], row["size"]) for row in results]
+    assert sorted(found) == brute_force.bursts(events_of(feed), gap, min_events)
+
+
+@examples
+@given(feeds, bounds)
+def test_deadline(feed, within):
+    results = results_of(rules.Deadline(within), "ab", feed)
+    found = [(field_of(result, "opening"), field_of(result, "closing")) for result in results]
+    assert sorted(found) == brute_force.deadlines(events_of(feed), within)
+
+
+@examples
+@given(feeds, bounds)
+def test_aftermath(feed, within):
+    results = results_of(rules.Aftermath(within), "ab", feed)
+    found = [(field_of(result, "effect"), field_of(result, "cause", "time")) for result in results]
+    assert sorted(found) == brute_force.aftermaths(events_of(feed), within)
+
+
+@examples
+@given(feeds, bounds)
+def test_cooldown(feed, period):
+    results = results_of(rules.Cooldown(period, "weight"), ["ab"], feed)
+    found = [(field_of(result, "first"), result["size"]) for result in results]
+    assert sorted(found) == brute_force.cooldowns(events_of(feed), period)
