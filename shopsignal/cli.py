@@ -6,6 +6,8 @@ drift apart. Three parameters stand for several options: `run`, `window` and `to
 
 import argparse
 import inspect
+import signal
+import threading
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
@@ -79,12 +81,24 @@ COMMANDS: dict[str, Callable] = {
 }
 
 
-def _allowance(text: str) -> int:
+def duration(text: str) -> int:
+    """An option's value in seconds."""
+    return parse_duration(text)
+
+
+def allowance(text: str) -> int:
+    """An allowance for disorder in seconds."""
     return ANY_DISORDER if text == "any" else parse_duration(text)
 
 
+def assignment(text: str) -> tuple[str, str]:
+    """The two sides of `key=value`."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _duration(meaning: str) -> dict:
-    return {"type": parse_duration, "metavar": "DURATION", "help": meaning}
+    return {"type": duration, "metavar": "DURATION", "help": meaning}
 
 
 def _sink(rows: str) -> dict:
@@ -114,7 +128,7 @@ OPTIONS: dict[str, dict] = {
     "deadline": _duration("a follow-up must come in less than this"),
     "cooldown": _duration("least time between two notifications of a user"),
     "max_disorder": {
-        "type": _allowance,
+        "type": allowance,
         "metavar": "DURATION",
         "help": "how far an event may lag the newest without being late, or 'any'",
     },
@@ -133,12 +147,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(
-            name,
-            help=description.splitlines()[0],
-            description=description,
-            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
-        )
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in _parameters(job):
             _add_options(command, parameter)
     return parser
@@ -161,12 +171,29 @@ def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. A streaming job that runs until stopped blocks here."""
-    options = build_parser().parse_args(argv)
-    arguments = job_arguments(options)
+    parser = build_parser()
+    options = parser.parse_args(argv)
+    try:
+        arguments = job_arguments(options)
+    except ValueError as error:
+        parser.error(str(error))
     spark = spark or build_session(f"shopsignal {options.command}")
     COMMANDS[options.command](spark, **arguments)
     if "run" in arguments and arguments["run"].until is Until.STOPPED:
-        spark.streams.awaitAnyTermination()
+        _wait_for_stop(spark)
+
+
+def _wait_for_stop(spark: SparkSession) -> None:
+    """Wait for an interrupt, a termination signal or a failed query, then stop all queries."""
+    stopping = threading.Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: stopping.set())
+    try:
+        while not (stopping.is_set() or spark.streams.awaitAnyTermination(1)):
+            pass
+    finally:
+        for query in spark.streams.active:
+            query.stop()
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
@@ -175,7 +202,11 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
 
 
 def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    add = command.add_argument
+    def add(flag: str, **settings: Any) -> None:
+        if settings.get("default") is not None and "action" not in settings:
+            settings["help"] += " (default: %(default)s)"
+        command.add_argument(flag, **settings)
+
     if parameter.name == "run":
         add("--checkpoint", required=True, help="shared folder for the job's progress and state")
         stops = [until.value for until in Until]
@@ -192,7 +223,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             "--kafka-option",
             action="append",
             default=[],
-            type=lambda text: text.split("=", 1),
+            type=assignment,
             metavar="KEY=VALUE",
             help="option for Spark's Kafka connector; may be repeated",
         )

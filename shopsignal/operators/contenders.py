@@ -1,7 +1,7 @@
 """Setting aside the long tail of keys that provably cannot reach the top of a sliding window.
 
 Time is cut into blocks of half a window. Every window covers one block completely, its core, and
-lies within that block and its two neighbours. So, for counts and distinct counts:
+lies within that block and its two neighbors. So, for counts and distinct counts:
 
 - the n-th best score of the core is a floor for the n-th best score of the window;
 - a key that reaches the floor has at least a third of it in one of the three blocks.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.times import EVENT_TIME, floor_to
 from shopsignal.functions.windows import SlidingWindow
-from shopsignal.workspace import broadcast_if_small
+from shopsignal.workspace import broadcast_if_small, materialized
 
 BLOCK = "_block"
 FLOOR = "_floor"
@@ -47,7 +47,7 @@ class Contest:
     def scores(self, events: DataFrame, score: Column) -> DataFrame:
         """The aggregate `score` of every key in every block."""
         blocks = events.withColumn(BLOCK, floor_to(EVENT_TIME, self.block_length))
-        return blocks.groupBy(*self.groups, BLOCK, self.key).agg(score.alias(_SCORE))
+        return materialized(blocks.groupBy(*self.groups, BLOCK, self.key).agg(score.alias(_SCORE)))
 
     def floors(self, scores: DataFrame, n: int) -> DataFrame:
         """The n-th best score of each block, as `FLOOR`; no row for a block with fewer keys."""
@@ -65,7 +65,7 @@ class Contest:
             .groupBy(*self.groups, BLOCK)
             .agg(F.when(F.count("*") == BLOCKS_PER_WINDOW, F.min(FLOOR)).alias(FLOOR))
         )
-        strong = scores.join(bars, [*self.groups, BLOCK], "left").where(
+        strong = scores.join(broadcast_if_small(bars), [*self.groups, BLOCK], "left").where(
             F.col(_SCORE) * BLOCKS_PER_WINDOW >= F.zeroifnull(FLOOR)
         )
         return self._spread(strong.select(*self.groups, BLOCK, self.key), 1, 1)

@@ -1,6 +1,6 @@
 """Iterative graph measures over a table of edges with the columns `source` and `target`.
 
-Every step is a join followed by a pre-aggregated shuffle, so no node's neighbours are ever
+Every step is a join followed by a pre-aggregated shuffle, so no node's neighbors are ever
 gathered in one place, and lineage is cut in the cluster's shared folder as the steps go.
 """
 
@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.workspace import broadcast_within, materialized, measured
+from shopsignal.workspace import broadcast_if_small, broadcast_within, materialized, measured
 
 SOURCE, TARGET, NODE, HOPS = "source", "target", "node", "hops"
 
@@ -36,20 +36,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return nodes.join(roots, NODE, "left").select(NODE, F.coalesce(TARGET, NODE).alias("component"))
 
 
-def _least_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy(F.col(SOURCE).alias(node)).agg(F.min(TARGET).alias("least"))
+def _least_neighbors(links: DataFrame, node: str) -> DataFrame:
+    least = links.groupBy(F.col(SOURCE).alias(node)).agg(F.min(TARGET).alias("least"))
+    return broadcast_if_small(least)
 
 
 def _small_star(links: DataFrame) -> tuple[DataFrame, bool]:
-    """Link all smaller neighbours of each node to the least of them."""
+    """Link all smaller neighbors of each node to the least of them."""
     moved = F.col(TARGET) != F.col("least")
-    joined = links.join(_least_neighbours(links, SOURCE), SOURCE)
+    joined = links.join(_least_neighbors(links, SOURCE), SOURCE)
     return _relinked(joined, F.when(moved, F.col(TARGET)).otherwise(F.col(SOURCE)), "least", moved)
 
 
 def _large_star(links: DataFrame) -> tuple[DataFrame, bool]:
-    """Link all larger neighbours of each node to its least neighbour."""
-    joined = links.join(_least_neighbours(links, TARGET), TARGET, "left")
+    """Link all larger neighbors of each node to its least neighbor."""
+    joined = links.join(_least_neighbors(links, TARGET), TARGET, "left")
     return _relinked(joined, SOURCE, F.coalesce("least", TARGET), F.isnotnull("least"))
 
 

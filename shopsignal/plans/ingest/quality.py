@@ -73,5 +73,5 @@ def feed_disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _by_feed(results: dict[str, DataFrame]) -> DataFrame:
-    labelled = [rows.select(F.lit(name).alias("feed"), "*") for name, rows in results.items()]
-    return reduce(DataFrame.unionByName, labelled)
+    labeled = [rows.select(F.lit(name).alias("feed"), "*") for name, rows in results.items()]
+    return reduce(DataFrame.unionByName, labeled)

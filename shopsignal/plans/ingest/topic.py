@@ -25,7 +25,7 @@ LANDED_SCHEMA = (
 
 def publish_file(spark: SparkSession, source: str, topic: Topic) -> None:
     """Send every line of a file to a topic as it is, and return once all are written."""
-    topic.publish(BEHAVIOR_LINES.read(spark, source))
+    topic.publish(BEHAVIOR_LINES.lines(spark, source))
 
 
 def run_topic_landing(

@@ -23,7 +23,7 @@ from shopsignal.plans.items.views import (
 )
 from shopsignal.sources import files
 from shopsignal.sources.feeds import BEHAVIOR_EVENTS, BEHAVIOR_LINES
-from shopsignal.sources.tables import dates_in, read_table, replace_partitions, upsert_windows
+from shopsignal.sources.tables import partitions_of, read_table, replace_partitions, upsert_windows
 from shopsignal.workspace import materialized, new_folder
 
 COUNTS_SCHEMA = "item_id bigint, event_time bigint, cnt bigint, event_date date, delivery string"
@@ -72,7 +72,7 @@ class HotItemStore:
         touched = materialized(self.windows_of(spark, delivery))
         end = F.unix_seconds(WINDOW_END)
         spanned = F.explode(F.sequence(utc_date(end - self.window.size), utc_date(end - 1)))
-        dates = dates_in(touched.select(spanned.alias(EVENT_DATE)), EVENT_DATE)
+        dates = partitions_of(touched.select(spanned.alias(EVENT_DATE)), EVENT_DATE)
         measures = {
             "cnt": F.sum("cnt"),
             "added": F.sum(F.when(F.col(DELIVERY) == delivery, F.col("cnt")).otherwise(0)),
@@ -101,7 +101,7 @@ def merge_behavior_file(
     items = HotItemStore(store)
     if archive:
         items.merge(BEHAVIOR_EVENTS.read(spark, archive), delivery_name(spark, archive))
-    items.merge(behavior_events(BEHAVIOR_LINES.read(spark, source)), delivery_name(spark, source))
+    items.merge(behavior_events(BEHAVIOR_LINES.lines(spark, source)), delivery_name(spark, source))
 
 
 def hot_items_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def hot_items_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_items_merge_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rankings that change hands or counts when the new file is merged into the archive's."""
+    """The corrected rankings of all windows that the new file touches, on top of the archive."""
     store, source = HotItemStore(new_folder(spark, "hot-items")), BEHAVIOR_LINES.path(data_dir)
     merge_behavior_file(spark, source, store.folder, archive=BEHAVIOR_EVENTS.path(data_dir))
     touched = store.windows_of(spark, delivery_name(spark, source))

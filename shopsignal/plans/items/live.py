@@ -39,7 +39,7 @@ def run_hot_items(
     """
     events = behavior_events(run.subscribe(spark, topic, latest), strict)
     views = run.watermarked(events, max_disorder, keep=did(VIEW))
-    counts = window_counts(views, window, "item_id", max_disorder)
+    counts = window_counts(views, window, "item_id", run, max_disorder)
     labels = None if as_rows else ITEM_LABELS
     return run.start(counts, ranking_sink(sink, "item_id", top, labels, zone))
 

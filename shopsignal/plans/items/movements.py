@@ -116,7 +116,7 @@ def hot_item_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_moved_copy(events: DataFrame, seconds: int) -> DataFrame:
-    """Each event twice, once `moved` in time, so one pass can count a neighbouring window too."""
+    """Each event twice, once `moved` in time, so one pass can count a neighboring window too."""
     copies = events.withColumn("moved", F.explode(F.lit([False, True])))
     shift = F.when(F.col("moved"), seconds).otherwise(0)
     return copies.withColumn(EVENT_TIME, F.col(EVENT_TIME) + shift)

@@ -39,14 +39,8 @@ def alert_stream(spark: SparkSession, source: str, run: StreamRun, max_disorder:
     alerts as `size`. Alerts leave the detector in time order, so none can be late here.
     """
     detector = run.stage("alerts")
-    logins = LOGIN_EVENTS.stream(spark, source, run.batch_limit)
-    alerts = patterns.consecutive_per_second(
-        detector.watermarked(logins, max_disorder),
-        BY_USER,
-        pair_stages(),
-        PAIR_WITHIN,
-        detector.lane_count(spark),
-    )
+    logins = detector.watermarked(LOGIN_EVENTS.stream(spark, source, run.batch_limit), max_disorder)
+    alerts = patterns.consecutive_per_second(logins, BY_USER, pair_stages(), PAIR_WITHIN, detector)
     return run.watermarked(detector.relay(alerts), 0, keep=BY_USER.placed())
 
 
@@ -64,7 +58,7 @@ def run_login_notifications(
     A row is written when its cooldown ends, since only then is the number held back known.
     """
     alerts = alert_stream(spark, source, run, max_disorder)
-    periods = patterns.cooldowns(alerts, BY_USER, cooldown, "size", run.lane_count(spark))
+    periods = patterns.cooldowns(alerts, BY_USER, cooldown, "size", run)
     notifications = periods.select(
         "user_id",
         F.col("first.seq").alias("alert_seq"),
@@ -86,7 +80,7 @@ def run_most_alerted_users(
 ) -> StreamingQuery:
     """Rank the accounts with the most alerts in each window, once, when the window closes."""
     alerts = alert_stream(spark, source, run, max_disorder)
-    counts = window_counts(alerts, window, "user_id", max_disorder, weight=F.col("size"))
+    counts = window_counts(alerts, window, "user_id", run, max_disorder, weight=F.col("size"))
     return run.start(counts, ranking_sink(sink, "user_id", top))
 
 
@@ -115,7 +109,7 @@ def run_suspect_purchases(
     )
     is_alert = F.col("is_alert")
     flagged = patterns.preceded_by(
-        both, BY_USER.carrying("item_id"), is_alert, ~is_alert, within, run.lane_count(spark)
+        both, BY_USER.carrying("item_id"), is_alert, ~is_alert, within, run
     ).select(
         "effect.seq",
         "user_id",

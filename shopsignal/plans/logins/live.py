@@ -47,7 +47,7 @@ def run_login_bursts(
     """
     logins = LOGIN_EVENTS.stream(spark, source, run.batch_limit)
     failures = run.watermarked(logins, max_disorder, keep=failed())
-    found = patterns.bursts(failures, BY_USER.carrying("ip"), gap, threshold, run.lane_count(spark))
+    found = patterns.bursts(failures, BY_USER.carrying("ip"), gap, threshold, run)
     alerts = found.select(
         "user_id", "first.ip", F.lit(FAIL).alias("event_type"), "first.event_time"
     )
@@ -65,9 +65,10 @@ def run_login_pairs(
 ) -> StreamingQuery:
     """Alert whenever a user's failed sign-in is directly and quickly followed by another."""
     logins = run.watermarked(LOGIN_EVENTS.stream(spark, source, run.batch_limit), max_disorder)
-    alerts = patterns.consecutive(
-        logins, BY_USER.carrying("ip"), pair_stages(), within, run.lane_count(spark)
-    ).select("user_id", F.col("first.ip").alias("first_ip"), F.lit(FAIL).alias("event_type"))
+    pairs = patterns.consecutive(logins, BY_USER.carrying("ip"), pair_stages(), within, run)
+    alerts = pairs.select(
+        "user_id", F.col("first.ip").alias("first_ip"), F.lit(FAIL).alias("event_type")
+    )
     return run.start(alerts, open_sink(sink))
 
 
@@ -84,9 +85,7 @@ def run_guessed_passwords(
     """Alert on a success that directly and quickly follows several failures in a row."""
     stages = {f"fail{number}": failed() for number in range(threshold)} | {"success": succeeded()}
     logins = run.watermarked(LOGIN_EVENTS.stream(spark, source, run.batch_limit), max_disorder)
-    alerts = patterns.consecutive(
-        logins, BY_USER.carrying("ip"), stages, within, run.lane_count(spark)
-    ).select(
+    alerts = patterns.consecutive(logins, BY_USER.carrying("ip"), stages, within, run).select(
         "success.seq",
         "user_id",
         "success.ip",

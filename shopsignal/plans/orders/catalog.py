@@ -10,6 +10,7 @@ QUERIES = (
     monitoring.order_outcomes_in_arrival_order,
     monitoring.unmatched_payments,
     monitoring.order_timeout_rate,
+    monitoring.payment_outages,
     monitoring.open_order_backlog,
     monitoring.approx_pay_delay_quantiles,
 )

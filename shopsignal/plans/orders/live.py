@@ -20,6 +20,7 @@ from shopsignal.streaming import patterns
 from shopsignal.streaming.replay import Replay
 from shopsignal.streaming.runs import ANY_DISORDER, StreamRun
 from shopsignal.streaming.sinks import split_by
+from shopsignal.workspace import FIELD_BYTES, broadcast_within, cached
 
 OUTCOME_SCHEMA = "order_id bigint, outcome string"
 STATUS_SCHEMA = (
@@ -45,9 +46,7 @@ def run_order_timeouts(
     """
     events = ORDER_EVENTS.stream(spark, source, run.batch_limit)
     relevant = run.watermarked(events, max_disorder, keep=created() | paid())
-    settled = patterns.followed_by(
-        relevant, BY_ORDER, created(), paid(), deadline, run.lane_count(spark)
-    )
+    settled = patterns.followed_by(relevant, BY_ORDER, created(), paid(), deadline, run)
     outcomes = settled.select("order_id", outcome(F.col("in_time")).alias("outcome"))
     return run.start(outcomes, split_by("outcome", {SUCCESS: sink, TIMEOUT: timeout_sink}))
 
@@ -73,28 +72,11 @@ def apply_to_status(events: DataFrame, batch: str, table: str) -> None:
         F.min(F.when(paid(), time)).alias("pay_time"),
         F.max(F.struct(time, "seq", "event_type")).alias("last"),
     )
-    stored_last = F.struct(
-        F.col("last_event_time").alias(EVENT_TIME),
-        F.col("last_seq").alias("seq"),
-        F.col("last_event_type").alias("event_type"),
-    )
-    last = F.greatest("last", stored_last)
-    merged = (
-        news.join(read_table(events.sparkSession, table, STORED_STATUS_SCHEMA), "order_id", "left")
-        .where(~F.col("last_batch").eqNullSafe(batch))
-        .select(
-            "order_id",
-            (F.zeroifnull("event_count") + F.col("events")).alias("event_count"),
-            F.least("first_create_time", "create_time").alias("first_create_time"),
-            F.least("first_pay_time", "pay_time").alias("first_pay_time"),
-            last["event_type"].alias("last_event_type"),
-            last[EVENT_TIME].alias("last_event_time"),
-            last["seq"].alias("last_seq"),
-            F.lit(batch).alias("last_batch"),
-            F.coalesce("first_seen", utc_date("last.event_time")).alias("first_seen"),
-        )
-    )
-    upsert(merged, table, ["order_id"], "first_seen")
+    stored = read_table(events.sparkSession, table, STORED_STATUS_SCHEMA)
+    with cached(news):
+        orders = broadcast_within(news.select("order_id"), news.count() * FIELD_BYTES)
+        known = news.join(stored.join(orders, "order_id", "left_semi"), "order_id", "left")
+        upsert(_merged_status(known, batch), table, ["order_id"], "first_seen")
 
 
 def order_timeout_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +94,24 @@ def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay.of(spark, source)
     run_order_status(spark, source, replay.output, replay.run)
     return replay.result(STATUS_SCHEMA)
+
+
+def _merged_status(known: DataFrame, batch: str) -> DataFrame:
+    """The new status rows, from each order's news beside its stored status, if any."""
+    stored_last = F.struct(
+        F.col("last_event_time").alias(EVENT_TIME),
+        F.col("last_seq").alias("seq"),
+        F.col("last_event_type").alias("event_type"),
+    )
+    last = F.greatest("last", stored_last)
+    return known.where(~F.col("last_batch").eqNullSafe(batch)).select(
+        "order_id",
+        (F.zeroifnull("event_count") + F.col("events")).alias("event_count"),
+        F.least("first_create_time", "create_time").alias("first_create_time"),
+        F.least("first_pay_time", "pay_time").alias("first_pay_time"),
+        last["event_type"].alias("last_event_type"),
+        last[EVENT_TIME].alias("last_event_time"),
+        last["seq"].alias("last_seq"),
+        F.lit(batch).alias("last_batch"),
+        F.coalesce("first_seen", utc_date("last.event_time")).alias("first_seen"),
+    )

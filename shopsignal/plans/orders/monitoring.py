@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.times import EVENT_TIME, HOUR, MINUTE, floor_to, utc_date
+from shopsignal.functions.times import EVENT_TIME, HOUR, MINUTE, floor_to, shifted, utc_date
 from shopsignal.functions.windows import WINDOW_END, SlidingWindow
 from shopsignal.operators.arrival import TIME_SEEN, with_time_seen
 from shopsignal.operators.scans import OrderedScan
@@ -20,9 +20,16 @@ from shopsignal.plans.orders.deadline import (
     paid,
     settle_time,
 )
+from shopsignal.workspace import measured
 
 RATE_WINDOW = SlidingWindow(size=HOUR, slide=5 * MINUTE)
 
+# A half hour belongs to an outage if its timeouts are this many times the usual share, and this
+# many standard deviations more than chance would give, so that a quiet night raises no alarm.
+OUTAGE_PERIOD = 30 * MINUTE
+OUTAGE_FACTOR = 2
+OUTAGE_DEVIATIONS = 4
+
 DELAY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimate's place among a day's delays is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
@@ -69,6 +76,35 @@ def order_timeout_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def payment_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stretch of half hours with far more timeouts than usual, and the orders it cost."""
+    creates, timeouts = F.col("creates"), F.col("timeouts")
+    timed_out = F.col("outcome") != SUCCESS
+    periods, overall = measured(
+        order_outcomes(load_orders(spark, data_dir))
+        .groupBy(F.timestamp_seconds(floor_to("create_time", OUTAGE_PERIOD)).alias("period"))
+        .agg(F.count("*").alias("creates"), F.count_if(timed_out).alias("timeouts")),
+        usual_share=F.sum(timeouts) / F.sum(creates),
+    )
+    usual_share = F.lit(overall["usual_share"]).cast("double")
+    usual = creates * usual_share
+    unusual = (timeouts >= OUTAGE_FACTOR * usual) & (
+        timeouts > usual + OUTAGE_DEVIATIONS * F.sqrt(usual * (1 - usual_share))
+    )
+    return (
+        periods.where(unusual)
+        .groupBy(F.session_window("period", f"{OUTAGE_PERIOD + 1} seconds"))
+        .agg(
+            F.min("period").alias("outage_start"),
+            shifted(F.max("period"), OUTAGE_PERIOD).alias("outage_end"),
+            F.sum(creates).alias("creates"),
+            F.sum(timeouts).alias("timeouts"),
+            (F.sum(timeouts) - F.sum(creates) * usual_share).alias("excess_timeouts"),
+        )
+        .drop("session_window")
+    )
+
+
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every full minute, how many creates await payment and how old the oldest is."""
     spans = (

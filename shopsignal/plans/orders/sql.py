@@ -65,6 +65,23 @@ SELECT window_end, count(*) AS creates, count(*) FILTER (WHERE outcome = 'timeou
   avg(delay_seconds) FILTER (WHERE outcome = 'success') AS mean_delay_seconds
 FROM ({in_windows(TIMED_OUTCOMES, 3600, 300)}) GROUP BY window_end"""
 
+PAYMENT_OUTAGES = f"""
+WITH periods AS (
+  SELECT create_time // 1800 AS number, count(*) AS creates,
+    count(*) FILTER (WHERE outcome = 'timeout') AS timeouts
+  FROM ({ORDER_OUTCOMES}) GROUP BY ALL
+), unusual AS (
+  SELECT *, sum(timeouts) OVER () / sum(creates) OVER () AS share, creates * share AS usual
+  FROM periods
+  QUALIFY timeouts >= 2 * usual AND timeouts > usual + 4 * sqrt(usual * (1 - share))
+)
+SELECT make_timestamp(min(number) * 1800000000) AS outage_start,
+  make_timestamp((max(number) + 1) * 1800000000) AS outage_end,
+  sum(creates)::BIGINT AS creates, sum(timeouts)::BIGINT AS timeouts,
+  sum(timeouts - usual) AS excess_timeouts
+FROM (SELECT *, number - row_number() OVER (ORDER BY number) AS outage FROM unusual)
+GROUP BY outage"""
+
 BACKLOG = f"""
 SELECT make_timestamp(instant * 1000000) AS ts, count(*) AS open_orders,
   instant - min(create_time) AS oldest_age_seconds

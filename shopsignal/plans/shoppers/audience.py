@@ -8,7 +8,7 @@ from shopsignal.functions.times import DAY, EVENT_TIME, HOUR, floor_to, time_tex
 from shopsignal.operators.timeline import filled
 from shopsignal.plans.items.views import BUY, VIEW, did
 from shopsignal.sources.feeds import BEHAVIOR_EVENTS
-from shopsignal.sources.tables import dates_in, read_table, replace_partitions
+from shopsignal.sources.tables import read_table, replace_partitions, stored_beside
 from shopsignal.workspace import cached, new_folder
 
 REACH_DAYS = 7
@@ -63,9 +63,8 @@ def summarize_audiences(spark: SparkSession, source: str, table: str) -> None:
         audience_sketch("user_id").alias("audience")
     )
     with cached(sketches):
-        same_days = F.col("event_date").isin(dates_in(sketches, "event_date"))
         merged = (
-            sketches.unionByName(read_table(spark, table, SUMMARY_SCHEMA).where(same_days))
+            sketches.unionByName(stored_beside(sketches, table, "event_date"))
             .groupBy("category_id", "event_date")
             .agg(F.hll_union_agg("audience").alias("audience"))
         )

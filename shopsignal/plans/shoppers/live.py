@@ -52,7 +52,7 @@ def run_cart_outcomes(
     events = BEHAVIOR_EVENTS.stream(spark, source, run.batch_limit)
     relevant = run.watermarked(events, max_disorder, keep=did(CART, BUY))
     settled = patterns.followed_by(
-        relevant, BY_SHOPPER_AND_ITEM, did(CART), did(BUY), deadline, run.lane_count(spark)
+        relevant, BY_SHOPPER_AND_ITEM, did(CART), did(BUY), deadline, run
     )
     carts = settled.select(
         F.col("opening.seq").alias("cart_seq"),
@@ -84,7 +84,7 @@ def run_shopper_visits(
         "buys": F.count_if(did(BUY)),
     }
     known = run.watermarked(events, max_disorder, keep=BY_SHOPPER.placed())
-    return run.start(sessions(known, "user_id", gap, measures), open_sink(sink))
+    return run.start(sessions(known, "user_id", gap, measures, run), open_sink(sink))
 
 
 def run_audience(
@@ -100,6 +100,7 @@ def run_audience(
 
     Each view enters the sketch of its pane, and closed panes are merged into their windows.
     """
+    run.keep_fixed(spark, window=window)
     events = BEHAVIOR_EVENTS.stream(spark, source, run.batch_limit)
     views = run.watermarked(events, max_disorder, keep=did(VIEW) & BY_SHOPPER.placed())
     panes = views.groupBy(window.panes.of(CLOCK).alias("pane")).agg(

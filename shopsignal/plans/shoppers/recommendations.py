@@ -1,9 +1,9 @@
 """A personal list of items for each shopper.
 
-The model is a mixture: a shopper's next item comes either from one of their few favourite
+The model is a mixture: a shopper's next item comes either from one of their few favorite
 categories, in proportion to their history there, or from the shop at large; within either, items
 are drawn by their number of viewers. The best unseen items under that model are always near the
-top of one of the shopper's own lists, so no shopper is ever scored against the whole catalogue.
+top of one of the shopper's own lists, so no shopper is ever scored against the whole catalog.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,16 +15,19 @@ from shopsignal.operators.scans import OrderedScan
 from shopsignal.operators.timeline import Timeline
 from shopsignal.plans.items.views import LEARNING_CUTOFF, VIEW
 from shopsignal.plans.shoppers.activity import shopper_events
+from shopsignal.session import parallelism
 from shopsignal.workspace import broadcast_if_small, materialized
 
 LIST_LENGTH = 10
-FAVOURITE_CATEGORIES = 3
+FAVORITE_CATEGORIES = 3
 # The shop at large weighs as much as this many viewed items, plus a share of the shopper's own.
 SHOP_PRIOR_ITEMS = 2.0
 SHOP_SHARE = 0.3
 
 # The `shelf` that holds every item; each category is a shelf too. No category id is this low.
 WHOLE_SHOP = -(2**40)
+# A shopper who has seen much of the catalog is looked up in stretches of this many places.
+STRETCH = 4096
 
 
 def recommend(views: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
@@ -42,9 +45,7 @@ def recommend(views: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
         )
     )
     interests = _interests(seen.join(items, "item_id"))
-    # Going as deep as the items already seen on a shelf leaves `length` unseen ones.
-    places = F.explode(F.sequence(F.lit(0), F.col("seen") + (length - 1)))
-    candidates = interests.withColumn("place", places).join(
+    candidates = _places(interests, length).join(
         broadcast_if_small(_shelves(items)), ["shelf", "place"]
     )
     score = F.col("affinity") * F.col("viewers")
@@ -76,20 +77,30 @@ def _shelves(items: DataFrame) -> DataFrame:
     return placed.select("shelf", "place", "item_id", "viewers")
 
 
+def _places(interests: DataFrame, length: int) -> DataFrame:
+    """A row for each `place` to look at: as many as were seen on the shelf, and `length` more."""
+    deepest, start = F.col("seen") + (length - 1), F.col("start")
+    starts = F.sequence(F.lit(0), deepest, F.lit(STRETCH))
+    stretches = interests.withColumn("start", F.explode(starts))
+    spread = stretches.repartition(parallelism(interests.sparkSession), "user_id", "start")
+    places = F.sequence(start, F.least(start + (STRETCH - 1), deepest))
+    return spread.withColumn("place", F.explode(places))
+
+
 def _interests(seen: DataFrame) -> DataFrame:
     """Each shopper's shelves, with the items `seen` there and the `affinity` per viewer of an item.
 
-    A favourite category's affinity includes that of the whole shop, which holds its items too.
+    A favorite category's affinity includes that of the whole shop, which holds its items too.
     """
     counts = materialized(
         _on_shelves(seen).groupBy("user_id", "shelf").agg(F.count("*").alias("seen"))
     )
     audiences = counts.groupBy("shelf").agg(F.sum("seen").alias("audience"))
-    favourites = top_n(counts, "shelf", FAVOURITE_CATEGORIES + 1, "seen", ["user_id"])
+    favorites = top_n(counts, "shelf", FAVORITE_CATEGORIES + 1, "seen", ["user_id"])
     whole_shop = F.col("shelf") == WHOLE_SHOP
     shop_affinity = (SHOP_PRIOR_ITEMS + SHOP_SHARE * F.col("seen")) / F.col("audience")
     own_affinity = F.when(whole_shop, 0).otherwise(F.col("seen") / F.col("audience"))
     shared = F.max(F.when(whole_shop, shop_affinity)).over(Window.partitionBy("user_id"))
-    return favourites.join(broadcast_if_small(audiences), "shelf").select(
+    return favorites.join(broadcast_if_small(audiences), "shelf").select(
         "user_id", "shelf", "seen", (own_affinity + shared).alias("affinity")
     )

@@ -1,9 +1,9 @@
 """Telling automated clients from people, without labels.
 
-Nearly all addresses belong to people, so the mean and spread of each trait over all addresses
-describe human browsing. A client is automated if it stands far out both in its timing and in the
-paths it takes. Either alone is not enough: a gateway that many people share is as restless as a
-crawler but browses like a person, and a person with rare interests still takes their time.
+Most addresses belong to people, so the mean and spread of each trait over the addresses describe
+human browsing. A client is automated if it stands far out both in its timing and in the paths it
+takes. Either alone is not enough: a gateway that many people share is as restless as a crawler
+but browses like a person, and a person with rare interests still takes their time.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,36 +16,35 @@ from shopsignal.plans.traffic.log import hot_urls, is_static, load_requests, pag
 from shopsignal.workspace import broadcast_if_small, materialized
 
 # Nobody reads a page in less than this many seconds.
-READING_TIME = 2
+READING_TIME = 3
 ACTIVITY_SLOT = 10 * MINUTE
-# A client's means are pulled towards the population's as if it had this many more requests, so
+# A client's deviations are discounted as if it had made this many ordinary requests as well, so
 # that a handful of requests cannot make it stand out.
-PRIOR_REQUESTS = 20
-# How many standard deviations from the mean a score must lie, in timing and in paths.
+PRIOR_REQUESTS = 10
+# How many standard deviations above the mean a client must lie, in timing and in paths.
 OUTLIER_SCORE = 3.0
+# Programs widen the spread they are measured by, so the norms are learned again without them.
+FITS = 3
 
 TIMING_TRAITS = ("haste", "stamina")
-PATH_TRAITS = ("bareness", "obscurity")
+PATH_TRAITS = ("obscurity", "repetition")
 
 
 def classify_clients(requests: DataFrame) -> DataFrame:
     """Per `ip`: its `requests`, `timing_score` and `path_score`, and whether it is `automated`."""
-    clients = materialized(_with_shrunken_traits(materialized(_client_traits(requests))))
-    traits = TIMING_TRAITS + PATH_TRAITS
-    norms = clients.agg(*[F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in traits])
-    norms = norms.first()
-
-    def score(names: tuple[str, ...]) -> Column:
-        deviations = [(F.col(name) - norms[name][0]) / (norms[name][1] or 1.0) for name in names]
-        return sum(deviations) / len(names)
-
-    timing, path = score(TIMING_TRAITS), score(PATH_TRAITS)
+    people = clients = materialized(_client_traits(requests))
+    for _ in range(FITS):
+        deviations = _deviations_from(people)
+        timing = F.greatest(*[deviations[name] for name in TIMING_TRAITS])
+        path = F.greatest(*[deviations[name] for name in PATH_TRAITS])
+        automated = F.least(timing, path) >= OUTLIER_SCORE
+        people = clients.where(~automated)
     return clients.select(
         "ip",
         "requests",
         timing.alias("timing_score"),
         path.alias("path_score"),
-        (F.least(timing, path) >= OUTLIER_SCORE).alias("automated"),
+        automated.alias("automated"),
     )
 
 
@@ -64,38 +63,41 @@ def hot_urls_without_crawlers(spark: SparkSession, data_dir: str) -> DataFrame:
 def _client_traits(requests: DataFrame) -> DataFrame:
     """Per address, traits that are higher for programs than for people.
 
-    `haste` is the share of requests that are pages fetched too quickly after the last to be read,
-    `stamina` the log of its active ten-minute slots, `bareness` the share of requests that are not
-    for static files, and `obscurity` the mean of one over a requested page's total requests.
+    `haste` is the share of requests for a page too soon after the last one to have read it, and
+    `stamina` the log of the number of ten-minute slots with a request. `obscurity` is the mean of
+    one over a requested page's total requests, and `repetition` the share of requests for the
+    same page as before.
     """
-    time = F.col(EVENT_TIME)
-    hits = materialized(
-        requests.select(
-            "seq", "ip", time, F.xxhash64(page_of()).alias("page"), (~is_static()).alias("is_page")
-        )
-    )
-    popularity = broadcast_if_small(hits.groupBy("page").count())
+    time, page = F.col(EVENT_TIME), F.col("page")
+    page_id = F.when(~is_static(), F.xxhash64(page_of()))
+    hits = materialized(requests.select("seq", "ip", time, page_id.alias("page")))
     paced = OrderedScan.fit(hits, Timeline(["ip"])).before(
-        hits, latest={"last_page": F.when(F.col("is_page"), time), "last_request": time}
+        hits, latest={"last_page": page, "paged": F.when(page.isNotNull(), time), "active": time}
     )
-    hasty = F.col("is_page") & (time - F.col("last_page") < READING_TIME)
-    same_slot = floor_to("last_request", ACTIVITY_SLOT) == floor_to(time, ACTIVITY_SLOT)
+    hasty = page.isNotNull() & (time - F.col("paged") < READING_TIME)
+    same_slot = floor_to("active", ACTIVITY_SLOT) == floor_to(time, ACTIVITY_SLOT)
+    requested = F.count("*")
     return (
-        paced.join(popularity, "page")
+        paced.join(broadcast_if_small(hits.groupBy("page").count()), "page", "left")
         .groupBy("ip")
         .agg(
-            F.count("*").alias("requests"),
-            (F.count_if(hasty) / F.count("*")).alias("haste"),
-            F.log(F.count("*") - F.count_if(same_slot)).alias("stamina"),
-            (F.count_if("is_page") / F.count("*")).alias("bareness"),
-            F.avg(1 / F.col("count")).alias("obscurity"),
+            requested.alias("requests"),
+            (F.count_if(hasty) / requested).alias("haste"),
+            F.log(requested - F.count_if(same_slot)).alias("stamina"),
+            F.avg(F.zeroifnull(1 / F.col("count"))).alias("obscurity"),
+            (F.count_if(page == F.col("last_page")) / requested).alias("repetition"),
         )
     )
 
 
-def _with_shrunken_traits(clients: DataFrame) -> DataFrame:
-    means = clients.agg(*[F.avg(name).alias(name) for name in ("haste", *PATH_TRAITS)]).first()
+def _deviations_from(people: DataFrame) -> dict[str, Column]:
+    """Per trait, a client's discounted distance above the people's mean, in their spread."""
+    traits = TIMING_TRAITS + PATH_TRAITS
     trust = F.col("requests") / (F.col("requests") + PRIOR_REQUESTS)
-    return clients.withColumns(
-        {name: (F.col(name) - mean) * trust for name, mean in means.asDict().items()}
-    )
+    means = people.agg(*map(F.avg, traits)).first()
+    distances = [(F.col(name) - mean) * trust for name, mean in zip(traits, means)]
+    spreads = people.agg(*map(F.stddev_pop, distances)).first()
+    return {
+        name: distance / (spread or 1.0)
+        for name, distance, spread in zip(traits, distances, spreads)
+    }

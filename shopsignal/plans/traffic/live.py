@@ -50,7 +50,7 @@ def run_hot_urls(
     Requests of every method move event time on. Log and reports both use the time `zone`.
     """
     requests = _get_requests(spark, source, run, max_disorder, zone, strict)
-    counts = window_counts(requests, window, "url", max_disorder)
+    counts = window_counts(requests, window, "url", run, max_disorder)
     return run.start(counts, ranking_sink(sink, "url", top, None if as_rows else URL_LABELS, zone))
 
 
@@ -69,8 +69,12 @@ def run_url_counts(
     Each batch upserts the totals that changed, so delivering a batch twice changes nothing.
     """
     requests = _get_requests(spark, source, run, max_disorder, zone)
-    counts = window_counts(requests, window, "url", max_disorder)
-    return run.start(counts, lambda changed, _: upsert_windows(changed, table, ["url"]), "update")
+    counts = window_counts(requests, window, "url", run, max_disorder)
+
+    def correct(changed: DataFrame, _batch: str) -> None:
+        upsert_windows(changed, table, ["url"], period=HOUR)
+
+    return run.start(counts, correct, mode="update")
 
 
 def run_hourly_urls(

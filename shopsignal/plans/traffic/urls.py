@@ -34,7 +34,7 @@ def backfill_hot_urls(
     zone: str = "UTC",
 ) -> None:
     """Rank the URLs of a stored web log into a table, replacing the windows it covers."""
-    requests = access_events(ACCESS_LINES.read(spark, source), zone)
+    requests = access_events(ACCESS_LINES.lines(spark, source), zone)
     upsert_windows(hot_urls(requests, window, top), table)
 
 
@@ -57,6 +57,7 @@ def url_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("url", floor_to(EVENT_TIME, MINUTE).alias("minute"))
         .agg(F.count("*").alias("cnt"))
     )
+    # Mentioning `cnt` keeps both uses of the counts alike, so that they share one scan and shuffle.
     first_minute = minutes.where(F.col("cnt") > 0).agg(F.min("minute")).scalar()
 
     days = Slices(DAY, before=baseline)

@@ -70,9 +70,17 @@ class LineFeed(Feed):
     """Raw lines: a Parquet table if the path ends in `.parquet`, else plain text files."""
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        return super().read(spark, path) if _is_parquet(path) else _read_text(spark, path)
+        """The lines with their `seq`."""
+        return super().read(spark, path) if _is_parquet(path) else _numbered_text(spark, path)
+
+    def lines(self, spark: SparkSession, path: str) -> DataFrame:
+        """The lines alone, for jobs to which their order does not matter."""
+        if _is_parquet(path):
+            return super().read(spark, path).select(LINE)
+        return spark.read.text(path).toDF(LINE)
 
     def stream(self, spark: SparkSession, path: str, batch_limit: int | None = None) -> DataFrame:
+        """The lines alone, as a stream."""
         if _is_parquet(path):
             return super().stream(spark, path, batch_limit).select(LINE)
         return _stream_files(spark, "text", f"{LINE} string", path, batch_limit)
@@ -91,7 +99,7 @@ def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _read_text(spark: SparkSession, path: str) -> DataFrame:
+def _numbered_text(spark: SparkSession, path: str) -> DataFrame:
     """Text lines whose `seq` rises with the file name and then the place in the file."""
     text = spark.read.text(path)
     numbered = list(enumerate(sorted(text.inputFiles())))

@@ -5,18 +5,17 @@ partitions it touches. Tables have one writer at a time.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopsignal.functions.times import utc_date
+from shopsignal.functions.times import DAY, floor_to
 from shopsignal.functions.windows import WINDOW_END
 from shopsignal.sources import files
 from shopsignal.workspace import cached
 
-WINDOW_DATE = "window_date"
+PERIOD_START = "period_start"
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -27,6 +26,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).parquet(path).select(*empty.columns)
 
 
+def partitions_of(rows: DataFrame, partition_by: str) -> set:
+    """The partitions that rows fall in, to prune a table by."""
+    return {value for (value,) in rows.select(partition_by).distinct().collect()}
+
+
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write rows in place of the partitions that they fall in, keeping all others."""
     writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
@@ -40,47 +44,48 @@ def replace_dates(
 
     Unlike `replace_partitions`, this also empties a covered date that has no rows any more.
     """
-    spark = rows.sparkSession
-    stored = read_table(spark, path, rows.schema)
-    stale = dates_in(stored if covered is None else stored.where(covered), date_column)
+    stored = read_table(rows.sparkSession, path, rows.schema)
+    stale = partitions_of(stored if covered is None else stored.where(covered), date_column)
     if stale:
-        stale -= dates_in(rows, date_column)
-    replace_partitions(rows, path, date_column)
+        stale -= partitions_of(rows, date_column)
+    replace_partitions(rows.hint("rebalance", date_column), path, date_column)
     nothing = rows.drop(date_column).limit(0)
     for day in stale:
         nothing.write.mode("overwrite").parquet(f"{path}/{date_column}={day}")
 
 
-def upsert(rows: DataFrame, path: str, keys: Sequence[str], date_column: str) -> None:
-    """Put rows in place of all stored rows with the same keys. A key never changes its date."""
+def upsert(rows: DataFrame, path: str, keys: Sequence[str], partition_by: str) -> None:
+    """Put rows in place of all stored rows with the same keys. A key never changes partition."""
     if not files.exists(rows.sparkSession, path):
-        replace_partitions(rows, path, date_column)
+        replace_partitions(rows, path, partition_by)
         return
     with cached(rows):
-        kept = _same_dates(rows, path, date_column).join(rows, list(keys), "left_anti")
-        replace_partitions(rows.unionByName(kept), path, date_column)
+        kept = stored_beside(rows, path, partition_by).join(rows, list(keys), "left_anti")
+        replace_partitions(rows.unionByName(kept), path, partition_by)
+
 
+def upsert_windows(rows: DataFrame, path: str, keys: Sequence[str] = (), period: int = DAY) -> None:
+    """Upsert whole windows, or single `keys` within them, in a table partitioned by period."""
+    placed = rows.withColumn(PERIOD_START, floor_to(F.unix_seconds(WINDOW_END), period))
+    upsert(placed, path, [WINDOW_END, *keys], PERIOD_START)
 
-def upsert_windows(rows: DataFrame, path: str, keys: Sequence[str] = ()) -> None:
-    """Upsert windowed results: whole windows, or single `keys` within their windows."""
-    dated = rows.withColumn(WINDOW_DATE, utc_date(F.unix_seconds(WINDOW_END)))
-    upsert(dated, path, [WINDOW_END, *keys], WINDOW_DATE)
 
+def insert_missing(rows: DataFrame, path: str, keys: Sequence[str], partition_by: str) -> None:
+    """Append the rows whose keys the table lacks. Rows with equal keys must be copies.
 
-def insert_missing(rows: DataFrame, path: str, keys: Sequence[str], date_column: str) -> None:
-    """Append the rows whose keys the table lacks. Rows with equal keys must be copies."""
+    Only stored keys within the rows' range are read, so with rising keys most files are skipped.
+    """
     missing = rows.distinct()
     if files.exists(rows.sparkSession, path):
-        missing = missing.join(_same_dates(rows, path, date_column), list(keys), "left_anti")
-    missing.write.partitionBy(date_column).mode("append").parquet(path)
-
-
-def dates_in(rows: DataFrame, date_column: str) -> set[date]:
-    """The distinct dates of rows, to prune a table's partitions by."""
-    return {day for (day,) in rows.select(date_column).distinct().collect()}
+        stored = stored_beside(rows, path, partition_by)
+        ranges = rows.agg(*[F.array(F.min(key), F.max(key)) for key in keys]).first()
+        for key, (least, greatest) in zip(keys, ranges):
+            stored = stored.where(F.col(key).between(least, greatest))
+        missing = missing.join(stored, list(keys), "left_anti")
+    missing.write.partitionBy(partition_by).mode("append").parquet(path)
 
 
-def _same_dates(rows: DataFrame, path: str, date_column: str) -> DataFrame:
-    """The stored partitions that rows fall in."""
+def stored_beside(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
+    """The stored content of the partitions that rows fall in."""
     stored = read_table(rows.sparkSession, path, rows.schema)
-    return stored.where(F.col(date_column).isin(dates_in(rows, date_column)))
+    return stored.where(F.col(partition_by).isin(partitions_of(rows, partition_by)))

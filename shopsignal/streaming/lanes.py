@@ -70,8 +70,8 @@ class Lane:
             held = self._in_order(rows, watermark)
             decision = self.rule.decide(held)
             yield self._results(held, decision)
-            rows = held.rows.assign(**{PENDING: held.pending & ~decision.settled})
-            rows = rows[rows[PENDING] | (rows[self.time] + self.rule.memory > watermark)]
+            pending = held.pending & ~decision.settled
+            rows = held.rows.assign(**{PENDING: pending})[pending | self.rule.remembers(held)]
         if self.heartbeat:
             yield pd.DataFrame([dict.fromkeys(self.result_columns()) | {WATERMARK: watermark}])
 

@@ -16,7 +16,7 @@ from shopsignal.functions.times import HOUR, MINUTE
 from shopsignal.operators.timeline import SLICE, Slices, Timeline
 from shopsignal.streaming import rules
 from shopsignal.streaming.lanes import PENDING, WATERMARK, Lane, field_column, filled_column
-from shopsignal.streaming.runs import CLOCK
+from shopsignal.streaming.runs import CLOCK, StreamRun
 
 # A slice is several times as long as its margins while that keeps it short, since margins are
 # copies. With a long reach it is as long as they are, up to a limit.
@@ -28,14 +28,14 @@ _LANE = "_lane"
 
 
 def consecutive(
-    events: DataFrame, timeline: Timeline, stages: Mapping[str, Column], within: int, lanes: int
+    events: DataFrame, timeline: Timeline, stages: Mapping[str, Column], within: int, run: StreamRun
 ) -> DataFrame:
     """Adjacent events that meet the stages in order; see `operators.sequences.consecutive`."""
-    return _match(events, timeline, rules.Consecutive(tuple(stages), within), stages, lanes)
+    return _match(events, timeline, rules.Consecutive(tuple(stages), within), stages, run)
 
 
 def consecutive_per_second(
-    events: DataFrame, timeline: Timeline, stages: Mapping[str, Column], within: int, lanes: int
+    events: DataFrame, timeline: Timeline, stages: Mapping[str, Column], within: int, run: StreamRun
 ) -> DataFrame:
     """Matches of `consecutive` as events for a further query: the keys, time, `seq` and `size`.
 
@@ -45,7 +45,7 @@ def consecutive_per_second(
     """
     rule = rules.Consecutive(tuple(stages), within, per_second=True)
     last = F.col(rule.deciding)
-    return _match(events, timeline.carrying(), rule, stages, lanes, heartbeat=True).select(
+    return _match(events, timeline.carrying(), rule, stages, run, heartbeat=True).select(
         *timeline.keys,
         F.coalesce(last[timeline.time], F.col(WATERMARK)).alias(timeline.time),
         last[timeline.seq].alias(timeline.seq),
@@ -54,37 +54,47 @@ def consecutive_per_second(
 
 
 def bursts(
-    events: DataFrame, timeline: Timeline, gap: int, min_events: int, lanes: int
+    events: DataFrame, timeline: Timeline, gap: int, min_events: int, run: StreamRun
 ) -> DataFrame:
     """One row per burst, once its gap has passed; see `operators.bursts`."""
-    return _match(events, timeline, rules.Burst(gap, min_events), {"first": F.lit(True)}, lanes)
+    return _match(events, timeline, rules.Burst(gap, min_events), {"first": F.lit(True)}, run)
 
 
 def followed_by(
-    events: DataFrame, timeline: Timeline, opens: Column, closes: Column, within: int, lanes: int
+    events: DataFrame,
+    timeline: Timeline,
+    opens: Column,
+    closes: Column,
+    within: int,
+    run: StreamRun,
 ) -> DataFrame:
     """Each opening event, once it is closed or out of time; see `operators.sequences.followed_by`.
 
     A stream does not wait beyond the deadline, so `closing` is null unless `in_time`.
     """
     conditions = {"opening": opens, "closing": closes}
-    matches = _match(events, timeline, rules.Deadline(within), conditions, lanes)
+    matches = _match(events, timeline, rules.Deadline(within), conditions, run)
     return matches.withColumn("in_time", F.isnotnull("closing"))
 
 
 def preceded_by(
-    events: DataFrame, timeline: Timeline, cause: Column, effect: Column, within: int, lanes: int
+    events: DataFrame,
+    timeline: Timeline,
+    cause: Column,
+    effect: Column,
+    within: int,
+    run: StreamRun,
 ) -> DataFrame:
     """Each `effect` event that comes 0 to under `within` seconds after a `cause` of its key.
 
     Returns the keys, the latest such `cause` and the `effect`.
     """
     conditions = {"cause": cause, "effect": effect}
-    return _match(events, timeline, rules.Aftermath(within), conditions, lanes)
+    return _match(events, timeline, rules.Aftermath(within), conditions, run)
 
 
 def cooldowns(
-    events: DataFrame, timeline: Timeline, period: int, weight: str, lanes: int
+    events: DataFrame, timeline: Timeline, period: int, weight: str, run: StreamRun
 ) -> DataFrame:
     """Let an event pass and hold back its key's others for `period` seconds, again and again.
 
@@ -93,7 +103,7 @@ def cooldowns(
     one row per key and second first.
     """
     rule = rules.Cooldown(period, weight)
-    return _match(events, timeline, rule, {"first": F.lit(True)}, lanes, sliced=False)
+    return _match(events, timeline, rule, {"first": F.lit(True)}, run, sliced=False)
 
 
 def _match(
@@ -101,13 +111,15 @@ def _match(
     timeline: Timeline,
     rule: rules.Rule,
     conditions: Mapping[str, Column],
-    lanes: int,
+    run: StreamRun,
     sliced: bool = True,
     heartbeat: bool = False,
 ) -> DataFrame:
     """Run a rule over lanes: the keys, a struct per stage and the rule's counts."""
     if min(rule.before, rule.after) < 0:
         raise ValueError("a pattern's time bound must be positive")
+    run.keep_fixed(events.sparkSession, rule=rule)
+    lanes = run.lane_count(events.sparkSession)
     fields = [name for name in timeline.fields(events) if name != CLOCK]
     lane = Lane(
         rule=rule,

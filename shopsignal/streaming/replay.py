@@ -11,8 +11,9 @@ from shopsignal.sources.tables import read_table
 from shopsignal.streaming.runs import ANY_DISORDER, LANES_PER_TASK, StreamRun, Until
 from shopsignal.workspace import new_folder
 
-# A replay may hold all of its input in state, so it gets a lane for this much stored input.
+# A replay may hold all of its input in state, so its state is laid out by the input's size.
 INPUT_BYTES_PER_LANE = 256 * 1024
+INPUT_BYTES_PER_PARTITION = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -28,8 +29,10 @@ class Replay:
         """Prepare a run over the given paths. A job that holds nothing back need only catch up."""
         folder = new_folder(spark, "replay")
         size = sum(files.total_bytes(spark, source) for source in sources)
-        lanes = max(LANES_PER_TASK * parallelism(spark), size // INPUT_BYTES_PER_LANE)
-        run = StreamRun(f"{folder}/checkpoint", until, lanes=lanes)
+        useful = max(spark.sparkContext.defaultParallelism, size // INPUT_BYTES_PER_PARTITION)
+        partitions = min(parallelism(spark), useful)
+        lanes = max(LANES_PER_TASK * partitions, size // INPUT_BYTES_PER_LANE)
+        run = StreamRun(f"{folder}/checkpoint", until, lanes=lanes, partitions=partitions)
         return cls(spark, run, f"{folder}/output")
 
     def result(self, schema: str, *tables: str) -> DataFrame:

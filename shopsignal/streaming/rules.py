@@ -62,11 +62,19 @@ class Rule:
     context: str | None = None
     before = after = memory = 0
 
+    def __repr__(self) -> str:
+        return f"{type(self).__name__}({self.stages}, before={self.before}, after={self.after})"
+
     @property
     def wait(self) -> int:
         """How long after its time an event is decided at the latest."""
         return self.after + 1
 
+    def remembers(self, held: Held) -> np.ndarray:
+        """Marks the events that later decisions may still need as context."""
+        recent = held.time + self.memory > held.watermark
+        return recent & held.meets(self.context) if self.context else recent
+
     def decide(self, held: Held) -> Decision:
         """Settle what the watermark allows."""
         raise NotImplementedError

@@ -58,14 +58,16 @@ class Until(Enum):
 class StreamRun:
     """One start of a streaming job. Starting again on the same `checkpoint` resumes it.
 
-    `batch_limit` caps the files, or Kafka records, of a micro-batch. `lanes` is the number of
-    groups that pattern state is spread over, and is fixed by the first start.
+    `batch_limit` caps the files, or Kafka records, of a micro-batch. State is kept in
+    `partitions` stores and pattern state in `lanes` groups; both follow the session's parallelism
+    by default and are fixed by the first start.
     """
 
     checkpoint: str
     until: Until = Until.STOPPED
     batch_limit: int | None = None
     lanes: int | None = None
+    partitions: int | None = None
 
     def stage(self, name: str) -> "StreamRun":
         """The run of one query in a job that chains several."""
@@ -80,9 +82,17 @@ class StreamRun:
             files.write_note(spark, path, stored)
         return json.loads(stored)
 
+    def keep_fixed(self, spark: SparkSession, **settings: object) -> None:
+        """Refuse to resume with other settings than those that the state was built under."""
+        for name, value in settings.items():
+            first = self.once(spark, name, value.__repr__)
+            if first != repr(value):
+                raise ValueError(f"{self.checkpoint} was started with the {name} {first}")
+
     def lane_count(self, spark: SparkSession) -> int:
         """The number of lanes of this checkpoint."""
-        return self.once(spark, "lanes", lambda: self.lanes or LANES_PER_TASK * parallelism(spark))
+        wanted = self.lanes or LANES_PER_TASK * (self.partitions or parallelism(spark))
+        return self.once(spark, "lanes", lambda: wanted)
 
     def subscribe(self, spark: SparkSession, topic: Topic, latest: bool = False) -> DataFrame:
         """A topic's records, from its first or from those that follow the job's first start."""
@@ -144,7 +154,8 @@ class StreamRun:
 
     def _start_query(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         bounded = self.until is not Until.STOPPED
-        with default_settings(spark, {**STREAM_SETTINGS, SHUFFLE_PARTITIONS: parallelism(spark)}):
+        partitions = str(self.partitions or parallelism(spark))
+        with default_settings(spark, {**STREAM_SETTINGS, SHUFFLE_PARTITIONS: partitions}):
             query = (writer.trigger(availableNow=True) if bounded else writer).start()
         if bounded:
             query.awaitTermination()

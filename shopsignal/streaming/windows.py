@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.times import EVENT_TIME
 from shopsignal.functions.windows import WINDOW_END, SlidingWindow
-from shopsignal.streaming.runs import ANY_DISORDER, CLOCK
+from shopsignal.streaming.runs import ANY_DISORDER, CLOCK, StreamRun
 
 WINDOWS_PER_BUNDLE = 24
 
@@ -16,6 +16,7 @@ def window_counts(
     events: DataFrame,
     window: SlidingWindow,
     key: str,
+    run: StreamRun,
     max_disorder: int,
     weight: Column | int = 1,
 ) -> DataFrame:
@@ -28,10 +29,11 @@ def window_counts(
     windows apart. Consecutive ones then share a state row, which shrinks state about tenfold.
     """
     bundled = WINDOWS_PER_BUNDLE if max_disorder >= ANY_DISORDER else 1
+    run.keep_fixed(events.sparkSession, window=window, bundling=bundled)
     bundle = SlidingWindow(window.size + (bundled - 1) * window.slide, bundled * window.slide)
     bundle_start = F.unix_seconds("bundle.start")
     counts = [
-        F.sum(F.when(F.col("_age").between(start, start + window.size - 1), F.col("_weight")))
+        F.expr(f"sum(_weight) FILTER (WHERE _age >= {start} AND _age < {start + window.size})")
         for start in range(0, bundle.slide, window.slide)
     ]
     window_end = bundle_start + window.size + F.col("_index") * window.slide
@@ -48,11 +50,14 @@ def window_counts(
     )
 
 
-def sessions(events: DataFrame, key: str, gap: int, measures: Mapping[str, Column]) -> DataFrame:
+def sessions(
+    events: DataFrame, key: str, gap: int, measures: Mapping[str, Column], run: StreamRun
+) -> DataFrame:
     """Aggregate each key's runs of events with no pause longer than `gap` seconds.
 
     A session comes out once, when the watermark shows that it can no longer be extended.
     """
+    run.keep_fixed(events.sparkSession, gap=gap)
     # Half a second more puts the boundary between two whole-second pauses rather than on one.
     session = F.session_window(CLOCK, f"{gap * 1000 + 500} milliseconds")
     aggregates = [measure.alias(name) for name, measure in measures.items()]

@@ -76,6 +76,10 @@ def broadcast_within(rows: DataFrame, size: int) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Materialize and measure a join's side of flat columns, and broadcast it only if it fits."""
+    """Materialize and measure a join's side of flat columns, and broadcast it only if it fits.
+
+    Either way a busy key on the other side is harmless: Spark splits the skewed partitions of a
+    shuffled join, which it cannot do while this side is still the output of an aggregate.
+    """
     rows, size = measured(rows)
     return broadcast_within(rows, size["bytes"])

@@ -84,8 +84,8 @@ def awkward_tables(seed: int, size: int = 600) -> dict[str, list[tuple]]:
         kind = pick(["create"] * 5 + ["pay"] * 4 + ["modify", "cancel", "PAY", None])
         return order, kind, time_or_null()
 
-    def feed(make_row) -> list[tuple]:
-        rows = [make_row() for _ in range(size)]
+    def feed(make_row, *planted: tuple) -> list[tuple]:
+        rows = [*planted, *(make_row() for _ in range(size))]
         rows += chance.choices(rows, k=size // 20) + [pick(rows)] * (size // 10)
         chance.shuffle(rows)
         # The far future comes last, or every other row would count as late.
@@ -101,6 +101,8 @@ def awkward_tables(seed: int, size: int = 600) -> dict[str, list[tuple]]:
         (3 * (number // 2), number % 2, appended_micros(), None, line)
         for number, (_, line) in enumerate([*feed(behavior_line), (0, None)])
     ]
+    paid_at_once = [(7, "create", MIDNIGHT - 9000)] * size + [(7, "pay", MIDNIGHT - 8999)]
+    never_paid = [(8, "create", MIDNIGHT + start) for start in (7200, 9000, 12600)] * 20
     verdicts = [(number, pick(USERS[:-1]), pick([0, 1, None])) for number in range(8)]
     return {
         "behavior_events": feed(behavior_event),
@@ -108,6 +110,6 @@ def awkward_tables(seed: int, size: int = 600) -> dict[str, list[tuple]]:
         "behavior_topic": records + chance.choices(records, k=size // 10),
         "access_lines": feed(log_line),
         "login_events": feed(login),
-        "order_events": feed(order_event),
+        "order_events": feed(order_event, *paid_at_once, *never_paid),
         "account_reviews": verdicts,
     }

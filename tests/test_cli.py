@@ -38,6 +38,16 @@ def test_options_are_converted():
     assert (arguments["max_disorder"], arguments["latest"]) == (ANY_DISORDER, True)
 
 
+@pytest.mark.parametrize(
+    "options, complaint",
+    [("--window 5 --slide 1m", "no longer than the window"), ("--slide soon", "invalid duration")],
+)
+def test_bad_options_are_explained(options, complaint, capsys):
+    with pytest.raises(SystemExit):
+        main(f"hot-urls --source logs --checkpoint state {options}".split())
+    assert complaint in capsys.readouterr().err
+
+
 def test_published_lines_are_reported_on_the_console_in_window_order(spark, tmp_path, capsys):
     (tmp_path / "behavior.csv").write_text("1,8,1,pv,70\n1,7,1,pv,5\n")
     main(f"publish --source {tmp_path}/behavior.csv --broker {tmp_path}/topics".split(), spark)

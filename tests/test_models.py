@@ -39,7 +39,7 @@ def views_in(spark, data_dir) -> list[tuple]:
     return rows_of(item_events(spark, data_dir, VIEW).select("user_id", "item_id", "event_time"))
 
 
-def test_carts_are_labelled_and_ranked(spark, data_dir, sample_dir):
+def test_carts_are_labeled_and_ranked(spark, data_dir, sample_dir):
     seqs, bought, chances = zip(*rows_of(cart_conversion_model(spark, data_dir)))
     carts = rows_of(run_sql(data_dir, CART_OUTCOMES))
     expected = [(cart[0], cart[4] == "bought") for cart in carts if cart[3] >= LEARNING_CUTOFF]
@@ -154,8 +154,8 @@ def test_fewer_kinds_of_shopper_than_segments(spark):
     assert rows_of(segments) == [(1, 0), (2, 0), (3, 1)]
 
 
-def test_a_crawler_is_told_from_people_and_from_their_shared_gateway(spark, tmp_path):
-    # A made-up log: visitors browse a few popular pages, and one client sweeps the catalogue.
+def test_programs_are_told_from_people_and_from_their_shared_gateway(spark, tmp_path):
+    # A made-up log: visitors browse, a crawler sweeps the catalog and a script tries passwords.
     chance = random.Random(4)
     people = []
     for visitor in range(400):
@@ -165,11 +165,12 @@ def test_a_crawler_is_told_from_people_and_from_their_shared_gateway(spark, tmp_
             people.append(access_line(time, f"/p/{int(chance.paretovariate(0.7))}", ip))
             people += [access_line(time, "/static/shop.css", ip)] * (chance.random() < 0.3)
     crawler = [access_line(n // 10 * 300 + n % 10, f"/p/{1000 + n}", "crawler") for n in range(400)]
-    everyone = write_tables(tmp_path / "everyone", access_lines=numbered(people + crawler))
+    script = [access_line(500 + second, "/login", "script", "POST") for second in range(30)]
+    everyone = write_tables(tmp_path / "all", access_lines=numbered(people + crawler + script))
     people_only = write_tables(tmp_path / "people", access_lines=numbered(people))
 
     automated = crawler_detection(spark, everyone).where("automated")
-    assert rows_of(automated.select("ip", "requests")) == [("crawler", 400)]
+    assert rows_of(automated.select("ip", "requests")) == [("crawler", 400), ("script", 30)]
     assert_matches_sql(hot_urls_without_crawlers(spark, everyone), people_only, HOT_URLS)
 
 

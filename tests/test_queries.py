@@ -66,6 +66,7 @@ SQL = {
     "order_outcomes_in_arrival_order": orders.OUTCOMES_IN_ARRIVAL_ORDER,
     "unmatched_payments": orders.UNMATCHED_PAYMENTS,
     "order_timeout_rate": orders.TIMEOUT_RATE,
+    "payment_outages": orders.PAYMENT_OUTAGES,
     "open_order_backlog": orders.BACKLOG,
     "cart_abandonment_stream": shoppers.CART_OUTCOMES,
     "view_cart_buy_funnel": shoppers.FUNNEL,

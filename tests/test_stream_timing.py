@@ -120,6 +120,13 @@ def test_the_end_of_input_waits_for_limited_batches_and_finishes_the_checkpoint(
         run_hot_urls(spark, scene.source, scene.sink, scene.run, window=TEN_SECONDS)
 
 
+def test_a_checkpoint_refuses_settings_that_its_state_was_not_built_under(spark, scene):
+    scene.arrive(LOGIN_EVENTS)
+    logins.run_login_bursts(spark, scene.source, scene.sink, scene.run)
+    with pytest.raises(ValueError, match="was started with the rule"):
+        logins.run_login_bursts(spark, scene.source, scene.sink, scene.run, gap=5)
+
+
 def test_strict_mode_stops_a_stream(spark, scene):
     scene.log(access_line(5, "/"), "# log reopened")
     with pytest.raises(StreamingQueryException, match="malformed line"):
