@@ -59,16 +59,18 @@ class Contest:
         )
 
     def contenders(self, scores: DataFrame, floors: DataFrame) -> DataFrame:
-        """The keys, each with a core block, that may reach that core's floor. Rows may repeat."""
-        bars = (
-            self._spread(floors, 1, 1)
-            .groupBy(*self.groups, BLOCK)
-            .agg(F.when(F.count("*") == BLOCKS_PER_WINDOW, F.min(FLOOR)).alias(FLOOR))
+        """The keys, each with a core block, that may reach that core's floor."""
+        floor = F.col(FLOOR)
+        strong = (
+            self._spread(scores, 1, 1)
+            .join(broadcast_if_small(floors), [*self.groups, BLOCK], "left")
+            .withColumn(FLOOR, F.greatest(floor, F.lit(1)))
+            .where(F.col(_SCORE) * BLOCKS_PER_WINDOW >= floor)
         )
-        strong = scores.join(broadcast_if_small(bars), [*self.groups, BLOCK], "left").where(
-            F.col(_SCORE) * BLOCKS_PER_WINDOW >= F.zeroifnull(FLOOR)
-        )
-        return self._spread(strong.select(*self.groups, BLOCK, self.key), 1, 1)
+        weak_blocks = BLOCKS_PER_WINDOW - F.count("*")
+        at_most = F.sum(_SCORE) + weak_blocks * F.floor((floor - 1) / BLOCKS_PER_WINDOW)
+        bounded = strong.groupBy(*self.groups, BLOCK, self.key, FLOOR).agg(at_most.alias(_SCORE))
+        return bounded.where(F.col(_SCORE) >= floor).drop(_SCORE, FLOOR)
 
     def events_of(self, events: DataFrame, contenders: DataFrame, lookback: int = 0) -> DataFrame:
         """The events of contenders in their windows and `lookback` seconds before those."""

@@ -4,12 +4,17 @@ Every step is a join followed by a pre-aggregated shuffle, so no node's neighbor
 gathered in one place, and lineage is cut in the cluster's shared folder as the steps go.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.workspace import broadcast_if_small, broadcast_within, materialized, measured
+from shopsignal.workspace import (
+    broadcast_if_small,
+    broadcast_within,
+    fits_broadcast,
+    materialized,
+    measured,
+    written,
+)
 
 SOURCE, TARGET, NODE, HOPS = "source", "target", "node", "hops"
 
@@ -19,50 +24,24 @@ STEPS_PER_CHECKPOINT = 5
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every `node` of an undirected graph with the least node of its `component`.
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (SoCC 2014), so even a long chain takes few iterations.
+    Alternates the small-star and large-star steps of Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (SoCC 2014), so even a long chain takes few iterations. A link always
+    leads from a larger node to a smaller one, and in the end straight to the least.
     """
     edges = materialized(edges.select(SOURCE, TARGET))
     nodes = edges.select(F.explode(F.array(SOURCE, TARGET)).alias(NODE)).distinct()
     links = edges.where(F.col(SOURCE) != F.col(TARGET)).select(
         F.greatest(SOURCE, TARGET).alias(SOURCE), F.least(SOURCE, TARGET).alias(TARGET)
     )
-    moved = True
-    while moved:
-        links, lifted = _small_star(links)
-        links, lowered = _large_star(links)
-        moved = lifted or lowered
+    while True:
+        links, small = measured(_small_star(links), moved=F.count_if("moved"))
+        links, large = measured(_large_star(links), written, moved=F.count_if("moved"))
+        if not small["moved"] + large["moved"]:
+            break
     roots = links.select(F.col(SOURCE).alias(NODE), TARGET)
     return nodes.join(roots, NODE, "left").select(NODE, F.coalesce(TARGET, NODE).alias("component"))
 
 
-def _least_neighbors(links: DataFrame, node: str) -> DataFrame:
-    least = links.groupBy(F.col(SOURCE).alias(node)).agg(F.min(TARGET).alias("least"))
-    return broadcast_if_small(least)
-
-
-def _small_star(links: DataFrame) -> tuple[DataFrame, bool]:
-    """Link all smaller neighbors of each node to the least of them."""
-    moved = F.col(TARGET) != F.col("least")
-    joined = links.join(_least_neighbors(links, SOURCE), SOURCE)
-    return _relinked(joined, F.when(moved, F.col(TARGET)).otherwise(F.col(SOURCE)), "least", moved)
-
-
-def _large_star(links: DataFrame) -> tuple[DataFrame, bool]:
-    """Link all larger neighbors of each node to its least neighbor."""
-    joined = links.join(_least_neighbors(links, TARGET), TARGET, "left")
-    return _relinked(joined, SOURCE, F.coalesce("least", TARGET), F.isnotnull("least"))
-
-
-def _relinked(
-    rows: DataFrame, source: Column | str, target: Column | str, moved: Column
-) -> tuple[DataFrame, bool]:
-    links = rows.select(source, target, moved).toDF(SOURCE, TARGET, "moved")
-    distinct = links.groupBy(SOURCE, TARGET).agg(F.max("moved").alias("moved"))
-    stored, step = measured(distinct, moved=F.count_if("moved"))
-    return stored.drop("moved"), step["moved"] > 0
-
-
 def hop_counts(edges: DataFrame, start: object) -> DataFrame:
     """Every `node` that directed edges lead to from `start`, with its least `hops` from there.
 
@@ -93,18 +72,73 @@ def hop_counts(edges: DataFrame, start: object) -> DataFrame:
         frontier = broadcast_within(reached.where("nearer"), found["bytes"])
 
 
+def page_rank(
+    edges: DataFrame, weight: str, damping: float = 0.85, tolerance: float = 1e-9
+) -> DataFrame:
+    """Every `node` with its weighted PageRank `score`; the scores sum to 1.
+
+    A walker follows an edge with probability `damping` and otherwise, or at a dead end, jumps
+    to any node. Iterates until a step moves the scores by less than `tolerance` in total.
+    """
+    if not 0 <= damping < 1:
+        raise ValueError("scores converge only if the walker sometimes jumps")
+    nodes, links, graph = _numbered(materialized(edges.select(SOURCE, TARGET, weight)), weight)
+    # Spark splits a hub's share of a shuffled join only if the scores come from a checkpoint.
+    steps = STEPS_PER_CHECKPOINT if fits_broadcast(edges.sparkSession, graph["bytes"]) else 1
+
+    score = F.col("score")
+    scores = nodes.select("id", F.lit(1.0).alias("score"))
+    mass = {"total": graph["size"], "linked": graph["linked"], "change": graph["size"]}
+    while mass["change"] > tolerance * mass["total"]:
+        jump = (mass["total"] - damping * mass["linked"]) / graph["size"]
+        for _ in range(steps):
+            scores = _walked(links, broadcast_within(scores, graph["bytes"]), damping, jump)
+        scores, mass = measured(
+            scores,
+            total=F.sum(score),
+            linked=F.sum(F.when(F.col("linked"), score)),
+            change=F.sum(F.abs(score - F.col("before"))),
+        )
+    return nodes.join(scores, "id").select(NODE, (score / (mass["total"] or 1)).alias("score"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and all its smaller neighbors to the least of them."""
+    moved = F.col(TARGET) != F.col("least")
+    source = F.when(moved, F.col(TARGET)).otherwise(F.col(SOURCE))
+    return _relinked(_with_least_neighbor(links, SOURCE), source, F.col("least"), moved)
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link all larger neighbors of each node to its least neighbor."""
+    target, moved = F.coalesce("least", TARGET), F.isnotnull("least")
+    return _relinked(_with_least_neighbor(links, TARGET), F.col(SOURCE), target, moved)
+
+
+def _with_least_neighbor(links: DataFrame, of: str) -> DataFrame:
+    least = links.groupBy(F.col(SOURCE).alias(of)).agg(F.min(TARGET).alias("least"))
+    return links.join(broadcast_if_small(least), of, "left")
+
+
+def _relinked(rows: DataFrame, source: Column, target: Column, moved: Column) -> DataFrame:
+    links = rows.select(source, target, moved).toDF(SOURCE, TARGET, "moved")
+    return links.groupBy(SOURCE, TARGET).agg(F.max("moved").alias("moved"))
+
+
 def _collapsed_corridors(edges: DataFrame) -> DataFrame:
     """For each node with a single way in, an edge from the nearest junction before it.
 
-    Nodes on a closed loop of corridor never find one; they cannot be reached either.
+    Nodes on a closed loop of corridor would extend forever. They cannot be reached, so the
+    doubling ends when no further node has arrived at a junction.
     """
     single = edges.groupBy(TARGET).agg(F.min(SOURCE).alias(SOURCE), F.max(SOURCE).alias("other"))
-    single = single.where(F.col(SOURCE) == F.col("other"))
-    corridors, found = measured(single.select(SOURCE, TARGET, F.lit(1).alias(HOPS)), n=F.count("*"))
-    for _ in range(found["n"].bit_length()):
-        corridors, step = measured(_extended(corridors, corridors), grown=F.count_if("extended"))
-        if not step["grown"]:
-            break
+    single = single.where(F.col(SOURCE) == F.col("other")).withColumn(HOPS, F.lit(1))
+    corridors, step = measured(single.drop("other"), under_way=F.count("*"))
+    before = None
+    while step["under_way"] not in (0, before):
+        before = step["under_way"]
+        doubled = _extended(corridors, corridors)
+        corridors, step = measured(doubled, written, under_way=F.count_if("extended"))
     return corridors
 
 
@@ -124,50 +158,8 @@ def _one_edge_on(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return joined.select(F.col(TARGET).alias(NODE), (F.col("so_far") + F.col(HOPS)).alias(HOPS))
 
 
-def page_rank(
-    edges: DataFrame, weight: str, damping: float = 0.85, tolerance: float = 1e-9
-) -> DataFrame:
-    """Every `node` with its weighted PageRank `score`; the scores sum to 1.
-
-    A walker follows an edge with probability `damping` and otherwise, or at a dead end, jumps
-    to any node. Iterates until a step moves the scores by less than `tolerance` in total.
-    """
-    nodes, links, graph = _numbered(materialized(edges.select(SOURCE, TARGET, weight)), weight)
-    scores = nodes.select("id", "linked", F.lit(1.0).alias("score"))
-    total, linked = graph["size"], graph["linked"]
-    if not total:
-        return nodes.select(NODE, F.lit(0.0).alias("score"))
-
-    score = F.col("score")
-    for _ in range(math.ceil(math.log(tolerance / 2, damping) / STEPS_PER_CHECKPOINT)):
-        # The jumping mass is measured at each checkpoint and held for the steps in between.
-        jump = (total - damping * linked) / graph["size"]
-        walked = scores
-        for _ in range(STEPS_PER_CHECKPOINT):
-            sent = broadcast_within(walked.select(F.col("id").alias(SOURCE), score), graph["bytes"])
-            walked = (
-                links.join(sent, SOURCE)
-                .groupBy(F.col(TARGET).alias("id"))
-                .agg(
-                    (jump + damping * F.sum(score * F.col("share"))).alias("score"),
-                    F.max(F.when(F.isnotnull("linked"), score)).alias("before"),
-                    F.max("linked").alias("linked"),
-                )
-            )
-        scores, step = measured(
-            walked,
-            total=F.sum(score),
-            linked=F.sum(F.when(F.col("linked"), score)),
-            change=F.sum(F.abs(score - F.col("before"))),
-        )
-        total, linked = step["total"], step["linked"]
-        if step["change"] < tolerance * total:
-            break
-    return nodes.join(scores, "id").select(NODE, (score / total).alias("score"))
-
-
 def _numbered(edges: DataFrame, weight: str) -> tuple[DataFrame, DataFrame, dict]:
-    """The nodes with integer ids, and the edges between ids with their `share` of the source.
+    """The nodes with integer ids, the edges between ids with their `share`, and the graph's size.
 
     Every node also links to itself with no share, which keeps it in each step's result and tells
     whether it is `linked` to anything.
@@ -188,3 +180,17 @@ def _numbered(edges: DataFrame, weight: str) -> tuple[DataFrame, DataFrame, dict
         .toDF(SOURCE, TARGET, "share", "linked")
     )
     return nodes, materialized(links.hint("rebalance", TARGET)), graph
+
+
+def _walked(links: DataFrame, scores: DataFrame, damping: float, jump: float) -> DataFrame:
+    """The scores after one step, in which every node also gains `jump`, and those `before` it."""
+    score = F.col("score")
+    return (
+        links.join(scores.select(F.col("id").alias(SOURCE), score), SOURCE)
+        .groupBy(F.col(TARGET).alias("id"))
+        .agg(
+            (jump + damping * F.sum(score * F.col("share"))).alias("score"),
+            F.max(F.when(F.isnotnull("linked"), score)).alias("before"),
+            F.max("linked").alias("linked"),
+        )
+    )

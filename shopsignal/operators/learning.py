@@ -13,6 +13,10 @@ from shopsignal.workspace import cached
 
 Features = Mapping[str, Column]
 
+EXAMPLES_PER_WEIGHT = 10
+# Just enough to keep the blend stable when two estimates are nearly the same.
+BLEND_PENALTY = 1e-3
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -53,13 +57,19 @@ def fit_logistic(rows: DataFrame, features: Features, label: str, penalty: float
     return LinearModel(dict(zip(features, map(float, fitted.coefficients))), fitted.intercept)
 
 
-def fit_blend(rows: DataFrame, features: Features, label: str, weight: Column) -> LinearModel:
-    """The weighted least-squares blend of several estimates of a label; even if rows are few."""
-    columns = feature_vector(features), F.col(label).alias("label"), weight.alias("weight")
+def fit_blend(rows: DataFrame, estimates: Features, label: str, weight: Column) -> LinearModel:
+    """The weighted least-squares blend of several estimates of a count.
+
+    With too few non-zero counts to learn from, or only equal ones, it is their plain mean.
+    """
+    columns = feature_vector(estimates), F.col(label).alias("label"), weight.alias("weight")
     with cached(rows.select(*columns)) as examples:
-        if examples.where(F.col("label") != 0).count() < 10 * len(features):
-            return LinearModel(dict.fromkeys(features, 1 / len(features)))
-        fitted = GeneralizedLinearRegression(
-            fitIntercept=False, weightCol="weight", regParam=1e-3
-        ).fit(examples)
-    return LinearModel(dict(zip(features, map(float, fitted.coefficients))))
+        enough = F.count_if(F.col("label") != 0) >= EXAMPLES_PER_WEIGHT * len(estimates)
+        (learnable,) = examples.agg(enough & (F.min("label") < F.max("label"))).first()
+        if not learnable:
+            return LinearModel(dict.fromkeys(estimates, 1 / len(estimates)))
+        regression = GeneralizedLinearRegression(
+            fitIntercept=False, weightCol="weight", regParam=BLEND_PENALTY
+        )
+        fitted = regression.fit(examples)
+    return LinearModel(dict(zip(estimates, map(float, fitted.coefficients))))

@@ -18,7 +18,7 @@ from shopsignal.plans.items.views import (
     hot_items,
     item_events,
 )
-from shopsignal.workspace import broadcast_if_small, materialized
+from shopsignal.workspace import broadcast_if_small, broadcast_within, materialized, measured
 
 # The most viewed items overall set the growth that any other must match to be trending.
 PACESETTERS = 50
@@ -43,11 +43,10 @@ def trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.when(F.count("*") == windows_per_block, F.min("growth")).otherwise(0).alias(FLOOR))
     )
 
-    scores = contest.scores(views, F.count("*"))
-    contenders = materialized(contest.contenders(scores, floors).distinct())
+    contenders, size = measured(contest.contenders(contest.scores(views, F.count("*")), floors))
     growth = _growth(contest.events_of(views, contenders, lookback=ITEM_WINDOW.size))
     fully_counted = growth.withColumn(BLOCK, contest.core(WINDOW_END)).join(
-        broadcast_if_small(contenders), [BLOCK, "item_id"], "left_semi"
+        broadcast_within(contenders, size["bytes"]), [BLOCK, "item_id"], "left_semi"
     )
     return _top_growth(fully_counted.drop(BLOCK))
 

@@ -5,7 +5,7 @@ Everything is kept under the shared folder that the cluster names in `spark.chec
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -46,6 +46,18 @@ def materialized(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like `materialized`, for loops that join rows with themselves.
+
+    A checkpoint keeps the optimizer's size estimate, which such a loop squares again and again
+    until planning takes minutes. A written table has a true size.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block; lost parts are recomputed."""
@@ -56,14 +68,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Materialize rows, taking the given aggregates and their size in `bytes` on the way."""
+def measured(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialized, **aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """Store rows, taking the given aggregates and their size in `bytes` on the way."""
     text = [name for name, data_type in rows.dtypes if data_type == "string"]
     row_bytes = F.octet_length(F.concat_ws("", *text)) + FIELD_BYTES * len(rows.columns)
     aggregates["bytes"] = F.coalesce(F.sum(row_bytes), F.lit(0))
     observation = Observation()
     observed = rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
-    return materialized(observed), observation.get
+    return store(observed), observation.get
+
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether rows of a measured size in bytes may be sent to every executor."""
+    return size <= int(spark.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
 
 
 def broadcast_within(rows: DataFrame, size: int) -> DataFrame:
@@ -71,8 +90,7 @@ def broadcast_within(rows: DataFrame, size: int) -> DataFrame:
 
     A side that is too large comes back without the hint, and the join shuffles instead.
     """
-    limit = rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES))
-    return F.broadcast(rows) if size <= int(limit) else rows
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size) else rows
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
