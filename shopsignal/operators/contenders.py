@@ -10,6 +10,7 @@ Only such keys need to be counted window by window. The ranking is exact: where
 out, all keys remain contenders.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -46,8 +47,8 @@ class Contest:
 
     def scores(self, events: DataFrame, score: Column) -> DataFrame:
         """The aggregate `score` of every key in every block."""
-        blocks = events.withColumn(BLOCK, floor_to(EVENT_TIME, self.block_length))
-        return materialized(blocks.groupBy(*self.groups, BLOCK, self.key).agg(score.alias(_SCORE)))
+        blocks = self._in_blocks(events).groupBy(*self.groups, BLOCK, self.key)
+        return materialized(blocks.agg(score.alias(_SCORE)))
 
     def floors(self, scores: DataFrame, n: int) -> DataFrame:
         """The n-th best score of each block, as `FLOOR`; no row for a block with fewer keys."""
@@ -72,17 +73,28 @@ class Contest:
         bounded = strong.groupBy(*self.groups, BLOCK, self.key, FLOOR).agg(at_most.alias(_SCORE))
         return bounded.where(F.col(_SCORE) >= floor).drop(_SCORE, FLOOR)
 
+    def top_contenders(self, events: DataFrame, score: Column, n: int) -> DataFrame:
+        """The contenders for the top `n` places by `score`."""
+        scores = self.scores(events, score)
+        return self.contenders(scores, self.floors(scores, n))
+
     def events_of(self, events: DataFrame, contenders: DataFrame, lookback: int = 0) -> DataFrame:
-        """The events of contenders in their windows and `lookback` seconds before those."""
-        blocks_back = 1 - (-lookback // self.block_length)
-        needed = broadcast_if_small(self._spread(contenders, blocks_back, 1).distinct())
-        blocks = events.withColumn(BLOCK, floor_to(EVENT_TIME, self.block_length))
-        return blocks.join(needed, [*self.groups, BLOCK, self.key], "left_semi").drop(BLOCK)
+        """The events of contenders in their windows and `lookback` seconds before those.
+
+        They are matched by hash, which is smaller to broadcast; a collision only keeps more events.
+        """
+        blocks_back = 1 + math.ceil(lookback / self.block_length)
+        ticket = F.xxhash64(*self.groups, BLOCK, self.key).alias("_ticket")
+        needed = self._spread(contenders, blocks_back, 1).select(ticket).distinct()
+        ticketed = self._in_blocks(events).select(*events.columns, ticket)
+        return ticketed.join(broadcast_if_small(needed), "_ticket", "left_semi").drop("_ticket")
 
     def shortlist(self, events: DataFrame, score: Column, n: int) -> DataFrame:
         """The events that decide the top `n` by `score`; the others cannot change it."""
-        scores = self.scores(events, score)
-        return self.events_of(events, self.contenders(scores, self.floors(scores, n)))
+        return self.events_of(events, self.top_contenders(events, score, n))
+
+    def _in_blocks(self, events: DataFrame) -> DataFrame:
+        return events.withColumn(BLOCK, floor_to(EVENT_TIME, self.block_length))
 
     def _spread(self, rows: DataFrame, back: int, ahead: int) -> DataFrame:
         steps = F.lit([step * self.block_length for step in range(-back, ahead + 1)])

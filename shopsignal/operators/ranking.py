@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignal.functions.reports import ReportLabels, rank_line, report_text
-from shopsignal.functions.times import EVENT_TIME
+from shopsignal.functions.times import EVENT_TIME, floor_to
 from shopsignal.functions.windows import WINDOW_END, SlidingWindow
 from shopsignal.operators.contenders import Contest
 from shopsignal.operators.timeline import filled
-from shopsignal.operators.windows import count_rows, window_totals
+from shopsignal.operators.windows import count_rows, pane_totals, window_totals
 
 RANK = "rank"
 REPORT_SCHEMA = "window_end timestamp, report string"
@@ -49,8 +49,13 @@ def sliding_top_n(
     measures = measures or count_rows()
     score = next(iter(measures))
     events = events.where(filled(*groups, key, EVENT_TIME))
-    shortlisted = Contest(window, key, groups).shortlist(events, measures[score], n)
-    totals = window_totals(shortlisted, window, [*groups, key], measures)
+    events = events.withColumn(EVENT_TIME, floor_to(EVENT_TIME, window.panes.size))
+    contest = Contest(window, key, groups)
+    panes = contest.events_of(
+        pane_totals(events, window, [*groups, key], measures),
+        contest.top_contenders(events, measures[score], n),
+    )
+    totals = window_totals(panes, window, [*groups, key], {name: F.sum(name) for name in measures})
     return top_n(totals.where(F.col(score) > 0), key, n, score, [WINDOW_END, *groups])
 
 

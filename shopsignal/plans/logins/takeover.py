@@ -1,4 +1,8 @@
-"""Scoring accounts for takeover, learned from the support desk's verdicts."""
+"""Scoring accounts for takeover, learned from the support desk's verdicts.
+
+Two kinds of evidence are weighed: how the account's own sign-ins went, and the record, over all
+accounts, of the addresses that got into it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,50 +16,45 @@ from shopsignal.workspace import broadcast_if_small, materialized
 
 # Accounts whose id this divides are scored but never learned from, so the model can be judged.
 HELD_OUT_DIVISOR = 3
-PENALTY = 0.01
+PENALTY = 0.03
 
 # People need longer than this many seconds to type a password again; programs do not.
 TYPING_TIME = 4
 GUESSING_FAILURES = 3
+# An address's shares are taken as if it had made this many harmless attempts as well.
+PRIOR_ATTEMPTS = 2
 
 
 def account_signals(logins: DataFrame) -> DataFrame:
-    """One row per account with counts of the sign-in patterns that may betray a takeover."""
-    logins = logins.where(F.isnotnull("user_id"))
-    timed, time = logins.where(BY_USER.placed()), F.col(EVENT_TIME)
-    earlier = [f"failed_{back}" for back in range(GUESSING_FAILURES)]
-    attempts = OrderedScan.fit(timed, BY_USER).previous(timed, F.when(failed(), time), earlier)
-    too_quick = time - F.col(earlier[0]) < TYPING_TIME
-    after_failures = F.forall(F.array(*earlier), lambda failure: time - failure < MINUTE)
-    counted = {
-        "failures": failed(),
-        "successes": succeeded(),
-        "quick_failures": failed() & too_quick,
-        "quick_successes": succeeded() & too_quick,
-        "guessed": succeeded() & after_failures,
+    """One row per account: its `user_id` and the numbers that may betray a takeover."""
+    contacts = materialized(_contacts(logins.where(F.isnotnull("user_id"))))
+    failures, successes = F.col("failures"), F.col("successes")
+    got_in = (successes > 0) & has_address()
+    hostile = F.col("ip_failures") >= GUESSING_FAILURES * F.col("ip_successes")
+    counts = {name: F.sum(name) for name in contacts.drop("user_id", "ip").columns} | {
+        "addresses": F.count_if(has_address()),
+        "entries": F.count_if(got_in),
+        "forced_entries": F.count_if(got_in & (failures >= GUESSING_FAILURES * successes)),
+        "hostile_entries": F.count_if(got_in & hostile),
+        "shared_entries": F.count_if(got_in & (F.col("ip_accounts") > 1)),
+    }
+    attempts = F.col("ip_failures") + F.col("ip_successes") + PRIOR_ATTEMPTS
+    shares = {
+        "failing": F.col("ip_failures") / attempts,
+        "failing_elsewhere": (F.col("ip_failures") - failures) / (attempts - failures - successes),
+        "switching": F.col("ip_switches") / attempts,
+        "repelled": F.col("ip_repelled") / (F.col("ip_accounts") + 1),
     }
-    contacts = materialized(
-        attempts.unionByName(logins.where(time.isNull()), allowMissingColumns=True)
-        .groupBy("user_id", "ip")
-        .agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
-    )
-    hostile = (
-        contacts.where(has_address())
-        .groupBy("ip")
-        .agg((F.sum("failures") >= GUESSING_FAILURES * F.sum("successes")).alias("hostile"))
-        .where("hostile")
-    )
-    got_in = F.col("successes") > 0
-    hammered = F.col("failures") >= GUESSING_FAILURES * F.col("successes")
     return (
-        contacts.join(broadcast_if_small(hostile), "ip", "left")
+        contacts.join(broadcast_if_small(_address_records(contacts)), "ip", "left")
         .groupBy("user_id")
         .agg(
-            *[F.sum(name).alias(name) for name in counted],
-            F.count_if(has_address()).alias("addresses"),
-            F.count_if(got_in & has_address()).alias("entries"),
-            F.count_if(got_in & hammered).alias("forced_entries"),
-            F.count_if(got_in & F.col("hostile")).alias("hostile_entries"),
+            *[F.log1p(count).alias(f"log_{name}") for name, count in counts.items()],
+            *[F.signum(count).alias(f"any_{name}") for name, count in counts.items()],
+            *[
+                F.max(F.when(got_in, share).otherwise(0.0)).alias(f"worst_{name}")
+                for name, share in shares.items()
+            ],
         )
     )
 
@@ -65,16 +64,13 @@ def score_accounts(logins: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Where verdicts on an account differ, the one that found a takeover stands.
     """
-    signals = account_signals(logins)
+    signals = materialized(account_signals(logins))
+    features = {name: F.col(name) for name in signals.drop("user_id").columns}
     labels = verdicts.groupBy("user_id").agg(F.max("compromised").alias("label"))
     held_out = F.col("user_id") % HELD_OUT_DIVISOR == 0
-    accounts = materialized(signals.join(labels, "user_id", "left"))
-    features = {}
-    for name in signals.drop("user_id").columns:
-        features |= {f"log_{name}": F.log1p(name), f"any_{name}": F.signum(name)}
-    examples = accounts.where(F.isnotnull("label") & ~held_out)
+    examples = signals.join(labels.where(F.isnotnull("label") & ~held_out), "user_id")
     model = fit_logistic(examples, features, "label", PENALTY)
-    return accounts.select(
+    return signals.join(labels, "user_id", "left").select(
         "user_id", "label", held_out.alias("held_out"), model.probability(features).alias("risk")
     )
 
@@ -82,3 +78,45 @@ def score_accounts(logins: DataFrame, verdicts: DataFrame) -> DataFrame:
 def account_takeover_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every account that has tried to sign in, the chance that it was taken over."""
     return score_accounts(LOGIN_EVENTS.load(spark, data_dir), ACCOUNT_REVIEWS.load(spark, data_dir))
+
+
+def _contacts(logins: DataFrame) -> DataFrame:
+    """Per account and address, the attempts by how they went and by what preceded them."""
+    timed, time = logins.where(BY_USER.placed()), F.col(EVENT_TIME)
+    earlier = [f"failure_{back}" for back in range(GUESSING_FAILURES)]
+    attempts = OrderedScan.fit(timed, BY_USER).previous(
+        timed, F.when(failed(), F.struct(time, "ip")), earlier
+    )
+    since_failure = time - F.col(earlier[0])[EVENT_TIME]
+    too_quick = since_failure < TYPING_TIME
+    switched = (since_failure < MINUTE) & (F.col("ip") != F.col(earlier[0])["ip"])
+    after_failures = F.forall(F.array(*earlier), lambda event: time - event[EVENT_TIME] < MINUTE)
+    counted = {
+        "failures": failed(),
+        "successes": succeeded(),
+        "quick_failures": failed() & too_quick,
+        "quick_successes": succeeded() & too_quick,
+        "switched_failures": failed() & switched,
+        "switched_successes": succeeded() & switched,
+        "guessed": succeeded() & after_failures,
+    }
+    return (
+        attempts.unionByName(logins.where(time.isNull()), allowMissingColumns=True)
+        .groupBy("user_id", "ip")
+        .agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
+    )
+
+
+def _address_records(contacts: DataFrame) -> DataFrame:
+    """Per address: its attempts, the accounts it tried, and those it never got into."""
+    return (
+        contacts.where(has_address())
+        .groupBy("ip")
+        .agg(
+            F.sum("failures").alias("ip_failures"),
+            F.sum("successes").alias("ip_successes"),
+            F.sum("switched_failures").alias("ip_switches"),
+            F.count("*").alias("ip_accounts"),
+            F.count_if(F.col("successes") == 0).alias("ip_repelled"),
+        )
+    )

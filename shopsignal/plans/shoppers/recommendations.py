@@ -26,8 +26,9 @@ SHOP_SHARE = 0.3
 
 # The `shelf` that holds every item; each category is a shelf too. No category id is this low.
 WHOLE_SHOP = -(2**40)
-# A shopper who has seen much of the catalog is looked up in stretches of this many places.
-STRETCH = 4096
+# Shelves are looked up in stretches of this many places. Nearly all shoppers need only the first,
+# and one who has seen much of the catalog is spread over many tasks.
+STRETCH = 1024
 
 
 def recommend(views: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
@@ -44,10 +45,7 @@ def recommend(views: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
             F.max_by("category_id", F.struct("count", "category_id")).alias("category"),
         )
     )
-    interests = _interests(seen.join(items, "item_id"))
-    candidates = _places(interests, length).join(
-        broadcast_if_small(_shelves(items)), ["shelf", "place"]
-    )
+    candidates = _candidates(_interests(seen.join(items, "item_id")), _shelves(items), length)
     score = F.col("affinity") * F.col("viewers")
     scored = (
         candidates.select("user_id", "item_id", score.alias("score"))
@@ -74,17 +72,24 @@ def _shelves(items: DataFrame) -> DataFrame:
     stocked = _on_shelves(items).withColumn("rarity", -F.col("viewers"))
     by_popularity = OrderedScan.fit(stocked, Timeline(["shelf"], time="rarity", seq="item_id"))
     placed = by_popularity.before(stocked, totals={"place": F.lit(1)})
-    return placed.select("shelf", "place", "item_id", "viewers")
+    return materialized(placed.select("shelf", "place", "item_id", "viewers"))
 
 
-def _places(interests: DataFrame, length: int) -> DataFrame:
-    """A row for each `place` to look at: as many as were seen on the shelf, and `length` more."""
+def _candidates(interests: DataFrame, shelves: DataFrame, length: int) -> DataFrame:
+    """The top items of each interest's shelf: as many as were seen there, and `length` more."""
     deepest, start = F.col("seen") + (length - 1), F.col("start")
-    starts = F.sequence(F.lit(0), deepest, F.lit(STRETCH))
-    stretches = interests.withColumn("start", F.explode(starts))
-    spread = stretches.repartition(parallelism(interests.sparkSession), "user_id", "start")
-    places = F.sequence(start, F.least(start + (STRETCH - 1), deepest))
-    return spread.withColumn("place", F.explode(places))
+    starts = F.explode(F.sequence(F.lit(0), deepest, F.lit(STRETCH)))
+    stretches = materialized(
+        interests.withColumn("start", starts).repartition(
+            parallelism(interests.sparkSession), "user_id", "start"
+        )
+    )
+    places = stretches.withColumn(
+        "place", F.explode(F.sequence(start, F.least(start + (STRETCH - 1), deepest)))
+    )
+    shelf_tops = broadcast_if_small(shelves.where(F.col("place") < STRETCH))
+    near_the_top = places.where(start == 0).join(shelf_tops, ["shelf", "place"])
+    return near_the_top.unionByName(places.where(start > 0).join(shelves, ["shelf", "place"]))
 
 
 def _interests(seen: DataFrame) -> DataFrame:

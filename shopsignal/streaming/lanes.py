@@ -45,7 +45,7 @@ class Lane:
     """The state function of a pattern.
 
     `timeline` names the columns that tell timelines apart, of which `keys` appear in results.
-    With `heartbeat`, each advance of the watermark also gives a row that holds nothing else.
+    With `heartbeat`, each advance of the watermark also gives a result that is otherwise null.
     """
 
     rule: Rule
@@ -59,21 +59,26 @@ class Lane:
     def update(
         self, _lane: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        """Take in a micro-batch, give out what is decided and keep the rest."""
+        """Take in a micro-batch, give out what is decided and keep the rest.
+
+        All results go back as one row of arrays, which costs far less than a row for each.
+        """
         watermark = state.getCurrentWatermarkMs() // 1000
         frames = [frame[self.held_columns()] for frame in arrivals if len(frame)]
         if state.exists:
             frames.append(_from_bytes(state.get[0]))
         rows = pd.concat(frames, ignore_index=True)
 
+        results = dict.fromkeys(self.result_columns(), [])
         if rows[self.time].min() < watermark:
             held = self._in_order(rows, watermark)
             decision = self.rule.decide(held)
-            yield self._results(held, decision)
+            results |= self._results(held, decision)
             pending = held.pending & ~decision.settled
             rows = held.rows.assign(**{PENDING: pending})[pending | self.rule.remembers(held)]
-        if self.heartbeat:
-            yield pd.DataFrame([dict.fromkeys(self.result_columns()) | {WATERMARK: watermark}])
+        results[WATERMARK] = np.full(len(results[self.keys[0]]) + self.heartbeat, watermark)
+        if len(results[WATERMARK]):
+            yield pd.DataFrame([results])
 
         if rows.empty:
             state.remove()
@@ -101,14 +106,14 @@ class Lane:
             rows, rows[self.time].to_numpy(), axis[order], rows[PENDING].to_numpy(), watermark
         )
 
-    def _results(self, held: Held, decision: Decision) -> pd.DataFrame:
+    def _results(self, held: Held, decision: Decision) -> dict[str, np.ndarray]:
         leading = decision.stages[self.rule.stages[0]]
-        columns = {key: held.rows[key].array.take(leading) for key in self.keys}
+        columns = {key: held.rows[key].to_numpy()[leading] for key in self.keys}
         for stage, numbers in decision.stages.items():
             columns[filled_column(stage)] = numbers >= 0
             for name in self.fields:
-                columns[field_column(stage, name)] = held.rows[name].array.take(numbers)
-        return pd.DataFrame(columns | decision.counts | {WATERMARK: held.watermark})
+                columns[field_column(stage, name)] = held.rows[name].to_numpy()[numbers]
+        return columns | decision.counts
 
     def _next_change(self, rows: pd.DataFrame, watermark: int) -> int:
         if self.heartbeat:

@@ -10,7 +10,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BooleanType, IntegralType, LongType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    IntegralType,
+    LongType,
+    StructField,
+    StructType,
+)
 
 from shopsignal.functions.times import HOUR, MINUTE
 from shopsignal.operators.timeline import SLICE, Slices, Timeline
@@ -136,11 +143,12 @@ def _match(
         .groupBy(_LANE)
         .applyInPandasWithState(
             lane.update,
-            _flat_schema(lane, rows.schema),
+            _result_schema(lane, rows.schema),
             "events binary",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
+        .select(F.inline(F.arrays_zip(*lane.result_columns())))
     )
 
     def event_of(stage: str) -> Column:
@@ -181,11 +189,10 @@ def _lane_rows(events: DataFrame, lane: Lane, conditions: Mapping[str, Column])
     return rows.withColumns({PENDING: pending, **as_text}).select(*lane.held_columns(), CLOCK)
 
 
-def _flat_schema(lane: Lane, held: StructType) -> StructType:
-    types = {key: held[key].dataType for key in lane.keys}
+def _result_schema(lane: Lane, held: StructType) -> StructType:
+    types = dict.fromkeys(lane.result_columns(), LongType())
+    types |= {key: held[key].dataType for key in lane.keys}
     for stage in lane.rule.stages:
         types[filled_column(stage)] = BooleanType()
         types |= {field_column(stage, name): held[name].dataType for name in lane.fields}
-    return StructType(
-        [StructField(name, types.get(name, LongType())) for name in lane.result_columns()]
-    )
+    return StructType([StructField(name, ArrayType(element)) for name, element in types.items()])

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.functions.reports import ReportLabels
+from shopsignal.functions.times import time_text
 from shopsignal.operators.ranking import ranking_reports, top_n
 from shopsignal.sources.tables import replace_partitions
 from shopsignal.workspace import cached
@@ -51,7 +52,8 @@ def ranking_sink(
 
 def split_by(column: str, locations: Mapping[str, str]) -> Sink:
     """Send each row to the location for its value of `column`, computing the batch only once."""
-    if len(set(locations.values()) - {CONSOLE}) < sum(to != CONSOLE for to in locations.values()):
+    tables = [location for location in locations.values() if location != CONSOLE]
+    if len(set(tables)) < len(tables):
         raise ValueError("each output needs a table of its own")
 
     def write(rows: DataFrame, batch: str) -> None:
@@ -64,8 +66,12 @@ def split_by(column: str, locations: Mapping[str, str]) -> Sink:
 
 def print_rows(rows: DataFrame) -> None:
     """Print every row in order, a partition at a time: reports as they are, others as fields."""
+    timestamps = [name for name, data_type in rows.dtypes if data_type == "timestamp"]
+    in_utc = {name: time_text(F.unix_seconds(name)) for name in timestamps}
     with cached(rows):
-        for row in rows.orderBy(rows.columns[:2]).toLocalIterator():
+        for row in rows.orderBy(rows.columns[:2]).withColumns(in_utc).toLocalIterator():
             fields = row.asDict()
-            text = fields.get("report") or " ".join(f"{k}={v}" for k, v in fields.items()) + "\n"
-            print(text, end="", flush=True)
+            if "report" in fields:
+                print(fields["report"], end="", flush=True)
+            else:
+                print(*(f"{name}={value}" for name, value in fields.items()), flush=True)

@@ -4,10 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from shopsignal.operators.pieces import MIN_SPLIT_ROWS
 from shopsignal.session import default_settings
-from shopsignal.workspace import MAX_BROADCAST_BYTES
 from tests.support.awkward import awkward_tables
+from tests.support.settings import AS_IF_HUGE
 from tests.support.tables import write_tables
 
 
@@ -15,7 +14,7 @@ from tests.support.tables import write_tables
 def spark(tmp_path_factory):
     """A session whose time zone is deliberately not UTC, since no result may depend on it."""
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "2")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -34,13 +33,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Take the paths meant for very large input: split busy keys and broadcast nothing."""
-    settings = {
-        MIN_SPLIT_ROWS: "4",
-        MAX_BROADCAST_BYTES: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with default_settings(spark, settings):
+    with default_settings(spark, AS_IF_HUGE):
         yield
 
 

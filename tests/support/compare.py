@@ -12,7 +12,7 @@ from tests.support.tables import FEEDS
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows in a fixed order, with timestamps as epoch seconds."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
+    table = _as_table(result)
     columns = [
         column.cast(pa.timestamp("s")).cast(pa.int64())
         if pa.types.is_timestamp(column.type)
@@ -32,14 +32,18 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) -> int:
     """Check that column names, types and rows all agree, and return the number of rows."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+    actual, expected = _as_table(result), run_sql(data_dir, sql)
     assert _columns(actual) == _columns(expected)
     assert _counted(actual) == _counted(expected)
     return actual.num_rows
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 

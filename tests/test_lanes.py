@@ -60,7 +60,7 @@ def results_of(rule, kinds, feed) -> list[dict]:
         arrivals = rows[batch == number].iloc[::-1]
         if len(arrivals) or (state.exists and state.timeout < state.watermark_ms):
             for frame in lane.update((), [arrivals], state):
-                results += frame.to_dict("records")
+                results += frame.explode(list(frame)).to_dict("records")
     assert not state.exists
     return results
 

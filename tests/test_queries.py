@@ -1,4 +1,6 @@
-"""Every exact query against its DuckDB SQL."""
+"""Every exact query against its DuckDB SQL. The awkward tables take the paths for huge input."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,7 +11,9 @@ from shopsignal.plans.logins import sql as logins
 from shopsignal.plans.orders import sql as orders
 from shopsignal.plans.shoppers import sql as shoppers
 from shopsignal.plans.traffic import sql as traffic
+from shopsignal.session import default_settings
 from tests.support.compare import assert_matches_sql
+from tests.support.settings import AS_IF_HUGE
 
 SQL = {
     "publish_behavior_lines": ingest.PUBLISHED_RECORDS,
@@ -78,20 +82,39 @@ SQL = {
 }
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_shop(spark, sample_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, SQL[name]) > 0
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected tests' queries, run several at a time: on small tables they mostly plan."""
+
+    def run(name: str, data_dir: str, settings: dict):
+        session = spark.newSession()
+        with default_settings(session, settings):
+            return QUERIES[name](session, data_dir).toArrow()
+
+    selected = request.session.items
+    cases = [test.callspec.params for test in selected if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            run,
+            case["name"],
+            request.getfixturevalue(case["tables"]),
+            AS_IF_HUGE if case["tables"] == "awkward_dir" else {},
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_awkward_rows_with_busy_keys_split(spark, as_if_huge, awkward_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, SQL[name]) > 0
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_query_matches_its_sql(request, results, tables, name):
+    data_dir = request.getfixturevalue(tables)
+    rows = assert_matches_sql(results[name, tables].result(), data_dir, SQL[name])
+    assert rows > 0 or tables == "empty_dir"
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in SQL:
-        assert_matches_sql(result, empty_dir, SQL[name])
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL])
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_estimates_and_models_of_nothing_are_empty(results, tables, name):
+    assert results[name, tables].result().num_rows == 0

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from shopsignal.functions.windows import SlidingWindow
 from shopsignal.plans.ingest.repeats import CLEAN_SCHEMA, run_behavior_dedupe
+from shopsignal.plans.ingest.topic import LANDED_SCHEMA, run_topic_landing
 from shopsignal.plans.items.live import run_hot_items, run_publish_and_rank
 from shopsignal.plans.items.views import ITEM_RANKING_SCHEMA
 from shopsignal.plans.logins import follow_ups
@@ -17,7 +18,13 @@ from shopsignal.plans.logins import live as logins
 from shopsignal.plans.orders.live import OUTCOME_SCHEMA, run_order_timeouts
 from shopsignal.plans.traffic.live import run_hot_urls
 from shopsignal.plans.traffic.log import URL_RANKING_SCHEMA
-from shopsignal.sources.feeds import BEHAVIOR_EVENTS, BEHAVIOR_LINES, LOGIN_EVENTS, ORDER_EVENTS
+from shopsignal.sources.feeds import (
+    BEHAVIOR_EVENTS,
+    BEHAVIOR_LINES,
+    BEHAVIOR_TOPIC,
+    LOGIN_EVENTS,
+    ORDER_EVENTS,
+)
 from shopsignal.sources.tables import read_table
 from shopsignal.sources.topics import open_topic
 from shopsignal.streaming.runs import StreamRun, Until
@@ -97,6 +104,16 @@ def test_resuming_the_item_flow_does_not_publish_again(spark, scene):
     assert scene.output(ITEM_RANKING_SCHEMA) == [(10, 1, 7, 1)]
 
 
+def test_a_malformed_record_is_set_aside_once_with_its_place_in_the_topic(spark, scene):
+    records = [(5, 1, 0, None, None), (6, 1, 0, None, "1,2,3,,4")]
+    for _ in range(2):
+        deliver(scene.topic.path, BEHAVIOR_TOPIC, records)
+        run_topic_landing(spark, scene.topic, scene.sink, f"{scene.sink}-bad", scene.run)
+    assert scene.output(LANDED_SCHEMA) == [(1, 6, 1, 2, 3, "", 4)]
+    rejects = scene.output("msg_partition int, msg_offset bigint, reason string", "out-bad")
+    assert rejects == [(1, 5, "too_few_fields")]
+
+
 def test_a_late_request_counts_only_in_its_open_windows(spark, scene):
     options = {"window": SlidingWindow(20, 10), "as_rows": True}
     scene.log(access_line(120, "/", method="POST"))

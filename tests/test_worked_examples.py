@@ -10,10 +10,13 @@ from shopsignal.functions.reports import ITEM_LABELS, URL_LABELS
 from shopsignal.operators.ranking import ranking_reports
 from shopsignal.plans.items.views import hot_items
 from shopsignal.plans.logins.alerts import failure_bursts, failure_pairs
+from shopsignal.plans.logins.live import login_fail_burst_job, login_fail_pair_job
 from shopsignal.plans.orders.deadline import order_outcomes
+from shopsignal.plans.orders.live import order_timeout_job
 from shopsignal.plans.traffic.log import hot_urls
 from shopsignal.sources.feeds import ACCESS_LINES, BEHAVIOR_LINES, LOGIN_EVENTS, ORDER_EVENTS
 from tests.support.compare import rows_of
+from tests.support.tables import numbered, write_tables
 
 BEHAVIOR_LOG = """\
 1,10,100,pv,1511658000
@@ -126,18 +129,40 @@ def test_login_rules_at_their_boundaries(spark):
     assert alerts == LOGIN_CASES
 
 
-def test_alerts_name_the_address_of_the_first_failure(spark):
-    logins = LOGIN_EVENTS.from_rows(
-        spark,
-        [
-            (1, "192.168.0.1", "fail", 1558430842),
-            (1, "192.168.0.2", "fail", 1558430843),
-            (1, "192.168.0.3", "fail", 1558430844),
-            (2, "192.168.10.10", "success", 1558430845),
-        ],
-    )
-    assert rows_of(failure_bursts(logins).select("first.ip", "size")) == [("192.168.0.1", 3)]
-    assert rows_of(failure_pairs(logins).select("first.ip")) == [("192.168.0.1",), ("192.168.0.2",)]
+def test_three_quick_failures_are_one_burst(spark, tmp_path):
+    logins = [
+        (1, "192.168.0.1", "fail", 1558430842),
+        (1, "192.168.0.2", "fail", 1558430843),
+        (1, "192.168.0.3", "fail", 1558430844),
+        (2, "192.168.10.10", "success", 1558430845),
+    ]
+    alerts = login_fail_burst_job(spark, write_tables(tmp_path, login_events=numbered(logins)))
+    assert rows_of(alerts) == [logins[0]]
+
+
+def test_pairs_overlap_and_a_success_in_the_same_second_breaks_one(spark, tmp_path):
+    logins = [
+        (4, "192.168.0.4", "fail", 1558430820),
+        (4, "192.168.0.5", "success", 1558430821),
+        (4, "192.168.0.6", "fail", 1558430821),
+        (1, "192.168.0.2", "fail", 1558430843),
+        (1, "192.168.0.3", "fail", 1558430844),
+        (1, "192.168.10.3", "fail", 1558430845),
+        (2, "192.168.10.10", "success", 1558430845),
+    ]
+    alerts = login_fail_pair_job(spark, write_tables(tmp_path, login_events=numbered(logins)))
+    assert rows_of(alerts) == [(1, "192.168.0.2", "fail"), (1, "192.168.0.3", "fail")]
+
+
+def test_a_slow_payment_times_out_and_one_that_only_arrives_late_does_not(spark, tmp_path):
+    events = [
+        (1, "create", 1558430842),
+        (2, "create", 1558430843),
+        (1, "pay", 1558436842),
+        (2, "pay", 1558430844),
+    ]
+    outcomes = order_timeout_job(spark, write_tables(tmp_path, order_events=numbered(events)))
+    assert rows_of(outcomes) == [(1, "timeout"), (2, "success")]
 
 
 def test_payment_deadline_at_its_boundaries(spark):
