@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from shopsignal.functions.times import parse_duration
 from shopsignal.functions.windows import SlidingWindow
 from shopsignal.plans.catalog import QUERIES
-from shopsignal.plans.ingest.files import load_access_log, load_behavior_file
+from shopsignal.plans.ingest.deliveries import load_access_log, load_behavior_file
 from shopsignal.plans.ingest.repeats import run_behavior_dedupe
 from shopsignal.plans.ingest.topic import publish_file, run_topic_landing
 from shopsignal.plans.items.history import backfill_hot_items, merge_behavior_file

@@ -1,14 +1,14 @@
 """The queries of this package."""
 
-from shopsignal.plans.ingest import files, quality, repeats, topic
+from shopsignal.plans.ingest import deliveries, quality, repeats, topic
 
 QUERIES = (
     topic.publish_behavior_lines,
     topic.ingest_behavior_topic,
     topic.topic_delivery_audit,
-    files.ingest_behavior_lines,
-    files.ingest_access_lines,
-    files.malformed_line_quarantine,
+    deliveries.ingest_behavior_lines,
+    deliveries.ingest_access_lines,
+    deliveries.malformed_line_quarantine,
     quality.event_feed_quality,
     quality.feed_disorder_profile,
     repeats.dedupe_behavior_stream,

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopsignal.functions.lines import LINE, REASON, malformed, parse_behavior_lines, well_formed
 from shopsignal.functions.times import EVENT_TIME, MINUTE, utc_date
-from shopsignal.plans.ingest.files import EVENT_DATE, with_timestamp_and_date
+from shopsignal.plans.ingest.deliveries import EVENT_DATE, with_timestamp_and_date
 from shopsignal.sources.feeds import BEHAVIOR_LINES, BEHAVIOR_TOPIC
 from shopsignal.sources.tables import insert_missing
 from shopsignal.sources.topics import DEFAULT_TOPIC, Topic, open_topic

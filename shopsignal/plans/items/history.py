@@ -11,7 +11,7 @@ from shopsignal.functions.windows import WINDOW_END, SlidingWindow
 from shopsignal.operators.ranking import sliding_top_n
 from shopsignal.operators.timeline import filled
 from shopsignal.operators.windows import pane_totals, window_totals
-from shopsignal.plans.ingest.files import DELIVERY, EVENT_DATE, delivery_name
+from shopsignal.plans.ingest.deliveries import DELIVERY, EVENT_DATE, delivery_name
 from shopsignal.plans.items.views import (
     ITEM_RANKING_SCHEMA,
     ITEM_WINDOW,

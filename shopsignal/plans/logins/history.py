@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions.times import EVENT_TIME, HOUR
@@ -130,15 +130,19 @@ def _with_recent_history(logins: DataFrame, key: str) -> DataFrame:
     seconds = logins.groupBy(key, EVENT_TIME).agg(
         F.count_if(failed()).alias("failures"), F.max(F.when(succeeded(), time)).alias("success")
     )
-
-    def change(delay: int, failures: Column) -> list[Column]:
-        return [F.col(key), (time + delay).alias(EVENT_TIME), failures.alias("failures")]
-
-    entering = seconds.select(*change(1, F.col("failures")), "success")
-    leaving = seconds.where("failures > 0").select(*change(RECENT_PERIOD + 1, -F.col("failures")))
-    rows = logins.unionByName(entering, allowMissingColumns=True)
+    entering = F.col("sign") == 1
+    changes = (
+        seconds.withColumn("sign", F.explode(F.lit([1, -1])))
+        .where(entering | (F.col("failures") > 0))
+        .select(
+            key,
+            (time + F.when(entering, 1).otherwise(RECENT_PERIOD + 1)).alias(EVENT_TIME),
+            (F.col("failures") * F.col("sign")).alias("failures"),
+            F.when(entering, F.col("success")).alias("success"),
+        )
+    )
     scanned = OrderedScan.fit(logins, Timeline([key])).before(
-        rows.unionByName(leaving, allowMissingColumns=True),
+        logins.unionByName(changes, allowMissingColumns=True),
         latest={"last_success": F.col("success")},
         totals={"recent_failures": F.col("failures")},
     )

@@ -30,7 +30,11 @@ def view_cart_buy_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     time = F.col(EVENT_TIME)
     scan = OrderedScan.fit(events, BY_SHOPPER_AND_ITEM)
     viewed = scan.before(events, latest={"viewed": F.when(did(VIEW), time)})
-    staged = scan.before(viewed, latest={"viewed_then_carted": F.when(did(CART), F.col("viewed"))})
+    repeated_view = did(VIEW) & F.isnotnull("viewed")
+    staged = scan.before(
+        viewed.where(~repeated_view),
+        latest={"viewed_then_carted": F.when(did(CART), F.col("viewed"))},
+    )
     reached = {
         "viewers": did(VIEW),
         "carters": did(CART) & (time - F.col("viewed") < FUNNEL_WITHIN),

@@ -7,7 +7,9 @@ from shopsignal.functions.lines import access_events
 from shopsignal.functions.times import MINUTE
 from shopsignal.functions.windows import SlidingWindow
 from shopsignal.operators.ranking import sliding_top_n
+from shopsignal.operators.windows import pane_totals
 from shopsignal.sources.feeds import ACCESS_LINES
+from shopsignal.workspace import materialized
 
 URL_WINDOW = SlidingWindow(size=MINUTE, slide=5)
 TOP_URLS = 3
@@ -42,5 +44,9 @@ def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_urls(
     requests: DataFrame, window: SlidingWindow = URL_WINDOW, top: int = TOP_URLS
 ) -> DataFrame:
-    """The URLs with the most GET requests in every window, from a table of requests."""
-    return sliding_top_n(requests.where(is_get()), window, "url", top)
+    """The URLs with the most GET requests in every window, from a table of requests.
+
+    The ranking reads its input twice, so it is given stored counts rather than lines to parse.
+    """
+    counts = materialized(pane_totals(requests.where(is_get()), window, ["url"]))
+    return sliding_top_n(counts, window, "url", top, {"cnt": F.sum("cnt")})

@@ -6,6 +6,7 @@ events it still needs, and its event-time timeout is the next moment at which on
 due or can be forgotten. A lane with nothing left has no state.
 """
 
+import io
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -124,8 +125,12 @@ class Lane:
 
 
 def _to_bytes(rows: pd.DataFrame) -> bytes:
-    return pa.ipc.serialize_pandas(rows, nthreads=1, preserve_index=False).to_pybytes()
+    table, stored = pa.Table.from_pandas(rows, preserve_index=False, nthreads=1), io.BytesIO()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(stored, table.schema, options=options) as writer:
+        writer.write_table(table)
+    return stored.getvalue()
 
 
 def _from_bytes(stored: bytes) -> pd.DataFrame:
-    return pa.ipc.deserialize_pandas(pa.py_buffer(stored), use_threads=False)
+    return pa.ipc.open_stream(stored).read_pandas(use_threads=False)

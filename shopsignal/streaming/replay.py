@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,10 +39,8 @@ class Replay:
     def result(self, schema: str, *tables: str) -> DataFrame:
         """What the job wrote to `output`, or to the named tables within it."""
         paths = [f"{self.output}/{table}" for table in tables] or [self.output]
-        first, *others = (read_table(self.spark, path, schema) for path in paths)
-        for other in others:
-            first = first.unionByName(other)
-        return first
+        outputs = [read_table(self.spark, path, schema) for path in paths]
+        return reduce(DataFrame.unionByName, outputs)
 
 
 def replayed(

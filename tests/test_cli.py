@@ -1,9 +1,12 @@
 """The command line, from options to output. All input is made up for these tests."""
 
+from pathlib import Path
+
 import pytest
 
 from shopsignal.cli import COMMANDS, build_parser, job_arguments, main
 from shopsignal.functions.windows import SlidingWindow
+from shopsignal.plans.catalog import QUERIES
 from shopsignal.sources.topics import KafkaTopic
 from shopsignal.streaming.runs import ANY_DISORDER, StreamRun
 from tests.support.tables import numbered, write_tables
@@ -21,6 +24,11 @@ def test_every_command_explains_itself(command, capsys):
     assert f"shopsignal {command}" in capsys.readouterr().out
 
 
+def test_every_job_and_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in (*COMMANDS, *QUERIES) if f"`{name}`" not in documented] == ["query"]
+
+
 def test_defaults_are_those_of_the_job():
     arguments = arguments_of("hot-urls --source logs --checkpoint state")
     assert arguments["run"] == StreamRun("state")

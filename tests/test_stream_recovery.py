@@ -132,3 +132,15 @@ def test_result_is_whole_and_single(spark, tmp_path, feeds, job, inputs, tables,
     outputs = [spark.read.parquet(str(path)) for path in tmp_path.glob("out*")]
     result = reduce(DataFrame.unionByName, outputs).select(run_sql(data_dir, sql).column_names)
     assert assert_matches_sql(result, data_dir, sql) > 0
+
+
+def test_the_item_flow_publishes_only_once(spark, tmp_path, feeds):
+    lines = numbered(record[-1] for record in feeds["behavior_topic"])
+    data_dir, sink = write_tables(tmp_path, behavior_lines=lines), str(tmp_path / "out")
+    arguments = spark, FEEDS["behavior_lines"].path(data_dir), open_topic(str(tmp_path)), sink
+    run = StreamRun(str(tmp_path / "checkpoint"), Until.END_OF_INPUT)
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        items.run_publish_and_rank(*arguments, CrashingRun(run.checkpoint, run.until))
+    items.run_publish_and_rank(*arguments, run)
+    ranking = spark.read.parquet(sink).drop("batch")
+    assert assert_matches_sql(ranking, data_dir, items_sql.HOT_ITEMS_OF_LINES) > 0
