@@ -7,7 +7,11 @@ from pyspark.errors import PySparkException
 
 from shopsignal.functions.times import DAY
 from shopsignal.functions.windows import SlidingWindow
-from shopsignal.plans.ingest.deliveries import QUARANTINE_SCHEMA, load_access_log, load_behavior_file
+from shopsignal.plans.ingest.deliveries import (
+    QUARANTINE_SCHEMA,
+    load_access_log,
+    load_behavior_file,
+)
 from shopsignal.plans.items.history import HotItemStore, backfill_hot_items
 from shopsignal.plans.items.views import ITEM_RANKING_SCHEMA
 from shopsignal.plans.orders.settlement import OrderLedger, backfill_order_outcomes
