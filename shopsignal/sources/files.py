@@ -46,11 +46,16 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file."""
+    """Write a small file of text."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a file whose content fits in memory."""
     system, location = _resolve(spark, path)
     stream = system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
