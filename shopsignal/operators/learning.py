@@ -1,11 +1,11 @@
-"""Fitting MLlib models to named feature columns."""
+"""Fitting linear models to named feature columns."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +13,8 @@ from shopsignal.workspace import cached
 
 Features = Mapping[str, Column]
 
-EXAMPLES_PER_WEIGHT = 10
-# Just enough to keep the blend stable when two estimates are nearly the same.
-BLEND_PENALTY = 1e-3
+# Equal weights count for about as much as this many examples of a single view.
+BLEND_PENALTY = 10.0
 
 
 @dataclass(frozen=True)
@@ -60,16 +59,13 @@ def fit_logistic(rows: DataFrame, features: Features, label: str, penalty: float
 def fit_blend(rows: DataFrame, estimates: Features, label: str, weight: Column) -> LinearModel:
     """The weighted least-squares blend of several estimates of a count.
 
-    With too few non-zero counts to learn from, or only equal ones, it is their plain mean.
+    A ridge pulls the blend towards the plain mean, so it is defined for any number of rows. Spark
+    sums the normal equations, which have a row for each estimate.
     """
-    columns = feature_vector(estimates), F.col(label).alias("label"), weight.alias("weight")
-    with cached(rows.select(*columns)) as examples:
-        enough = F.count_if(F.col("label") != 0) >= EXAMPLES_PER_WEIGHT * len(estimates)
-        (learnable,) = examples.agg(enough & (F.min("label") < F.max("label"))).first()
-        if not learnable:
-            return LinearModel(dict.fromkeys(estimates, 1 / len(estimates)))
-        regression = GeneralizedLinearRegression(
-            fitIntercept=False, weightCol="weight", regParam=BLEND_PENALTY
-        )
-        fitted = regression.fit(examples)
-    return LinearModel(dict(zip(estimates, map(float, fitted.coefficients))))
+    inputs = list(estimates.values())
+    products = [[weight * one * other for other in (*inputs, F.col(label))] for one in inputs]
+    sums = [F.array(*[F.zeroifnull(F.sum(product)) for product in row]) for row in products]
+    moments, count = np.array(rows.agg(*sums).first(), float), len(inputs)
+    ridge = moments[:, :count] + BLEND_PENALTY * np.eye(count)
+    weights = np.linalg.solve(ridge, moments[:, count] + BLEND_PENALTY / count)
+    return LinearModel(dict(zip(estimates, weights.tolist())))

@@ -3,19 +3,21 @@
 An item's usual views in an hour are its mean times the shop's profile for that hour of the day.
 Promotions lift it above that for hours, so the forecast is a learned blend of the usual level
 and of that level scaled by how the item, and the shop, have lately been doing against it.
+
+All history counts. Each day weighs as much as its traffic, so that the stray views of a reset
+clock neither dilute the means nor stretch the series over the empty years in between.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopsignal.functions.times import DAY, EVENT_TIME, HOUR, MINUTE, floor_to
 from shopsignal.operators.learning import fit_blend
 from shopsignal.plans.items.views import LEARNING_CUTOFF, VIEW, item_events
-from shopsignal.workspace import materialized
+from shopsignal.workspace import materialized, measured
 
 FORECAST_ITEMS = 100
 FORECAST_HOURS = 72
-HISTORY = 28 * DAY
 # The end of the previous hour is the earliest sign that a promotion has begun or ended.
 CLOSING_MINUTES = 15
 # A departure from the usual level counts as a lift once it is this many standard errors.
@@ -33,7 +35,8 @@ def forecast_views(
     series = materialized(_with_estimates(_hourly_series(views, cutoff, items, hours), cutoff))
     estimates = {name: F.col("estimates")[name] for name in series.select("estimates.*").columns}
     past = F.col("hour") < cutoff
-    blend = fit_blend(series.where(past), estimates, "views", 1 / (F.col("usual") + 1))
+    weight = F.col("weight") / (F.col("usual") + 1)
+    blend = fit_blend(series.where(past), estimates, "views", weight)
     return series.where(~past).select(
         "item_id",
         F.timestamp_seconds("hour").alias("hour_start"),
@@ -48,43 +51,52 @@ def hot_item_view_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hourly_series(views: DataFrame, cutoff: int, items: int, hours: int) -> DataFrame:
-    """A row for each of the hottest items and each hour, however many views there are."""
-    time, end = F.col(EVENT_TIME), cutoff + hours * HOUR
-    first_seen = F.min(F.when(time >= cutoff - HISTORY, time))
-    hottest = materialized(
-        views.where(time < cutoff)
-        .groupBy("item_id")
-        .agg(F.count("*").alias("views"), first_seen.alias("seen"))
-        .orderBy(F.desc("views"), "item_id")
-        .limit(items)
-    )
-    (start,) = hottest.agg(F.coalesce(floor_to(F.min("seen"), HOUR), F.lit(cutoff - HOUR))).first()
+    """A row per hottest item and hour, for the past days with views and the hours to forecast.
+
+    A past hour's `weight` is its day's views as a share of the busiest day's.
+    """
+    time, hour, end = F.col(EVENT_TIME), F.col("hour"), cutoff + hours * HOUR
+    totals = views.where(time < cutoff).groupBy("item_id").count()
+    hottest = [row.item_id for row in totals.orderBy(F.desc("count"), "item_id").take(items)]
     closing = F.pmod(time, F.lit(HOUR)) >= HOUR - CLOSING_MINUTES * MINUTE
-    counts = (
-        views.where(time.between(start, end - 1))
-        .join(F.broadcast(hottest), "item_id", "left_semi")
+    counts = materialized(
+        views.where((time < end) & F.col("item_id").isin(hottest))
         .groupBy("item_id", floor_to(time, HOUR).alias("hour"))
         .agg(F.count("*").alias("views"), F.count_if(closing).alias("closing_views"))
     )
-    every_hour = F.sequence(F.lit(start).cast("bigint"), F.lit(end - HOUR), F.lit(HOUR))
-    grid = hottest.select("item_id", F.explode(every_hour).alias("hour"))
+    by_day = counts.where(hour < cutoff).groupBy(floor_to(hour, DAY).alias("day"))
+    days, traffic = measured(by_day.agg(F.sum("views").alias("views")), busiest=F.max("views"))
+
+    def hours_from(start: Column, count: int) -> Column:
+        return F.explode(F.sequence(start, start + (count - 1) * HOUR, F.lit(HOUR))).alias("hour")
+
+    weight = (F.col("views") / (traffic["busiest"] or 1)).alias("weight")
+    past = days.select(hours_from(F.col("day"), DAY // HOUR), weight).where(hour < cutoff)
+    future = views.sparkSession.range(1).select(hours_from(F.lit(cutoff).cast("bigint"), hours))
+    grid = past.unionByName(future, allowMissingColumns=True).withColumn(
+        "item_id", F.explode(F.lit(hottest).cast("array<bigint>"))
+    )
     return grid.join(counts, ["item_id", "hour"], "left").fillna(0)
 
 
 def _with_estimates(series: DataFrame, cutoff: int) -> DataFrame:
     """Add the `usual` views and a struct of `estimates` of the hour's views."""
-    learned = F.avg(F.when(F.col("hour") < cutoff, F.col("views")))
     item, same_hour = Window.partitionBy("item_id"), Window.partitionBy("hour")
-    profiled = series.withColumn("profile", learned.over(Window.partitionBy(F.col("hour") % DAY)))
-    usual = learned.over(item) * F.coalesce(
-        F.try_divide("profile", F.avg("profile").over(item)), F.lit(1.0)
-    )
+
+    def mean(column: str, among: WindowSpec) -> Column:
+        weighted = F.sum(F.col(column) * F.col("weight")).over(among)
+        return F.try_divide(weighted, F.sum("weight").over(among))
+
+    profiled = series.withColumn("profile", mean("views", Window.partitionBy(F.col("hour") % DAY)))
+    rhythm = F.coalesce(F.try_divide("profile", mean("profile", item)), F.lit(1.0))
+    usual = mean("views", item) * rhythm
     levels = profiled.withColumn("usual", usual).withColumns(
         {"shop_views": F.sum("views").over(same_hour), "shop_usual": F.sum("usual").over(same_hour)}
     )
 
     def lately(column: str, hours: int) -> Column:
-        return F.zeroifnull(F.sum(column).over(item.orderBy("hour").rowsBetween(-hours, -1)))
+        recent = item.orderBy("hour").rangeBetween(-hours * HOUR, -HOUR)
+        return F.zeroifnull(F.sum(column).over(recent))
 
     def scaled(seen: Column, expected: Column) -> Column:
         return F.col("usual") * (seen + 1) / (expected + 1)
@@ -104,4 +116,5 @@ def _with_estimates(series: DataFrame, cutoff: int) -> DataFrame:
         scaled(lately("views", 4), lately("usual", 4)).alias("last_hours"),
         scaled(lately("shop_views", 24), lately("shop_usual", 24)).alias("shop_last_day"),
     )
-    return levels.select("item_id", "hour", "views", "usual", estimates.alias("estimates"))
+    described = levels.withColumn("estimates", estimates)
+    return described.select("item_id", "hour", "views", "weight", "usual", "estimates")

@@ -1,7 +1,7 @@
 """A personal list of items for each shopper.
 
-The model is a mixture: a shopper's next item comes either from one of their few favorite
-categories, in proportion to their history there, or from the shop at large; within either, items
+The model is a mixture: a shopper's next item comes either from one of the categories they
+know, in proportion to their history there, or from the shop at large; within either, items
 are drawn by their number of viewers. The best unseen items under that model are always near the
 top of one of the shopper's own lists, so no shopper is ever scored against the whole catalog.
 """
@@ -19,7 +19,6 @@ from shopsignal.session import parallelism
 from shopsignal.workspace import broadcast_if_small, materialized
 
 LIST_LENGTH = 10
-FAVORITE_CATEGORIES = 3
 # The shop at large weighs as much as this many viewed items, plus a share of the shopper's own.
 SHOP_PRIOR_ITEMS = 2.0
 SHOP_SHARE = 0.3
@@ -95,17 +94,16 @@ def _candidates(interests: DataFrame, shelves: DataFrame, length: int) -> DataFr
 def _interests(seen: DataFrame) -> DataFrame:
     """Each shopper's shelves, with the items `seen` there and the `affinity` per viewer of an item.
 
-    A favorite category's affinity includes that of the whole shop, which holds its items too.
+    A category's affinity includes that of the whole shop, which holds its items too.
     """
     counts = materialized(
         _on_shelves(seen).groupBy("user_id", "shelf").agg(F.count("*").alias("seen"))
     )
     audiences = counts.groupBy("shelf").agg(F.sum("seen").alias("audience"))
-    favorites = top_n(counts, "shelf", FAVORITE_CATEGORIES + 1, "seen", ["user_id"])
     whole_shop = F.col("shelf") == WHOLE_SHOP
     shop_affinity = (SHOP_PRIOR_ITEMS + SHOP_SHARE * F.col("seen")) / F.col("audience")
     own_affinity = F.when(whole_shop, 0).otherwise(F.col("seen") / F.col("audience"))
     shared = F.max(F.when(whole_shop, shop_affinity)).over(Window.partitionBy("user_id"))
-    return favorites.join(broadcast_if_small(audiences), "shelf").select(
+    return counts.join(broadcast_if_small(audiences), "shelf").select(
         "user_id", "shelf", "seen", (own_affinity + shared).alias("affinity")
     )

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopsignal.functions.times import DAY, HOUR
+from shopsignal.operators.learning import fit_blend
 from shopsignal.plans.items.forecast import forecast_views, hot_item_view_forecast
 from shopsignal.plans.items.views import LEARNING_CUTOFF, VIEW, item_events
 from shopsignal.plans.logins.takeover import account_takeover_model, score_accounts
 from shopsignal.plans.shoppers.cart_model import cart_conversion_model, predict_carts
-from shopsignal.plans.shoppers.recommendations import item_recommendations
+from shopsignal.plans.shoppers.recommendations import item_recommendations, recommend
 from shopsignal.plans.shoppers.segments import segment_shoppers, shopper_segments
 from shopsignal.plans.shoppers.sql import CART_OUTCOMES
 from shopsignal.plans.traffic.crawlers import crawler_detection, hot_urls_without_crawlers
@@ -85,6 +86,35 @@ def test_forecasts_do_not_see_their_own_hour(spark, sample_dir):
     assert cut == pytest.approx(whole)
 
 
+def test_old_views_count_and_a_reset_clock_hardly_does(spark):
+    def forecast(*older: int) -> float:
+        # Made up: one item that is viewed every ten minutes for three days.
+        times = [*range(LEARNING_CUTOFF - 3 * DAY, LEARNING_CUTOFF, 600), *older]
+        views = BEHAVIOR_EVENTS.from_rows(spark, [(1, 7, 1, VIEW, time) for time in times])
+        return forecast_views(views, LEARNING_CUTOFF, hours=1).first().forecast
+
+    steady = forecast()
+    assert steady == pytest.approx(6, rel=0.02)
+    assert forecast(*[LEARNING_CUTOFF - 60 * DAY] * 300) > 1.5 * steady
+    assert forecast(LEARNING_CUTOFF - 24 * 365 * DAY) == pytest.approx(steady, rel=0.01)
+
+
+@pytest.mark.parametrize("rows, first_weight", [(0, 0.5), (10, 0.75), (9990, 0.9995)])
+def test_a_blend_moves_smoothly_from_the_mean_to_the_evidence(spark, rows, first_weight):
+    examples = spark.range(rows).withColumn("seen", F.lit(1))
+    blend = fit_blend(examples, {"good": F.lit(1.0), "silent": F.lit(0.0)}, "seen", F.lit(1.0))
+    assert blend.weights == pytest.approx({"good": first_weight, "silent": 0.5})
+
+
+def test_every_category_of_a_shopper_counts(spark):
+    # Made up: items 40 and 50 are equally popular, and only 40 is in a category of shopper 1.
+    seen = [(1, item) for item in (11, 12, 21, 22, 31, 32, 41)] + [(2, 40), (2, 50), (3, 51)]
+    views = [(user, item, item // 10, VIEW, 0) for user, item in seen]
+    listed = recommend(BEHAVIOR_EVENTS.from_rows(spark, views)).where("user_id = 1")
+    scores = dict(listed.select("item_id", "score").collect())
+    assert scores[40] > scores[50]
+
+
 def test_recommendations_are_full_new_and_better_than_the_hot_list(spark, data_dir, sample_dir):
     seen, later = defaultdict(set), defaultdict(set)
     for user, item, time in views_in(spark, data_dir):
