@@ -1,6 +1,6 @@
 """Watching the payment flow: stray payments, outages, backlog and the cost of disorder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions.times import EVENT_TIME, HOUR, MINUTE, floor_to, shifted, utc_date
@@ -29,6 +29,8 @@ RATE_WINDOW = SlidingWindow(size=HOUR, slide=5 * MINUTE)
 OUTAGE_PERIOD = 30 * MINUTE
 OUTAGE_FACTOR = 2
 OUTAGE_DEVIATIONS = 4
+# At least this part of all half hours is taken to be healthy.
+HEALTHY_QUANTILE = 0.1
 
 DELAY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimate's place among a day's delays is off by at most one part in this many.
@@ -77,22 +79,34 @@ def order_timeout_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stretch of half hours with far more timeouts than usual, and the orders it cost."""
+    """Each stretch of half hours with far more timeouts than usual, and the orders it cost.
+
+    An unpaid create whose deadline lies after the newest event is undecided and does not count.
+    The usual share of timeouts is that of the half hours which are in line with the best ones,
+    so even an outage over most of the history stands out.
+    """
+    events = load_orders(spark, data_dir)
+    (newest,) = events.agg(F.max(EVENT_TIME)).first()
     creates, timeouts = F.col("creates"), F.col("timeouts")
     timed_out = F.col("outcome") != SUCCESS
     periods, overall = measured(
-        order_outcomes(load_orders(spark, data_dir))
+        order_outcomes(events)
+        .where(settle_time() <= F.lit(newest))
         .groupBy(F.timestamp_seconds(floor_to("create_time", OUTAGE_PERIOD)).alias("period"))
         .agg(F.count("*").alias("creates"), F.count_if(timed_out).alias("timeouts")),
-        usual_share=F.sum(timeouts) / F.sum(creates),
-    )
-    usual_share = F.lit(overall["usual_share"]).cast("double")
-    usual = creates * usual_share
-    unusual = (timeouts >= OUTAGE_FACTOR * usual) & (
-        timeouts > usual + OUTAGE_DEVIATIONS * F.sqrt(usual * (1 - usual_share))
+        best_share=F.percentile((timeouts + 1) / (creates + 2), HEALTHY_QUANTILE),
     )
+
+    def unusual(share: Column) -> Column:
+        usual = creates * share
+        by_chance = OUTAGE_DEVIATIONS * F.sqrt(usual * (1 - share))
+        return (timeouts >= OUTAGE_FACTOR * usual) & (timeouts > usual + by_chance)
+
+    healthy = periods.where(~unusual(F.lit(overall["best_share"]).cast("double")))
+    (pooled,) = healthy.agg((F.sum(timeouts) + 1) / (F.sum(creates) + 2)).first()
+    usual_share = F.lit(pooled).cast("double")
     return (
-        periods.where(unusual)
+        periods.where(unusual(usual_share))
         .groupBy(F.session_window("period", f"{OUTAGE_PERIOD + 1} seconds"))
         .agg(
             F.min("period").alias("outage_start"),

@@ -69,11 +69,18 @@ PAYMENT_OUTAGES = f"""
 WITH periods AS (
   SELECT create_time // 1800 AS number, count(*) AS creates,
     count(*) FILTER (WHERE outcome = 'timeout') AS timeouts
-  FROM ({ORDER_OUTCOMES}) GROUP BY ALL
+  FROM ({SETTLED_CREATES})
+  WHERE settle_time <= (SELECT max(event_time) FROM ({ORDERS}))
+  GROUP BY ALL
+), best AS (
+  SELECT quantile_cont((timeouts + 1) / (creates + 2), 0.1) AS share FROM periods
+), healthy AS (
+  SELECT (sum(timeouts) + 1) / (sum(creates) + 2) AS share
+  FROM (SELECT *, creates * share AS usual FROM periods, best)
+  WHERE NOT (timeouts >= 2 * usual AND timeouts > usual + 4 * sqrt(usual * (1 - share)))
 ), unusual AS (
-  SELECT *, sum(timeouts) OVER () / sum(creates) OVER () AS share, creates * share AS usual
-  FROM periods
-  QUALIFY timeouts >= 2 * usual AND timeouts > usual + 4 * sqrt(usual * (1 - share))
+  SELECT * FROM (SELECT *, creates * share AS usual FROM periods, healthy)
+  WHERE timeouts >= 2 * usual AND timeouts > usual + 4 * sqrt(usual * (1 - share))
 )
 SELECT make_timestamp(min(number) * 1800000000) AS outage_start,
   make_timestamp((max(number) + 1) * 1800000000) AS outage_end,
