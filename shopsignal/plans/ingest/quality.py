@@ -9,6 +9,7 @@ from shopsignal.functions.lines import access_events
 from shopsignal.functions.times import EVENT_TIME
 from shopsignal.operators.arrival import TIME_SEEN, with_time_seen
 from shopsignal.sources.feeds import ACCESS_LINES, BEHAVIOR_EVENTS, LOGIN_EVENTS, ORDER_EVENTS
+from shopsignal.workspace import materialized
 
 # Per typed feed: the key that its jobs group by, its type column, and the types they know.
 FEED_EXPECTATIONS = (
@@ -68,7 +69,8 @@ def feed_disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         feed.name: feed.load(spark, data_dir)
         for feed in (BEHAVIOR_EVENTS, LOGIN_EVENTS, ORDER_EVENTS)
     }
-    feeds[ACCESS_LINES.name] = access_events(ACCESS_LINES.load(spark, data_dir))
+    requests = access_events(ACCESS_LINES.load(spark, data_dir))
+    feeds[ACCESS_LINES.name] = materialized(requests.select("seq", EVENT_TIME))
     return _by_feed({name: disorder_profile(events) for name, events in feeds.items()})
 
 

@@ -18,7 +18,8 @@ from shopsignal.workspace import materialized
 
 def with_watermark(requests: DataFrame, max_disorder: int = LOG_DISORDER) -> DataFrame:
     """The GET requests with the `watermark` that earlier requests of any method had set."""
-    marked = with_time_seen(requests).withColumn("watermark", F.col(TIME_SEEN) - max_disorder)
+    parsed = materialized(requests.select("seq", "method", "url", EVENT_TIME))
+    marked = with_time_seen(parsed).withColumn("watermark", F.col(TIME_SEEN) - max_disorder)
     return marked.where(is_get()).select("seq", "url", EVENT_TIME, "watermark")
 
 
