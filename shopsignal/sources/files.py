@@ -27,6 +27,32 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest name among the paths that match a glob pattern."""
+    system, location = _resolve(spark, pattern)
+    found = system.globStatus(location)
+    return found[len(found) - 1].getPath().getName() if found else None
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Publish a finished file or folder under a path that is still free."""
+    system, location = _resolve(spark, path)
+    if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
+        raise OSError(f"could not publish {path}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that this run has made."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = _resolve(spark, path)
