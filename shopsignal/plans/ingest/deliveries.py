@@ -1,16 +1,21 @@
 """Loading deliveries of raw lines into typed tables, with the malformed lines set aside.
 
+A delivery is one file as it was when it was loaded: its path, its time and its size. A new file
+at a known path, or in a known folder, is thus a new delivery and adds to the table.
+
 Tables are partitioned by `event_date` and, within it, by delivery. Late lines reach back into
-days that earlier deliveries filled, so loading a delivery replaces only its own partitions:
-a rerun adds no second copy and disturbs nothing else.
+days that earlier deliveries filled, so loading a delivery again replaces all of its own
+partitions and no others: a rerun adds no second copy and disturbs nothing else.
 """
 
-import hashlib
+from os.path import commonprefix
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions.lines import (
+    LINE,
+    REASON,
     malformed,
     parse_access_lines,
     parse_behavior_lines,
@@ -19,8 +24,8 @@ from shopsignal.functions.lines import (
 from shopsignal.functions.times import EVENT_TIME, utc_date
 from shopsignal.sources import files
 from shopsignal.sources.feeds import ACCESS_LINES, BEHAVIOR_LINES, Feed
-from shopsignal.sources.tables import read_table, replace_partitions
-from shopsignal.workspace import new_folder
+from shopsignal.sources.tables import empty_partition, read_table, replace_partitions
+from shopsignal.workspace import cached, new_folder
 
 EVENT_DATE = "event_date"
 DELIVERY = "delivery"
@@ -36,10 +41,24 @@ REQUEST_TABLE_SCHEMA = (
 QUARANTINE_SCHEMA = "feed string, seq bigint, line string, reason string"
 
 
-def delivery_name(spark: SparkSession, source: str) -> str:
-    """A name that is the same for every load of the same path."""
-    path = files.qualified(spark, source)
-    return f"{path.rsplit('/', 1)[-1]}-{hashlib.sha256(path.encode()).hexdigest()[:10]}"
+def delivery_of_file() -> Column:
+    """The name of the delivery that a row read from a file belongs to."""
+    path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    return F.concat_ws("_", F.hex(F.xxhash64(path)), F.unix_millis(modified), "_metadata.file_size")
+
+
+def deliveries_at(spark: SparkSession, source: str) -> set[str]:
+    """The names of the deliveries that a file or folder holds now. No content is read."""
+    listing = spark.read.format("binaryFile").load(source).select(delivery_of_file())
+    return {name for (name,) in listing.collect()}
+
+
+def predecessors(deliveries: set[str], known: set[str]) -> set[str]:
+    """For each delivery that is not yet known, the latest known one from the same path."""
+    changed = {_path_part(name) for name in deliveries - known}
+    related = [name for name in known if _path_part(name) in changed]
+    oldest_first = sorted(related, key=lambda name: int(name.split("_")[1]))
+    return set({_path_part(name): name for name in oldest_first}.values())
 
 
 def with_timestamp_and_date(events: DataFrame) -> DataFrame:
@@ -49,12 +68,20 @@ def with_timestamp_and_date(events: DataFrame) -> DataFrame:
 
 
 def load_behavior_file(
-    spark: SparkSession, source: str, table: str, quarantine: str, *, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    table: str,
+    quarantine: str,
+    *,
+    strict: bool = False,
+    replace: bool = False,
 ) -> None:
-    """Load a behavior file into a typed table. If `strict`, a malformed line stops the load."""
-    parsed = parse_behavior_lines(BEHAVIOR_LINES.read(spark, source))
-    _store_events(parsed, source, table, strict)
-    _set_aside(parsed, BEHAVIOR_LINES, source, quarantine)
+    """Load a behavior file into a typed table. If `strict`, a malformed line stops the load.
+
+    With `replace`, a changed file is a repair of what was last loaded from its path.
+    """
+    lines = BEHAVIOR_LINES.read(spark, source, delivery=delivery_of_file())
+    _load(parse_behavior_lines(lines), BEHAVIOR_LINES, source, table, quarantine, strict, replace)
 
 
 def load_access_log(
@@ -65,11 +92,14 @@ def load_access_log(
     *,
     zone: str = "UTC",
     strict: bool = False,
+    replace: bool = False,
 ) -> None:
-    """Load a web log written in `zone` into a typed table. If `strict`, a bad line stops it."""
-    parsed = parse_access_lines(ACCESS_LINES.read(spark, source), zone)
-    _store_events(parsed, source, table, strict)
-    _set_aside(parsed, ACCESS_LINES, source, quarantine)
+    """Load a web log written in `zone` into a typed table. If `strict`, a bad line stops it.
+
+    With `replace`, a changed file is a repair of what was last loaded from its path.
+    """
+    lines = ACCESS_LINES.read(spark, source, delivery=delivery_of_file())
+    _load(parse_access_lines(lines, zone), ACCESS_LINES, source, table, quarantine, strict, replace)
 
 
 def ingest_behavior_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,16 +120,62 @@ def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of both raw feeds that cannot be typed, unchanged and with the reason."""
     quarantine = new_folder(spark, "quarantine")
     for feed, parse in ((BEHAVIOR_LINES, parse_behavior_lines), (ACCESS_LINES, parse_access_lines)):
-        _set_aside(parse(feed.load(spark, data_dir)), feed, feed.path(data_dir), quarantine)
+        lines = feed.read(spark, feed.path(data_dir), delivery=delivery_of_file())
+        replace_partitions(_set_aside(parse(lines), feed), quarantine, "feed", DELIVERY)
     return read_table(spark, quarantine, QUARANTINE_SCHEMA)
 
 
-def _store_events(parsed: DataFrame, source: str, table: str, strict: bool) -> None:
-    events = with_timestamp_and_date(well_formed(parsed, strict))
-    delivered = events.withColumn(DELIVERY, F.lit(delivery_name(parsed.sparkSession, source)))
-    replace_partitions(delivered, table, EVENT_DATE, DELIVERY)
-
-
-def _set_aside(parsed: DataFrame, feed: Feed, source: str, quarantine: str) -> None:
-    origin = {"feed": F.lit(feed.name), DELIVERY: F.lit(delivery_name(parsed.sparkSession, source))}
-    replace_partitions(malformed(parsed, "seq").withColumns(origin), quarantine, *origin)
+def _load(
+    parsed: DataFrame,
+    feed: Feed,
+    source: str,
+    table: str,
+    quarantine: str,
+    strict: bool,
+    replace: bool,
+) -> None:
+    """Write both tables from one parse, after emptying the partitions that lose all their rows.
+
+    In this order a strict load fails before it changes anything, and an interrupted repair is
+    completed by running it again.
+    """
+    outdated = _outdated_partitions(parsed.sparkSession, source, [table, quarantine], replace)
+    with cached(parsed.withColumn(LINE, F.when(F.isnotnull(REASON), F.col(LINE)))) as typed:
+        events = with_timestamp_and_date(well_formed(typed, strict))
+        outputs = (events, table, EVENT_DATE), (_set_aside(typed, feed), quarantine, "feed")
+        for rows, path, first in outputs if any(outdated.values()) else ():
+            coming = rows.select(first, DELIVERY).distinct().collect()
+            filled = {f"{first}={value}/{DELIVERY}={name}" for value, name in coming}
+            for partition in outdated[path] - filled:
+                empty_partition(rows.drop(first, DELIVERY), f"{path}/{partition}")
+        for rows, path, first in outputs:
+            replace_partitions(rows, path, first, DELIVERY)
+
+
+def _outdated_partitions(
+    spark: SparkSession, source: str, tables: list[str], replace: bool
+) -> dict[str, set[str]]:
+    """Each table's partitions that hold the source's deliveries, or those that they replace."""
+    if not any(files.exists(spark, table) for table in tables):
+        return {table: set() for table in tables}
+    covered = deliveries_at(spark, source)
+    pattern = f"*=*/{DELIVERY}={commonprefix(list(map(_path_part, covered)))}*"
+    stored = [
+        (table, "/".join(path.split("/")[-2:]), path.rpartition("=")[2])
+        for table in tables
+        for path in files.matching(spark, f"{table}/{pattern}")
+    ]
+    if replace:
+        covered |= predecessors(covered, {name for _, _, name in stored})
+    return {
+        table: {partition for path, partition, name in stored if path == table and name in covered}
+        for table in tables
+    }
+
+
+def _path_part(delivery: str) -> str:
+    return delivery.partition("_")[0]
+
+
+def _set_aside(parsed: DataFrame, feed: Feed) -> DataFrame:
+    return malformed(parsed, "seq", DELIVERY).withColumn("feed", F.lit(feed.name))

@@ -1,5 +1,6 @@
 """Stored hot item rankings: rebuilding them from the archive and merging new lines into them."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,13 @@ from shopsignal.functions.windows import WINDOW_END, SlidingWindow
 from shopsignal.operators.ranking import sliding_top_n
 from shopsignal.operators.timeline import filled
 from shopsignal.operators.windows import pane_totals, window_totals
-from shopsignal.plans.ingest.deliveries import DELIVERY, EVENT_DATE, delivery_name
+from shopsignal.plans.ingest.deliveries import (
+    DELIVERY,
+    EVENT_DATE,
+    deliveries_at,
+    delivery_of_file,
+    predecessors,
+)
 from shopsignal.plans.items.views import (
     ITEM_RANKING_SCHEMA,
     ITEM_WINDOW,
@@ -43,43 +50,58 @@ class HotItemStore:
     top: int = TOP_ITEMS
 
     def merge(self, events: DataFrame, delivery: str) -> None:
-        """Add a delivery's views and rank again the windows they fall in, unless already done."""
+        """Add a named delivery's views and rank again their windows, unless already done."""
+        self.merge_all(events.withColumn(DELIVERY, F.lit(delivery)), {delivery})
+
+    def merge_all(self, events: DataFrame, deliveries: set[str], replace: bool = False) -> None:
+        """Merge the deliveries that are new, from events that each name their `delivery`.
+
+        With `replace`, the views of the delivery that last came from the same path are taken back.
+        """
         spark = events.sparkSession
-        receipt = f"{self.folder}/merged/{delivery}"
-        if files.exists(spark, receipt):
+        receipts = f"{self.folder}/merged"
+        merged = {path.rpartition("/")[2] for path in files.matching(spark, f"{receipts}/*")}
+        new, withdrawn = deliveries - merged, predecessors(deliveries, merged) if replace else set()
+        if not new:
             return
-        views = events.where(did(VIEW) & filled("item_id", EVENT_TIME))
-        counts = pane_totals(views, self.window, ["item_id"]).withColumns(
-            {EVENT_DATE: utc_date(EVENT_TIME), DELIVERY: F.lit(delivery)}
-        )
+        views = events.where(did(VIEW) & filled("item_id", EVENT_TIME) & F.col(DELIVERY).isin(new))
+        counts = pane_totals(views, self.window, ["item_id", DELIVERY])
+        counts = counts.withColumn(EVENT_DATE, utc_date(EVENT_TIME))
+        if withdrawn:
+            # Zeros still say which windows to rank again if this merge has to be repeated.
+            undone = self._counts(spark).where(F.col(DELIVERY).isin(withdrawn))
+            counts = counts.unionByName(materialized(undone.withColumn("cnt", F.lit(0))))
         replace_partitions(counts, f"{self.folder}/counts", EVENT_DATE, DELIVERY)
-        upsert_windows(self._ranked_again(spark, delivery), f"{self.folder}/rankings")
-        files.write_note(spark, receipt, "merged")
+        touched = materialized(self.windows_of(spark, new | withdrawn))
+        upsert_windows(self._ranked_again(touched, new), f"{self.folder}/rankings")
+        for delivery in new:
+            files.write_note(spark, f"{receipts}/{delivery}", "merged")
 
     def rankings(self, spark: SparkSession) -> DataFrame:
-        """All stored rankings; `added` is what the window's latest delivery gave the item."""
-        return read_table(spark, f"{self.folder}/rankings", MERGED_RANKING_SCHEMA)
+        """All stored rankings; `added` is what the window's latest merge gave the item."""
+        stored = read_table(spark, f"{self.folder}/rankings", MERGED_RANKING_SCHEMA)
+        return stored.where(F.isnotnull("rank"))
 
-    def windows_of(self, spark: SparkSession, delivery: str) -> DataFrame:
-        """The ends of the windows that hold a view from the delivery."""
-        delivered = self._counts(spark).where(F.col(DELIVERY) == delivery)
+    def windows_of(self, spark: SparkSession, deliveries: Collection[str]) -> DataFrame:
+        """The ends of the windows that hold a view from any of the deliveries."""
+        delivered = self._counts(spark).where(F.col(DELIVERY).isin(list(deliveries)))
         return window_totals(delivered, self.window, []).select(WINDOW_END)
 
     def _counts(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, f"{self.folder}/counts", COUNTS_SCHEMA)
 
-    def _ranked_again(self, spark: SparkSession, delivery: str) -> DataFrame:
-        touched = materialized(self.windows_of(spark, delivery))
-        end = F.unix_seconds(WINDOW_END)
+    def _ranked_again(self, touched: DataFrame, new: set[str]) -> DataFrame:
+        """The rankings of the touched windows; one without views any more has a row of nulls."""
+        spark, end = touched.sparkSession, F.unix_seconds(WINDOW_END)
         spanned = F.explode(F.sequence(utc_date(end - self.window.size), utc_date(end - 1)))
         dates = partitions_of(touched.select(spanned.alias(EVENT_DATE)), EVENT_DATE)
         measures = {
             "cnt": F.sum("cnt"),
-            "added": F.sum(F.when(F.col(DELIVERY) == delivery, F.col("cnt")).otherwise(0)),
+            "added": F.sum(F.when(F.col(DELIVERY).isin(new), F.col("cnt")).otherwise(0)),
         }
         nearby = self._counts(spark).where(F.col(EVENT_DATE).isin(dates))
         ranking = sliding_top_n(nearby, self.window, "item_id", self.top, measures)
-        return ranking.join(touched, WINDOW_END, "left_semi")
+        return touched.join(ranking, WINDOW_END, "left")
 
 
 def backfill_hot_items(
@@ -95,13 +117,23 @@ def backfill_hot_items(
 
 
 def merge_behavior_file(
-    spark: SparkSession, source: str, store: str, *, archive: str | None = None
+    spark: SparkSession,
+    source: str,
+    store: str,
+    *,
+    archive: str | None = None,
+    replace: bool = False,
 ) -> None:
-    """Merge a raw behavior file into a store of hot items, after the typed `archive` if given."""
+    """Merge raw behavior files into a store of hot items, after the typed `archive` if given.
+
+    Each file is merged once. A changed file is new, or with `replace` a repair of the old one.
+    """
     items = HotItemStore(store)
     if archive:
-        items.merge(BEHAVIOR_EVENTS.read(spark, archive), delivery_name(spark, archive))
-    items.merge(behavior_events(BEHAVIOR_LINES.lines(spark, source)), delivery_name(spark, source))
+        events = BEHAVIOR_EVENTS.read(spark, archive).withColumn(DELIVERY, delivery_of_file())
+        items.merge_all(events, deliveries_at(spark, archive))
+    lines = BEHAVIOR_LINES.lines(spark, source, delivery=delivery_of_file())
+    items.merge_all(behavior_events(lines), deliveries_at(spark, source), replace)
 
 
 def hot_items_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +147,7 @@ def hot_items_merge_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrected rankings of all windows that the new file touches, on top of the archive."""
     store, source = HotItemStore(new_folder(spark, "hot-items")), BEHAVIOR_LINES.path(data_dir)
     merge_behavior_file(spark, source, store.folder, archive=BEHAVIOR_EVENTS.path(data_dir))
-    touched = store.windows_of(spark, delivery_name(spark, source))
+    touched = store.windows_of(spark, deliveries_at(spark, source))
     return store.rankings(spark).join(touched, WINDOW_END, "left_semi")
 
 

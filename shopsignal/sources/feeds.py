@@ -22,10 +22,11 @@ FILE_POSITION_BITS = 42
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of input, stored as Parquet: one file or a folder of files."""
+    """A kind of input, stored as Parquet: one file, or a folder whose files may be `nested`."""
 
     name: str
     schema: str
+    nested: bool = False
 
     def path(self, data_dir: str) -> str:
         """Where the feed lies in a folder that holds all of the shop's tables."""
@@ -37,11 +38,11 @@ class Feed:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The rows at `path` as a table."""
-        return spark.read.schema(self.schema).parquet(path)
+        return spark.read.schema(self.schema).parquet(path, recursiveFileLookup=self.nested)
 
     def stream(self, spark: SparkSession, path: str, batch_limit: int | None = None) -> DataFrame:
         """The rows at `path` as a stream of at most `batch_limit` files per micro-batch."""
-        return _stream_files(spark, "parquet", self.schema, path, batch_limit)
+        return _stream_files(spark, "parquet", self.schema, path, batch_limit, self.nested)
 
     def from_rows(self, spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
         """A table of literal records, given without `seq`: list order is the order of arrival."""
@@ -62,6 +63,7 @@ ORDER_EVENTS = Feed(
 BEHAVIOR_TOPIC = Feed(
     "behavior_topic",
     "msg_offset bigint, msg_partition int, appended_at timestamp, msg_key string, line string",
+    nested=True,
 )
 ACCOUNT_REVIEWS = Feed("account_reviews", "review_id bigint, user_id bigint, compromised int")
 
@@ -69,15 +71,17 @@ ACCOUNT_REVIEWS = Feed("account_reviews", "review_id bigint, user_id bigint, com
 class LineFeed(Feed):
     """Raw lines: a Parquet table if the path ends in `.parquet`, else plain text files."""
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The lines with their `seq`."""
-        return super().read(spark, path) if _is_parquet(path) else _numbered_text(spark, path)
+    def read(self, spark: SparkSession, path: str, **of_file: Column) -> DataFrame:
+        """The lines with their `seq`, and with further columns made of their file's `_metadata`."""
+        if _is_parquet(path):
+            return super().read(spark, path).withColumns(of_file)
+        return _numbered_text(spark, path, of_file)
 
-    def lines(self, spark: SparkSession, path: str) -> DataFrame:
-        """The lines alone, for jobs to which their order does not matter."""
+    def lines(self, spark: SparkSession, path: str, **of_file: Column) -> DataFrame:
+        """Like `read` but without `seq`, for jobs to which the order of lines does not matter."""
         if _is_parquet(path):
-            return super().read(spark, path).select(LINE)
-        return spark.read.text(path).toDF(LINE)
+            return self.read(spark, path, **of_file).drop("seq")
+        return spark.read.text(path).withColumns(of_file).withColumnRenamed("value", LINE)
 
     def stream(self, spark: SparkSession, path: str, batch_limit: int | None = None) -> DataFrame:
         """The lines alone, as a stream."""
@@ -99,7 +103,7 @@ def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _numbered_text(spark: SparkSession, path: str) -> DataFrame:
+def _numbered_text(spark: SparkSession, path: str, of_file: dict[str, Column]) -> DataFrame:
     """Text lines whose `seq` rises with the file name and then the place in the file."""
     text = spark.read.text(path)
     numbered = list(enumerate(sorted(text.inputFiles())))
@@ -108,13 +112,20 @@ def _numbered_text(spark: SparkSession, path: str) -> DataFrame:
         F.input_file_name().alias("file"),
         (F.col("_metadata.file_block_start") + row_in_task()).alias("position"),
         F.col("value").alias(LINE),
+        *[column.alias(name) for name, column in of_file.items()],
     )
     seq = F.shiftleft("file_number", FILE_POSITION_BITS) + F.col("position")
-    return lines.join(broadcast_if_small(file_numbers), "file").select(seq.alias("seq"), LINE)
+    placed = lines.join(broadcast_if_small(file_numbers), "file")
+    return placed.select(seq.alias("seq"), LINE, *of_file)
 
 
 def _stream_files(
-    spark: SparkSession, file_format: str, schema: str, path: str, batch_limit: int | None
+    spark: SparkSession,
+    file_format: str,
+    schema: str,
+    path: str,
+    batch_limit: int | None,
+    nested: bool = False,
 ) -> DataFrame:
     if files.is_file(spark, path):
         # A file stream takes folders and patterns only, so name the file by a pattern.
@@ -122,4 +133,4 @@ def _stream_files(
     reader = spark.readStream.format(file_format).schema(schema)
     if batch_limit:
         reader = reader.option("maxFilesPerTrigger", batch_limit)
-    return reader.load(path)
+    return reader.load(path, recursiveFileLookup=nested)

@@ -49,25 +49,28 @@ def replace_dates(
     if stale:
         stale -= partitions_of(rows, date_column)
     replace_partitions(rows.hint("rebalance", date_column), path, date_column)
-    nothing = rows.drop(date_column).limit(0)
     for day in stale:
-        nothing.write.mode("overwrite").parquet(f"{path}/{date_column}={day}")
+        empty_partition(rows.drop(date_column), f"{path}/{date_column}={day}")
 
 
-def upsert(rows: DataFrame, path: str, keys: Sequence[str], partition_by: str) -> None:
-    """Put rows in place of all stored rows with the same keys. A key never changes partition."""
+def empty_partition(like: DataFrame, partition: str) -> None:
+    """Replace one partition by no rows, with the columns of `like`."""
+    like.limit(0).write.mode("overwrite").parquet(partition)
+
+
+def upsert_windows(rows: DataFrame, path: str) -> None:
+    """Put rows in place of all stored rows of their windows, in a table partitioned by day.
+
+    This rewrites the days that it touches, so it suits results that a rerun can rebuild. Tables
+    that a stream keeps updating are `changes.ChangeTable`s.
+    """
+    rows = rows.withColumn(PERIOD_START, floor_to(F.unix_seconds(WINDOW_END), DAY))
     if not files.exists(rows.sparkSession, path):
-        replace_partitions(rows, path, partition_by)
+        replace_partitions(rows, path, PERIOD_START)
         return
     with cached(rows):
-        kept = stored_beside(rows, path, partition_by).join(rows, list(keys), "left_anti")
-        replace_partitions(rows.unionByName(kept), path, partition_by)
-
-
-def upsert_windows(rows: DataFrame, path: str, keys: Sequence[str] = (), period: int = DAY) -> None:
-    """Upsert whole windows, or single `keys` within them, in a table partitioned by period."""
-    placed = rows.withColumn(PERIOD_START, floor_to(F.unix_seconds(WINDOW_END), period))
-    upsert(placed, path, [WINDOW_END, *keys], PERIOD_START)
+        kept = stored_beside(rows, path, PERIOD_START).join(rows, WINDOW_END, "left_anti")
+        replace_partitions(rows.unionByName(kept), path, PERIOD_START)
 
 
 def insert_missing(rows: DataFrame, path: str, keys: Sequence[str], partition_by: str) -> None:

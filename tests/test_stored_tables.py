@@ -12,7 +12,7 @@ from shopsignal.plans.ingest.deliveries import (
     load_access_log,
     load_behavior_file,
 )
-from shopsignal.plans.items.history import HotItemStore, backfill_hot_items
+from shopsignal.plans.items.history import HotItemStore, backfill_hot_items, merge_behavior_file
 from shopsignal.plans.items.views import ITEM_RANKING_SCHEMA
 from shopsignal.plans.orders.settlement import OrderLedger, backfill_order_outcomes
 from shopsignal.plans.shoppers.audience import SUMMARY_SCHEMA, category_reach, summarize_audiences
@@ -42,6 +42,51 @@ def test_deliveries_share_a_day_and_a_rerun_adds_no_copy(spark, tmp_path):
     assert rejects == [("behavior_lines", 1, "broken", "too_few_fields")]
 
 
+def test_new_files_at_an_old_path_or_in_an_old_folder_add_to_the_table(spark, tmp_path):
+    table, quarantine, folder = str(tmp_path / "events"), str(tmp_path / "bad"), tmp_path / "in"
+    folder.mkdir()
+    for name, text in [("a", "1,1,1,pv,5\n2,1,1,pv,6"), ("a", "3,1,1,pv,7"), ("b", "4,1,1,pv,8")]:
+        (folder / name).write_text(text)
+        load_behavior_file(spark, str(folder), table, quarantine)
+    assert rows_of(read_table(spark, table, "user_id bigint")) == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_rerun_in_another_zone_moves_its_rows(spark, tmp_path):
+    source, table = tmp_path / "access.log", str(tmp_path / "requests")
+    source.write_text(access_line(DAY + 60, "/"))
+    for zone in ("UTC", "Asia/Tokyo"):
+        load_access_log(spark, str(source), table, str(tmp_path / "bad"), zone=zone)
+    assert rows_of(read_table(spark, table, "seq bigint, event_date date")) == [(0, FIRST_DAY)]
+
+
+def test_a_repaired_file_replaces_its_delivery_and_its_quarantine(spark, tmp_path):
+    table, quarantine, source = str(tmp_path / "events"), str(tmp_path / "bad"), tmp_path / "in.csv"
+    for text in ("1,1,1,pv,5", "2,1,1,pv,6\n3;1;1;pv;7"):
+        source.write_text(text)
+        load_behavior_file(spark, str(source), table, quarantine)
+    source.write_text(f"2,1,1,pv,{DAY}\n3,1,1,pv,{DAY}")
+    for _ in range(2):
+        load_behavior_file(spark, str(source), table, quarantine, replace=True)
+    stored = read_table(spark, table, "user_id bigint, event_date date")
+    assert rows_of(stored) == [(1, FIRST_DAY), (2, SECOND_DAY), (3, SECOND_DAY)]
+    assert read_table(spark, quarantine, QUARANTINE_SCHEMA).isEmpty()
+
+
+def test_merging_takes_each_new_file_once_and_a_repair_in_place_of_the_old(spark, tmp_path):
+    store, folder = HotItemStore(str(tmp_path / "store")), tmp_path / "in"
+    folder.mkdir()
+
+    def merged(name: str, text: str, **options) -> set[tuple]:
+        (folder / name).write_text(text)
+        merge_behavior_file(spark, str(folder), store.folder, **options)
+        return {row[1:4] for row in rows_of(store.rankings(spark))}
+
+    assert merged("a", "1,7,1,pv,5") == {(1, 7, 1)}
+    assert merged("a", "2,7,1,pv,15") == {(1, 7, 2)}
+    assert merged("b", "1,8,1,pv,6\n" * 3 + f"1,9,1,pv,{DAY}") == {(1, 8, 3), (2, 7, 2), (1, 9, 1)}
+    assert merged("b", "1,8,1,pv,6", replace=True) == {(1, 7, 2), (2, 8, 1)}
+
+
 def test_a_strict_load_that_fails_stores_nothing(spark, tmp_path):
     source, table = tmp_path / "access.log", str(tmp_path / "requests")
     source.write_text(f"{access_line(5, '/')}\nbroken\n")
