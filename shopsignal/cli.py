@@ -6,6 +6,7 @@ drift apart. Three parameters stand for several options: `run`, `window` and `to
 
 import argparse
 import inspect
+import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
@@ -18,6 +19,7 @@ from shopsignal.functions.times import parse_duration
 from shopsignal.functions.windows import SlidingWindow
 from shopsignal.plans.catalog import QUERIES
 from shopsignal.plans.ingest.deliveries import load_access_log, load_behavior_file
+from shopsignal.plans.ingest.lateness import run_late_report
 from shopsignal.plans.ingest.repeats import run_behavior_dedupe
 from shopsignal.plans.ingest.topic import publish_file, run_topic_landing
 from shopsignal.plans.items.history import backfill_hot_items, merge_behavior_file
@@ -40,13 +42,13 @@ from shopsignal.streaming.runs import ANY_DISORDER, StreamRun, Until
 from shopsignal.streaming.sinks import CONSOLE, print_rows
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, sink: str) -> None:
-    """Run a named query over a folder of the shop's tables, into the console or a new table."""
+def run_query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
+    """Run a named query over a folder of the shop's tables, into a new table or the console."""
     result = QUERIES[name](spark, data_dir)
-    if sink == CONSOLE:
+    if output == CONSOLE:
         print_rows(result)
     else:
-        result.write.parquet(sink)
+        result.write.parquet(output)
 
 
 COMMANDS: dict[str, Callable] = {
@@ -58,6 +60,7 @@ COMMANDS: dict[str, Callable] = {
     "publish": publish_file,
     "publish-and-rank": run_publish_and_rank,
     "land-topic": run_topic_landing,
+    "late-report": run_late_report,
     "dedupe-behavior": run_behavior_dedupe,
     "url-counts": run_url_counts,
     "hourly-urls": run_hourly_urls,
@@ -79,6 +82,8 @@ COMMANDS: dict[str, Callable] = {
     "summarize-audiences": summarize_audiences,
     "query": run_query,
 }
+# Streaming jobs run until stopped, except these, whose input is finite.
+FINITE_JOBS = (run_publish_and_rank,)
 
 
 def duration(text: str) -> int:
@@ -112,6 +117,7 @@ OPTIONS: dict[str, dict] = {
     "archive": {"help": "typed behavior events to merge first"},
     "data_dir": {"help": "folder with one <feed>.parquet per feed"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": f"one of: {', '.join(QUERIES)}"},
+    "output": {"help": f"path of a new table, or '{CONSOLE}' for a small result"},
     "sink": _sink("results"),
     "timeout_sink": _sink("timed-out orders"),
     "abandoned_sink": _sink("abandoned carts"),
@@ -134,7 +140,11 @@ OPTIONS: dict[str, dict] = {
     },
     "zone": {"help": "time zone of log lines and reports"},
     "strict": {"action": "store_true", "help": "stop at a malformed line instead of skipping it"},
-    "latest": {"action": "store_true", "help": "join the topic at its latest offsets"},
+    "replace": {"action": "store_true", "help": "a changed file repairs the one loaded before it"},
+    "latest": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "join the topic at its latest offsets (default: only on Kafka)",
+    },
     "as_rows": {"action": "store_true", "help": "give a row per rank instead of a text report"},
 }
 
@@ -151,15 +161,15 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         for parameter in _parameters(job):
             _add_options(command, parameter)
+        if job in FINITE_JOBS:
+            command.set_defaults(until=Until.END_OF_INPUT.value)
     return parser
 
 
 def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
     """The keyword arguments for the chosen job."""
     composites = {
-        "run": lambda: StreamRun(
-            options.checkpoint, Until(options.until), options.batch_limit, options.lanes
-        ),
+        "run": lambda: StreamRun(options.checkpoint, Until(options.until), options.batch_limit),
         "window": lambda: SlidingWindow(options.window, options.slide),
         "topic": lambda: open_topic(options.broker, options.topic, dict(options.kafka_option)),
     }
@@ -177,6 +187,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         arguments = job_arguments(options)
     except ValueError as error:
         parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = spark or build_session(f"shopsignal {options.command}")
     COMMANDS[options.command](spark, **arguments)
     if "run" in arguments and arguments["run"].until is Until.STOPPED:
@@ -212,7 +223,6 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         stops = [until.value for until in Until]
         add("--until", choices=stops, default=Until.STOPPED.value, help="when to stop")
         add("--batch-limit", type=int, help="most files, or Kafka records, per micro-batch")
-        add("--lanes", type=int, help="groups to spread pattern state over, at the first start")
     elif parameter.name == "window":
         add("--window", default=parameter.default.size, **_duration("length of a window"))
         add("--slide", default=parameter.default.slide, **_duration("time between windows"))

@@ -4,14 +4,19 @@ A match is one row: the key columns, and for each stage of the pattern a struct
 columns of the event that filled it. `shopsignal.streaming.patterns` does the same on streams.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.operators.scans import OrderedScan
 from shopsignal.operators.timeline import Timeline, filled
 
+# The distance between two keys on one axis of time, beyond any event time plus a time bound.
+KEY_SPACING = 1 << 36
+
 
 def consecutive(
     events: DataFrame, timeline: Timeline, stages: Mapping[str, Column], within: int
@@ -72,3 +77,54 @@ def followed_by(
         "closing",
         F.coalesce(delay < within, F.lit(False)).alias("in_time"),
     )
+
+
+def preceded_by(
+    effects: DataFrame, causes: DataFrame, timeline: Timeline, within: int
+) -> DataFrame:
+    """The effects that come 0 to under `within` seconds after a cause of their key.
+
+    Causes need only the keys and the time. Each effect gains the latest such `cause_time`.
+    """
+    time = F.col(timeline.time)
+    seconds = causes.select(*timeline.keys, time, time.alias("cause_time")).distinct()
+    both = effects.unionByName(seconds, allowMissingColumns=True).where(timeline.placed())
+    scan = OrderedScan.fit(effects.where(timeline.placed()), timeline)
+    rows = scan.before(both, latest={"cause_time": F.col("cause_time")})
+    recent = F.isnotnull(timeline.seq) & (time - F.col("cause_time") < within)
+    return rows.where(recent).select(both.columns)
+
+
+def cooldowns(events: DataFrame, timeline: Timeline, period: int) -> DataFrame:
+    """Let an event pass and hold back its key's others for `period` seconds, again and again.
+
+    Returns the keys, the time and `seq` of each event that passes, and the summed `size` of its
+    period's events. Each period depends on the one before, so events are reduced to a row per key
+    and second, and these are read in order with only the open period kept in memory.
+    """
+    if period < 1:
+        raise ValueError("a cooldown must be positive")
+    keys, time = list(timeline.keys), timeline.time
+
+    def periods(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unfinished = []
+        for frame in frames:
+            seconds = pd.concat([*unfinished, frame], ignore_index=True)
+            key = seconds.groupby(keys, sort=False).ngroup().to_numpy()
+            axis = key * KEY_SPACING + seconds[time].to_numpy()
+            after, starts = np.searchsorted(axis, axis + period).tolist(), [0]
+            while after[starts[-1]] < len(after):
+                starts.append(after[starts[-1]])
+            sizes = np.add.reduceat(seconds["size"].to_numpy(), starts)
+            found = seconds.iloc[starts].assign(size=sizes)
+            unfinished = [found.iloc[-1:]]
+            yield found.iloc[:-1]
+        yield from unfinished
+
+    per_second = (
+        events.where(timeline.placed())
+        .groupBy(*keys, time)
+        .agg(F.min(timeline.seq).alias(timeline.seq), F.sum("size").alias("size"))
+    )
+    ordered = per_second.repartition(*keys).sortWithinPartitions(*keys, time)
+    return ordered.mapInPandas(periods, per_second.schema)

@@ -110,3 +110,21 @@ SELECT feed, allowed_seconds, count(*) AS event_count,
   count(*) FILTER (WHERE seconds > allowed_seconds) AS late_count, max(seconds) AS max_lag_seconds
 FROM (SELECT *, unnest([0, 2, 10, 60, 900, 3600]) AS allowed_seconds FROM lags)
 GROUP BY feed, allowed_seconds"""
+
+LATE_DELIVERIES = f"""
+WITH records AS (
+  SELECT date_trunc('hour', appended_at::TIMESTAMP) AS delivery_start,
+    CASE WHEN reason IS NULL THEN event_time END AS time, reason IS NULL AND behavior = 'pv' AS view
+  FROM ({PARSED_TOPIC_RECORDS})
+), marked AS (
+  SELECT *, max(time) OVER (
+      ORDER BY delivery_start RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 HOUR PRECEDING
+    ) AS mark,
+    mark // 300 - time // 300 AS missed
+  FROM records
+)
+SELECT delivery_start, make_timestamp(mark * 1000000) AS watermark, count(*) AS records,
+  count(*) FILTER (WHERE view) AS views, count(*) FILTER (WHERE time < mark) AS late_events,
+  count(*) FILTER (WHERE view AND missed >= 12) AS dropped_views,
+  count(*) FILTER (WHERE view AND missed BETWEEN 1 AND 11) AS partly_counted_views
+FROM marked GROUP BY delivery_start, mark"""

@@ -7,14 +7,13 @@ from shopsignal.functions.lines import behavior_events
 from shopsignal.functions.reports import ITEM_LABELS
 from shopsignal.functions.windows import SlidingWindow
 from shopsignal.operators.ranking import REPORT_SCHEMA
-from shopsignal.plans.ingest.topic import publish_file
 from shopsignal.plans.items.views import ITEM_RANKING_SCHEMA, ITEM_WINDOW, TOP_ITEMS, VIEW, did
 from shopsignal.sources.feeds import BEHAVIOR_LINES, BEHAVIOR_TOPIC
-from shopsignal.sources.topics import Topic, open_topic
+from shopsignal.sources.topics import KafkaTopic, Topic, open_topic
 from shopsignal.streaming.replay import Replay
 from shopsignal.streaming.runs import ANY_DISORDER, StreamRun
 from shopsignal.streaming.sinks import ranking_sink
-from shopsignal.streaming.windows import window_counts
+from shopsignal.streaming.windows import start_ranking
 from shopsignal.workspace import new_folder
 
 
@@ -27,7 +26,7 @@ def run_hot_items(
     window: SlidingWindow = ITEM_WINDOW,
     top: int = TOP_ITEMS,
     max_disorder: int = 0,
-    latest: bool = False,
+    latest: bool | None = None,
     strict: bool = False,
     as_rows: bool = False,
     zone: str = "UTC",
@@ -36,12 +35,13 @@ def run_hot_items(
 
     Every well-formed line moves event time on, so a window closes even while nobody views
     anything. A view more than `max_disorder` seconds late misses its windows that have closed.
+    By default the job joins a Kafka topic at its `latest` offsets and a folder at its first.
     """
+    latest = isinstance(topic, KafkaTopic) if latest is None else latest
     events = behavior_events(run.subscribe(spark, topic, latest), strict)
     views = run.watermarked(events, max_disorder, keep=did(VIEW))
-    counts = window_counts(views, window, "item_id", run, max_disorder)
-    labels = None if as_rows else ITEM_LABELS
-    return run.start(counts, ranking_sink(sink, "item_id", top, labels, zone))
+    output = ranking_sink(sink, "item_id", None if as_rows else ITEM_LABELS, zone)
+    return start_ranking(run, views, window, "item_id", top, output)
 
 
 def run_publish_and_rank(
@@ -60,10 +60,11 @@ def run_publish_and_rank(
     A resumed run does not publish again. Publishing in parallel loses the order of the lines, so
     by default none is late and the rankings come at the end of input.
     """
-    run.once(spark, "published", lambda: publish_file(spark, source, topic))
-    return run_hot_items(
-        spark, topic, sink, run, window=window, top=top, max_disorder=max_disorder, as_rows=True
-    )
+    run.refuse_endless_wait(max_disorder)
+    name = run.stream_id(spark)
+    run.once(spark, "published", lambda: topic.publish(BEHAVIOR_LINES.lines(spark, source), name))
+    options = {"window": window, "top": top, "max_disorder": max_disorder}
+    return run_hot_items(spark, topic, sink, run, latest=False, as_rows=True, **options)
 
 
 def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,4 @@
-"""Streaming jobs that act on pair alerts.
-
-Each is two chained queries: the first detects alerts and folds them to one row per user and
-second, and the second reads those. However fast an account is attacked, the second query sees at
-most one row a second for it.
-"""
+"""Streaming jobs that act on pair alerts, in the same step in which they are detected."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopsignal.functions.times import DAY, EVENT_TIME, HOUR, MINUTE
 from shopsignal.functions.windows import SlidingWindow
+from shopsignal.operators.ranking import top_n
 from shopsignal.plans.items.views import BUY, did
 from shopsignal.plans.logins.alerts import BY_USER, PAIR_WITHIN, pair_stages
 from shopsignal.sources.feeds import BEHAVIOR_EVENTS, LOGIN_EVENTS
 from shopsignal.streaming import patterns
+from shopsignal.streaming.ordering import start_in_order
 from shopsignal.streaming.replay import Replay, replayed
-from shopsignal.streaming.runs import ANY_DISORDER, CLOCK, StreamRun
-from shopsignal.streaming.sinks import open_sink, ranking_sink
-from shopsignal.streaming.windows import window_counts
+from shopsignal.streaming.runs import ANY_DISORDER, StreamRun
+from shopsignal.streaming.sinks import open_sink
+from shopsignal.streaming.steps import Step
+from shopsignal.streaming.windows import closed_counts
 
 NOTIFICATION_COOLDOWN = 15 * MINUTE
 ALERT_WINDOW = SlidingWindow(size=HOUR, slide=5 * MINUTE)
@@ -32,18 +30,6 @@ SUSPECT_PURCHASE_SCHEMA = (
 )
 
 
-def alert_stream(spark: SparkSession, source: str, run: StreamRun, max_disorder: int) -> DataFrame:
-    """Start detecting pair alerts, and return them as a watermarked stream for `run`.
-
-    A row has the `user_id`, the `event_time`, the first alert's `seq` and the second's number of
-    alerts as `size`. Alerts leave the detector in time order, so none can be late here.
-    """
-    detector = run.stage("alerts")
-    logins = detector.watermarked(LOGIN_EVENTS.stream(spark, source, run.batch_limit), max_disorder)
-    alerts = patterns.consecutive_per_second(logins, BY_USER, pair_stages(), PAIR_WITHIN, detector)
-    return run.watermarked(detector.relay(alerts), 0, keep=BY_USER.placed())
-
-
 def run_login_notifications(
     spark: SparkSession,
     source: str,
@@ -57,15 +43,18 @@ def run_login_notifications(
 
     A row is written when its cooldown ends, since only then is the number held back known.
     """
-    alerts = alert_stream(spark, source, run, max_disorder)
-    periods = patterns.cooldowns(alerts, BY_USER, cooldown, "size", run)
-    notifications = periods.select(
-        "user_id",
-        F.col("first.seq").alias("alert_seq"),
-        F.col("first.event_time").alias("alert_time"),
-        (F.col("size") - 1).alias("suppressed"),
-    )
-    return run.start(notifications, open_sink(sink))
+
+    def notifications(logins: DataFrame, step: Step) -> DataFrame:
+        return patterns.cooldowns(_alerts(logins, step), BY_USER, cooldown, step).select(
+            "user_id",
+            F.col("seq").alias("alert_seq"),
+            F.col(EVENT_TIME).alias("alert_time"),
+            (F.col("size") - 1).alias("suppressed"),
+        )
+
+    run.keep_fixed(spark, rule={"cooldown": cooldown})
+    attempts = _attempts(spark, source, run, max_disorder)
+    return start_in_order(run, attempts, BY_USER, notifications, open_sink(sink))
 
 
 def run_most_alerted_users(
@@ -79,9 +68,13 @@ def run_most_alerted_users(
     max_disorder: int = 0,
 ) -> StreamingQuery:
     """Rank the accounts with the most alerts in each window, once, when the window closes."""
-    alerts = alert_stream(spark, source, run, max_disorder)
-    counts = window_counts(alerts, window, "user_id", run, max_disorder, weight=F.col("size"))
-    return run.start(counts, ranking_sink(sink, "user_id", top))
+
+    def ranking(logins: DataFrame, step: Step) -> DataFrame:
+        return top_n(closed_counts(_alerts(logins, step), window, "user_id", step), "user_id", top)
+
+    run.keep_fixed(spark, window=window)
+    attempts = _attempts(spark, source, run, max_disorder)
+    return start_in_order(run, attempts, BY_USER, ranking, open_sink(sink))
 
 
 def run_suspect_purchases(
@@ -100,24 +93,19 @@ def run_suspect_purchases(
     after a restart it moves again once both feeds have delivered. An alert is forgotten once no
     purchase can match it any more.
     """
-    alerts = alert_stream(spark, logins, run, max_disorder)
-    events = BEHAVIOR_EVENTS.stream(spark, behavior, run.batch_limit)
-    purchases = run.watermarked(events, max_disorder, keep=did(BUY))
-    shared = ["user_id", "seq", EVENT_TIME, CLOCK]
-    both = purchases.select(*shared, "item_id", F.lit(False).alias("is_alert")).unionByName(
-        alerts.select(*shared, F.lit(True).alias("is_alert")), allowMissingColumns=True
-    )
-    is_alert = F.col("is_alert")
-    flagged = patterns.preceded_by(
-        both, BY_USER.carrying("item_id"), is_alert, ~is_alert, within, run
-    ).select(
-        "effect.seq",
-        "user_id",
-        "effect.item_id",
-        "effect.event_time",
-        F.col("cause.event_time").alias("alert_time"),
+
+    def flagged(events: DataFrame, step: Step) -> DataFrame:
+        alerts = _alerts(events.where(F.isnull("behavior")), step)
+        bought = events.where(did(BUY)).select("seq", "user_id", "item_id", EVENT_TIME)
+        suspect = patterns.preceded_by(bought, alerts, BY_USER, within, step)
+        return suspect.withColumnRenamed("cause_time", "alert_time")
+
+    run.keep_fixed(spark, rule={"within": within})
+    events = BEHAVIOR_EVENTS.stream(spark, behavior, run.batch_limit).drop("category_id")
+    both = run.watermarked(events, max_disorder, keep=did(BUY)).unionByName(
+        _attempts(spark, logins, run, max_disorder), allowMissingColumns=True
     )
-    return run.start(flagged, open_sink(sink))
+    return start_in_order(run, both, BY_USER, flagged, open_sink(sink))
 
 
 def login_alert_cooldown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +126,14 @@ def purchases_after_login_alert_stream(spark: SparkSession, data_dir: str) -> Da
     replay = Replay.of(spark, *sources)
     run_suspect_purchases(spark, *sources, replay.output, replay.run, max_disorder=ANY_DISORDER)
     return replay.result(SUSPECT_PURCHASE_SCHEMA)
+
+
+def _attempts(spark: SparkSession, source: str, run: StreamRun, max_disorder: int) -> DataFrame:
+    attempts = LOGIN_EVENTS.stream(spark, source, run.batch_limit)
+    return run.watermarked(attempts.drop("ip"), max_disorder)
+
+
+def _alerts(logins: DataFrame, step: Step) -> DataFrame:
+    """The `user_id`, `seq` and `event_time` of each failure that completes a pair."""
+    pairs = patterns.consecutive(logins, BY_USER.carrying(), pair_stages(), PAIR_WITHIN, step)
+    return pairs.select("user_id", "next.*")

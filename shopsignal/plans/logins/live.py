@@ -17,9 +17,11 @@ from shopsignal.plans.logins.alerts import (
 )
 from shopsignal.sources.feeds import LOGIN_EVENTS
 from shopsignal.streaming import patterns
+from shopsignal.streaming.ordering import start_in_order
 from shopsignal.streaming.replay import replayed
 from shopsignal.streaming.runs import StreamRun
 from shopsignal.streaming.sinks import open_sink
+from shopsignal.streaming.steps import Step
 
 GUESS_FAILURES = 3
 GUESS_WITHIN = MINUTE
@@ -45,13 +47,16 @@ def run_login_bursts(
 
     The alert comes once the gap has passed, whether or not the user is heard from again.
     """
+
+    def alerts(failures: DataFrame, step: Step) -> DataFrame:
+        found = patterns.bursts(failures, BY_USER.carrying("ip"), gap, threshold, step)
+        kind = F.lit(FAIL).alias("event_type")
+        return found.select("user_id", "first.ip", kind, "first.event_time")
+
+    run.keep_fixed(spark, rule={"gap": gap})
     logins = LOGIN_EVENTS.stream(spark, source, run.batch_limit)
-    failures = run.watermarked(logins, max_disorder, keep=failed())
-    found = patterns.bursts(failures, BY_USER.carrying("ip"), gap, threshold, run)
-    alerts = found.select(
-        "user_id", "first.ip", F.lit(FAIL).alias("event_type"), "first.event_time"
-    )
-    return run.start(alerts, open_sink(sink))
+    relevant = run.watermarked(logins, max_disorder, keep=failed()).drop("event_type")
+    return start_in_order(run, relevant, BY_USER, alerts, open_sink(sink))
 
 
 def run_login_pairs(
@@ -64,12 +69,15 @@ def run_login_pairs(
     max_disorder: int = 0,
 ) -> StreamingQuery:
     """Alert whenever a user's failed sign-in is directly and quickly followed by another."""
+
+    def alerts(attempts: DataFrame, step: Step) -> DataFrame:
+        pairs = patterns.consecutive(attempts, BY_USER.carrying("ip"), pair_stages(), within, step)
+        kind = F.lit(FAIL).alias("event_type")
+        return pairs.select("user_id", F.col("first.ip").alias("first_ip"), kind)
+
+    run.keep_fixed(spark, rule={"within": within})
     logins = run.watermarked(LOGIN_EVENTS.stream(spark, source, run.batch_limit), max_disorder)
-    pairs = patterns.consecutive(logins, BY_USER.carrying("ip"), pair_stages(), within, run)
-    alerts = pairs.select(
-        "user_id", F.col("first.ip").alias("first_ip"), F.lit(FAIL).alias("event_type")
-    )
-    return run.start(alerts, open_sink(sink))
+    return start_in_order(run, logins, BY_USER, alerts, open_sink(sink))
 
 
 def run_guessed_passwords(
@@ -84,15 +92,19 @@ def run_guessed_passwords(
 ) -> StreamingQuery:
     """Alert on a success that directly and quickly follows several failures in a row."""
     stages = {f"fail{number}": failed() for number in range(threshold)} | {"success": succeeded()}
+
+    def alerts(attempts: DataFrame, step: Step) -> DataFrame:
+        return patterns.consecutive(attempts, BY_USER.carrying("ip"), stages, within, step).select(
+            "success.seq",
+            "user_id",
+            "success.ip",
+            "success.event_time",
+            F.col("fail0.event_time").alias("first_fail_time"),
+        )
+
+    run.keep_fixed(spark, rule={"within": within})
     logins = run.watermarked(LOGIN_EVENTS.stream(spark, source, run.batch_limit), max_disorder)
-    alerts = patterns.consecutive(logins, BY_USER.carrying("ip"), stages, within, run).select(
-        "success.seq",
-        "user_id",
-        "success.ip",
-        "success.event_time",
-        F.col("fail0.event_time").alias("first_fail_time"),
-    )
-    return run.start(alerts, open_sink(sink))
+    return start_in_order(run, logins, BY_USER, alerts, open_sink(sink))
 
 
 def login_fail_burst_job(spark: SparkSession, data_dir: str) -> DataFrame:

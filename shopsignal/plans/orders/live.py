@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopsignal.functions.times import EVENT_TIME, utc_date
+from shopsignal.functions.times import EVENT_TIME
 from shopsignal.plans.orders.deadline import (
     BY_ORDER,
     PAYMENT_DEADLINE,
@@ -14,20 +14,20 @@ from shopsignal.plans.orders.deadline import (
     outcome,
     paid,
 )
+from shopsignal.sources.changes import ChangeTable
 from shopsignal.sources.feeds import ORDER_EVENTS
-from shopsignal.sources.tables import read_table, upsert
 from shopsignal.streaming import patterns
+from shopsignal.streaming.ordering import start_in_order
 from shopsignal.streaming.replay import Replay
 from shopsignal.streaming.runs import ANY_DISORDER, StreamRun
 from shopsignal.streaming.sinks import split_by
-from shopsignal.workspace import FIELD_BYTES, broadcast_within, cached
+from shopsignal.streaming.steps import Step
 
 OUTCOME_SCHEMA = "order_id bigint, outcome string"
-STATUS_SCHEMA = (
+STORED_STATUS_SCHEMA = (
     "order_id bigint, event_count bigint, first_create_time bigint, first_pay_time bigint, "
-    "last_event_type string, last_event_time bigint"
+    "last struct<event_time: bigint, seq: bigint, event_type: string>"
 )
-STORED_STATUS_SCHEMA = f"{STATUS_SCHEMA}, last_seq bigint, last_batch string, first_seen date"
 
 
 def run_order_timeouts(
@@ -44,39 +44,44 @@ def run_order_timeouts(
 
     A timeout comes when the deadline passes, without any further event of that order.
     """
+
+    def outcomes(due: DataFrame, step: Step) -> DataFrame:
+        settled = patterns.followed_by(due, BY_ORDER, created(), paid(), deadline, step)
+        return settled.select("order_id", outcome(F.col("in_time")).alias("outcome"))
+
+    run.keep_fixed(spark, rule={"deadline": deadline})
     events = ORDER_EVENTS.stream(spark, source, run.batch_limit)
     relevant = run.watermarked(events, max_disorder, keep=created() | paid())
-    settled = patterns.followed_by(relevant, BY_ORDER, created(), paid(), deadline, run)
-    outcomes = settled.select("order_id", outcome(F.col("in_time")).alias("outcome"))
-    return run.start(outcomes, split_by("outcome", {SUCCESS: sink, TIMEOUT: timeout_sink}))
+    outputs = split_by("outcome", {SUCCESS: sink, TIMEOUT: timeout_sink})
+    return start_in_order(run, relevant, BY_ORDER, outcomes, outputs)
 
 
 def run_order_status(
     spark: SparkSession, source: str, table: str, run: StreamRun
 ) -> StreamingQuery:
-    """Keep a table with the current state of every order, however late its events come."""
-    events = ORDER_EVENTS.stream(spark, source, run.batch_limit).where(BY_ORDER.placed())
-    return run.start(events, lambda rows, batch: apply_to_status(rows, batch, table))
+    """Keep a table with the current state of every order, however late its events come.
 
+    A batch stores only what it knows of its own orders. Read the table with `order_status`.
+    """
+    status, time = _status_table(table), F.col(EVENT_TIME)
 
-def apply_to_status(events: DataFrame, batch: str, table: str) -> None:
-    """Upsert a batch of events into the status table.
+    def upsert(events: DataFrame, batch: str) -> None:
+        news = events.groupBy("order_id").agg(
+            F.count("*").alias("event_count"),
+            F.min(F.when(created(), time)).alias("first_create_time"),
+            F.min(F.when(paid(), time)).alias("first_pay_time"),
+            F.max(F.struct(time, "seq", "event_type")).alias("last"),
+        )
+        status.add(news, batch)
 
-    An order stays in the partition of the day it was first seen, so a batch rewrites only the
-    few days that hold its orders. Each row remembers its last batch and never takes it twice.
-    """
-    time = F.col(EVENT_TIME)
-    news = events.groupBy("order_id").agg(
-        F.count("*").alias("events"),
-        F.min(F.when(created(), time)).alias("create_time"),
-        F.min(F.when(paid(), time)).alias("pay_time"),
-        F.max(F.struct(time, "seq", "event_type")).alias("last"),
-    )
-    stored = read_table(events.sparkSession, table, STORED_STATUS_SCHEMA)
-    with cached(news):
-        orders = broadcast_within(news.select("order_id"), news.count() * FIELD_BYTES)
-        known = news.join(stored.join(orders, "order_id", "left_semi"), "order_id", "left")
-        upsert(_merged_status(known, batch), table, ["order_id"], "first_seen")
+    orders = ORDER_EVENTS.stream(spark, source, run.batch_limit)
+    return run.start(orders.where(BY_ORDER.placed()), upsert)
+
+
+def order_status(spark: SparkSession, table: str) -> DataFrame:
+    """A row per order from the table that `run_order_status` keeps."""
+    last = {f"last_{name}": F.col("last")[name] for name in ("event_type", EVENT_TIME)}
+    return _status_table(table).read(spark).withColumns(last).drop("last")
 
 
 def order_timeout_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,25 +98,9 @@ def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     source = ORDER_EVENTS.path(data_dir)
     replay = Replay.of(spark, source)
     run_order_status(spark, source, replay.output, replay.run)
-    return replay.result(STATUS_SCHEMA)
-
-
-def _merged_status(known: DataFrame, batch: str) -> DataFrame:
-    """The new status rows, from each order's news beside its stored status, if any."""
-    stored_last = F.struct(
-        F.col("last_event_time").alias(EVENT_TIME),
-        F.col("last_seq").alias("seq"),
-        F.col("last_event_type").alias("event_type"),
-    )
-    last = F.greatest("last", stored_last)
-    return known.where(~F.col("last_batch").eqNullSafe(batch)).select(
-        "order_id",
-        (F.zeroifnull("event_count") + F.col("events")).alias("event_count"),
-        F.least("first_create_time", "create_time").alias("first_create_time"),
-        F.least("first_pay_time", "pay_time").alias("first_pay_time"),
-        last["event_type"].alias("last_event_type"),
-        last[EVENT_TIME].alias("last_event_time"),
-        last["seq"].alias("last_seq"),
-        F.lit(batch).alias("last_batch"),
-        F.coalesce("first_seen", utc_date("last.event_time")).alias("first_seen"),
-    )
+    return order_status(spark, replay.output)
+
+
+def _status_table(path: str) -> ChangeTable:
+    firsts = dict.fromkeys(["first_create_time", "first_pay_time"], F.min)
+    return ChangeTable(path, STORED_STATUS_SCHEMA, {"event_count": F.sum, **firsts, "last": F.max})

@@ -7,6 +7,7 @@ from shopsignal.plans.shoppers import (
     journeys,
     live,
     recommendations,
+    retention,
     segments,
 )
 
@@ -19,6 +20,7 @@ QUERIES = (
     journeys.next_viewed_items,
     audience.shop_traffic_rollup,
     audience.approx_category_reach,
+    retention.shopper_retention_cohorts,
     baskets.bought_together_sets,
     recommendations.item_recommendations,
     cart_model.cart_conversion_model,

@@ -17,9 +17,11 @@ from shopsignal.plans.shoppers.activity import (
 )
 from shopsignal.sources.feeds import BEHAVIOR_EVENTS
 from shopsignal.streaming import patterns
+from shopsignal.streaming.ordering import start_in_order
 from shopsignal.streaming.replay import Replay, replayed
 from shopsignal.streaming.runs import ANY_DISORDER, CLOCK, StreamRun
 from shopsignal.streaming.sinks import open_sink, split_by
+from shopsignal.streaming.steps import Step
 from shopsignal.streaming.windows import sessions
 
 BOUGHT, ABANDONED = "bought", "abandoned"
@@ -49,20 +51,23 @@ def run_cart_outcomes(
 
     A cart is abandoned when its deadline passes, without any further event of that shopper.
     """
-    events = BEHAVIOR_EVENTS.stream(spark, source, run.batch_limit)
+
+    def carts(due: DataFrame, step: Step) -> DataFrame:
+        stages = did(CART), did(BUY)
+        return patterns.followed_by(due, BY_SHOPPER_AND_ITEM, *stages, deadline, step).select(
+            F.col("opening.seq").alias("cart_seq"),
+            "user_id",
+            "item_id",
+            F.col("opening.event_time").alias("cart_time"),
+            F.when(F.col("in_time"), BOUGHT).otherwise(ABANDONED).alias("outcome"),
+            F.col("closing.event_time").alias("buy_time"),
+        )
+
+    run.keep_fixed(spark, rule={"deadline": deadline})
+    events = BEHAVIOR_EVENTS.stream(spark, source, run.batch_limit).drop("category_id")
     relevant = run.watermarked(events, max_disorder, keep=did(CART, BUY))
-    settled = patterns.followed_by(
-        relevant, BY_SHOPPER_AND_ITEM, did(CART), did(BUY), deadline, run
-    )
-    carts = settled.select(
-        F.col("opening.seq").alias("cart_seq"),
-        "user_id",
-        "item_id",
-        F.col("opening.event_time").alias("cart_time"),
-        F.when(F.col("in_time"), BOUGHT).otherwise(ABANDONED).alias("outcome"),
-        F.col("closing.event_time").alias("buy_time"),
-    )
-    return run.start(carts, split_by("outcome", {BOUGHT: sink, ABANDONED: abandoned_sink}))
+    outputs = split_by("outcome", {BOUGHT: sink, ABANDONED: abandoned_sink})
+    return start_in_order(run, relevant, BY_SHOPPER_AND_ITEM, carts, outputs)
 
 
 def run_shopper_visits(

@@ -108,3 +108,15 @@ WITH RECURSIVE contents AS MATERIALIZED (
 )
 SELECT DISTINCT array_to_string(items, ',') AS item_ids, len(items)::INTEGER AS set_size, baskets
 FROM sets WHERE len(items) >= 2"""
+
+RETENTION_COHORTS = """
+WITH active AS (
+  SELECT DISTINCT user_id, make_timestamp(event_time * 1000000)::DATE AS day
+  FROM behavior_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+), cohorts AS (
+  SELECT user_id, min(day) AS cohort_date, count(*) OVER (PARTITION BY min(day)) AS cohort_users
+  FROM active GROUP BY user_id
+)
+SELECT cohort_date, (day - cohort_date)::INTEGER AS days_since, cohort_users,
+  count(*) AS active_users, count(*) / cohort_users AS retention
+FROM active JOIN cohorts USING (user_id) GROUP BY cohort_date, day, cohort_users"""

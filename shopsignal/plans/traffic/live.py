@@ -1,6 +1,6 @@
 """Streaming jobs on the web log."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,12 +12,12 @@ from shopsignal.functions.windows import WINDOW_END, SlidingWindow
 from shopsignal.operators.ranking import REPORT_SCHEMA, top_n
 from shopsignal.operators.windows import window_aggregates
 from shopsignal.plans.traffic.log import LOG_DISORDER, TOP_URLS, URL_WINDOW, is_get
+from shopsignal.sources.changes import ChangeTable
 from shopsignal.sources.feeds import ACCESS_LINES
-from shopsignal.sources.tables import upsert_windows
-from shopsignal.streaming.replay import replayed
-from shopsignal.streaming.runs import CLOCK, StreamRun, Until
+from shopsignal.streaming.replay import Replay, replayed
+from shopsignal.streaming.runs import ANY_DISORDER, CLOCK, StreamRun, Until
 from shopsignal.streaming.sinks import open_sink, ranking_sink
-from shopsignal.streaming.windows import window_counts
+from shopsignal.streaming.windows import changed_counts, start_ranking
 
 # How long a published count is still corrected: the slowest log shippers lag by 20 minutes.
 STRAGGLER_HORIZON = 30 * MINUTE
@@ -27,6 +27,9 @@ STRAGGLER_HORIZON = 30 * MINUTE
 URL_SKETCHES = 16
 TRACKED_URLS = 3000
 TOP_OF_HOUR = 10
+# A full sketch forgets rare URLs. In case too few stand out, it also keeps one URL in each of
+# this many slots. It takes thousands of URLs to fill a sketch, so by then no slot is empty.
+RESERVE_SLOTS = 12
 
 URL_COUNTS_SCHEMA = "window_end timestamp, url string, cnt bigint"
 HOURLY_URLS_SCHEMA = "window_end timestamp, rank int, url string, est_cnt bigint, requests bigint"
@@ -50,8 +53,13 @@ def run_hot_urls(
     Requests of every method move event time on. Log and reports both use the time `zone`.
     """
     requests = _get_requests(spark, source, run, max_disorder, zone, strict)
-    counts = window_counts(requests, window, "url", run, max_disorder)
-    return run.start(counts, ranking_sink(sink, "url", top, None if as_rows else URL_LABELS, zone))
+    output = ranking_sink(sink, "url", None if as_rows else URL_LABELS, zone)
+    return start_ranking(run, requests, window, "url", top, output)
+
+
+def url_counts_table(path: str) -> ChangeTable:
+    """The table that `run_url_counts` keeps. Totals only grow, so the greatest is the latest."""
+    return ChangeTable(path, URL_COUNTS_SCHEMA, {"cnt": F.max})
 
 
 def run_url_counts(
@@ -66,15 +74,16 @@ def run_url_counts(
 ) -> StreamingQuery:
     """Keep a table of requests per URL and window, correcting it as stragglers arrive.
 
-    Each batch upserts the totals that changed, so delivering a batch twice changes nothing.
+    Each batch upserts the totals that changed in windows that are still open.
     """
-    requests = _get_requests(spark, source, run, max_disorder, zone)
-    counts = window_counts(requests, window, "url", run, max_disorder)
+    requests = _get_requests(spark, source, run, max_disorder, zone, waits=False)
+    counts = url_counts_table(table)
 
-    def correct(changed: DataFrame, _batch: str) -> None:
-        upsert_windows(changed, table, ["url"], period=HOUR)
+    def correct(changed: DataFrame, batch: str) -> None:
+        closed, _ = run.watermarks(spark, batch)
+        counts.add(changed.where(F.unix_seconds(WINDOW_END) > closed), batch)
 
-    return run.start(counts, correct, mode="update")
+    return run.start(changed_counts(requests, window, "url", run), correct, mode="update")
 
 
 def run_hourly_urls(
@@ -87,13 +96,15 @@ def run_hourly_urls(
     zone: str = "UTC",
 ) -> StreamingQuery:
     """Estimate each clock hour's ten hottest URLs, with state that does not grow with the URLs."""
+    slot = F.pmod(F.hash("url"), F.lit(RESERVE_SLOTS))
+    reserve = [F.min(F.when(slot == number, F.col("url"))) for number in range(RESERVE_SLOTS)]
     sketches = window_aggregates(
         _get_requests(spark, source, run, max_disorder, zone),
         SlidingWindow(HOUR, HOUR),
         [F.pmod(F.xxhash64("url"), F.lit(URL_SKETCHES)).alias("sketch")],
         {
             "frequent": frequent_values("url", TOP_OF_HOUR, TRACKED_URLS),
-            "some_url": F.min("url"),
+            "reserve": F.array_compact(F.array(*reserve)),
             "requests": F.count("*"),
         },
         CLOCK,
@@ -109,7 +120,9 @@ def hot_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of requests per URL and sliding minute, once it has seen the stored log."""
     source = ACCESS_LINES.path(data_dir)
-    return replayed(spark, run_url_counts, source, URL_COUNTS_SCHEMA, Until.CAUGHT_UP)
+    replay = Replay.of(spark, source, until=Until.CAUGHT_UP)
+    run_url_counts(spark, source, replay.output, replay.run, max_disorder=ANY_DISORDER)
+    return url_counts_table(replay.output).read(spark)
 
 
 def approx_hot_urls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,15 +137,20 @@ def _get_requests(
     max_disorder: int,
     zone: str,
     strict: bool = False,
+    waits: bool = True,
 ) -> DataFrame:
     requests = access_events(ACCESS_LINES.stream(spark, source, run.batch_limit), zone, strict)
-    return run.watermarked(requests, max_disorder, keep=is_get())
+    return run.watermarked(requests, max_disorder, keep=is_get(), waits=waits)
 
 
 def _top_of_hour(sketches: DataFrame) -> DataFrame:
-    """Merge an hour's sketches. One in which no URL stands out offers any URL, seen once."""
-    stand_in = F.struct(F.col("some_url").alias("item"), F.lit(1).cast("bigint").alias("count"))
-    offered = F.when(F.size("frequent") > 0, F.col("frequent")).otherwise(F.array(stand_in))
+    """Merge an hour's sketches. URLs of the reserve that do not stand out count as seen once."""
+
+    def seen_once(url: Column) -> Column:
+        return F.struct(url.alias("item"), F.lit(1).cast("bigint").alias("count"))
+
+    others = F.array_except("reserve", "frequent.item")
+    offered = F.concat("frequent", F.transform(others, seen_once))
     urls = sketches.withColumn(
         "requests", F.sum("requests").over(Window.partitionBy(WINDOW_END))
     ).select(WINDOW_END, F.inline(offered).alias("url", "est_cnt"), "requests")

@@ -11,12 +11,14 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 def build_session(app_name: str = "shopsignal") -> SparkSession:
     """A session for command-line jobs. Master and resources come from `spark-submit`.
 
-    Call sites of column expressions are not recorded, which would slow every micro-batch.
+    Call sites of column expressions are not recorded, which would slow every micro-batch, and
+    Spark clears away checkpointed intermediate results once nothing refers to them.
     """
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )

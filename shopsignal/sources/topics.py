@@ -3,6 +3,7 @@
 Both kinds hand out records in the shape of `feeds.BEHAVIOR_TOPIC`.
 """
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from shopsignal.functions.lines import LINE
 from shopsignal.sources import files
 from shopsignal.sources.feeds import BEHAVIOR_TOPIC, row_in_task
-from shopsignal.sources.tables import read_table
 
 DEFAULT_TOPIC = "hotitems"
 KAFKA_SCHEME = "kafka://"
@@ -48,8 +48,8 @@ class KafkaTopic:
             **self.options,
         }
 
-    def publish(self, lines: DataFrame) -> None:
-        """Send every line as a keyless record."""
+    def publish(self, lines: DataFrame, publication: str | None = None) -> None:
+        """Send every line as a keyless record, at least once: a broker knows no `publication`."""
         values = lines.select(F.col(LINE).alias("value"))
         values.write.format("kafka").options(**self.writer_options()).mode("append").save()
 
@@ -71,9 +71,16 @@ class FolderTopic:
 
     path: str
 
-    def publish(self, lines: DataFrame) -> None:
-        """Append every line as a keyless record; each task fills one partition of the topic."""
-        next_offset = max(self.last_offsets(lines.sparkSession).values(), default=-1) + 1
+    def publish(self, lines: DataFrame, publication: str | None = None) -> None:
+        """Append every line as a keyless record; each task fills one partition of the topic.
+
+        The records appear all at once, and a named `publication` is never added a second time.
+        """
+        spark, draft = lines.sparkSession, uuid.uuid4().hex
+        folder = f"{self.path}/{publication or draft}"
+        if files.exists(spark, folder):
+            return
+        next_offset = max(self.last_offsets(spark).values(), default=-1) + 1
         records = lines.select(
             (row_in_task() + next_offset).alias("msg_offset"),
             F.spark_partition_id().alias("msg_partition"),
@@ -81,11 +88,14 @@ class FolderTopic:
             F.lit(None).cast("string").alias("msg_key"),
             LINE,
         )
-        records.write.mode("append").parquet(self.path)
+        records.write.parquet(f"{self.path}/_{draft}")
+        files.rename(spark, f"{self.path}/_{draft}", folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that the topic holds now."""
-        return read_table(spark, self.path, BEHAVIOR_TOPIC.schema)
+        if not files.exists(spark, self.path):
+            return BEHAVIOR_TOPIC.from_rows(spark, [])
+        return BEHAVIOR_TOPIC.read(spark, self.path)
 
     def last_offsets(self, spark: SparkSession) -> dict[int, int]:
         """The greatest offset of each partition."""

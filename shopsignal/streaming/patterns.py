@@ -1,198 +1,88 @@
-"""Patterns of events on watermarked streams, with results shaped like those on tables.
+"""Patterns of events on streams, as rules for `ordering.start_in_order`.
 
-Each pattern looks only a bounded time back or ahead, so a key's timeline is cut into slices with
-margins, and every slice is hashed to a lane by itself. A key that never pauses is thus spread
-over all lanes. A result comes out as soon as the watermark makes it certain.
+Each takes the events that a step completes, adds the little that it carried from the step before
+and applies the same operator as on tables. It returns the results that the step has made certain,
+so each comes out once and as early as it can.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    IntegralType,
-    LongType,
-    StructField,
-    StructType,
-)
-
-from shopsignal.functions.times import HOUR, MINUTE
-from shopsignal.operators.timeline import SLICE, Slices, Timeline
-from shopsignal.streaming import rules
-from shopsignal.streaming.lanes import PENDING, WATERMARK, Lane, field_column, filled_column
-from shopsignal.streaming.runs import CLOCK, StreamRun
-
-# A slice is several times as long as its margins while that keeps it short, since margins are
-# copies. With a long reach it is as long as they are, up to a limit.
-SLICE_PER_MARGIN = 8
-SHORT_SLICE = 4 * MINUTE
-LONGEST_SLICE = 3 * HOUR
-
-_LANE = "_lane"
+
+from shopsignal.operators import sequences
+from shopsignal.operators.bursts import ANCHOR_TIME
+from shopsignal.operators.bursts import bursts as all_bursts
+from shopsignal.operators.timeline import Timeline
+from shopsignal.streaming.steps import Step
 
 
 def consecutive(
-    events: DataFrame, timeline: Timeline, stages: Mapping[str, Column], within: int, run: StreamRun
+    events: DataFrame, timeline: Timeline, stages: Mapping[str, Column], within: int, step: Step
 ) -> DataFrame:
     """Adjacent events that meet the stages in order; see `operators.sequences.consecutive`."""
-    return _match(events, timeline, rules.Consecutive(tuple(stages), within), stages, run)
-
-
-def consecutive_per_second(
-    events: DataFrame, timeline: Timeline, stages: Mapping[str, Column], within: int, run: StreamRun
-) -> DataFrame:
-    """Matches of `consecutive` as events for a further query: the keys, time, `seq` and `size`.
-
-    Matches of a key that end in the same second are one event, with the `seq` that ends the first
-    and their number as `size`. Rows with null keys carry the watermark as their time, so that
-    time moves on downstream while nothing matches.
-    """
-    rule = rules.Consecutive(tuple(stages), within, per_second=True)
-    last = F.col(rule.deciding)
-    return _match(events, timeline.carrying(), rule, stages, run, heartbeat=True).select(
-        *timeline.keys,
-        F.coalesce(last[timeline.time], F.col(WATERMARK)).alias(timeline.time),
-        last[timeline.seq].alias(timeline.seq),
-        "size",
-    )
+    recent = _with_recent(events, timeline, within - 1, step, "consecutive")
+    *_, last = stages
+    matches = sequences.consecutive(recent, timeline, stages, within)
+    return matches.where(step.passes(F.col(last)[timeline.time]))
 
 
 def bursts(
-    events: DataFrame, timeline: Timeline, gap: int, min_events: int, run: StreamRun
+    events: DataFrame, timeline: Timeline, gap: int, min_events: int, step: Step
 ) -> DataFrame:
     """One row per burst, once its gap has passed; see `operators.bursts`."""
-    return _match(events, timeline, rules.Burst(gap, min_events), {"first": F.lit(True)}, run)
+    recent = _with_recent(events, timeline, 2 * gap, step, "bursts")
+    found = all_bursts(recent, timeline, gap, min_events)
+    return found.where(step.passes(F.col(ANCHOR_TIME) + gap))
 
 
 def followed_by(
-    events: DataFrame,
-    timeline: Timeline,
-    opens: Column,
-    closes: Column,
-    within: int,
-    run: StreamRun,
+    events: DataFrame, timeline: Timeline, opens: Column, closes: Column, within: int, step: Step
 ) -> DataFrame:
     """Each opening event, once it is closed or out of time; see `operators.sequences.followed_by`.
 
-    A stream does not wait beyond the deadline, so `closing` is null unless `in_time`.
+    Only open events are carried. A stream does not wait beyond the deadline, so `closing` is null
+    unless `in_time`.
     """
-    conditions = {"opening": opens, "closing": closes}
-    matches = _match(events, timeline, rules.Deadline(within), conditions, run)
-    return matches.withColumn("in_time", F.isnotnull("closing"))
+    flags = opens.alias("_opens"), closes.alias("_closes")
+    events = events.select(*timeline.keys, *timeline.fields(events), *flags)
+    events = step.with_carried("open", events)
+    matches = sequences.followed_by(events, timeline, F.col("_opens"), F.col("_closes"), within)
+    matches = step.cached(matches.withColumn("closing", F.when(F.col("in_time"), F.col("closing"))))
+
+    settled = F.col("in_time") | (F.col("opening")[timeline.time] + within <= step.end)
+    waiting = matches.where(~settled).select(*timeline.keys, "opening.*")
+    step.carry("open", waiting.withColumns({"_opens": F.lit(True), "_closes": F.lit(False)}))
+    return matches.where(settled)
 
 
 def preceded_by(
-    events: DataFrame,
-    timeline: Timeline,
-    cause: Column,
-    effect: Column,
-    within: int,
-    run: StreamRun,
+    effects: DataFrame, causes: DataFrame, timeline: Timeline, within: int, step: Step
 ) -> DataFrame:
-    """Each `effect` event that comes 0 to under `within` seconds after a `cause` of its key.
+    """Effects soon after a cause; see `operators.sequences.preceded_by`.
 
-    Returns the keys, the latest such `cause` and the `effect`.
+    Only each key's latest cause is carried, for as long as an effect could still follow it.
     """
-    conditions = {"cause": cause, "effect": effect}
-    return _match(events, timeline, rules.Aftermath(within), conditions, run)
+    causes = step.cached(step.with_carried("causes", causes.select(*timeline.keys, timeline.time)))
+    latest = causes.groupBy(*timeline.keys).agg(F.max(timeline.time).alias(timeline.time))
+    step.carry("causes", latest.where(F.col(timeline.time) + within > step.end))
+    return sequences.preceded_by(effects, causes, timeline, within)
 
 
-def cooldowns(
-    events: DataFrame, timeline: Timeline, period: int, weight: str, run: StreamRun
-) -> DataFrame:
-    """Let an event pass and hold back its key's others for `period` seconds, again and again.
+def cooldowns(events: DataFrame, timeline: Timeline, period: int, step: Step) -> DataFrame:
+    """Each quiet period once it is over; see `operators.sequences.cooldowns`."""
+    events = events.select(*timeline.keys, timeline.time, timeline.seq)
+    events = step.with_carried("cooldowns", events.withColumn("size", F.lit(1).cast("bigint")))
+    periods = step.cached(sequences.cooldowns(events, timeline, period))
+    over = F.col(timeline.time) + period <= step.end
+    step.carry("cooldowns", periods.where(~over))
+    return periods.where(over)
 
-    Returns the keys, the `first` event of each period and the period's summed `weight` as `size`.
-    Each period depends on the one before, so a timeline cannot be sliced: reduce the events to
-    one row per key and second first.
-    """
-    rule = rules.Cooldown(period, weight)
-    return _match(events, timeline, rule, {"first": F.lit(True)}, run, sliced=False)
-
-
-def _match(
-    events: DataFrame,
-    timeline: Timeline,
-    rule: rules.Rule,
-    conditions: Mapping[str, Column],
-    run: StreamRun,
-    sliced: bool = True,
-    heartbeat: bool = False,
+
+def _with_recent(
+    events: DataFrame, timeline: Timeline, seconds: int, step: Step, name: str
 ) -> DataFrame:
-    """Run a rule over lanes: the keys, a struct per stage and the rule's counts."""
-    if min(rule.before, rule.after) < 0:
-        raise ValueError("a pattern's time bound must be positive")
-    run.keep_fixed(events.sparkSession, rule=rule)
-    lanes = run.lane_count(events.sparkSession)
-    fields = [name for name in timeline.fields(events) if name != CLOCK]
-    lane = Lane(
-        rule=rule,
-        keys=list(timeline.keys),
-        timeline=[*timeline.keys, SLICE] if sliced else list(timeline.keys),
-        time=timeline.time,
-        seq=timeline.seq,
-        fields=fields,
-        heartbeat=heartbeat,
-    )
-    rows = _lane_rows(events.where(timeline.placed()), lane, conditions)
-    flat = (
-        rows.withColumn(_LANE, F.pmod(F.xxhash64(*lane.timeline), F.lit(lanes)))
-        .groupBy(_LANE)
-        .applyInPandasWithState(
-            lane.update,
-            _result_schema(lane, rows.schema),
-            "events binary",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-        .select(F.inline(F.arrays_zip(*lane.result_columns())))
-    )
-
-    def event_of(stage: str) -> Column:
-        values = [
-            F.col(field_column(stage, name)).cast(events.schema[name].dataType).alias(name)
-            for name in fields
-        ]
-        return F.when(F.col(filled_column(stage)), F.struct(*values)).alias(stage)
-
-    extra = [*rule.counts, WATERMARK] if heartbeat else rule.counts
-    return flat.select(*timeline.keys, *map(event_of, rule.stages), *extra)
-
-
-def _lane_rows(events: DataFrame, lane: Lane, conditions: Mapping[str, Column]) -> DataFrame:
-    """The events as a lane holds them: flagged, and copied into the margins that need them."""
-    rule = lane.rule
-    rows = events.withColumns(
-        {
-            rules.flag_column(stage): F.coalesce(condition, F.lit(False))
-            for stage, condition in conditions.items()
-        }
-    )
-    pending = F.col(rules.flag_column(rule.deciding))
-    if SLICE in lane.timeline:
-        reach = rule.before + rule.after + 1
-        length = min(SLICE_PER_MARGIN * reach, max(reach, SHORT_SLICE), LONGEST_SLICE)
-        slices = Slices(length, rule.before, rule.after)
-        rows, pending = slices.assign(rows, lane.time), pending & slices.owns(lane.time)
-    if rule.context:
-        rows = rows.where(pending | F.col(rules.flag_column(rule.context)))
-
-    # Pandas turns integers with nulls among them into floats, which would corrupt large ids.
-    as_text = {
-        name: F.col(name).cast("string")
-        for name in set(lane.fields) - {lane.time, lane.seq}
-        if isinstance(events.schema[name].dataType, IntegralType)
-    }
-    return rows.withColumns({PENDING: pending, **as_text}).select(*lane.held_columns(), CLOCK)
-
-
-def _result_schema(lane: Lane, held: StructType) -> StructType:
-    types = dict.fromkeys(lane.result_columns(), LongType())
-    types |= {key: held[key].dataType for key in lane.keys}
-    for stage in lane.rule.stages:
-        types[filled_column(stage)] = BooleanType()
-        types |= {field_column(stage, name): held[name].dataType for name in lane.fields}
-    return StructType([StructField(name, ArrayType(element)) for name, element in types.items()])
+    """The step's events and those of so many seconds before it."""
+    recent = step.with_carried(name, events)
+    step.carry(name, recent.where(F.col(timeline.time) + seconds >= step.end))
+    return recent

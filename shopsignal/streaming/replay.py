@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shopsignal.session import parallelism
 from shopsignal.sources import files
 from shopsignal.sources.tables import read_table
-from shopsignal.streaming.runs import ANY_DISORDER, LANES_PER_TASK, StreamRun, Until
+from shopsignal.streaming.runs import ANY_DISORDER, StreamRun, Until
 from shopsignal.workspace import new_folder
 
 # A replay may hold all of its input in state, so its state is laid out by the input's size.
-INPUT_BYTES_PER_LANE = 256 * 1024
 INPUT_BYTES_PER_PARTITION = 4 * 1024 * 1024
 
 
@@ -32,8 +31,7 @@ class Replay:
         size = sum(files.total_bytes(spark, source) for source in sources)
         useful = max(spark.sparkContext.defaultParallelism, size // INPUT_BYTES_PER_PARTITION)
         partitions = min(parallelism(spark), useful)
-        lanes = max(LANES_PER_TASK * partitions, size // INPUT_BYTES_PER_LANE)
-        run = StreamRun(f"{folder}/checkpoint", until, lanes=lanes, partitions=partitions)
+        run = StreamRun(f"{folder}/checkpoint", until, partitions=partitions)
         return cls(spark, run, f"{folder}/output")
 
     def result(self, schema: str, *tables: str) -> DataFrame:
@@ -43,10 +41,8 @@ class Replay:
         return reduce(DataFrame.unionByName, outputs)
 
 
-def replayed(
-    spark: SparkSession, job: Callable, source: str, schema: str, until: Until = Until.END_OF_INPUT
-) -> DataFrame:
+def replayed(spark: SparkSession, job: Callable, source: str, schema: str) -> DataFrame:
     """The output of a job with one source and one sink when no row counts as late."""
-    replay = Replay.of(spark, source, until=until)
+    replay = Replay.of(spark, source)
     job(spark, source, replay.output, replay.run, max_disorder=ANY_DISORDER)
     return replay.result(schema)

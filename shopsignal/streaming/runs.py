@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from enum import Enum
 from typing import Any
 
@@ -16,6 +16,7 @@ from shopsignal.functions.times import EVENT_TIME, LAST_EVENT_TIME
 from shopsignal.session import SHUFFLE_PARTITIONS, default_settings, parallelism
 from shopsignal.sources import files
 from shopsignal.sources.topics import KafkaTopic, Topic
+from shopsignal.streaming.lateness import LateEventLog, observing_times
 from shopsignal.streaming.sinks import Sink
 
 # The watermarked timestamp column of a stream.
@@ -26,7 +27,8 @@ ANY_DISORDER = LAST_EVENT_TIME
 # The time that the end of input stands for: past every deadline, whatever the allowance.
 END_OF_TIME = 4 * LAST_EVENT_TIME
 
-LANES_PER_TASK = 4
+GROUP_EVENTS = 1 << 15
+LOG_WAIT_SECONDS = 30
 
 # Used unless the session says otherwise. State lives on disk rather than on the heap, sessions
 # are merged before their shuffle, and sketches are aggregated by hash rather than by sorting.
@@ -59,20 +61,16 @@ class StreamRun:
     """One start of a streaming job. Starting again on the same `checkpoint` resumes it.
 
     `batch_limit` caps the files, or Kafka records, of a micro-batch. State is kept in
-    `partitions` stores and pattern state in `lanes` groups; both follow the session's parallelism
-    by default and are fixed by the first start.
+    `partitions` stores, as many as the session's parallelism unless the first start says otherwise.
+    Patterns hold back events in groups of at most `group_events`.
     """
 
     checkpoint: str
     until: Until = Until.STOPPED
     batch_limit: int | None = None
-    lanes: int | None = None
+    group_events: int = GROUP_EVENTS
     partitions: int | None = None
 
-    def stage(self, name: str) -> "StreamRun":
-        """The run of one query in a job that chains several."""
-        return replace(self, checkpoint=f"{self.checkpoint}/{name}")
-
     def once(self, spark: SparkSession, name: str, step: Callable[[], Any]) -> Any:
         """Take a step at the checkpoint's first start only; later starts get its stored result."""
         path = f"{self.checkpoint}/once/{name}.json"
@@ -89,10 +87,22 @@ class StreamRun:
             if first != repr(value):
                 raise ValueError(f"{self.checkpoint} was started with the {name} {first}")
 
-    def lane_count(self, spark: SparkSession) -> int:
-        """The number of lanes of this checkpoint."""
-        wanted = self.lanes or LANES_PER_TASK * (self.partitions or parallelism(spark))
-        return self.once(spark, "lanes", lambda: wanted)
+    def refuse_endless_wait(self, max_disorder: int) -> None:
+        """Refuse to wait for a watermark that would never move."""
+        if max_disorder >= ANY_DISORDER and self.until is Until.STOPPED:
+            raise ValueError("with unlimited disorder, results come only at the end of input")
+
+    def stream_id(self, spark: SparkSession) -> str:
+        """A name that all starts on this checkpoint share."""
+        return self.once(spark, "stream_id", lambda: uuid.uuid4().hex[:12])
+
+    def watermarks(self, spark: SparkSession, batch: str) -> tuple[int, int]:
+        """Spark's watermark in the batch before a labelled one and in that one, in seconds.
+
+        Rows from before the first are late, and everything before the second is complete.
+        """
+        number = int(batch.rpartition("-")[2])
+        return self._watermark(spark, number - 1), self._watermark(spark, number)
 
     def subscribe(self, spark: SparkSession, topic: Topic, latest: bool = False) -> DataFrame:
         """A topic's records, from its first or from those that follow the job's first start."""
@@ -104,13 +114,16 @@ class StreamRun:
         return topic.stream(spark, self.batch_limit, dict(joined_at))
 
     def watermarked(
-        self, events: DataFrame, max_disorder: int, keep: Column | None = None
+        self, events: DataFrame, max_disorder: int, keep: Column | None = None, waits: bool = True
     ) -> DataFrame:
         """Let all timed events advance event time, then pass on those that meet `keep`.
 
-        An event is late if it lies more than `max_disorder` seconds behind the newest one.
+        An event is late if it lies more than `max_disorder` seconds behind the newest one, and
+        the job's log warns of it. `waits` says that results come only as event time advances.
         """
-        timed = events.where(F.isnotnull(EVENT_TIME)).unionByName(
+        if waits:
+            self.refuse_endless_wait(max_disorder)
+        timed = observing_times(events.where(F.isnotnull(EVENT_TIME))).unionByName(
             self._end_signal(events.sparkSession), allowMissingColumns=True
         )
         # Spark counts a row that lies exactly on the watermark as late. One more millisecond on
@@ -124,43 +137,50 @@ class StreamRun:
     def start(self, rows: DataFrame, sink: Sink, mode: str = "append") -> StreamingQuery:
         """Deliver a stream to a sink, and wait for it to finish unless it runs until stopped."""
         spark = rows.sparkSession
-        stream_id = self.once(spark, "stream_id", lambda: uuid.uuid4().hex[:12])
+        stream_id = self.stream_id(spark)
 
         def deliver(batch: DataFrame, batch_id: int) -> None:
             sink(batch, f"{stream_id}-{batch_id:010d}")
 
         return self._run(spark, rows.writeStream.outputMode(mode).foreachBatch(deliver))
 
-    def relay(self, rows: DataFrame) -> DataFrame:
-        """Write a stream exactly once to a folder, and read that as the input of a further query.
-
-        Spark allows no stateful step after custom state within one query.
-        """
-        spark, path = rows.sparkSession, f"{self.checkpoint}/relay"
-        self._run(spark, rows.writeStream.format("parquet").option("path", path))
-        return spark.readStream.schema(rows.schema).parquet(path)
-
     def _run(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """After the end of input all new rows would be late, so only that last run may resume."""
         writer = writer.option("checkpointLocation", f"{self.checkpoint}/query")
-        signal = f"{self._signal_folder}/reached"
-        if self.until is Until.END_OF_INPUT:
-            if self.batch_limit:
-                # The end must not overtake input that the limit holds back.
-                self._start_query(spark, writer)
-            files.write_note(spark, signal, "end of input")
-        elif files.exists(spark, signal):
+        signal, finished = f"{self._signal_folder}/reached", f"{self.checkpoint}/finished"
+        last_run = self.until is Until.END_OF_INPUT
+        if files.exists(spark, finished if last_run else signal):
             raise ValueError(f"{self.checkpoint} has seen the end of its input; use a new one")
-        return self._start_query(spark, writer)
+        if not last_run:
+            return self._start_query(spark, writer)
+        if self.batch_limit:
+            # The end must not overtake input that the limit holds back.
+            self._start_query(spark, writer)
+        files.write_note(spark, signal, "end of input")
+        query = self._start_query(spark, writer)
+        files.write_note(spark, finished, "all results are delivered")
+        return query
 
     def _start_query(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         bounded = self.until is not Until.STOPPED
         partitions = str(self.partitions or parallelism(spark))
+        log = LateEventLog(spark, lambda number: self._watermark(spark, number - 1))
+        spark.streams.addListener(log)
+        writer = writer.queryName(log.name)
         with default_settings(spark, {**STREAM_SETTINGS, SHUFFLE_PARTITIONS: partitions}):
             query = (writer.trigger(availableNow=True) if bounded else writer).start()
         if bounded:
             query.awaitTermination()
+            log.ended.wait(LOG_WAIT_SECONDS)
         return query
 
+    def _watermark(self, spark: SparkSession, number: int) -> int:
+        """From the offset log, which Spark writes before a batch and follows to repeat one."""
+        if number < 0:
+            return 0
+        entry = files.read_note(spark, f"{self.checkpoint}/query/offsets/{number}")
+        return json.loads(entry.splitlines()[1])["batchWatermarkMs"] // 1000
+
     @property
     def _signal_folder(self) -> str:
         return f"{self.checkpoint}/end_of_input"

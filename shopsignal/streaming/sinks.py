@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.reports import ReportLabels
 from shopsignal.functions.times import time_text
-from shopsignal.operators.ranking import ranking_reports, top_n
+from shopsignal.operators.ranking import ranking_reports
 from shopsignal.sources.tables import replace_partitions
 from shopsignal.workspace import cached
 
@@ -33,17 +33,10 @@ def open_sink(location: str) -> Sink:
     return write
 
 
-def ranking_sink(
-    location: str, key: str, top: int, labels: ReportLabels | None = None, zone: str = "UTC"
-) -> Sink:
-    """Rank the counts of closed windows; with `labels`, deliver each ranking as a report.
+def ranking_sink(location: str, key: str, labels: ReportLabels | None, zone: str) -> Sink:
+    """Deliver the rankings of closed windows as rows or, with `labels`, each as a report."""
 
-    All counts of a window arrive in one batch, so the batch ranking applies, and no window's
-    keys are ever gathered in one row.
-    """
-
-    def write(counts: DataFrame, batch: str) -> None:
-        ranking = top_n(counts, key, top)
+    def write(ranking: DataFrame, batch: str) -> None:
         rows = ranking_reports(ranking, key, labels, zone) if labels else ranking
         open_sink(location)(rows, batch)
 

@@ -1,55 +1,84 @@
-"""Sliding-window counts and sessions on watermarked streams."""
+"""Sliding-window counts, rankings and sessions on watermarked streams."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shopsignal.functions.times import EVENT_TIME
 from shopsignal.functions.windows import WINDOW_END, SlidingWindow
-from shopsignal.streaming.runs import ANY_DISORDER, CLOCK, StreamRun
+from shopsignal.operators.ranking import RANK, top_n
+from shopsignal.operators.windows import pane_totals, window_totals
+from shopsignal.streaming.runs import CLOCK, StreamRun
+from shopsignal.streaming.sinks import Sink
+from shopsignal.streaming.steps import Step, stepwise
 
-WINDOWS_PER_BUNDLE = 24
+MOST_WINDOWS_PER_BUNDLE = 24
 
 
-def window_counts(
-    events: DataFrame,
-    window: SlidingWindow,
-    key: str,
-    run: StreamRun,
-    max_disorder: int,
-    weight: Column | int = 1,
-) -> DataFrame:
-    """Events per key and window: `window_end`, the key and `cnt`.
-
-    In append mode all counts of a window come out together, once, when the watermark reaches its
-    end, and their state is freed. A late event counts only in its windows that are still open.
+def changed_counts(events: DataFrame, window: SlidingWindow, key: str, run: StreamRun) -> DataFrame:
+    """In update mode, each total that a batch may have changed: `window_end`, the key and `cnt`.
 
-    Under `ANY_DISORDER` no window closes before the input ends, so nothing is gained by keeping
-    windows apart. Consecutive ones then share a state row, which shrinks state about tenfold.
+    Overlapping windows of a key share a state row, so an event updates one or two rows rather
+    than one per window. A row is freed when the watermark has passed its last window.
     """
-    bundled = WINDOWS_PER_BUNDLE if max_disorder >= ANY_DISORDER else 1
-    run.keep_fixed(events.sparkSession, window=window, bundling=bundled)
+    bundled = min(MOST_WINDOWS_PER_BUNDLE, 2 * (window.size // window.slide) - 1)
+    run.keep_fixed(events.sparkSession, window=window)
     bundle = SlidingWindow(window.size + (bundled - 1) * window.slide, bundled * window.slide)
     bundle_start = F.unix_seconds("bundle.start")
     counts = [
-        F.expr(f"sum(_weight) FILTER (WHERE _age >= {start} AND _age < {start + window.size})")
+        F.expr(f"count(*) FILTER (WHERE _age >= {start} AND _age < {start + window.size})")
         for start in range(0, bundle.slide, window.slide)
     ]
     window_end = bundle_start + window.size + F.col("_index") * window.slide
     return (
-        events.select(
-            bundle.of(CLOCK).alias("bundle"), key, EVENT_TIME, F.lit(weight).alias("_weight")
-        )
+        events.select(bundle.of(CLOCK).alias("bundle"), key, EVENT_TIME)
         .withColumn("_age", F.col(EVENT_TIME) - bundle_start)
         .groupBy("bundle", key)
         .agg(F.array(*counts).alias("_counts"))
         .select("bundle", key, F.posexplode("_counts").alias("_index", "cnt"))
-        .where(F.isnotnull("cnt"))
+        .where(F.col("cnt") > 0)
         .select(F.timestamp_seconds(window_end).alias(WINDOW_END), key, "cnt")
     )
 
 
+def start_ranking(
+    run: StreamRun, events: DataFrame, window: SlidingWindow, key: str, top: int, sink: Sink
+) -> StreamingQuery:
+    """Start a job that delivers each window's top keys once, when the watermark reaches its end.
+
+    Counts only grow, so a window's leaders are always among its previous leaders and the keys that
+    have just changed. Only those few are carried from batch to batch. A late event counts only in
+    its windows that are still open.
+    """
+
+    def rank(changed: DataFrame, step: Step) -> DataFrame:
+        end = F.unix_seconds(WINDOW_END)
+        rising = top_n(changed.where(end > step.start), key, top).drop(RANK)
+        known = step.with_carried("leaders", rising).repartition(WINDOW_END)
+        totals = known.groupBy(WINDOW_END, key).agg(F.max("cnt").alias("cnt"))
+        leaders = top_n(totals, key, top)
+        if step.start < step.end:
+            leaders = step.cached(leaders)
+        step.carry("leaders", leaders.where(end > step.end).drop(RANK))
+        return leaders.where(end <= step.end)
+
+    run.keep_fixed(events.sparkSession, top=top)
+    counts = changed_counts(events, window, key, run)
+    return run.start(counts, stepwise(run, rank, sink), mode="update")
+
+
+def closed_counts(events: DataFrame, window: SlidingWindow, key: str, step: Step) -> DataFrame:
+    """The counts of the windows that a step closes, from events that a rule finds step by step."""
+    panes = step.cached(step.with_carried("panes", pane_totals(events, window, [key])))
+    totals = {"cnt": F.sum("cnt")}
+    still_open = panes.where(window.last_end(EVENT_TIME) > step.end)
+    step.carry("panes", pane_totals(still_open, window, [key], totals))
+    counts = window_totals(panes, window, [key], totals, ends_after=F.lit(step.start))
+    return counts.where(F.unix_seconds(WINDOW_END) <= step.end)
+
+
 def sessions(
     events: DataFrame, key: str, gap: int, measures: Mapping[str, Column], run: StreamRun
 ) -> DataFrame:

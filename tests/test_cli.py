@@ -75,5 +75,12 @@ def test_published_lines_are_reported_on_the_console_in_window_order(spark, tmp_
 
 def test_a_named_query_is_printed(spark, tmp_path, capsys):
     data_dir = write_tables(tmp_path, order_events=numbered([(4, "create", 0), (4, "pay", 30)]))
-    main(["query", "--name", "open_order_backlog", "--data-dir", data_dir], spark)
+    main(f"query --name open_order_backlog --data-dir {data_dir} --output console".split(), spark)
     assert capsys.readouterr().out == "ts=1970-01-01 00:00:00 open_orders=1 oldest_age_seconds=0\n"
+
+
+def test_publishing_and_ranking_with_default_options_writes_rankings(spark, tmp_path):
+    (tmp_path / "behavior.csv").write_text("1,8,1,pv,864000\n1,7,1,pv,5\n")
+    paths = f"--source {tmp_path}/behavior.csv --broker {tmp_path}/topics --sink {tmp_path}/out"
+    main(f"publish-and-rank {paths} --checkpoint {tmp_path}/state".split(), spark)
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 24

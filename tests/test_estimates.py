@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopsignal.functions.times import DAY, HOUR
 from shopsignal.plans.items.heavy import approx_heavy_items
@@ -14,7 +15,7 @@ from shopsignal.plans.orders.sql import DAILY_PAY_DELAYS
 from shopsignal.plans.shoppers.audience import approx_category_reach
 from shopsignal.plans.shoppers.live import approx_window_viewers_stream
 from shopsignal.plans.shoppers.sql import CATEGORY_REACH, WINDOW_VIEWERS
-from shopsignal.plans.traffic.live import approx_hot_urls_stream
+from shopsignal.plans.traffic.live import URL_SKETCHES, approx_hot_urls_stream
 from shopsignal.plans.traffic.sql import HOURLY_URL_COUNTS
 from tests.support.compare import rows_of, run_sql
 from tests.support.tables import access_line, numbered, write_tables
@@ -94,6 +95,15 @@ def test_hourly_urls(spark, data_dir):
         assert max(counts.values(), default=0) <= min(true_counts) + 0.004 * total
 
 
+def test_a_flat_hour_whose_urls_fall_in_one_sketch_still_lists_ten(spark, tmp_path):
+    pages = spark.range(160_000).select(F.concat(F.lit("/"), "id").alias("url"))
+    urls = {row.url for row in pages.where(F.xxhash64("url") % URL_SKETCHES == 0).collect()}
+    data_dir = write_tables(tmp_path, access_lines=numbered(access_line(5, url) for url in urls))
+    _, ranks, listed, estimates, _ = zip(*rows_of(approx_hot_urls_stream(spark, data_dir)))
+    assert ranks == tuple(range(1, 11)) and len(urls.intersection(listed)) == 10
+    assert max(estimates) <= 1 + 0.002 * len(urls)
+
+
 def test_pay_delay_quantiles(spark, data_dir):
     delays_of = dict(rows_of(run_sql(data_dir, DAILY_PAY_DELAYS)))
     for day, paid, *estimates in rows_of(approx_pay_delay_quantiles(spark, data_dir)):

@@ -22,6 +22,7 @@ SQL = {
     "ingest_behavior_topic": ingest.LANDED_RECORDS,
     "malformed_line_quarantine": ingest.MALFORMED_LINES,
     "topic_delivery_audit": ingest.DELIVERY_AUDIT,
+    "late_drop_report_stream": ingest.LATE_DELIVERIES,
     "event_feed_quality": ingest.FEED_QUALITY,
     "dedupe_behavior_stream": ingest.DISTINCT_BEHAVIOR_EVENTS,
     "feed_disorder_profile": ingest.DISORDER_PROFILE,
@@ -78,6 +79,7 @@ SQL = {
     "shopper_sessions_stream": shoppers.VISITS,
     "next_viewed_items": shoppers.NEXT_VIEWED_ITEMS,
     "shop_traffic_rollup": shoppers.TRAFFIC_ROLLUP,
+    "shopper_retention_cohorts": shoppers.RETENTION_COHORTS,
     "bought_together_sets": shoppers.FREQUENT_SETS,
 }
 

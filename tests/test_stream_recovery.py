@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from shopsignal.plans.ingest import repeats, topic
+from shopsignal.plans.ingest import lateness, repeats, topic
 from shopsignal.plans.ingest import sql as ingest_sql
 from shopsignal.plans.items import live as items
 from shopsignal.plans.items import sql as items_sql
@@ -43,6 +43,7 @@ ONE, BOTH, WITH_QUARANTINE = ["out"], ["out", "out_too"], ["out", "quarantine"]
 JOBS = [
     (items.run_hot_items, TOPIC, ONE, items_sql.HOT_ITEM_REPORTS_OF_TOPIC),
     (topic.run_topic_landing, TOPIC, WITH_QUARANTINE, ingest_sql.LANDED_RECORDS),
+    (lateness.run_late_report, TOPIC, ONE, ingest_sql.LATE_DELIVERIES),
     (repeats.run_behavior_dedupe, BEHAVIOR, ONE, ingest_sql.DISTINCT_BEHAVIOR_EVENTS),
     (traffic.run_hot_urls, LOG, ONE, traffic_sql.HOT_URL_REPORTS),
     (traffic.run_url_counts, LOG, ONE, traffic_sql.URL_WINDOW_COUNTS),
@@ -59,7 +60,13 @@ JOBS = [
     (shoppers.run_shopper_visits, BEHAVIOR, ONE, shoppers_sql.VISITS),
     (shoppers.run_audience, BEHAVIOR, ONE, shoppers_sql.WINDOW_VIEWERS),
 ]
-NEVER_LATE = (topic.run_topic_landing, orders.run_order_status)
+NEVER_LATE = (topic.run_topic_landing, lateness.run_late_report, orders.run_order_status)
+# How to read the tables that are updated rather than appended to.
+READERS = {
+    lateness.run_late_report: lateness.late_report,
+    traffic.run_url_counts: lambda spark, path: traffic.url_counts_table(path).read(spark),
+    orders.run_order_status: orders.order_status,
+}
 
 
 @dataclass(frozen=True)
@@ -77,6 +84,17 @@ class CrashingRun(StreamRun):
         return super().start(rows, crash, mode)
 
 
+@dataclass(frozen=True)
+class ForgetfulRun(StreamRun):
+    """Stops after publishing but before it has noted that."""
+
+    def once(self, spark, name, step):
+        if name == "published":
+            step()
+            raise RuntimeError("simulated stop")
+        return super().once(spark, name, step)
+
+
 @pytest.fixture(scope="module")
 def feeds() -> dict[str, list[tuple]]:
     """Made-up events in order of arrival; half of them crowd around the cut between deliveries."""
@@ -93,7 +111,7 @@ def feeds() -> dict[str, list[tuple]]:
         return pick([1, 2, 3]), pick([7, 8, 9, 10, 11]), 1, pick(["pv", "pv", "cart", "buy"]), time
 
     lines = [pick([",".join(map(str, behavior(time)))] * 9 + ["broken"]) for time in times()]
-    records = [(offset, 0, 0, None, line) for offset, line in enumerate(lines)]
+    records = [(offset, 0, offset * 10**8, None, line) for offset, line in enumerate(lines)]
     redelivered = records[175:180]
     return {
         "behavior_topic": records[:190] + redelivered + records[190:],
@@ -116,7 +134,7 @@ def test_result_is_whole_and_single(spark, tmp_path, feeds, job, inputs, tables,
     sources = [open_topic(paths[0])] if inputs == TOPIC else paths
     arguments = [spark, *sources, *[str(tmp_path / table) for table in tables]]
     options = {} if job in NEVER_LATE else {"max_disorder": DISORDER}
-    run = StreamRun(str(tmp_path / "checkpoint"), Until.CAUGHT_UP, lanes=3)
+    run = StreamRun(str(tmp_path / "checkpoint"), Until.CAUGHT_UP, group_events=30)
 
     def deliver_rows(part: slice) -> None:
         for name, path in zip(inputs, paths):
@@ -127,9 +145,10 @@ def test_result_is_whole_and_single(spark, tmp_path, feeds, job, inputs, tables,
     deliver_rows(slice(180, None))
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         job(*arguments, CrashingRun(run.checkpoint, run.until), **options)
-    job(*arguments, replace(run, until=Until.END_OF_INPUT, lanes=5), **options)
+    job(*arguments, replace(run, until=Until.END_OF_INPUT, group_events=50), **options)
 
-    outputs = [spark.read.parquet(str(path)) for path in tmp_path.glob("out*")]
+    read = READERS.get(job, lambda spark, path: spark.read.parquet(path))
+    outputs = [read(spark, str(path)) for path in tmp_path.glob("out*")]
     result = reduce(DataFrame.unionByName, outputs).select(run_sql(data_dir, sql).column_names)
     assert assert_matches_sql(result, data_dir, sql) > 0
 
@@ -139,6 +158,8 @@ def test_the_item_flow_publishes_only_once(spark, tmp_path, feeds):
     data_dir, sink = write_tables(tmp_path, behavior_lines=lines), str(tmp_path / "out")
     arguments = spark, FEEDS["behavior_lines"].path(data_dir), open_topic(str(tmp_path)), sink
     run = StreamRun(str(tmp_path / "checkpoint"), Until.END_OF_INPUT)
+    with pytest.raises(RuntimeError, match="simulated stop"):
+        items.run_publish_and_rank(*arguments, ForgetfulRun(run.checkpoint, run.until))
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         items.run_publish_and_rank(*arguments, CrashingRun(run.checkpoint, run.until))
     items.run_publish_and_rank(*arguments, run)

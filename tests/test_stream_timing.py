@@ -18,6 +18,7 @@ from shopsignal.plans.logins import live as logins
 from shopsignal.plans.orders.live import OUTCOME_SCHEMA, run_order_timeouts
 from shopsignal.plans.traffic.live import run_hot_urls
 from shopsignal.plans.traffic.log import URL_RANKING_SCHEMA
+from shopsignal.sources.changes import ChangeTable
 from shopsignal.sources.feeds import (
     BEHAVIOR_EVENTS,
     BEHAVIOR_LINES,
@@ -27,7 +28,7 @@ from shopsignal.sources.feeds import (
 )
 from shopsignal.sources.tables import read_table
 from shopsignal.sources.topics import open_topic
-from shopsignal.streaming.runs import StreamRun, Until
+from shopsignal.streaming.runs import ANY_DISORDER, StreamRun, Until
 from tests.support.compare import rows_of
 from tests.support.tables import access_line, deliver, numbered
 
@@ -57,14 +58,13 @@ class Scene:
     def publish(self, *lines):
         self.topic.publish(BEHAVIOR_LINES.from_rows(self.spark, zip(lines)))
 
-    def wait_for(self, last_query):
-        """Let the running queries take in all input, the last one of the chain last."""
-        for query in sorted(self.spark.streams.active, key=lambda one: one.id == last_query.id):
-            query.processAllAvailable()
-
     def output(self, schema, table="out"):
         return rows_of(read_table(self.spark, str(self.folder / table), schema))
 
+    def carried(self, name, schema):
+        table = ChangeTable(f"{self.run.checkpoint}/carried/{name}", schema)
+        return rows_of(table.read(self.spark))
+
     def state_rows(self):
         return self.spark.read.format("statestore").load(f"{self.run.checkpoint}/query").count()
 
@@ -106,7 +106,7 @@ def test_a_malformed_record_is_set_aside_once_with_its_place_in_the_topic(spark,
     assert rejects == [(1, 5, "too_few_fields")]
 
 
-def test_a_late_request_counts_only_in_its_open_windows(spark, scene):
+def test_a_late_request_counts_only_in_its_open_windows(spark, scene, caplog):
     options = {"window": SlidingWindow(20, 10), "as_rows": True}
     scene.log(access_line(120, "/", method="POST"))
     run_hot_urls(spark, scene.source, scene.sink, scene.run, **options)
@@ -117,6 +117,21 @@ def test_a_late_request_counts_only_in_its_open_windows(spark, scene):
         (120, 2, "/on-time", 1),
         (130, 1, "/on-time", 1),
     ]
+    assert "2 of 3 events came late" in caplog.text
+
+
+def test_live_state_is_no_more_than_a_row_per_key_and_pane(spark, scene):
+    panes = [(time, f"/{page}") for time in range(1000, 1060, 5) for page in range(10)]
+    scene.log(*[access_line(*pane) for pane in panes])
+    run_hot_urls(spark, scene.source, scene.sink, scene.run)
+    assert 0 < scene.state_rows() <= len(panes)
+
+
+def test_a_key_that_fell_behind_can_take_the_lead_again(spark, scene):
+    for run, urls in [(scene.run, "aab"), (scene.run, "bb"), (scene.last_run, "aa")]:
+        scene.log(*[access_line(5, url) for url in urls])
+        run_hot_urls(spark, scene.source, scene.sink, run, window=TEN_SECONDS, top=1, as_rows=True)
+    assert scene.output(URL_RANKING_SCHEMA) == [(10, 1, "a", 4)]
 
 
 def test_the_end_of_input_waits_for_limited_batches_and_finishes_the_checkpoint(spark, scene):
@@ -125,8 +140,16 @@ def test_the_end_of_input_waits_for_limited_batches_and_finishes_the_checkpoint(
     limited = replace(scene.last_run, batch_limit=1)
     run_hot_urls(spark, scene.source, scene.sink, limited, window=TEN_SECONDS, as_rows=True)
     assert scene.output(URL_RANKING_SCHEMA) == [(10, 1, "/", 3)]
-    with pytest.raises(ValueError, match="end of its input"):
-        run_hot_urls(spark, scene.source, scene.sink, scene.run, window=TEN_SECONDS)
+    scene.log(access_line(50, "/new"))
+    for run in (scene.run, scene.last_run):
+        with pytest.raises(ValueError, match="end of its input"):
+            run_hot_urls(spark, scene.source, scene.sink, run, window=TEN_SECONDS)
+
+
+def test_a_job_that_could_never_give_a_result_is_refused(spark, scene):
+    scene.log(access_line(5, "/"))
+    with pytest.raises(ValueError, match="unlimited disorder"):
+        run_hot_urls(spark, scene.source, scene.sink, scene.live_run, max_disorder=ANY_DISORDER)
 
 
 def test_a_checkpoint_refuses_settings_that_its_state_was_not_built_under(spark, scene):
@@ -155,12 +178,13 @@ def test_a_burst_alert_needs_no_further_event_of_its_user(spark, scene):
     assert (len(alerts()), scene.state_rows()) == (1, 0)
 
 
-def test_an_event_in_the_newest_second_is_on_time_and_an_older_one_is_not(spark, scene):
+def test_an_event_in_the_newest_second_is_on_time_and_an_older_one_is_not(spark, scene, caplog):
     scene.arrive(LOGIN_EVENTS, (2, "b", "fail", 99), (1, "a", "fail", 100))
     logins.run_login_pairs(spark, scene.source, scene.sink, scene.run)
     scene.arrive(LOGIN_EVENTS, (2, "b", "fail", 99), (1, "a", "fail", 100))
     logins.run_login_pairs(spark, scene.source, scene.sink, scene.last_run)
     assert scene.output(logins.PAIR_ALERT_SCHEMA) == [(1, "a", "fail")]
+    assert "1 of 2 events came late" in caplog.text
 
 
 def test_orders_settle_as_soon_as_they_are_certain(spark, scene):
@@ -170,9 +194,10 @@ def test_orders_settle_as_soon_as_they_are_certain(spark, scene):
 
     scene.arrive(ORDER_EVENTS, (1, "create", 0), (2, "create", 1), (2, "pay", 2), (3, None, 899))
     assert outcomes() == ([(2, "success")], [])
+    assert scene.carried("open", "order_id bigint") == [(1,)]
     scene.arrive(ORDER_EVENTS, (1, "pay", 5), (3, "modify", 900))
     assert outcomes() == ([(2, "success")], [(1, "timeout")])
-    assert scene.state_rows() == 0
+    assert (scene.state_rows(), scene.carried("open", "order_id bigint")) == (0, [])
 
 
 def test_dedupe_forgets_events_beyond_the_allowed_disorder(spark, scene):
@@ -182,10 +207,10 @@ def test_dedupe_forgets_events_beyond_the_allowed_disorder(spark, scene):
     assert scene.state_rows() == 2
 
 
-def test_a_chained_ranking_closes_while_no_further_alert_comes(spark, scene):
+def test_a_ranking_of_alerts_closes_while_no_further_alert_comes(spark, scene):
     scene.arrive(LOGIN_EVENTS, (1, "a", "fail", 0), (1, "a", "fail", 1), (2, "b", "success", 10))
     job = follow_ups.run_most_alerted_users
-    scene.wait_for(job(spark, scene.source, scene.sink, scene.live_run, window=TEN_SECONDS))
+    job(spark, scene.source, scene.sink, scene.live_run, window=TEN_SECONDS).processAllAvailable()
     assert scene.output(follow_ups.ACCOUNT_RANKING_SCHEMA) == [(10, 1, 1, 1)]
 
 
@@ -196,11 +221,12 @@ def test_a_purchase_waits_for_a_login_feed_that_lags(spark, scene):
     query = follow_ups.run_suspect_purchases(spark, *sources, scene.sink, scene.live_run)
 
     def flagged():
-        scene.wait_for(query)
+        query.processAllAvailable()
         return scene.output(follow_ups.SUSPECT_PURCHASE_SCHEMA)
 
     assert flagged() == []
     scene.arrive(LOGIN_EVENTS, (1, "a", "fail", 41), (2, "b", "success", 51))
     assert flagged() == [(0, 1, None, 50, 41)]
+    assert scene.carried("causes", "user_id bigint") == [(1,)]
     scene.arrive(LOGIN_EVENTS, (2, "b", "success", 41 + 86400))
-    assert (len(flagged()), scene.state_rows()) == (1, 0)
+    assert (len(flagged()), scene.carried("causes", "user_id bigint")) == (1, [])

@@ -1,6 +1,6 @@
 """The five core rules on small examples that were worked out by hand.
 
-All shoppers, addresses and orders are made up for these tests.
+The sign-in and order sequences are the rules' standard samples; all other rows are made up.
 """
 
 from collections import Counter
