@@ -63,7 +63,7 @@ def least_ids(ids: list[int | None], links: Iterable[tuple[int, int]]) -> list[i
         joined = groups[one] | groups[other]
         for row in joined:
             groups[row] = joined
-    return [min((ids[row] for row in group if ids[row] is not None), default=None) for group in groups]
+    return [min({ids[row] for row in group} - {None}, default=None) for group in groups]
 
 
 def tokenizer_path(name: str) -> str:

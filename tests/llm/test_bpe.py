@@ -69,7 +69,7 @@ def test_an_empty_table(spark, both):
 
 def test_the_transducer_shares_suffixes_and_survives_a_file(tmp_path):
     stems, endings = {b"walk": 1, b"talk": 2, b"jump": 3}, {b"": [], b"ed": [8], b"ing": [9]}
-    entries = {stem + end: [token, *ids] for stem, token in stems.items() for end, ids in endings.items()}
+    entries = {stem + end: [stems[stem], *endings[end]] for stem in stems for end in endings}
     (tmp_path / "lexicon").write_bytes(Transducer.compile(entries.items()).to_bytes())
     lexicon = Transducer.mapped(tmp_path / "lexicon")
     known, ids = lexicon.look_up(pa.array([b"", b"wal", b"walks", *entries]))

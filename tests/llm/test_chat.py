@@ -57,11 +57,10 @@ def test_typed_parts_become_ordered_placeholders(spark):
 @pytest.mark.parametrize("template", [Template(), INSTRUCTION_STYLE])
 def test_control_strings_in_texts_survive_a_round_trip(spark, template):
     draw = random.Random(1)
-    bits = [*template.controls, *"<[/s>|{\\$\né😀", ESCAPE, f"{ESCAPE}3c;", f"{ESCAPE}241b;", "INST]"]
-    said = [
-        (draw.choice(["user", "assistant", *template.controls]), "".join(draw.choices(bits, k=size % 9)))
-        for size in range(600)
-    ]
+    escapes = [ESCAPE, f"{ESCAPE}3c;", f"{ESCAPE}241b;"]
+    bits = [*template.controls, *"<[/s>|{\\$\né😀", *escapes, "INST]"]
+    roles = ["user", "assistant", *template.controls]
+    said = [(draw.choice(roles), "".join(draw.choices(bits, k=size % 9))) for size in range(600)]
     loss = "".join(text for role, text in said if role == "assistant")
     table = turns(spark, [(7, number, *turn) for number, turn in enumerate(said)][::-1])
     assert read_back(table, template) == {7: (said, loss)}
@@ -69,7 +68,8 @@ def test_control_strings_in_texts_survive_a_round_trip(spark, template):
 
 def test_adjacent_parts_cannot_spell_a_marker(spark):
     rows = [(1, 0, "assistant", [("</",), ("s>",), ("<",), ("",), ("|turn",), ("|>",)])]
-    table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text array<struct<text string>>")
+    schema = "conv_id long, turn int, role string, text array<struct<text string>>"
+    table = spark.createDataFrame(rows, schema)
     assert read_back(table) == {1: ([("assistant", "</s><|turn|>")], "</s><|turn|>")}
 
 
@@ -77,11 +77,13 @@ def test_nulls_ties_and_repeated_rows(spark):
     rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a")]
     rows += [(1, 2, "assistant", "twice")] * 2 + [(None, 0, "user", "lost")]
     said = [("", ""), ("user", "a"), ("user", "b"), *[("assistant", "twice")] * 2, ("user", "last")]
-    assert read_back(turns(spark, rows)) == {1: (said, "twicetwice"), None: ([("user", "lost")], "")}
+    expected = {1: (said, "twicetwice"), None: ([("user", "lost")], "")}
+    assert read_back(turns(spark, rows)) == expected
 
 
 def test_long_texts_and_endless_conversations(spark):
-    rows = [(1, turn, "assistant", f"é{turn}") for turn in range(30_000)] + [(2, 0, "user", "<" * 10**6)]
+    rows = [(1, turn, "assistant", f"é{turn}") for turn in range(30_000)]
+    rows.append((2, 0, "user", "<" * 10**6))
     table = turns(spark, rows)
     whole = read_back(table)
     assert whole[1][1] == "".join(text for *_, text in rows[:-1])

@@ -76,7 +76,8 @@ def test_toxicity_of_unlabelled_documents_in_any_language(toxic_corpus):
 
 def test_toxicity_of_odd_documents(spark, toxic_corpus):
     long = prose(1, 82) + " " + "ka lo " * 100_000
-    rows = [(1, None), (2, ""), (3, long), (4, f"{long} WAZZOCK snarfle"), *[(None, insulting(5))] * 2]
+    rows = [(1, None), (2, ""), (3, long), (4, f"{long} WAZZOCK snarfle")]
+    rows += [(None, insulting(5))] * 2
     scored = score_toxicity(documents(spark, rows), toxic_corpus[2])
     assert [round(row.score) for row in scored.collect()] == [0, 0, 0, 1, 1, 1]
     assert_carries_columns(scored.drop("score"))
@@ -85,13 +86,15 @@ def test_toxicity_of_odd_documents(spark, toxic_corpus):
 def test_each_language_gets_its_own_threshold(spark):
     rows = [("aa", 0.25, 1.0), ("aa", 0.1, 0.0), ("bb", 0.9, 1.0), ("bb", 0.7, 0.0)] * 5
     rows += [("cc", 1.0, 1.0), ("cc", 0.0, 0.0)] * 5 + [("rare", 0.2, 1.0), ("rare", 0.1, 0.0)]
-    thresholds = language_thresholds(frame(spark, rows, lang="string", score="double", label="double"))
+    scored = frame(spark, rows, lang="string", score="double", label="double")
+    thresholds = language_thresholds(scored)
     assert dict(thresholds.collect()) == {"aa": 0.25, "bb": 0.71, "cc": 0.5}
 
 
 def test_gradients_agree_with_finite_differences():
     draw = np.random.default_rng(0)
-    count, inputs = len(text_cnn.WIDTHS) * text_cnn.FILTERS_PER_WIDTH, text_cnn.SPAN * text_cnn.DIMENSIONS
+    count = len(text_cnn.WIDTHS) * text_cnn.FILTERS_PER_WIDTH
+    inputs = text_cnn.SPAN * text_cnn.DIMENSIONS
     shapes = [(50, text_cnn.DIMENSIONS), (count, inputs), count, count, 1]
     network = text_cnn.TextCnn(None, *[draw.normal(0, 0.3, shape) for shape in shapes])
     winners, labels = draw.integers(50, size=(6, count, text_cnn.SPAN, 2)), np.arange(6) % 2

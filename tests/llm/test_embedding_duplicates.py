@@ -33,7 +33,7 @@ def by_all_pairs(rows: list[tuple], threshold: float = 0.93) -> Counter:
     ]
     degrees = Counter(row for link in links for row in link)
     results = enumerate(zip(ids, least_ids(ids, links)))
-    return Counter((vec_id, degrees[row], least, vec_id == least) for row, (vec_id, least) in results)
+    return Counter((own, degrees[row], least, own == least) for row, (own, least) in results)
 
 
 def test_odd_vectors(spark):

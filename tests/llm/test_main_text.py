@@ -12,13 +12,15 @@ ONE, TWO, NOISE = (f"{prose(seed, 30)}, {prose(-seed, 30)}." for seed in (1, 2,
 STORY, TEXT = f"<h1>Title</h1><p>{ONE}</p><p>Ok.</p><p>{TWO}</p>", f"Title\n{ONE}\nOk.\n{TWO}"
 LINKS = "<ul>" + "<li><a href='/x'>Another story, elsewhere</a>" * 8 + "</ul>"
 COMMENTS = f"<article class='comment-body'><p>{NOISE}</p></article>" * 20
+UNSEEN = "<title>Tab</title><script>x='</p><p>'</script><style>p{}</style><!-- <p>no -->"
+SHARDS = [" ", *"< </ > /> <!-- p a li td div article h1 script = ' & x".split()]
 
 LAYOUTS = {
-    "marked": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article><footer>x",
-    "unmarked": f"<div>{LINKS}</div><div><div>{STORY}</div></div><div>All rights reserved.</div>",
+    "tags": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article><footer>x",
+    "no marks": f"<div>{LINKS}</div><div><div>{STORY}</div></div><div>All rights reserved.</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Contact us</table>",
     "long comments": f"<div class=post>{STORY}</div><section id=userComments>{COMMENTS}</section>",
-    "wrapped in a form": f"<form><div class='has-sidebar'><main>{STORY}</main><aside>{NOISE}</form>",
+    "in a form": f"<form><div class='has-sidebar'><main>{STORY}</main><aside>{NOISE}</form>",
     "clutter inside": (
         f"<article>{STORY}<div class='ad-slot'>{NOISE}</div><form><p>Sign up</form>{LINKS}"
         f"<p hidden>{NOISE}<p style='display: none'>{NOISE}<div role=alert>Cookies!</div></article>"
@@ -27,8 +29,8 @@ LAYOUTS = {
         f"<article><h1>Title</h1><section><p>{ONE}</section><section><p>Ok.<p>{TWO}</section>"
         "</article><article><p>A teaser for another story.</article>"
     ),
-    "siblings": f"<h1>Title</h1><div class=a><p>{ONE}<p>Ok.</div>{LINKS}<div class=a><p>{TWO}</div>",
-    "bare": f"<title>Tab</title><script>x='</p><p>'</script><style>p{{}}</style><!-- <p>no -->{STORY}",
+    "halves": f"<h1>Title</h1><div class=a><p>{ONE}<p>Ok.</div>{LINKS}<div class=a><p>{TWO}</div>",
+    "bare": UNSEEN + STORY,
     "deep": "<div>" * 20_000 + STORY + "</span>" * 20_000,
 }
 
@@ -58,7 +60,7 @@ def test_blocks_references_and_broken_markup(page, text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("< </ > /> <!-- p a li td div article h1 script = ' & x".split() + [" "])))
+@given(st.lists(st.sampled_from(SHARDS)))
 def test_any_markup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())

@@ -32,14 +32,16 @@ def by_counting(rows: list[tuple], size: int) -> Counter:
 
 
 def found(spans) -> Counter:
-    return Counter((*row[:2], tuple(map(tuple, row.spans)), bytes(row.kept)) for row in spans.collect())
+    rows = spans.collect()
+    return Counter((*row[:2], tuple(map(tuple, row.spans)), bytes(row.kept)) for row in rows)
 
 
 def test_odd_rows_and_exact_bounds(spark):
     passage, long = prose(1, 200).encode("ascii", "ignore").decode(), prose(2, 30_000)
     texts = [
         *[None, "", "short", "short", "a" * 200, "b" * 201, "ü" * 3000, "ab " * 67, "cd " * 68],
-        *[f"<{passage[:199]}>", f"({passage[:199]})", f"<{passage[300:500]}", f"{passage[300:500]})"],
+        *[f"<{passage[:199]}>", f"({passage[:199]})"],
+        *[f"<{passage[300:500]}", f"{passage[300:500]})"],
         *[passage[600:700], passage[700:800], passage[600:800]],
         *[f"{prose(3, 60)} | {prose(4, 9)} {prose(3, 60)}", long, edited(long, 1, 500)],
     ]
@@ -57,7 +59,7 @@ def test_anchors_too_common_for_one_task(spark, as_if_huge):
 
 
 def test_groups_list_all_occurrences(spark):
-    texts = [f"{prose(seed, 6)} {prose(99, 12 + seed % 3)} {prose(-seed, 6)}" for seed in range(1, 9)]
+    texts = [f"{prose(n, 6)} {prose(99, 12 + n % 3)} {prose(-n, 6)}" for n in range(1, 9)]
     texts = [text.encode() for text in [*texts, texts[0], "na" * 40]]
     docs = documents(spark, enumerate(text.decode() for text in texts))
     groups = defaultdict(list)

@@ -26,7 +26,8 @@ def by_forward_pass(model: UnigramModel, text: str) -> tuple[int, int]:
             if text[start:end] in model.costs
         ]
         if character not in model.costs:
-            options.append((best[-1][0] + model.unknown_cost, best[-1][1] + len(character.encode())))
+            cost, count = best[-1]
+            options.append((cost + model.unknown_cost, count + len(character.encode())))
         best.append(min(options))
     return best[-1]
 
