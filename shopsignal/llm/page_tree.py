@@ -129,7 +129,7 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
         if markup.start() > place:
             yield "text", page[place : markup.start()], ""
         place, tag = markup.end(), (markup["tag"] or "").lower()
-        if tag in RAW_TEXT and not markup["end"]:
+        if tag in RAW_TEXT and not (markup["end"] or markup["attributes"].endswith("/")):
             place = RAW_TEXT_ENDS[tag].search(page, place).end()
         elif tag:
             yield "end" if markup["end"] else "start", tag, markup["attributes"]

@@ -50,10 +50,11 @@ def test_layouts(layout):
         ("<p>cut off<a href=\"htt", "cut off"),
         ("<![if x]><p>&#" + "9" * 5000 + ";", "�"),
         ("plain text", "plain text"),
+        ("<svg><title/><text>icon</text></svg><iframe src='x'/><p>after", "after"),
         (f"<nav>menu</nav><div class=ad>{NOISE}</div><article></article>", ""),
         (LINKS, ""),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_blocks_references_and_broken_markup(page, text):
     assert main_text(page) == text
