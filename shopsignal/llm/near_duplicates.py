@@ -152,8 +152,12 @@ def _able_to_link(crowd: DataFrame, texts: DataFrame, similarity: Similarity) ->
 
 
 def _in_blocks(members: DataFrame, block_texts: int) -> DataFrame:
-    """Members with their `block` and the number of `blocks` that their circle needs."""
-    sizes = members.groupBy("leader").agg(F.ceil(F.sum("places") / block_texts).alias("blocks"))
+    """Members with their `block` and the number of `blocks` that their circle needs.
+
+    A text cannot be divided, so even the longest calls for no more than a block of its own.
+    """
+    places = F.sum(F.least("places", F.lit(block_texts)))
+    sizes = members.groupBy("leader").agg(F.ceil(places / block_texts).alias("blocks"))
     block = F.pmod(F.xxhash64("node"), "blocks")
     return members.join(stored(sizes), "leader").withColumn("block", block)
 
