@@ -87,5 +87,6 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # By its full name, the class takes one call into the JVM rather than one per package.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
