@@ -60,24 +60,11 @@ class ChangeTable:
 
     def add(self, changes: DataFrame, batch: str) -> None:
         """Upsert a batch's changes. A batch that is delivered again changes nothing."""
-        spark = changes.sparkSession
-        version = self.version(spark)
-        if version.batch == batch:
-            # A stateful stream still needs its batch to be computed.
-            changes.write.format("noop").mode("append").save()
-            return
-        parts = [*version.parts, self._write(changes)]
-        small = _comparable([size for _, size in parts])
-        if small >= PARTS_TO_COMPACT:
-            parts[-small:] = [self._write(self._merged(spark, parts[-small:]))]
-        self._publish(spark, Version(version.number + 1, batch, parts))
+        self._commit(changes, batch, keep=True)
 
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Make rows the table's whole content, unless the batch has done so already."""
-        spark = rows.sparkSession
-        version = self.version(spark)
-        if version.batch != batch:
-            self._publish(spark, Version(version.number + 1, batch, [self._write(rows)]))
+        self._commit(rows, batch, keep=False)
 
     def version(self, spark: SparkSession, number: int | None = None) -> Version:
         """The version with the given number, or else the latest."""
@@ -87,6 +74,19 @@ class ChangeTable:
             return Version()
         return Version(*json.loads(files.read_note(spark, f"{self.path}/{_note(number)}")))
 
+    def _commit(self, rows: DataFrame, batch: str, keep: bool) -> None:
+        spark = rows.sparkSession
+        version = self.version(spark)
+        if version.batch == batch:
+            # A stateful stream still needs its batch to be computed.
+            rows.write.format("noop").mode("append").save()
+            return
+        parts = [*(version.parts if keep else ()), self._write(rows)]
+        small = _comparable([size for _, size in parts])
+        if small >= PARTS_TO_COMPACT:
+            parts[-small:] = [self._write(self._merged(spark, parts[-small:]))]
+        self._publish(spark, Version(version.number + 1, batch, parts))
+
     def _merged(self, spark: SparkSession, parts: Sequence[tuple[str, int]]) -> DataFrame:
         rows = spark.read.schema(self.schema).parquet(*[f"{self.path}/{name}" for name, _ in parts])
         if not self.merges:
