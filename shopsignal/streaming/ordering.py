@@ -1,9 +1,9 @@
 """Holding events in keyed state until the watermark has passed them.
 
-State is keyed by stretches of the arrival number rather than by user or order. That number is
-unique, so a group never exceeds a fixed number of events, even if one key sends them all in one
-second. A group is touched only when it gains events or its event-time timeout says that some are
-due, and one with nothing left has no state.
+State is not keyed by user or order. The events that one input split brings in one micro-batch are
+dealt evenly into groups that never gain another. So a group is a fixed fraction of a split at
+most, even if one key sends all events in one second. It is touched again only when its event-time
+timeout says that some are due, and one with nothing left has no state.
 """
 
 import io
@@ -40,7 +40,7 @@ def start_in_order(
         due.write.format("noop").mode("append").save()
         return due
 
-    held = _held(events.where(timeline.placed()), timeline, run.group_events)
+    held = _held(events.where(timeline.placed()), timeline, run.groups_per_split)
     return run.start(held, stepwise(run, when_due, sink))
 
 
@@ -67,15 +67,16 @@ def release(
         state.setTimeoutTimestamp(int(events[time][~due].min()) * 1000 + 999)
 
 
-def _held(events: DataFrame, timeline: Timeline, group_events: int) -> DataFrame:
+def _held(events: DataFrame, timeline: Timeline, groups_per_split: int) -> DataFrame:
     fields = events.drop(CLOCK).schema
     # Pandas turns integers with nulls among them into floats, which would corrupt large ids.
     never_null = {*timeline.keys, timeline.time, timeline.seq}
     integers = {field.name for field in fields if isinstance(field.dataType, IntegralType)}
     rows = events.withColumns({name: F.col(name).cast("string") for name in integers - never_null})
     arrays = ", ".join(f"`{name}` array<{kind}>" for name, kind in rows.drop(CLOCK).dtypes)
+    share = F.pmod(F.xxhash64(timeline.seq), F.lit(groups_per_split))
     return (
-        rows.withColumn("_group", F.col(timeline.seq) - F.pmod(timeline.seq, F.lit(group_events)))
+        rows.withColumn("_group", F.xxhash64(F.current_timestamp(), F.spark_partition_id(), share))
         .groupBy("_group")
         .applyInPandasWithState(
             partial(release, timeline.time),

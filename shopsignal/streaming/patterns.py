@@ -48,7 +48,8 @@ def followed_by(
     events = events.select(*timeline.keys, *timeline.fields(events), *flags)
     events = step.with_carried("open", events)
     matches = sequences.followed_by(events, timeline, F.col("_opens"), F.col("_closes"), within)
-    matches = step.cached(matches.withColumn("closing", F.when(F.col("in_time"), F.col("closing"))))
+    closing = F.when(F.col("in_time"), F.col("closing"))
+    matches = step.divided(matches.withColumn("closing", closing))
 
     settled = F.col("in_time") | (F.col("opening")[timeline.time] + within <= step.end)
     waiting = matches.where(~settled).select(*timeline.keys, "opening.*")
@@ -63,7 +64,7 @@ def preceded_by(
 
     Only each key's latest cause is carried, for as long as an effect could still follow it.
     """
-    causes = step.cached(step.with_carried("causes", causes.select(*timeline.keys, timeline.time)))
+    causes = step.divided(step.with_carried("causes", causes.select(*timeline.keys, timeline.time)))
     latest = causes.groupBy(*timeline.keys).agg(F.max(timeline.time).alias(timeline.time))
     step.carry("causes", latest.where(F.col(timeline.time) + within > step.end))
     return sequences.preceded_by(effects, causes, timeline, within)
@@ -73,7 +74,7 @@ def cooldowns(events: DataFrame, timeline: Timeline, period: int, step: Step) ->
     """Each quiet period once it is over; see `operators.sequences.cooldowns`."""
     events = events.select(*timeline.keys, timeline.time, timeline.seq)
     events = step.with_carried("cooldowns", events.withColumn("size", F.lit(1).cast("bigint")))
-    periods = step.cached(sequences.cooldowns(events, timeline, period))
+    periods = step.divided(sequences.cooldowns(events, timeline, period))
     over = F.col(timeline.time) + period <= step.end
     step.carry("cooldowns", periods.where(~over))
     return periods.where(over)

@@ -27,7 +27,7 @@ ANY_DISORDER = LAST_EVENT_TIME
 # The time that the end of input stands for: past every deadline, whatever the allowance.
 END_OF_TIME = 4 * LAST_EVENT_TIME
 
-GROUP_EVENTS = 1 << 15
+GROUPS_PER_SPLIT = 32
 LOG_WAIT_SECONDS = 30
 
 # Used unless the session says otherwise. State lives on disk rather than on the heap, sessions
@@ -62,13 +62,13 @@ class StreamRun:
 
     `batch_limit` caps the files, or Kafka records, of a micro-batch. State is kept in
     `partitions` stores, as many as the session's parallelism unless the first start says otherwise.
-    Patterns hold back events in groups of at most `group_events`.
+    Patterns hold back the events of each input split in `groups_per_split` groups.
     """
 
     checkpoint: str
     until: Until = Until.STOPPED
     batch_limit: int | None = None
-    group_events: int = GROUP_EVENTS
+    groups_per_split: int = GROUPS_PER_SPLIT
     partitions: int | None = None
 
     def once(self, spark: SparkSession, name: str, step: Callable[[], Any]) -> Any:

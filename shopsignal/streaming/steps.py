@@ -28,6 +28,11 @@ class Step:
     tables: dict[str, ChangeTable]
     cleanup: ExitStack
 
+    @property
+    def is_last(self) -> bool:
+        """Whether the input has ended, so that nothing needs to be carried."""
+        return self.end >= END_OF_TIME - ANY_DISORDER
+
     def passes(self, time: Column) -> Column:
         """True for the seconds that this step completes."""
         return (time >= self.start) & (time < self.end)
@@ -39,14 +44,18 @@ class Step:
         return rows.unionByName(carried)
 
     def carry(self, name: str, rows: DataFrame) -> None:
-        """Leave rows for the next step's `with_carried`. The end of input has no next step."""
-        if self.end < END_OF_TIME - ANY_DISORDER:
+        """Leave rows for the next step's `with_carried`."""
+        if not self.is_last:
             self.tables[name].replace(rows, self.batch)
 
     def cached(self, rows: DataFrame) -> DataFrame:
         """Keep rows on the executors until the step is over."""
         return self.cleanup.enter_context(cached(rows))
 
+    def divided(self, rows: DataFrame) -> DataFrame:
+        """Rows that are partly carried and partly delivered; cached if this step does both."""
+        return self.cached(rows) if self.start < self.end and not self.is_last else rows
+
 
 Rule = Callable[[DataFrame, Step], DataFrame]
 

@@ -58,9 +58,7 @@ def start_ranking(
         rising = top_n(changed.where(end > step.start), key, top).drop(RANK)
         known = step.with_carried("leaders", rising).repartition(WINDOW_END)
         totals = known.groupBy(WINDOW_END, key).agg(F.max("cnt").alias("cnt"))
-        leaders = top_n(totals, key, top)
-        if step.start < step.end:
-            leaders = step.cached(leaders)
+        leaders = step.divided(top_n(totals, key, top))
         step.carry("leaders", leaders.where(end > step.end).drop(RANK))
         return leaders.where(end <= step.end)
 

@@ -134,7 +134,7 @@ def test_result_is_whole_and_single(spark, tmp_path, feeds, job, inputs, tables,
     sources = [open_topic(paths[0])] if inputs == TOPIC else paths
     arguments = [spark, *sources, *[str(tmp_path / table) for table in tables]]
     options = {} if job in NEVER_LATE else {"max_disorder": DISORDER}
-    run = StreamRun(str(tmp_path / "checkpoint"), Until.CAUGHT_UP, group_events=30)
+    run = StreamRun(str(tmp_path / "checkpoint"), Until.CAUGHT_UP, groups_per_split=3)
 
     def deliver_rows(part: slice) -> None:
         for name, path in zip(inputs, paths):
@@ -145,7 +145,7 @@ def test_result_is_whole_and_single(spark, tmp_path, feeds, job, inputs, tables,
     deliver_rows(slice(180, None))
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         job(*arguments, CrashingRun(run.checkpoint, run.until), **options)
-    job(*arguments, replace(run, until=Until.END_OF_INPUT, group_events=50), **options)
+    job(*arguments, replace(run, until=Until.END_OF_INPUT, groups_per_split=5), **options)
 
     read = READERS.get(job, lambda spark, path: spark.read.parquet(path))
     outputs = [read(spark, str(path)) for path in tmp_path.glob("out*")]

@@ -4,7 +4,6 @@ All events are made up. Each of the many keys has a random timeline of its own.
 """
 
 import random
-from collections import Counter
 from contextlib import ExitStack
 from dataclasses import replace
 
@@ -26,7 +25,7 @@ from shopsignal.streaming.steps import Step
 from shopsignal.streaming.windows import closed_counts
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.tables import numbered, write_tables
+from tests.support.tables import deliver, numbered, write_tables
 
 BY_KEY = Timeline(["key"])
 A, B = "kind = 'a'", "kind = 'b'"
@@ -120,14 +119,19 @@ def test_a_third_of_all_events_on_one_key_in_one_second(
     address = ["192.0.2.1"] * (feed is LOGIN_EVENTS)
     places = [(0, 50) if n % 3 == 0 else (1 + n % 700, chance.randrange(100)) for n in range(9000)]
     rows = numbered((key, *address, chance.choice(kinds), time) for key, time in places)
-    data_dir = write_tables(tmp_path / "data", **{feed.name: rows})
+    data_dir = write_tables(tmp_path / "data")
+    for first in range(0, len(rows), 3000):
+        sparse = [(seq * 10**7, *event) for seq, *event in rows[first : first + 3000]]
+        deliver(feed.path(data_dir), feed, sparse)
     sinks = [str(tmp_path / f"out{number}") for number in range(outputs)]
-    run = StreamRun(str(tmp_path / "checkpoint"), Until.CAUGHT_UP, group_events=500)
+    run = StreamRun(str(tmp_path / "checkpoint"), Until.CAUGHT_UP, groups_per_split=6)
 
-    job(spark, feed.path(data_dir), *sinks, run, max_disorder=1000)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        job(spark, feed.path(data_dir), *sinks, run, max_disorder=1000)
     state = spark.read.format("statestore").load(f"{run.checkpoint}/query")
     groups = state.select("value.groupState.events").collect()
-    assert Counter(len(pa.ipc.open_stream(held).read_all()) for (held,) in groups) == {500: 18}
+    sizes = [len(pa.ipc.open_stream(held).read_all()) for (held,) in groups]
+    assert sizes == pytest.approx([500] * 18, rel=0.2)
 
     last_run = replace(run, until=Until.END_OF_INPUT)
     job(spark, feed.path(data_dir), *sinks, last_run, max_disorder=1000)
