@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shopsignal.llm.arrays import as_lists, from_lists
 from shopsignal.llm.batches import broadcast_model, map_texts, slices
 from shopsignal.llm.bpe_model import SHORT_WORD, BpeModel
-from shopsignal.llm.steps import text_or_empty
+from shopsignal.llm.steps import stored, text_or_empty
 from shopsignal.llm.transducer import Transducer
 from shopsignal.llm.words import split_before_spaces
 from shopsignal.sources import files
@@ -83,11 +83,22 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def _publish_lexicon(docs: DataFrame, model: BpeModel, lexicon_words: int) -> str:
     """Compile the lexicon into the shared folder; executors, also new ones, fetch it by name."""
     spark = docs.sparkSession
-    useful = word_counts(docs).where((F.octet_length("word") <= SHORT_WORD) & (F.col("count") > 1))
-    frequent = useful.orderBy(F.desc("count"), "word").limit(lexicon_words)
-    words = frequent.toArrow()["word"].combine_chunks()
+    words = _frequent_words(docs, lexicon_words)
     entries = zip(words.cast(pa.binary()).to_pylist(), model.encode(words).to_pylist())
     path = files.qualified(spark, new_folder(spark, "lexicon"))
     files.write_bytes(spark, path, Transducer.compile(entries).to_bytes())
     spark.sparkContext.addFile(path)
     return os.path.basename(path)
+
+
+def _frequent_words(docs: DataFrame, most: int) -> pa.Array:
+    """The most frequent short words: all that occur more often than the first that does not fit.
+
+    The cut comes from a histogram of counts, so no task has to merge the tops of all others.
+    """
+    count, short = F.col("count"), F.octet_length("word") <= SHORT_WORD
+    repeated = stored(word_counts(docs).where(short & (count > 1)))
+    histogram = repeated.groupBy(count).agg(F.count("*").alias("words")).toPandas()
+    histogram = histogram.sort_values("count", ascending=False)
+    too_rare = max(histogram["count"][histogram["words"].cumsum() > most], default=0)
+    return repeated.where(count > too_rare).toArrow()["word"].combine_chunks()
