@@ -15,30 +15,53 @@ from shopsignal.llm.arrays import bounds_of, changes
 SLICE_BYTES = 4 << 20
 # What even the shortest text counts for, so that a slice also has a bounded number of rows.
 LEAST_ROW_BYTES = 1 << 10
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(texts: pa.Array) -> list[slice]:
-    """Stretches of whole texts, each exceeding `SLICE_BYTES` by less than its last text."""
-    sizes = np.maximum(pc.binary_length(texts).to_numpy(), LEAST_ROW_BYTES)
-    starts = np.flatnonzero(changes(bounds_of(sizes)[:-1] // SLICE_BYTES)).tolist()
+    """Even stretches of whole texts, each exceeding `SLICE_BYTES` by less than its last text."""
+    bounds = bounds_of(np.maximum(pc.binary_length(texts).to_numpy(), LEAST_ROW_BYTES))
+    count = bounds[-1] // SLICE_BYTES + 1
+    starts = np.flatnonzero(changes(bounds[:-1] * count // max(bounds[-1], 1))).tolist()
     return list(map(slice, starts, [*starts[1:], len(texts)]))
 
 
+def sliced(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """A task's rows in slices by a column of texts without nulls."""
+    for batch in batches:
+        for part in slices(batch[column]):
+            yield batch[part]
+    release_memory()
+
+
 def map_texts(text: Column | str, function: Callable[[pa.Array], Mapping], fields: str) -> Column:
     """A struct for each text, from a function that turns a slice of texts into named columns.
 
     `fields` is the struct's schema. The function gets null texts as empty ones.
+
+    Both the JVM and the worker keep buffers as large as the largest batch they have exchanged. So
+    unless the session has chosen a size, its Arrow batches are limited to that of a slice.
     """
+    settings = SparkSession.active().conf
+    if settings.get(ARROW_BATCH_BYTES, None) is None:
+        settings.set(ARROW_BATCH_BYTES, SLICE_BYTES)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             texts = batch.fill_null("") if batch.null_count else batch
             for part in slices(texts):
                 yield pa.record_batch(function(texts[part])).to_struct_array()
+        release_memory()
 
     return F.arrow_udf(over_slices, f"struct<{fields}>")(text)
 
 
+def release_memory() -> None:
+    """Hand freed memory back, or a worker would sit on its peak while it waits for more work."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     """Send a model of bounded size to each executor once, together with the code of its class."""
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.llm.arrays import as_lists, from_lists
-from shopsignal.llm.batches import broadcast_model, map_texts, slices
+from shopsignal.llm.batches import broadcast_model, map_texts, sliced
 from shopsignal.llm.bpe_model import SHORT_WORD, BpeModel
 from shopsignal.llm.steps import stored, text_or_empty
 from shopsignal.llm.transducer import Transducer
@@ -70,8 +70,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """Each `word` of the corpus as it is written, with its leading spaces, and its `count`."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
-            words = split_before_spaces(texts)
+        for rows in sliced(batches, "text"):
+            words = split_before_spaces(rows["text"])
             counts = np.bincount(words.codes)
             yield pa.record_batch({"word": words.distinct.cast(pa.string()), "count": counts})
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shopsignal.llm.arrays import as_lists
-from shopsignal.llm.batches import map_texts
+from shopsignal.llm.batches import map_texts, release_memory
 from shopsignal.llm.components import distinct_nodes, with_components
 from shopsignal.llm.shingles import Similarity, sketch
 from shopsignal.llm.steps import document_key, packed, stored
@@ -26,6 +26,7 @@ from shopsignal.llm.steps import document_key, packed, stored
 BLOCK_TEXTS = 512
 # A text takes one place in a block for every so many bytes, and one at least.
 BYTES_PER_PLACE = 4096
+LARGE_TILE_BYTES = 1 << 18
 
 
 def near_duplicate_groups(
@@ -170,6 +171,8 @@ def _verified(tiles: DataFrame, similarity: Similarity, *tile: str) -> DataFrame
         order = np.lexsort((nodes, nodes != leader))
         nodes = nodes[order]
         roots = nodes[similarity.roots(members["text"].combine_chunks().take(order))]
+        if members.nbytes > LARGE_TILE_BYTES:
+            release_memory()
         linked = nodes != roots
         return pa.table({"leader": leader[linked], "node": nodes[linked], "root": roots[linked]})
 

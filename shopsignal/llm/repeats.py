@@ -25,7 +25,7 @@ from xxhash import xxh3_128_hexdigest
 
 from shopsignal.llm.anchors import Anchoring
 from shopsignal.llm.arrays import from_lists, gathered, ranges
-from shopsignal.llm.batches import map_texts, slices, text_bytes
+from shopsignal.llm.batches import map_texts, release_memory, sliced, text_bytes
 from shopsignal.llm.spans import bytes_within, merged, span, uncovered, using
 from shopsignal.llm.steps import digest, document_key, packed, stored, text_or_empty
 from shopsignal.llm.suffix_array import SuffixArray
@@ -147,7 +147,7 @@ def _anchors(anchoring: Anchoring, texts: pa.Array) -> dict:
 
 
 def _cut(anchoring: Anchoring, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in (batch[part] for batch in batches for part in slices(batch["data"])):
+    for texts in sliced(batches, "data"):
         data, bounds = text_bytes(texts["data"])
         segments = anchoring.segments(data, bounds)
         wanted = pd.Index(segments.anchor).isin(from_lists(texts["wanted"])[0])
@@ -171,6 +171,7 @@ def _scanned(segments: DataFrame, min_bytes: int, task_segments: int, report: Re
         data, bounds = text_bytes(group["data"].combine_chunks())
         suffixes = SuffixArray.of(data, bounds, group["copied"].to_numpy(), min_bytes)
         starts, ends, names = report(suffixes, data)
+        release_memory()
         segment = np.searchsorted(bounds, starts, "right") - 1
         place = {"start": starts - bounds[segment], "end": ends - bounds[segment]}
         return pa.table({"key": group["key"].take(segment), **place, "repeat_id": names})
