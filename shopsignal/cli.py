@@ -29,7 +29,12 @@ from shopsignal.plans.logins.follow_ups import (
     run_most_alerted_users,
     run_suspect_purchases,
 )
-from shopsignal.plans.logins.live import run_guessed_passwords, run_login_bursts, run_login_pairs
+from shopsignal.plans.logins.live import (
+    run_guessed_passwords,
+    run_login_bursts,
+    run_login_pairs,
+    run_new_addresses,
+)
 from shopsignal.plans.orders.live import run_order_status, run_order_timeouts
 from shopsignal.plans.orders.settlement import backfill_order_outcomes, settle_orders
 from shopsignal.plans.shoppers.audience import summarize_audiences
@@ -65,6 +70,7 @@ COMMANDS: dict[str, Callable] = {
     "url-counts": run_url_counts,
     "hourly-urls": run_hourly_urls,
     "guessed-passwords": run_guessed_passwords,
+    "new-addresses": run_new_addresses,
     "login-notifications": run_login_notifications,
     "most-alerted-users": run_most_alerted_users,
     "suspect-purchases": run_suspect_purchases,

@@ -6,6 +6,7 @@ QUERIES = (
     live.login_fail_burst_job,
     live.login_fail_pair_job,
     live.success_after_failures_stream,
+    live.new_address_sign_ins_stream,
     history.login_fail_bursts_backfill,
     history.login_fail_pairs_backfill,
     history.login_fail_runs,

@@ -12,11 +12,13 @@ from shopsignal.plans.logins.alerts import (
     FAIL,
     PAIR_WITHIN,
     failed,
+    has_address,
     pair_stages,
     succeeded,
 )
 from shopsignal.sources.feeds import LOGIN_EVENTS
 from shopsignal.streaming import patterns
+from shopsignal.streaming.novelty import start_first_sightings
 from shopsignal.streaming.ordering import start_in_order
 from shopsignal.streaming.replay import replayed
 from shopsignal.streaming.runs import StreamRun
@@ -31,6 +33,7 @@ PAIR_ALERT_SCHEMA = "user_id bigint, first_ip string, event_type string"
 GUESS_ALERT_SCHEMA = (
     "seq bigint, user_id bigint, ip string, event_time bigint, first_fail_time bigint"
 )
+ADDRESS_ALERT_SCHEMA = "seq bigint, user_id bigint, ip string, event_time bigint, known_ips bigint"
 
 
 def run_login_bursts(
@@ -107,6 +110,24 @@ def run_guessed_passwords(
     return start_in_order(run, logins, BY_USER, alerts, open_sink(sink))
 
 
+def run_new_addresses(
+    spark: SparkSession, source: str, sink: str, run: StreamRun, *, max_disorder: int = 0
+) -> StreamingQuery:
+    """Alert when an account is signed in to from an address that is new to it.
+
+    This catches stolen passwords, which cause no failure. Only a success makes an address known,
+    and it stays known for ever. An account's first address raises no alert. A late sign-in is
+    judged against all addresses that were known when it arrived.
+    """
+
+    def alert(firsts: DataFrame, batch: str) -> None:
+        open_sink(sink)(firsts.where(F.col("known_ips") > 0), batch)
+
+    logins = LOGIN_EVENTS.stream(spark, source, run.batch_limit)
+    sign_ins = run.watermarked(logins, max_disorder, keep=succeeded() & has_address())
+    return start_first_sightings(run, sign_ins, BY_USER, "ip", "known_ips", alert)
+
+
 def login_fail_burst_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The burst alerts from streaming the login history to its end."""
     return replayed(spark, run_login_bursts, LOGIN_EVENTS.path(data_dir), BURST_ALERT_SCHEMA)
@@ -120,3 +141,8 @@ def login_fail_pair_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def success_after_failures_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely guessed passwords from streaming the login history to its end."""
     return replayed(spark, run_guessed_passwords, LOGIN_EVENTS.path(data_dir), GUESS_ALERT_SCHEMA)
+
+
+def new_address_sign_ins_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sign-ins from new addresses from streaming the login history to its end."""
+    return replayed(spark, run_new_addresses, LOGIN_EVENTS.path(data_dir), ADDRESS_ALERT_SCHEMA)

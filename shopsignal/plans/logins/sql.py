@@ -141,3 +141,12 @@ WITH RECURSIVE links AS MATERIALIZED (
   FROM members JOIN links USING (user_id) GROUP BY ring_id
 )
 SELECT user_id, ring_id, ring_users, ring_ips FROM members JOIN rings USING (ring_id)"""
+
+NEW_ADDRESS_SIGN_INS = f"""
+SELECT seq, user_id, ip, event_time, row_number() OVER account - 1 AS known_ips
+FROM (
+  {LOGINS} AND event_type = 'success' AND ip <> ''
+  QUALIFY row_number() OVER (PARTITION BY user_id, ip ORDER BY event_time, seq) = 1
+)
+{BY_USER}
+QUALIFY known_ips > 0"""

@@ -56,6 +56,7 @@ SQL = {
     "login_fail_pairs_backfill": logins.FAILURE_PAIRS,
     "login_fail_runs": logins.FAILURE_RUNS,
     "success_after_failures_stream": logins.GUESSED_PASSWORDS,
+    "new_address_sign_ins_stream": logins.NEW_ADDRESS_SIGN_INS,
     "password_spray_ips": logins.SPRAYING_ADDRESSES,
     "login_detector_comparison": logins.DETECTOR_COMPARISON,
     "login_alert_cooldown_stream": logins.NOTIFICATIONS,

@@ -51,6 +51,7 @@ JOBS = [
     (logins.run_login_bursts, LOGINS, ONE, logins_sql.BURST_ALERTS),
     (logins.run_login_pairs, LOGINS, ONE, logins_sql.PAIR_ALERTS),
     (logins.run_guessed_passwords, LOGINS, ONE, logins_sql.GUESSED_PASSWORDS),
+    (logins.run_new_addresses, LOGINS, ONE, logins_sql.NEW_ADDRESS_SIGN_INS),
     (follow_ups.run_login_notifications, LOGINS, ONE, logins_sql.NOTIFICATIONS),
     (follow_ups.run_most_alerted_users, LOGINS, ONE, logins_sql.MOST_ALERTED_USERS),
     (follow_ups.run_suspect_purchases, LOGINS + BEHAVIOR, ONE, logins_sql.SUSPECT_PURCHASES),
@@ -118,7 +119,7 @@ def feeds() -> dict[str, list[tuple]]:
         "behavior_events": numbered(map(behavior, times())),
         "access_lines": numbered(access_line(time, f"/{pick('aaabbcd')}") for time in times()),
         "login_events": numbered(
-            (pick([1, 1, 2]), "192.0.2.1", pick(["fail"] * 3 + ["success"]), time)
+            (pick([1, 1, 2]), f"192.0.2.{time % 23}", pick(["fail"] * 3 + ["success"]), time)
             for time in times()
         ),
         "order_events": numbered(
