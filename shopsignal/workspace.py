@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.session import is_local
+from shopsignal.session import default_settings, is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -21,6 +21,9 @@ DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # What a field is taken to need in a hash table, apart from its text.
 FIELD_BYTES = 16
 
+# Cached rows are read only a few times, which does not repay compressing them.
+PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without one."""
@@ -61,7 +64,8 @@ def written(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block; lost parts are recomputed."""
-    rows.persist()
+    with default_settings(rows.sparkSession, PLAIN_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:
