@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
@@ -44,13 +44,14 @@ def repeat_groups(
 ) -> DataFrame:
     """Every occurrence of every maximal repeat: `repeat_id`, `doc_id`, `start` and `end` in bytes.
 
-    Rows with one `repeat_id` are all the places where one string occurs. Repeats are maximal
-    within segments, so a long passage comes as a chain of overlapping groups. A long periodic
-    stretch has quadratically many occurrences; of these, those within one segment are listed.
+    Rows with one `repeat_id` are all the places where one string occurs. A passage of any length
+    is one group, unless a part of it occurs in further places: then that part is a group, and
+    what lies on either side may be one each. A long periodic stretch has quadratically many
+    occurrences; of these, those within one segment are listed.
     """
-    found = _found(docs, min_bytes, task_segments, _occurrences)
+    found = stored(_found(docs, min_bytes, task_segments, _occurrences).distinct())
     ids = docs.select("doc_id", document_key().alias("key"))
-    return ids.join(stored(found.distinct()), "key").select("repeat_id", "doc_id", "start", "end")
+    return ids.join(_across_segments(found), "key").select("repeat_id", "doc_id", "start", "end")
 
 
 def repeated_spans(
@@ -90,6 +91,36 @@ def _with_spans(docs: DataFrame, min_bytes: int, task_segments: int) -> DataFram
     return packed(docs).join(stored(found.groupBy("key").agg(spans)), "key", "left")
 
 
+def _across_segments(found: DataFrame) -> DataFrame:
+    """Occurrences of repeats, with the pieces that segments cut a long one into joined again.
+
+    Such pieces overlap, and their occurrences have one layout: the same texts at the same
+    distances. All pieces of a layout begin in one text, which bounds the rows of a window.
+    """
+    firsts = found.groupBy("repeat_id").agg(
+        F.min(F.struct("key", "start"))["start"].alias("first"),
+        F.max(F.col("end") - F.col("start")).alias("length"),
+    )
+    distance = F.col("start") - F.col("first")
+    layout = F.array([F.bit_xor(F.xxhash64(F.lit(seed), "key", distance)) for seed in range(2)])
+    pieces = found.join(stored(firsts), "repeat_id").groupBy(firsts.columns)
+    pieces = pieces.agg(layout.alias("layout")).withColumn("last", F.col("first") + F.col("length"))
+
+    along = Window.partitionBy("layout").orderBy("first", "repeat_id")
+    reached = F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    wholes = (
+        pieces.withColumn("gap", F.col("first") > reached)
+        .withColumn("run", F.count_if("gap").over(along))
+        .groupBy("layout", "run")
+        .agg(
+            F.min(F.struct("first", "repeat_id"))["repeat_id"].alias("repeat_id"),
+            (F.max("last") - F.min("first")).alias("length"),
+        )
+    )
+    joined = found.join(stored(wholes), "repeat_id")
+    return stored(joined.withColumn("end", F.col("start") + F.col("length")).drop("length"))
+
+
 def _found(docs: DataFrame, min_bytes: int, task_segments: int, report: Report) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("a repeat has at least one byte")

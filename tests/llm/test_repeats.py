@@ -87,6 +87,16 @@ def test_groups_list_all_occurrences(spark):
     assert covered == {(row[0], at) for row in expected for one in row[2] for at in range(*one)}
 
 
+def test_a_long_passage_is_one_group(spark):
+    one, other = prose(1, 2000), prose(2, 300)
+    texts = [f"a{one}b{other}c", f"d{one}e{other}f", f"gg{prose(3, 90)}h{prose(3, 90)}", None]
+    docs, groups = documents(spark, enumerate(texts)), defaultdict(list)
+    for repeat_id, doc_id, start, end in repeat_groups(docs).collect():
+        groups[repeat_id].append((doc_id, texts[doc_id].encode()[start:end].decode()))
+    expected = [[(0, one), (1, one)], [(0, other), (1, other)], [(2, prose(3, 90))] * 2]
+    assert sorted(map(sorted, groups.values())) == sorted(expected)
+
+
 def test_removal_leaves_valid_text(spark):
     passage = prose(1, 60)
     rows = [(1, f"a©{passage}😀b"), (2, f"cé{passage}😁d"), (3, None), (4, passage), (None, "clean")]
@@ -97,6 +107,7 @@ def test_removal_leaves_valid_text(spark):
 
 def test_an_empty_table(spark):
     assert repeated_spans(documents(spark, [])).count() == 0
+    assert repeat_groups(documents(spark, [])).count() == 0
 
 
 @settings(max_examples=150, deadline=None)
