@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.times import HOUR
 from shopsignal.operators.timeline import SLICE, Slices, Timeline
+from shopsignal.session import parallelism
 
 ANCHOR_TIME = "anchor_time"
 
@@ -45,7 +46,11 @@ def burst_members(events: DataFrame, timeline: Timeline, gap: int, min_events: i
 
 
 def _anchored_seconds(events: DataFrame, timeline: Timeline, gap: int) -> DataFrame:
-    """One row per key and second, in the slice that holds its anchor."""
+    """One row per key and second, in the slice that holds its anchor.
+
+    These rows compress to a few bytes each, yet take hundreds to sort and group. Spark would merge
+    millions of them into one task by their shuffled size, so the number of tasks is given.
+    """
     seconds = (
         events.where(timeline.placed())
         .groupBy(*timeline.keys, timeline.time)
@@ -59,6 +64,7 @@ def _anchored_seconds(events: DataFrame, timeline: Timeline, gap: int) -> DataFr
     recent = Window.partitionBy(*timeline.keys, SLICE).orderBy(timeline.time).rangeBetween(-gap, 0)
     return (
         slices.assign(seconds, timeline.time)
+        .repartition(parallelism(events.sparkSession), *timeline.keys, SLICE)
         .withColumn(ANCHOR_TIME, F.min(timeline.time).over(recent))
         .where(slices.owns(ANCHOR_TIME))
     )

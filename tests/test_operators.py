@@ -15,6 +15,7 @@ from shopsignal.operators.scans import OrderedScan
 from shopsignal.operators.sequences import consecutive, followed_by
 from shopsignal.operators.timeline import Timeline
 from shopsignal.operators.windows import window_aggregates, window_distinct, window_totals
+from shopsignal.session import SHUFFLE_PARTITIONS
 from tests.support import brute_force
 from tests.support.compare import rows_of
 
@@ -112,6 +113,15 @@ def test_bursts(events, rows, gap, min_events):
     assert rows_of(found) == brute_force.bursts(rows, gap, min_events)
 
 
+def test_bursts_are_spread_over_all_tasks_however_small_their_shuffle(spark, events, rows):
+    session = spark.newSession()
+    session.conf.set(SHUFFLE_PARTITIONS, 12)
+    found = bursts(session.createDataFrame(rows, events.schema), TIMELINE, 2, 2)
+    found = found.select("first.seq", "anchor_time", "size")
+    assert found.rdd.getNumPartitions() == 12
+    assert rows_of(found) == brute_force.bursts(rows, 2, 2)
+
+
 def test_running_values_are_carried_across_pieces(either_way, events, rows):
     rare = F.when(F.col("seq") % 50 == 0, F.col("seq"))
     scanned = OrderedScan.fit(events, TIMELINE).before(events, {"last": rare}, {"total": rare})
