@@ -1,5 +1,7 @@
 """Streaming jobs on typed behavior events."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +17,7 @@ from shopsignal.plans.shoppers.activity import (
     CART_DEADLINE,
     VISIT_PAUSE,
 )
+from shopsignal.session import in_small_splits
 from shopsignal.sources.feeds import BEHAVIOR_EVENTS
 from shopsignal.streaming import patterns
 from shopsignal.streaming.ordering import start_in_order
@@ -22,7 +25,7 @@ from shopsignal.streaming.replay import Replay, replayed
 from shopsignal.streaming.runs import ANY_DISORDER, CLOCK, StreamRun
 from shopsignal.streaming.sinks import open_sink, split_by
 from shopsignal.streaming.steps import Step
-from shopsignal.streaming.windows import sessions
+from shopsignal.streaming.windows import SESSION_SPLIT_BYTES, sessions
 
 BOUGHT, ABANDONED = "bought", "abandoned"
 
@@ -80,7 +83,8 @@ def run_shopper_visits(
     max_disorder: int = 0,
 ) -> StreamingQuery:
     """Write each visit of a shopper once, when a silence longer than the gap has ended it."""
-    events = BEHAVIOR_EVENTS.stream(spark, source, run.batch_limit)
+    read = partial(BEHAVIOR_EVENTS.stream, path=source, batch_limit=run.batch_limit)
+    events = in_small_splits(spark, read, SESSION_SPLIT_BYTES)
     measures = {
         "start_time": F.min(EVENT_TIME),
         "end_time": F.max(EVENT_TIME),

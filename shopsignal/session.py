@@ -1,11 +1,13 @@
 """Creating a Spark session and reading the settings that jobs size themselves by."""
 
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 def build_session(app_name: str = "shopsignal") -> SparkSession:
@@ -49,3 +51,29 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def in_small_splits(
+    spark: SparkSession, read: Callable[[SparkSession], DataFrame], most_bytes: int
+) -> DataFrame:
+    """The stream that `read` opens, with at most about `most_bytes` of its files to a task.
+
+    Every micro-batch takes its split size from the session that opened the stream. So a copy of
+    the session opens it and hands it over through a view, and other readers stay as they are.
+    """
+    reader = spark.newSession()
+    for name, value in spark.conf.getAll.items() - reader.conf.getAll.items():
+        reader.conf.set(name, value)
+    reader.conf.set(SPLIT_BYTES, min(most_bytes, _as_bytes(spark.conf.get(SPLIT_BYTES))))
+    view = f"shopsignal_{uuid.uuid4().hex}"
+    read(reader).createGlobalTempView(view)
+    try:
+        return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def _as_bytes(size: str) -> int:
+    """The value of a setting such as `4096`, `4096b`, `16m` or `1GB`."""
+    size = size.strip().lower().removesuffix("b")
+    return int(size.rstrip("kmgtp")) * 1024 ** ("kmgtp".find(size[-1]) + 1)

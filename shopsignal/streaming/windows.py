@@ -15,6 +15,8 @@ from shopsignal.streaming.sinks import Sink
 from shopsignal.streaming.steps import Step, stepwise
 
 MOST_WINDOWS_PER_BUNDLE = 24
+# Sorting a split's events into sessions takes some thirty times their size as Parquet.
+SESSION_SPLIT_BYTES = 8 * 1024 * 1024
 
 
 def changed_counts(events: DataFrame, window: SlidingWindow, key: str, run: StreamRun) -> DataFrame:
@@ -82,7 +84,8 @@ def sessions(
 ) -> DataFrame:
     """Aggregate each key's runs of events with no pause longer than `gap` seconds.
 
-    A session comes out once, when the watermark shows that it can no longer be extended.
+    A session comes out once, when the watermark shows that it can no longer be extended. Each task
+    first merges the events that it reads, so read files in splits of `SESSION_SPLIT_BYTES`.
     """
     run.keep_fixed(events.sparkSession, gap=gap)
     # Half a second more puts the boundary between two whole-second pauses rather than on one.
