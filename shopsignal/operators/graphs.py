@@ -4,13 +4,16 @@ Every step is a join followed by a pre-aggregated shuffle, so no node's neighbor
 gathered in one place, and lineage is cut in the cluster's shared folder as the steps go.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsignal.operators.timeline import filled
 from shopsignal.workspace import (
     broadcast_if_small,
     broadcast_within,
-    fits_broadcast,
+    cached,
     materialized,
     measured,
     written,
@@ -20,6 +23,12 @@ SOURCE, TARGET, NODE, HOPS = "source", "target", "node", "hops"
 
 STEPS_PER_CHECKPOINT = 5
 
+# PageRank keeps its links in parts of about this size, and in one part per core at least.
+LINKS_PER_PART = 500_000
+# A node whose links would fill more than this share of a part is spread over several.
+HUB_SHARE = 0.25
+_PART = "_part"
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every `node` of an undirected graph with the least node of its `component`.
@@ -83,22 +92,27 @@ def page_rank(
     if not 0 <= damping < 1:
         raise ValueError("scores converge only if the walker sometimes jumps")
     nodes, links, graph = _numbered(materialized(edges.select(SOURCE, TARGET, weight)), weight)
-    # Spark splits a hub's share of a shuffled join only if the scores come from a checkpoint.
-    steps = STEPS_PER_CHECKPOINT if fits_broadcast(edges.sparkSession, graph["bytes"]) else 1
+    parts = graph["parts"]
 
     score = F.col("score")
-    scores = nodes.select("id", F.lit(1.0).alias("score"))
+    scores = nodes.select("id", "spread", F.lit(1.0).alias("score"))
     mass = {"total": graph["size"], "linked": graph["linked"], "change": graph["size"]}
-    while mass["change"] > tolerance * mass["total"]:
-        jump = (mass["total"] - damping * mass["linked"]) / graph["size"]
-        for _ in range(steps):
-            scores = _walked(links, broadcast_within(scores, graph["bytes"]), damping, jump)
-        scores, mass = measured(
-            scores,
-            total=F.sum(score),
-            linked=F.sum(F.when(F.col("linked"), score)),
-            change=F.sum(F.abs(score - F.col("before"))),
-        )
+    with cached(links.repartitionById(parts, _PART)) as links:
+        # Joins leave the links in their parts only if the cache is filled before they are planned.
+        links.count()
+        ordinary = links.where(F.isnull("linked"))
+        while mass["change"] > tolerance * mass["total"]:
+            jump = (mass["total"] - damping * mass["linked"]) / graph["size"]
+            # In units of the jump all steps are alike, so their code is compiled only once.
+            scores = _sent_to_parts(scores.withColumn("score", score / jump), parts)
+            for followed in [ordinary] * (STEPS_PER_CHECKPOINT - 1) + [links]:
+                scores = _walked(followed, scores, parts, damping)
+            scores, mass = measured(
+                scores.where(F.col(_PART) == F.col("id") % parts).drop(_PART),
+                total=F.sum(score),
+                linked=F.sum(F.when(F.col("linked"), score)),
+                change=F.sum(F.abs(score - F.col("before"))),
+            )
     return nodes.join(scores, "id").select(NODE, (score / (mass["total"] or 1)).alias("score"))
 
 
@@ -161,36 +175,75 @@ def _one_edge_on(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def _numbered(edges: DataFrame, weight: str) -> tuple[DataFrame, DataFrame, dict]:
     """The nodes with integer ids, the edges between ids with their `share`, and the graph's size.
 
-    Every node also links to itself with no share, which keeps it in each step's result and tells
-    whether it is `linked` to anything.
+    A node's links lie in `spread` parts in a row, starting from its id. Every node also links to
+    itself with no share, which tells a step its earlier score and whether it is `linked` to
+    anything. One that no edge leads to has an ordinary such link too, so that no step loses it.
     """
-    outgoing = edges.select(SOURCE, weight).union(edges.select(TARGET, F.lit(0)))
-    named = outgoing.groupBy(F.col(SOURCE).alias(NODE)).agg(F.sum(weight).alias("outgoing"))
+    leaving = edges.select(SOURCE, weight, F.lit(1), F.lit(False))
+    arriving = edges.select(TARGET, F.lit(0), F.lit(0), filled(SOURCE, TARGET))
+    ends = leaving.union(arriving).toDF(NODE, "outgoing", "degree", "reached")
+    named = ends.groupBy(NODE).agg(
+        F.sum("outgoing").alias("outgoing"),
+        F.sum("degree").alias("degree"),
+        F.max("reached").alias("reached"),
+    )
     nodes, graph = measured(
         named.withColumns({"id": F.monotonically_increasing_id(), "linked": F.col("outgoing") > 0}),
         size=F.count("*"),
         linked=F.count_if("linked"),
+        links=F.zeroifnull(F.sum(F.col("degree") + 1)),
     )
-    sources = broadcast_within(nodes.select(NODE, "id", "outgoing"), graph["bytes"])
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, math.ceil(graph["links"] / LINKS_PER_PART))
+    most_together = max(1.0, HUB_SHARE * graph["links"] / parts)
+    spread = F.least(F.floor(F.col("degree") / most_together) + 1, F.lit(parts))
+    nodes = nodes.withColumn("spread", spread)
+
+    known = broadcast_within(nodes.select(NODE, "id", "spread", "outgoing"), graph["bytes"])
+    part = F.col("from_id") + F.pmod(F.hash("to_id"), "from_spread")
+    to_itself = ["id", "id", "id", "spread", F.lit(0.0)]
+    share = F.zeroifnull(F.col(weight) / F.col("outgoing"))
     links = (
-        edges.join(sources.toDF(SOURCE, "from_id", "outgoing"), SOURCE)
-        .join(sources.drop("outgoing").toDF(TARGET, "to_id"), TARGET)
-        .select("from_id", "to_id", F.col(weight) / F.col("outgoing"), F.lit(None))
-        .union(nodes.select("id", "id", F.lit(0.0), "linked"))
-        .toDF(SOURCE, TARGET, "share", "linked")
+        edges.join(known.toDF(SOURCE, "from_id", "from_spread", "outgoing"), SOURCE)
+        .join(known.drop("outgoing").toDF(TARGET, "to_id", "to_spread"), TARGET)
+        .select(part, "from_id", "to_id", "to_spread", share, F.lit(None))
+        .union(nodes.where(~F.col("reached")).select(*to_itself, F.lit(None)))
+        .union(nodes.select(*to_itself, "linked"))
+        .toDF(_PART, SOURCE, TARGET, "spread", "share", "linked")
+        .withColumn(_PART, (F.col(_PART) % parts).cast("int"))
     )
-    return nodes, materialized(links.hint("rebalance", TARGET)), graph
+    return nodes, materialized(links), graph | {"parts": parts}
+
+
+def _sent_to_parts(rows: DataFrame, parts: int) -> DataFrame:
+    """A copy of each row in every part that holds links out of the node `id`."""
+    places = F.explode(F.sequence("id", F.col("id") + F.col("spread") - 1))
+    copies = rows.withColumn(_PART, places).withColumn(_PART, (F.col(_PART) % parts).cast("int"))
+    return copies.repartitionById(parts, _PART)
+
 
+def _walked(links: DataFrame, scores: DataFrame, parts: int, damping: float) -> DataFrame:
+    """The scores after one step, in which every node also gains 1 by jumps, and those `before` it.
 
-def _walked(links: DataFrame, scores: DataFrame, damping: float, jump: float) -> DataFrame:
-    """The scores after one step, in which every node also gains `jump`, and those `before` it."""
+    Scores come and go in the parts of their links, so only each part's sums are shuffled.
+    """
     score = F.col("score")
-    return (
-        links.join(scores.select(F.col("id").alias(SOURCE), score), SOURCE)
-        .groupBy(F.col(TARGET).alias("id"))
+    sources = scores.select(_PART, F.col("id").alias(SOURCE), score).hint("shuffle_hash")
+    sums = (
+        links.join(sources, [_PART, SOURCE])
+        .groupBy(_PART, F.col(TARGET).alias("id"), "spread")
         .agg(
-            (jump + damping * F.sum(score * F.col("share"))).alias("score"),
+            F.sum(score * F.col("share")).alias("score"),
             F.max(F.when(F.isnotnull("linked"), score)).alias("before"),
             F.max("linked").alias("linked"),
         )
     )
+    return (
+        _sent_to_parts(sums, parts)
+        .groupBy(_PART, "id", "spread")
+        .agg(
+            (1 + damping * F.sum(score)).alias("score"),
+            F.max("before").alias("before"),
+            F.max("linked").alias("linked"),
+        )
+    )

@@ -1,13 +1,16 @@
 """Graph measures against direct computation."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 
+from shopsignal.operators import graphs
 from shopsignal.operators.graphs import connected_components, hop_counts, page_rank
 from shopsignal.plans.traffic.navigation import page_importance
 from shopsignal.plans.traffic.sql import PAGE_TRANSITIONS
+from shopsignal.workspace import measured
 from tests.support.compare import rows_of, run_sql
 
 
@@ -59,6 +62,24 @@ def test_page_rank_with_dead_ends(spark, as_if_huge):
     assert dict(rows_of(scores)) == pytest.approx(exact_page_rank(edges), abs=1e-8)
 
 
+def test_page_rank_leaves_its_links_in_place(spark, as_if_huge, monkeypatch, capsys):
+    def explained(rows, **aggregates):
+        rows.explain("formatted")
+        return measured(rows, **aggregates)
+
+    monkeypatch.setattr(graphs, "measured", explained)
+    chance = random.Random(4)
+    hub = [(0, node, 1 + node % 3) for node in range(1, 80)]
+    tangle = [(chance.randrange(1, 8), chance.randrange(80), 2) for _ in range(60)]
+    edges = [*hub, *tangle, (5, 0, 3), (100, 0, 1)]
+    scores = page_rank(spark.createDataFrame(edges, "source int, target int, n bigint"), "n")
+    assert dict(rows_of(scores)) == pytest.approx(exact_page_rank(edges), abs=1e-8)
+
+    plans = capsys.readouterr().out
+    assert "share#" in plans
+    assert not re.search(r"Exchange\nInput .*share#.*\nArguments: .*ENSURE_REQUIREMENTS", plans)
+
+
 def test_page_importance_reaches_the_exact_limit(spark, sample_dir):
     moves = [row[:3] for row in rows_of(run_sql(sample_dir, PAGE_TRANSITIONS))]
     scores = dict(rows_of(page_importance(spark, sample_dir)))
