Split and hash each word only once in decontamination

Symptom: The decontamination report (op5, benchmark_overlap) took 384 CPU seconds per GB of documents.
Evidence: On 0.51 GB, a second scan of the texts spent 100 s of JVM CPU on counting words by regex; the probe spent 91 s, translating every character and hashing a word again for each window.
Fix: The probe lower-cases and hashes each word once, builds window hashes from those, and stores each document's word count beside the hits, so the texts are not read again.
Effect: at 0.6 GB of input CPU 468 -> 245 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.63 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3771 -> 1044 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 6.27 GB, longest task 63 -> 27 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 250 -> 203 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.20 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -23,8 +23,9 @@ WORDS_PER_HIT = 20
 # The most hashes in one broadcast, of some 100 MB. Larger benchmarks take several scans.
 BROADCAST_HASHES = 2_000_000
 
-# Every ASCII character that is neither a letter nor a digit.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Every ASCII character that is neither a letter nor a digit. They are listed singly, because Java
+# looks single characters up in one table but tries ranges one after another.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -39,12 +40,9 @@ def contamination(
     A word is hit if it lies in any occurrence of a window. `spans` are the maximal runs of hit
     words, and `item_ids` the sorted items whose windows occur. Repeated rows get repeated results.
     """
-    found = _findings(docs, benchmark, window_words, broadcast_hashes)
-    n_words = F.regexp_count(text_or_empty(), F.lit(f"[^{SEPARATORS}]+")).cast("long")
-    rows = docs.select("doc_id", document_key().alias("key"), n_words.alias("n_words"))
-    return rows.join(found, "key", "left").select(
+    return _findings(docs, benchmark, window_words, broadcast_hashes, list_all=True).select(
         "doc_id",
-        "n_words",
+        F.col("n_words").cast("long"),
         F.zeroifnull("n_hit").alias("n_hit"),
         F.coalesce("spans", F.array()).alias("spans"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -79,17 +77,25 @@ def remove_contaminated_spans(
 
 
 def _findings(
-    docs: DataFrame, benchmark: DataFrame, window_words: int, broadcast_hashes: int
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int,
+    broadcast_hashes: int,
+    list_all: bool = False,
 ) -> DataFrame:
-    """A row for each document `key` with verified hits."""
+    """A row for each document `key` with verified hits.
+
+    With `list_all`, a row for every document instead, which also has its `doc_id` and `n_words`.
+    """
     if window_words < 1:
         raise ValueError("a window has at least one word")
     windows = stored(_windows(benchmark, window_words))
     scans = windows.count() // broadcast_hashes + 1
     shares = [windows.where(F.pmod("hash", F.lit(scans)) == scan) for scan in range(scans)]
-    hits = reduce(DataFrame.union, [stored(_probed(docs, share)) for share in shares])
+    first = stored(_probed(docs, shares[0], list_all))
+    hits = reduce(DataFrame.union, [stored(_probed(docs, share)) for share in shares[1:]], first)
     hit = span(F.col("start"), F.col("start") + F.col("length"))
-    return stored(
+    found = stored(
         hits.join(windows, "window")
         .groupBy("key", "n_words")
         .agg(F.collect_set(hit).alias("hits"), F.collect_set("item_id").alias("item_ids"))
@@ -98,48 +104,73 @@ def _findings(
         .withColumn("contaminated", WORDS_PER_HIT * F.col("n_hit") >= F.col("n_words"))
         .select("key", "n_hit", "spans", F.sort_array("item_ids").alias("item_ids"), "contaminated")
     )
+    if not list_all:
+        return found
+    listed = first.where(F.isnull("window")).select("doc_id", "key", "n_words")
+    return listed.join(found, "key", "left")
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each item's distinct windows, with their `opening` word's hash, `length` and `hash`."""
     size = F.size("words")
     items = benchmark.select("item_id", _words().alias("words")).where(size > 0)
-    items = items.withColumn("length", F.least(size, F.lit(window_words)))
+    items = items.withColumns({"codes": _codes(), "length": F.least(size, F.lit(window_words))})
     places = items.withColumn("start", F.explode(F.sequence(F.lit(0), size - F.col("length"))))
     return places.select(
         "item_id",
         "length",
-        F.xxhash64(_window()[0]).alias("opening"),
-        F.xxhash64(_window()).alias("hash"),
-        F.array_join(_window(), " ").alias("window"),
+        _window("codes")[0].alias("opening"),
+        F.xxhash64(_window("codes")).alias("hash"),
+        _window_text().alias("window"),
     ).distinct()
 
 
-def _probed(docs: DataFrame, windows: DataFrame) -> DataFrame:
+def _probed(docs: DataFrame, windows: DataFrame, list_all: bool = False) -> DataFrame:
     """The places in documents whose words hash like one of a bounded number of windows.
 
-    A place is hashed only for the lengths of the windows that open with its word.
+    A place is hashed only for the lengths of the windows that open with its word. With `list_all`,
+    every document also gives the place after its last word, where `window` is null.
     """
     openings = F.broadcast(windows.select("opening", "length").distinct())
     hashes = F.broadcast(windows.select("hash").distinct())
+    listed = F.isnull("code") & F.lit(list_all)
     return (
-        docs.select(document_key().alias("key"), _words().alias("words"))
-        .select("*", F.posexplode_outer("words").alias("start", "word"))
-        .join(openings, F.xxhash64("word") == F.col("opening"))
-        .join(hashes, F.xxhash64(_window()) == F.col("hash"))
+        docs.select("doc_id", document_key().alias("key"), _words().alias("words"))
+        .withColumn("codes", _codes())
+        .select("*", F.posexplode_outer(F.array_append("codes", None)).alias("start", "code"))
+        .join(openings, F.col("code") == F.col("opening"), "left")
+        .where(F.isnotnull("opening") | listed)
+        .join(hashes, F.xxhash64(_window("codes")) == F.col("hash"), "left")
+        .where(F.isnotnull("hash") | listed)
         .select(
+            "doc_id",
             "key",
             F.size("words").alias("n_words"),
             "start",
-            F.array_join(_window(), " ").alias("window"),
+            _window_text().alias("window"),
         )
     )
 
 
 def _words() -> Column:
-    lowered = F.translate(text_or_empty(), CAPITALS, CAPITALS.lower())
-    return F.filter(F.split(lowered, f"[{SEPARATORS}]+"), lambda word: word != "")
+    """The words of `text` as they are written."""
+    return F.array_remove(F.split(text_or_empty(), f"[{SEPARATORS}]+"), "")
+
+
+def _codes() -> Column:
+    """A hash of each lower-cased word, made once for all the windows that hold the word."""
+    return F.transform("words", lambda word: F.xxhash64(_lowered(word)))
+
+
+def _lowered(text: Column) -> Column:
+    """A to Z lower-cased. `lower` is far cheaper, but would also change letters beyond ASCII."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, CAPITALS, CAPITALS.lower()))
+
+
+def _window(column: str) -> Column:
+    return F.slice(column, F.col("start") + 1, F.col("length"))
 
 
-def _window() -> Column:
-    return F.slice("words", F.col("start") + 1, F.col("length"))
+def _window_text() -> Column:
+    return _lowered(F.array_join(_window("words"), " "))

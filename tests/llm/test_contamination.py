@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopsignal.llm.contamination import contamination, drop_contaminated, remove_contaminated_spans
 from tests.llm.corpus import assert_carries_columns, bag, documents, frame, prose
@@ -57,6 +58,34 @@ def test_hits_in_odd_documents(spark, benchmark, broadcast_hashes):
     assert sorted(results, key=str) == sorted((by_search(*row) for row in rows), key=str)
 
 
+def test_only_ascii_separates_words_and_only_a_to_z_lose_their_case(spark):
+    # Made up for the test: the Kelvin sign, final sigmas and bytes that are not UTF-8.
+    texts = ["KÖLN", "KöLN", "\u212aöln", "ΟΔΟΣ.A", "οδος a", "οδοσ a"]
+    texts += [f"Up{chr(code)}DOWN" for code in range(256)]
+    rows = enumerate([*map(str.encode, texts), b"\xffUP \xe2 down", b"\xe2 UP down \xc3"])
+    docs = frame(spark, rows, doc_id="int64", text="binary")
+    items = frame(spark, enumerate(["köln", "ΟΔΟΣ a", "up down"]), item_id="int64", text="string")
+    report = contamination(docs.withColumn("text", F.col("text").cast("string")), items)
+
+    expected = [(1, []), (1, [0]), (1, []), (2, [1]), (2, []), (2, [])]
+    expected += [(2, [2]) if len(words_of(text)) == 2 else (1, []) for text in texts[6:]]
+    expected += [(3, []), (4, [2])]
+    assert report.orderBy("doc_id").select("n_words", "item_ids").collect() == expected
+
+
+@pytest.mark.parametrize("broadcast_hashes", [10, 1000])
+def test_every_row_is_reported_without_reading_the_texts_again(
+    spark, benchmark, tmp_path, broadcast_hashes
+):
+    rows = 2 * [(1, "Solo words"), (1, "clean"), (2, ""), (2, None), (None, None), (None, "solo")]
+    documents(spark, rows).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    report = contamination(docs, benchmark, broadcast_hashes=broadcast_hashes)
+    assert not set(report.inputFiles()) & set(docs.inputFiles())
+    results = map(tuple, report.drop("spans").collect())
+    assert sorted(results, key=str) == sorted((by_search(*row) for row in rows), key=str)
+
+
 def test_removing_documents_or_spans(spark, benchmark):
     slightly = f"{prose(2, 30)}. Solo! End."
     docs = documents(spark, [(1, "- Keep two words, Solo: this."), (2, None), (3, slightly)])
