Read URL counts without a shuffle when they lie in one part

Symptom: url_window_counts_stream wrote and read 126 MB of shuffle for 22 MB of web log.
Evidence: 104 MB came from reading the counts table, which grouped 6,724,856 rows into the same 6,724,856: a batch gives each window and URL only once.
Fix: A change table can declare that keys are unique within a batch and then skips the merge while it has one part; the URL counts do so. Several parts are merged as before.
Effect: at 1 GB of input CPU 542 -> 396 s, shuffle 1.10 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 638 -> 235 MB; at 6 GB of input CPU 2027 -> 1314 s, shuffle 4.86 -> 1.09 GB, spill 2.64 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 67 -> 20 s, peak JVM execution memory of a task 2617 -> 503 MB; with hot keys, at 1 GB of input CPU 453 -> 315 s, shuffle 1.10 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 638 -> 235 MB.

@@ -58,8 +58,11 @@ def run_hot_urls(
 
 
 def url_counts_table(path: str) -> ChangeTable:
-    """The table that `run_url_counts` keeps. Totals only grow, so the greatest is the latest."""
-    return ChangeTable(path, URL_COUNTS_SCHEMA, {"cnt": F.max})
+    """The table that `run_url_counts` keeps.
+
+    A batch gives each changed total once. Totals only grow, so the greatest is the latest.
+    """
+    return ChangeTable(path, URL_COUNTS_SCHEMA, {"cnt": F.max}, unique_in_batch=True)
 
 
 def run_url_counts(

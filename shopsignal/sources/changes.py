@@ -36,6 +36,9 @@ class Version(NamedTuple):
 class ChangeTable:
     """A table in a folder. Each column of `merges` combines by its aggregate; the others are keys.
 
+    `unique_in_batch` promises that no batch has two rows with the same keys. Then no part has
+    either, and a table of one part is read as it lies, without a shuffle.
+
     A writer removes only the parts and notes that it wrote itself, `grace` seconds after it has
     replaced them, which leaves readers time to finish.
     """
@@ -46,8 +49,10 @@ class ChangeTable:
         schema: StructType | str,
         merges: Mapping[str, Callable[[str], Column]] | None = None,
         grace: float = READER_GRACE_SECONDS,
+        unique_in_batch: bool = False,
     ) -> None:
         self.path, self.schema, self.merges, self.grace = path, schema, merges or {}, grace
+        self.unique_in_batch = unique_in_batch
         self._own: set[str] = set()
         self._retired: deque[tuple[float, str]] = deque()
 
@@ -89,7 +94,7 @@ class ChangeTable:
 
     def _merged(self, spark: SparkSession, parts: Sequence[tuple[str, int]]) -> DataFrame:
         rows = spark.read.schema(self.schema).parquet(*[f"{self.path}/{name}" for name, _ in parts])
-        if not self.merges:
+        if not self.merges or (self.unique_in_batch and len(parts) == 1):
             return rows
         keys = [name for name in rows.columns if name not in self.merges]
         merged = [merge(name).alias(name) for name, merge in self.merges.items()]

@@ -3,9 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shopsignal.plans.traffic.live import run_url_counts, url_counts_table
+from shopsignal.plans.traffic.sql import URL_WINDOW_COUNTS
 from shopsignal.sources import files
 from shopsignal.sources.changes import PARTS_TO_COMPACT, ChangeTable
-from tests.support.compare import rows_of
+from shopsignal.sources.feeds import ACCESS_LINES
+from shopsignal.streaming.runs import ANY_DISORDER, StreamRun, Until
+from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.tables import access_line, deliver, write_tables
 
 
 def totals(folder, grace: float = 0) -> ChangeTable:
@@ -33,6 +38,26 @@ def test_small_batches_are_compacted_and_never_touch_the_large_part(spark, tmp_p
     assert len(table.version(spark).parts) == len(list((tmp_path / "parts").iterdir())) == 4
 
 
+def test_a_single_batch_with_repeated_or_null_keys_is_merged_by_default(spark, tmp_path):
+    table = totals(tmp_path)
+    table.add(spark.createDataFrame([(1, 2), (1, 3), (None, 4), (None, 5)], table.schema), "only")
+    assert rows_of(table.read(spark)) == [(1, 5), (None, 9)]
+
+
+def test_url_counts_are_shuffled_only_to_merge_several_batches(spark, tmp_path):
+    # Made up for the test: repeated rows, requests in overlapping windows and unusable lines.
+    lines = [access_line(time, url) for time in range(1000, 1300, 7) for url in ("/a", "/A")]
+    rows = 2 * list(enumerate([*lines, access_line(1000, ""), "broken", "", None]))
+    data_dir, table = write_tables(tmp_path / "data"), str(tmp_path / "counts")
+    run = StreamRun(str(tmp_path / "checkpoint"), Until.CAUGHT_UP)
+    for delivery, shuffled in ((rows, False), (rows[10:30], True)):
+        source = deliver(ACCESS_LINES.path(data_dir), ACCESS_LINES, delivery)
+        run_url_counts(spark, source, table, run, max_disorder=ANY_DISORDER)
+        counts = url_counts_table(table).read(spark)
+        assert assert_matches_sql(counts, data_dir, URL_WINDOW_COUNTS) > 0
+        assert ("Exchange" in counts._jdf.queryExecution().toString()) == shuffled
+
+
 def test_a_failed_commit_loses_nothing_and_a_repeated_batch_adds_nothing(
     spark, tmp_path, monkeypatch
 ):
