@@ -8,7 +8,7 @@ Other keys are left whole, so the bulk of the data is still shuffled only once.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopsignal.operators import pieces
@@ -34,32 +34,36 @@ class OrderedScan:
     cuts: Sequence[float] = ()
 
     @classmethod
-    def fit(cls, events: DataFrame, timeline: Timeline) -> "OrderedScan":
+    def fit(
+        cls, events: DataFrame, timeline: Timeline, sizes: Sequence[Row] | None = None
+    ) -> "OrderedScan":
         """Find the keys that would fill half a task or more, and where to cut them.
 
-        There can be at most twice as many such keys as tasks.
+        There can be at most twice as many such keys as tasks. The keys' `sizes` are sampled here
+        unless `fit_each` has done so.
         """
-        spark = events.sparkSession
-        most_keys = 2 * parallelism(spark)
-        sample = pieces.size_sample(events, timeline.seq)
-        sizes = (
-            sample.select(F.xxhash64(*timeline.keys).alias("hash"), timeline.seq)
-            .rollup("hash")
-            .agg(F.count("*").alias("size"), F.min(timeline.seq), F.max(timeline.seq))
-            .where(F.col("size") >= pieces.min_split_samples(spark))
-            .orderBy(F.desc("size"), F.asc_nulls_first("hash"))
-            .take(most_keys + 1)
-        )
+        if sizes is None:
+            (sizes,) = _sampled_sizes(events, timeline, [F.lit(True)])
         if not sizes:
             return cls(timeline)
-        (_, total, first_seq, last_seq), *largest = sizes
-        busy = [key.hash for key in largest if key.size * most_keys >= total]
+        total, *largest = sizes
+        most_keys = _most_busy_keys(events)
+        busy = [key.hash for key in largest if key.size * most_keys >= total.size]
         if not busy:
             return cls(timeline)
-        scan = cls(timeline, busy, (first_seq, last_seq))
+        scan = cls(timeline, busy, (total.first_seq, total.last_seq))
+        sample = pieces.size_sample(events, timeline.seq)
         cuts = pieces.quantile_cuts(sample.where(scan._is_busy()), scan._position())
         return replace(scan, cuts=cuts)
 
+    @classmethod
+    def fit_each(
+        cls, events: DataFrame, timeline: Timeline, kinds: Sequence[Column]
+    ) -> list["OrderedScan"]:
+        """Fit a scan to each of several disjoint kinds of events, sizing their keys in one pass."""
+        sizes = _sampled_sizes(events, timeline, kinds)
+        return [cls.fit(events.where(kind), timeline, own) for kind, own in zip(kinds, sizes)]
+
     def previous(self, rows: DataFrame, value: Column, names: Sequence[str]) -> DataFrame:
         """Add `value` of the key's previous rows under the given names, the nearest first."""
         rows = self._with_piece(rows.withColumn(_VALUE, value))
@@ -173,6 +177,31 @@ class OrderedScan:
         return rows.where(F.isnull(_HANDED_ON)).drop(_HANDED_ON, PIECE)
 
 
+def _most_busy_keys(events: DataFrame) -> int:
+    return 2 * parallelism(events.sparkSession)
+
+
+def _sampled_sizes(
+    events: DataFrame, timeline: Timeline, kinds: Sequence[Column]
+) -> list[list[Row]]:
+    """For each kind, the `size` of its whole sample and then of its keys among the largest of all.
+
+    Whatever is too small to cut is left out.
+    """
+    kind = F.coalesce(*[F.when(condition, number) for number, condition in enumerate(kinds)])
+    seq_range = F.min(timeline.seq).alias("first_seq"), F.max(timeline.seq).alias("last_seq")
+    sizes = (
+        pieces.size_sample(events, timeline.seq)
+        .select(kind.alias("kind"), F.xxhash64(*timeline.keys).alias("hash"), timeline.seq)
+        .groupingSets([["kind"], ["kind", "hash"]], "kind", "hash")
+        .agg(F.count("*").alias("size"), *seq_range)
+        .where(F.col("size") >= pieces.min_split_samples(events.sparkSession))
+        .orderBy(F.desc("size"), F.asc_nulls_first("hash"))
+        .take(len(kinds) * (_most_busy_keys(events) + 1))
+    )
+    return [[row for row in sizes if row.kind == number] for number in range(len(kinds))]
+
+
 def _accumulate(
     rows: DataFrame, nearest: Sequence[str], totals: Sequence[str], frame: WindowSpec
 ) -> DataFrame:

@@ -19,12 +19,17 @@ KEY_SPACING = 1 << 36
 
 
 def consecutive(
-    events: DataFrame, timeline: Timeline, stages: Mapping[str, Column], within: int
+    events: DataFrame,
+    timeline: Timeline,
+    stages: Mapping[str, Column],
+    within: int,
+    scan: OrderedScan | None = None,
 ) -> DataFrame:
     """Adjacent events of a key that meet the stages' conditions in order.
 
     The last must come under `within` seconds after the first. Any other event of the key in
     between breaks a match, so pass all events, not only those of interest. Matches may overlap.
+    A `scan` that is already fitted to the events saves a pass over them.
     """
     if len(stages) < 2:
         raise ValueError("a pattern needs at least two stages")
@@ -33,7 +38,7 @@ def consecutive(
     flags = [F.coalesce(condition, F.lit(False)).alias(name) for name, condition in stages.items()]
     candidate = F.struct(F.struct(*timeline.fields(events)).alias("_event"), *flags)
 
-    scan = OrderedScan.fit(events, timeline)
+    scan = scan or OrderedScan.fit(events, timeline)
     rows = scan.previous(events, candidate, [f"_{name}" for name in reversed(earlier)])
     events_met = [F.when(F.col(f"_{name}.{name}"), F.col(f"_{name}._event")) for name in stages]
     matches = rows.withColumn(f"_{last}", candidate).select(*timeline.keys, *events_met)
@@ -80,16 +85,21 @@ def followed_by(
 
 
 def preceded_by(
-    effects: DataFrame, causes: DataFrame, timeline: Timeline, within: int
+    effects: DataFrame,
+    causes: DataFrame,
+    timeline: Timeline,
+    within: int,
+    scan: OrderedScan | None = None,
 ) -> DataFrame:
     """The effects that come 0 to under `within` seconds after a cause of their key.
 
     Causes need only the keys and the time. Each effect gains the latest such `cause_time`.
+    A `scan` that is already fitted to the effects saves a pass over them.
     """
     time = F.col(timeline.time)
     seconds = causes.select(*timeline.keys, time, time.alias("cause_time")).distinct()
     both = effects.unionByName(seconds, allowMissingColumns=True).where(timeline.placed())
-    scan = OrderedScan.fit(effects.where(timeline.placed()), timeline)
+    scan = scan or OrderedScan.fit(effects.where(timeline.placed()), timeline)
     rows = scan.before(both, latest={"cause_time": F.col("cause_time")})
     recent = F.isnotnull(timeline.seq) & (time - F.col("cause_time") < within)
     return rows.where(recent).select(both.columns)

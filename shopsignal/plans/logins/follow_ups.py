@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopsignal.functions.times import DAY, EVENT_TIME, HOUR, MINUTE
 from shopsignal.functions.windows import SlidingWindow
 from shopsignal.operators.ranking import top_n
+from shopsignal.operators.scans import OrderedScan
 from shopsignal.plans.items.views import BUY, did
 from shopsignal.plans.logins.alerts import BY_USER, PAIR_WITHIN, pair_stages
 from shopsignal.sources.feeds import BEHAVIOR_EVENTS, LOGIN_EVENTS
@@ -95,9 +96,11 @@ def run_suspect_purchases(
     """
 
     def flagged(events: DataFrame, step: Step) -> DataFrame:
-        alerts = _alerts(events.where(F.isnull("behavior")), step)
+        is_login = F.isnull("behavior")
+        of_logins, of_purchases = patterns.fitted_scans(events, BY_USER, [is_login, did(BUY)], step)
+        alerts = _alerts(events.where(is_login), step, of_logins)
         bought = events.where(did(BUY)).select("seq", "user_id", "item_id", EVENT_TIME)
-        suspect = patterns.preceded_by(bought, alerts, BY_USER, within, step)
+        suspect = patterns.preceded_by(bought, alerts, BY_USER, within, step, of_purchases)
         return suspect.withColumnRenamed("cause_time", "alert_time")
 
     run.keep_fixed(spark, rule={"within": within})
@@ -133,7 +136,7 @@ def _attempts(spark: SparkSession, source: str, run: StreamRun, max_disorder: in
     return run.watermarked(attempts.drop("ip"), max_disorder)
 
 
-def _alerts(logins: DataFrame, step: Step) -> DataFrame:
+def _alerts(logins: DataFrame, step: Step, scan: OrderedScan | None = None) -> DataFrame:
     """The `user_id`, `seq` and `event_time` of each failure that completes a pair."""
-    pairs = patterns.consecutive(logins, BY_USER.carrying(), pair_stages(), PAIR_WITHIN, step)
+    pairs = patterns.consecutive(logins, BY_USER.carrying(), pair_stages(), PAIR_WITHIN, step, scan)
     return pairs.select("user_id", "next.*")

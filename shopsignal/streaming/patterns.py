@@ -5,7 +5,7 @@ and applies the same operator as on tables. It returns the results that the step
 so each comes out once and as early as it can.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +13,36 @@ from pyspark.sql import functions as F
 from shopsignal.operators import sequences
 from shopsignal.operators.bursts import ANCHOR_TIME
 from shopsignal.operators.bursts import bursts as all_bursts
+from shopsignal.operators.scans import OrderedScan
 from shopsignal.operators.timeline import Timeline
 from shopsignal.streaming.steps import Step
 
+_CONSECUTIVE = "consecutive"
+
+
+def fitted_scans(
+    events: DataFrame, timeline: Timeline, kinds: Sequence[Column], step: Step
+) -> list[OrderedScan]:
+    """A `scan` for each kind of a step's events, for rules that apply a pattern to each kind.
+
+    The events that `consecutive` has carried over count too, since they may hold a busy key.
+    """
+    events = step.with_carried(_CONSECUTIVE, events).where(timeline.placed())
+    return OrderedScan.fit_each(events, timeline, kinds)
+
 
 def consecutive(
-    events: DataFrame, timeline: Timeline, stages: Mapping[str, Column], within: int, step: Step
+    events: DataFrame,
+    timeline: Timeline,
+    stages: Mapping[str, Column],
+    within: int,
+    step: Step,
+    scan: OrderedScan | None = None,
 ) -> DataFrame:
     """Adjacent events that meet the stages in order; see `operators.sequences.consecutive`."""
-    recent = _with_recent(events, timeline, within - 1, step, "consecutive")
+    recent = _with_recent(events, timeline, within - 1, step, _CONSECUTIVE)
     *_, last = stages
-    matches = sequences.consecutive(recent, timeline, stages, within)
+    matches = sequences.consecutive(recent, timeline, stages, within, scan)
     return matches.where(step.passes(F.col(last)[timeline.time]))
 
 
@@ -58,16 +77,24 @@ def followed_by(
 
 
 def preceded_by(
-    effects: DataFrame, causes: DataFrame, timeline: Timeline, within: int, step: Step
+    effects: DataFrame,
+    causes: DataFrame,
+    timeline: Timeline,
+    within: int,
+    step: Step,
+    scan: OrderedScan | None = None,
 ) -> DataFrame:
     """Effects soon after a cause; see `operators.sequences.preceded_by`.
 
     Only each key's latest cause is carried, for as long as an effect could still follow it.
     """
-    causes = step.divided(step.with_carried("causes", causes.select(*timeline.keys, timeline.time)))
+    scan = scan or OrderedScan.fit(effects.where(timeline.placed()), timeline)
+    causes = step.with_carried("causes", causes.select(*timeline.keys, timeline.time))
+    # A scan that cuts busy keys reads the causes twice, even if this step carries none.
+    causes = step.cached(causes) if scan.busy_hashes else step.divided(causes)
     latest = causes.groupBy(*timeline.keys).agg(F.max(timeline.time).alias(timeline.time))
     step.carry("causes", latest.where(F.col(timeline.time) + within > step.end))
-    return sequences.preceded_by(effects, causes, timeline, within)
+    return sequences.preceded_by(effects, causes, timeline, within, scan)
 
 
 def cooldowns(events: DataFrame, timeline: Timeline, period: int, step: Step) -> DataFrame:
